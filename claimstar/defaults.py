@@ -1,4 +1,4 @@
-"""The dates that jobs assume when the caller names none.
+"""The dates and the seed that jobs assume when the caller names none.
 
 No job reads the wall clock, so a run can be repeated later with the same result.
 """
@@ -15,3 +15,13 @@ PRIOR_LOAD_TIME = datetime(2025, 12, 31)
 
 # When ``claim_feed`` is taken in as one batch.
 FEED_LOAD_TIME = datetime(2026, 8, 6)
+
+# The span of month-by-month jobs: from the start of business to the end of the last full month.
+FIRST_BUSINESS_DAY = date(2022, 1, 1)
+LAST_CLOSED_DAY = date(2026, 6, 30)
+
+# The seed of random draws and of model fitting.
+SEED = 7
+
+# The last day that predictive models learn from.
+TRAINING_CUTOFF = date(2025, 12, 31)

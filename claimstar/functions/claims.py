@@ -5,7 +5,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The status of a provider that has no network row.
+# The network statuses. A provider without a network row is out of network.
+IN_NETWORK = "In-Network"
 OUT_OF_NETWORK = "Out-of-Network"
 
 # A payment may exceed the allowed amount by this factor before it counts as an overpayment.

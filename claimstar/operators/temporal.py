@@ -19,9 +19,18 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     This is an aggregate rather than a window, so every task passes on one row per key and a key
     with very many rows never gathers in one place.
     """
+    return _one_per_key("max", rows, key, order_by)
+
+
+def earliest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Keep each key's row with the least ``order_by`` values."""
+    return _one_per_key("min", rows, key, order_by)
+
+
+def _one_per_key(extreme: str, rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     rest = [column for column in rows.columns if column not in (*key, *order_by)]
-    latest = rows.groupBy(*key).agg(F.expr(f"max(struct({', '.join([*order_by, *rest])})) AS _latest"))
-    return latest.select(*key, "_latest.*")
+    kept = rows.groupBy(*key).agg(F.expr(f"{extreme}(struct({', '.join([*order_by, *rest])})) AS _kept"))
+    return kept.select(*key, "_kept.*")
 
 
 def versions_from_states(states: DataFrame, key: str, order_by: str, tracked: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimstar.functions.dates import wall_time
 from claimstar.operators.constraints import list_violations
 from claimstar.operators.incremental import skip_loaded
-from claimstar.operators.temporal import latest_per_key
+from claimstar.operators.temporal import earliest_per_key, latest_per_key
 from claimstar.runtime.execution import in_parallel
 from claimstar.schemas.source import CLAIM_COLUMNS, CLAIM_FEED, CLAIMS
 from claimstar.schemas.star import FACT_CLAIM
@@ -70,8 +70,7 @@ def append_new_claims(tx: Transaction, feed: DataFrame, load_time: datetime) ->
     A delivery is usable if every required column either has a value or has a default.
     """
     required = [column for column in CLAIMS.required if column not in RECEIVED_CLAIMS.defaults]
-    usable = feed.where(is_complete(required)).withColumn("_earliness", -F.col("delivery_id"))
-    first = latest_per_key(usable, ["claim_id"], ["_earliness"])
+    first = earliest_per_key(feed.where(is_complete(required)), ["claim_id"], ["delivery_id"])
     new = skip_loaded(first, tx.read(RECEIVED_CLAIMS), ["claim_id"])
     appended, _ = in_parallel(
         tx.spark, [lambda: receive_claims(tx, new, load_time), lambda: set_aside(tx, feed, required)]

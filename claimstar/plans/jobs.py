@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.defaults import FEED_LOAD_TIME, LOAD_TIME, PRIOR_AS_OF, PRIOR_LOAD_TIME
+from claimstar.defaults import FEED_LOAD_TIME, FIRST_BUSINESS_DAY, LAST_CLOSED_DAY, LOAD_TIME, PRIOR_AS_OF, PRIOR_LOAD_TIME
 from claimstar.functions.dates import wall_time
 from claimstar.functions.money import total
 from claimstar.operators.combine import union_all
@@ -49,10 +49,13 @@ def _first_load(spark: SparkSession, source_dir: str, tables: Iterable[Table]) -
     return store
 
 
-def _two_loads(spark: SparkSession, source_dir: str, tables: Iterable[Table]) -> tuple[Snapshot, Snapshot]:
-    """Load the prior source and then the current one. Returns the warehouse after each run."""
+def _two_loads(
+    spark: SparkSession, source_dir: str, tables: Iterable[Table], **seen_first: DataFrame
+) -> tuple[Snapshot, Snapshot]:
+    """Load the prior source, with any tables ``seen_first``, and then the current one. Returns both states."""
     store = TableStore.in_scratch(spark, "warehouse")
-    load_warehouse(spark, prior_copy(Source(spark, source_dir), PRIOR_AS_OF), store.root, PRIOR_LOAD_TIME, tables)
+    prior = prior_copy(Source(spark, source_dir), PRIOR_AS_OF).with_tables(**seen_first)
+    load_warehouse(spark, prior, store.root, PRIOR_LOAD_TIME, tables)
     before = store.snapshot()
     load_warehouse(spark, source_dir, store.root, LOAD_TIME, tables)
     return before, store.snapshot()
@@ -145,7 +148,7 @@ def dim_member_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_member_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the current members into the prior ones, adding a version for a new plan or address."""
-    _, after = _two_loads(spark, source_dir, [DIM_MEMBER])
+    _, after = _two_loads(spark, source_dir, [DIM_MEMBER], plan_types=Source(spark, source_dir).plan_types)
     versions = after.read(DIM_MEMBER).where("member_key > 0")
     return versions.select(
         "member_key", "member_id", "first_name", "last_name", "state", "zip_code", "plan_id", "plan_type", *_SPAN
@@ -303,7 +306,7 @@ def member_history_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_provider_backfill(
-    spark: SparkSession, source_dir: str, first_month: date = date(2022, 1, 1), last_month: date = date(2026, 6, 1)
+    spark: SparkSession, source_dir: str, first_month: date = FIRST_BUSINESS_DAY, last_month: date = LAST_CLOSED_DAY
 ) -> DataFrame:
     """Store the provider versions that a load at the end of each of these months would have built."""
     store = TableStore.in_scratch(spark, "backfill")

@@ -52,8 +52,10 @@ class Folder:
             stream.close()
         self.rename(draft, name)
 
+    def make_folder(self, name: str) -> None:
+        self._fs.mkdirs(self._child(name))
+
     def rename(self, old: str, new: str) -> None:
         target = self._child(new)
-        self._fs.mkdirs(target.getParent())
         if self._fs.exists(target) or not self._fs.rename(self._child(old), target):
             raise FileExistsError(str(target))

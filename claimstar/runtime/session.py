@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load runs hundreds of small stages. Without these two, most of its fixed cost is compiling
+    # the same generated classes again, with every class lookup going over the network.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes building a plan far slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
