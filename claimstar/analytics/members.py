@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimstar.functions.claims import is_denied, is_paid
 from claimstar.functions.money import TOTAL, percentage, total
+from claimstar.operators.combine import splittable_join
 from claimstar.operators.ordered import OrderedGroups
 from claimstar.operators.ranking import rank_descending
 from claimstar.plans.dimensions import latest_plans
@@ -26,8 +27,7 @@ def member_profiles(source: Source) -> DataFrame:
         F.expr("max(service_date) AS last_service"),
     )
     top_diagnoses = (
-        source.claim_lines.where("diagnosis_code IS NOT NULL")
-        .join(source.claims, "claim_id")
+        splittable_join(source.claim_lines.where("diagnosis_code IS NOT NULL"), source.claims, ["claim_id"])
         .groupBy("member_id", "diagnosis_code")
         .count()
         .groupBy("member_id")

@@ -71,8 +71,7 @@ def billing_anomaly_scores(source: Source) -> DataFrame:
 def _billed_procedures(source: Source) -> DataFrame:
     """One row per provider, claim type and procedure: its ``lines`` and the mean logarithm of their unit price."""
     billed = (
-        source.claim_lines.where("billed_amount > 0")
-        .join(source.claims, "claim_id")
+        splittable_join(source.claim_lines.where("billed_amount > 0"), source.claims, ["claim_id"])
         .groupBy("provider_id", "claim_type", "procedure_code")
         .agg(F.expr("count(*) AS lines"), F.expr("avg(ln(billed_amount) - ln(if(units > 0, units, 1))) AS log_price"))
         .join(source.procedure_codes, "procedure_code")

@@ -2,38 +2,40 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.functions.claims import OUT_OF_NETWORK, is_denied, is_paid
+from claimstar.models.linear import fit_linear_predictor
 from claimstar.operators.temporal import point_in_time_lookup
 from claimstar.plans.history import network_versions
 from claimstar.runtime.scratch import materialize
 from claimstar.sources.source import Source
 
-FEATURES = {
+CATEGORIES = {
     "kind": "claim_type",
     "network": f"coalesce(network_status, '{OUT_OF_NETWORK}')",
     "field": "lower(trim(specialty))",
     "practice": "provider_type",
-    "provider_unknown": "double(provider_name IS NULL)",
-    "member_unknown": "double(enrollment_date IS NULL)",
-    "before_enrollment": "if(service_date < enrollment_date, 1D, 0D)",
-    "reversal": "double(total_billed < 0)",
+}
+MEASURES = {
+    "provider_unknown": "provider_name IS NULL",
+    "member_unknown": "enrollment_date IS NULL",
+    "before_enrollment": "coalesce(service_date < enrollment_date, false)",
+    "reversal": "total_billed < 0",
     "log_billed": "log1p(abs(total_billed))",
     "log_lines": "log1p(greatest(line_count, 0))",
 }
 
+# This many of the most frequent category values get a weight. Rarer ones share the baseline.
+WEIGHTED_VALUES = 64
 # How many denials' worth of evidence it takes to move a provider halfway to its own record.
 PROVIDER_PRIOR = 3.0
 
 
 def claim_features(source: Source) -> DataFrame:
-    """Describe every claim by ``FEATURES``. ``denied`` is 1 or 0 once decided, and otherwise null."""
+    """Describe every claim by ``CATEGORIES`` and ``MEASURES``. ``denied`` is 1 or 0 once decided, and otherwise null."""
     networks = network_versions(source.provider_network_history)
     return (
         point_in_time_lookup(source.claims, networks, "provider_id", "service_date")
@@ -45,7 +47,7 @@ def claim_features(source: Source) -> DataFrame:
             "provider_id",
             "processed_date",
             "denied",
-            *(f"{value} AS {name}" for name, value in FEATURES.items()),
+            *(f"{value} AS {name}" for name, value in (CATEGORIES | MEASURES).items()),
         )
     )
 
@@ -58,15 +60,13 @@ class DenialModel:
     the regression expected, shrunk towards 1, in a table that is joined when scoring.
     """
 
-    base_rate: float
-    regression: PipelineModel | None
+    expected: Column
     provider_odds: DataFrame
 
     def score(self, features: DataFrame) -> DataFrame:
         """Return ``claim_id`` and ``denial_probability``."""
-        expected = _with_expectation(features.drop("denied"), self.regression, self.base_rate)
-        adjusted = expected.join(self.provider_odds, "provider_id", "left").fillna({"odds": 1.0})
-        return adjusted.selectExpr(
+        adjusted = features.withColumn("expected", self.expected).join(self.provider_odds, "provider_id", "left")
+        return adjusted.fillna({"odds": 1.0}).selectExpr(
             "claim_id", "expected * odds / (expected * odds + (1 - expected)) AS denial_probability"
         )
 
@@ -76,21 +76,21 @@ def fit_denial_model(features: DataFrame) -> DenialModel:
     decided = features.where("denied IS NOT NULL")
     claims, denials = decided.selectExpr("count(*)", "count_if(denied = 1)").first()
     base_rate = (denials + 1) / (claims + 2)
-    regression = None
+    expected = F.lit(base_rate)
     if 0 < denials < claims:
-        hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2048)
-        logistic = LogisticRegression(labelCol="denied", regParam=1 / claims, maxIter=50, tol=1e-5)
-        regression = Pipeline(stages=[hasher, logistic]).fit(decided)
+        logistic = LogisticRegression(regParam=1 / claims, maxIter=50, tol=1e-5)
+        log_odds = fit_linear_predictor(logistic, decided, [*map(F.col, MEASURES), *_indicators(decided)], "denied")
+        expected = 1 / (1 + F.exp(-log_odds))
 
     prior_paid = PROVIDER_PRIOR * (1 - base_rate) / base_rate
     excess_denied = (F.sum("denied") + PROVIDER_PRIOR) / (F.sum("expected") + PROVIDER_PRIOR)
     excess_paid = (F.expr("sum(1 - denied)") + prior_paid) / (F.expr("sum(1 - expected)") + prior_paid)
-    by_provider = _with_expectation(decided, regression, base_rate).groupBy("provider_id")
+    by_provider = decided.withColumn("expected", expected).groupBy("provider_id")
     odds = by_provider.agg((excess_denied / excess_paid).alias("odds"))
-    return DenialModel(base_rate, regression, materialize(odds, "provider-odds"))
+    return DenialModel(expected, materialize(odds, "provider-odds"))
 
 
-def _with_expectation(features: DataFrame, regression: PipelineModel | None, base_rate: float) -> DataFrame:
-    if regression is None:
-        return features.withColumn("expected", F.lit(base_rate))
-    return regression.transform(features).withColumn("expected", vector_to_array("probability")[1])
+def _indicators(decided: DataFrame) -> list[Column]:
+    counts = decided.unpivot([], list(CATEGORIES), "category", "value").dropna().groupBy("category", "value").count()
+    frequent = counts.orderBy(F.desc("count"), "category", "value").take(WEIGHTED_VALUES)
+    return [F.col(category).eqNullSafe(value) for category, value, _ in frequent]

@@ -7,32 +7,30 @@ question asked a year earlier, whose answer is known, which also takes care of t
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.functions.claims import is_paid
 from claimstar.functions.money import total
+from claimstar.models.linear import fit_linear_predictor
 from claimstar.runtime.execution import in_parallel
 from claimstar.runtime.scratch import materialize
 from claimstar.sources.source import Source
 
 # A claim's weight as evidence halves in this many days.
 HALF_LIFE_DAYS = 180
-# With fewer members than this to learn from, every member is predicted to cost the same.
-MIN_EXAMPLES = 50
 # The ridge penalty, on standardized features and cost.
 RIDGE = 0.1
 
 FEATURES = ["recent_cost", "recent_claims", "yearly_claims", "log_tenure", "age", "cover_ended"]
 
 
-def predict_member_cost(source: Source, cutoff: date, months: int = 6) -> DataFrame:
+def predict_member_cost(source: Source, cutoff: date, months: int = 6, min_examples: int = 50) -> DataFrame:
     """Return ``predicted_paid`` for the ``months`` after ``cutoff``, for each member enrolled by then.
 
-    Nothing served, processed or effective after the cutoff is used.
+    Nothing served, processed or effective after the cutoff is used. If fewer than ``min_examples``
+    members had any cost to learn from, all are predicted to cost the same.
     """
     known = source.claims.where(is_paid()).where(f"greatest(service_date, processed_date) <= DATE '{cutoff}'")
     typed = known.fillna({"claim_type": ""})
@@ -49,13 +47,12 @@ def predict_member_cost(source: Source, cutoff: date, months: int = 6) -> DataFr
     examples, spread, carried_forward = then.selectExpr(
         "count_if(next_cost > 0)", "stddev(next_cost)", "try_divide(sum(next_cost), sum(last_cost))"
     ).first()
-    if examples < MIN_EXAMPLES:
+    if examples < min_examples:
         scored, carried_forward = now.withColumn("prediction", F.lit(1.0)), 1.0
     else:
-        assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-        ridge = LinearRegression(labelCol="next_cost", regParam=RIDGE * spread, solver="normal")
-        fitted = Pipeline(stages=[assembler, ridge]).fit(then)
-        scored = fitted.transform(now).withColumn("prediction", F.expr("greatest(prediction, 0)"))
+        ridge = LinearRegression(regParam=RIDGE * spread, solver="normal")
+        cost = fit_linear_predictor(ridge, then, [F.col(name) for name in FEATURES], "next_cost")
+        scored = now.withColumn("prediction", F.greatest(cost, F.lit(0.0)))
 
     # The regression shares the cost out. Its total follows from the months just past, which are
     # taken to carry forward as they did a year ago, so a growing book is not underestimated.

@@ -13,13 +13,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def splittable_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join whose hot keys adaptive execution is always free to split.
+    """An equi-join for large inputs, whose hot keys adaptive execution is always free to split.
 
     Spark splits a skewed partition only if both sides come straight out of a shuffle and no later
     step counts on the join's partitioning. Joining rows back to their own aggregate breaks the
     first condition, and aggregating the result by the join key breaks the second; either way the
-    hot key ends up in one task. One more join column, derived from the key, restores both.
+    hot key ends up in one task. One more join column, a hash of the key, restores both.
+
+    The hash comes first because Spark sorts by the first eight bytes of the first key. Ids tend to
+    share those, which makes a sort-merge join on the ids alone several times slower.
     """
-    spread = F.xxhash64(*on)
-    joined = left.withColumn("_spread", spread).join(right.withColumn("_spread", spread), [*on, "_spread"], how)
-    return joined.drop("_spread")
+    hashed = f"xxhash64({', '.join(on)}) AS _hash"
+    return left.selectExpr("*", hashed).join(right.selectExpr("*", hashed), ["_hash", *on], how).drop("_hash")

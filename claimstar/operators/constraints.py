@@ -1,6 +1,6 @@
 """Finding the rows that break a table's declared constraints."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,8 @@ def row_rules(table: Table) -> dict[tuple[str, str], str]:
 
 def repeated_values(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Return the values of ``key`` that several rows hold, with their ``count``. Nulls never repeat."""
-    return rows.dropna(subset=list(key)).groupBy(*key).count().where("count > 1")
+    present = " AND ".join(f"{column} IS NOT NULL" for column in key)
+    return rows.groupBy(*key).count().where(f"count > 1 AND {present}")
 
 
 def dangling_values(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
@@ -40,22 +41,38 @@ def dangling_values(rows: DataFrame, column: str, parent: DataFrame) -> DataFram
     return held.join(parent.select(column), column, "left_anti")
 
 
-def enforce_keys(rows: DataFrame, table: Table, read: ReadTable, stored: DataFrame | None = None) -> None:
+def key_columns(table: Table) -> list[str]:
+    """Return the columns by which :func:`enforce_keys` searches stored rows and parent tables."""
+    return list(dict.fromkeys([*(key[0] for key in table.unique), *table.parents]))
+
+
+def enforce_keys(
+    rows: DataFrame,
+    table: Table,
+    read: ReadTable,
+    stored: DataFrame | None = None,
+    ranges: Mapping[str, Sequence] | None = None,
+) -> None:
     """Raise unless keys are unique, references resolve and no natural key has two current rows.
 
     ``read`` supplies the parent tables. ``stored`` holds the rows that ``rows`` would be added to.
+    ``ranges`` gives the least and greatest value in ``rows`` of key columns. Files of the other
+    tables that lie outside them are skipped, which for keys that grow with time is nearly all.
     """
+
+    def nearby(other: DataFrame, column: str) -> DataFrame:
+        return other.where(F.col(column).between(*ranges[column])) if column in (ranges or {}) else other
+
     found: list[tuple[str, Sequence[str], DataFrame]] = []
     for key in table.unique:
-        found.append(("unique", key, repeated_values(rows, key)))
-        if stored is not None:
-            taken = stored.join(rows.select(*key), list(key), "left_semi")
-            found.append(("unique", key, taken.selectExpr(*key, "1L AS count")))
+        held = rows if stored is None else rows.unionByName(nearby(stored, key[0]))
+        found.append(("unique", key, repeated_values(held, key)))
     for column, parent in table.parents.items():
-        found.append(("foreign_key", [column], dangling_values(rows, column, read(parent))))
+        found.append(("foreign_key", [column], dangling_values(rows, column, nearby(read(parent), column))))
     if table.versions_of:
         key = [table.versions_of]
-        found.append(("single_current", key, repeated_values(rows.where("is_current"), key)))
+        held = rows if stored is None else rows.unionByName(stored)
+        found.append(("single_current", key, repeated_values(held.where("is_current"), key)))
     if not found:
         return
 

@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimstar.operators.combine import splittable_join
+
 # The mark of a table that has no rows yet.
 NO_MARK = date(1970, 1, 1)
 
@@ -15,9 +17,15 @@ def past_mark(column: str, mark: date) -> Column:
     return F.expr(f"{column} > DATE '{mark}'")
 
 
+def within_range_of(rows: DataFrame, column: str) -> Column:
+    """Whether ``column`` lies between its least and greatest value in ``rows``, as a filter Parquet can use."""
+    low, high = rows.selectExpr(f"min({column})", f"max({column})").first()
+    return F.col(column).between(low, high)
+
+
 def skip_loaded(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop the rows whose ``key`` is already stored. Only the stored keys are read."""
-    return rows.join(stored.select(*key), list(key), "left_anti")
+    return splittable_join(rows, stored, key, "left_anti")
 
 
 def lookup_key(rows: DataFrame, dim: DataFrame, code: str, key: str) -> DataFrame:

@@ -10,7 +10,7 @@ LANES = 65_536
 
 
 def surrogate_keys(
-    rows: DataFrame, key: str, natural_key: Sequence[str], last_key: int | None = None, lanes: int = LANES
+    rows: DataFrame, key: str, natural_key: Sequence[str], last_key: int = 0, lanes: int = LANES
 ) -> DataFrame:
     """Give every row a unique positive ``key`` greater than ``last_key``.
 
@@ -21,7 +21,7 @@ def surrogate_keys(
     """
     lane = F.pmod(F.xxhash64(*natural_key), F.lit(lanes))
     position = F.row_number().over(Window.partitionBy(lane).orderBy(*natural_key)).cast("long") - 1
-    return rows.withColumn(key, position * lanes + lane + (max(last_key or 0, 0) + 1))
+    return rows.withColumn(key, position * lanes + lane + (max(last_key, 0) + 1))
 
 
 def child_key(parent_key: str, number: str) -> Column:

@@ -11,7 +11,7 @@ from claimstar.operators.keys import LANES, surrogate_keys
 
 
 def scd1_upsert(
-    dim: DataFrame, updates: DataFrame, natural_key: str, key: str, last_key: int | None, lanes: int = LANES
+    dim: DataFrame, updates: DataFrame, natural_key: str, key: str, last_key: int, lanes: int = LANES
 ) -> DataFrame:
     """Return the dimension after a Type 1 upsert of ``updates``, one row per natural key.
 
@@ -61,14 +61,14 @@ def scd2_close(dim: DataFrame, changes: DataFrame, natural_key: str) -> DataFram
     return closed.drop("_last_day")
 
 
-def scd2_open(changes: DataFrame, natural_key: str, key: str, last_key: int | None) -> DataFrame:
+def scd2_open(changes: DataFrame, natural_key: str, key: str, last_key: int) -> DataFrame:
     """Turn changes, which carry their ``effective_start``, into current versions with new keys."""
     versions = changes.withColumns({"effective_end": open_end(), "is_current": F.lit(True)})
     return surrogate_keys(versions, key, [natural_key], last_key)
 
 
 def scd2_earlier_versions(
-    dim: DataFrame, history: DataFrame, natural_key: str, key: str, last_key: int | None
+    dim: DataFrame, history: DataFrame, natural_key: str, key: str, last_key: int
 ) -> DataFrame:
     """Return the part of a full ``history`` that lies before each key's first stored version.
 

@@ -86,11 +86,14 @@ def point_in_time_lookup(
     def bin_of(column: str) -> str:
         return f"if(_last_bin IS NULL, 0, least(shiftright(unix_date({column}), 5), _last_bin))"
 
+    # Joining on a hash of key and bin has the benefits that splittable_join describes.
     probes = rows.join(binned_keys, F.expr(f"{key} = _binned"), "left").selectExpr(
-        *rows.columns, f"{bin_of(day)} AS _bin"
+        "* EXCEPT (_binned, _last_bin)", f"xxhash64({key}, {bin_of(day)}) AS _wanted"
     )
-    pieces = versions.join(binned_keys, F.expr("_key = _binned"), "left").selectExpr(
-        *versions.columns, f"explode(sequence({bin_of('_start')}, {bin_of('_end')})) AS _piece"
+    pieces = (
+        versions.join(binned_keys, F.expr("_key = _binned"), "left")
+        .selectExpr("*", f"explode(sequence({bin_of('_start')}, {bin_of('_end')})) AS _bin")
+        .selectExpr("* EXCEPT (_binned, _last_bin, _bin)", "xxhash64(_key, _bin) AS _piece")
     )
-    in_force = F.expr(f"{key} = _key AND _bin = _piece AND {day} BETWEEN _start AND _end")
-    return probes.join(pieces, in_force, "left").drop("_key", "_bin", "_piece", "_start", "_end")
+    in_force = F.expr(f"_wanted = _piece AND {key} = _key AND {day} BETWEEN _start AND _end")
+    return probes.join(pieces, in_force, "left").drop("_key", "_wanted", "_piece", "_start", "_end")

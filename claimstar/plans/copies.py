@@ -51,10 +51,9 @@ def upsert_members(tx: Transaction, members: DataFrame) -> DataFrame:
     return changes.select("member_id", "action")
 
 
-def register_lines(tx: Transaction, lines: DataFrame) -> int:
+def register_lines(tx: Transaction, lines: DataFrame, batch: int) -> int:
     """Give a key to each line that has none, above every key given before, and return how many."""
     natural_key = ["claim_id", "line_number"]
-    last_key, last_batch = tx.highest(LINE_KEYS, "claim_line_key", "batch")
     new = skip_loaded(lines.select(*natural_key), tx.read(LINE_KEYS), natural_key)
-    keyed = surrogate_keys(new, "claim_line_key", natural_key, last_key)
-    return tx.append(LINE_KEYS, keyed.withColumn("batch", F.lit((last_batch or 0) + 1)))
+    keyed = surrogate_keys(new, "claim_line_key", natural_key, tx.last_key(LINE_KEYS))
+    return tx.append(LINE_KEYS, keyed.withColumn("batch", F.lit(batch)))

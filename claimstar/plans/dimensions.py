@@ -106,21 +106,20 @@ def _dated(staged: DataFrame, otherwise: str) -> DataFrame:
 
 
 def _upsert_type1(tx: Transaction, table: Table, updates: DataFrame, natural_key: str) -> LoadMetrics:
-    (last_key,) = tx.highest(table, table.key)
-    upserted = scd1_upsert(stored_dimension(tx, table), updates, natural_key, table.key, last_key, _CODE_LANES)
+    dim = stored_dimension(tx, table)
+    upserted = scd1_upsert(dim, updates, natural_key, table.key, tx.last_key(table), _CODE_LANES)
     return LoadMetrics(table.name, tx.replace(table, upserted))
 
 
 def _merge_type2(tx: Transaction, table: Table, staged: DataFrame, tracked: Sequence[str]) -> LoadMetrics:
     """Write closed and opened versions as one new state of the dimension."""
-    natural_key = table.versions_of
-    dim = stored_dimension(tx, table)
-    if not tx.holds(table):
-        opened = scd2_open(staged, natural_key, table.key, last_key=None)
-        return LoadMetrics(table.name, tx.replace(table, dim.unionByName(opened)))
+    natural_key, dim = table.versions_of, stored_dimension(tx, table)
 
-    (last_key,) = tx.highest(table, table.key)
+    def write(kept: DataFrame, changes: DataFrame) -> LoadMetrics:
+        opened = scd2_open(changes, natural_key, table.key, tx.last_key(table))
+        return LoadMetrics(table.name, tx.replace(table, kept.unionByName(opened)))
+
+    if not tx.holds(table):
+        return write(dim, staged)
     with stage(scd2_changes(dim, staged, natural_key, tracked)) as changes:
-        closed = scd2_close(dim, changes, natural_key)
-        opened = scd2_open(changes, natural_key, table.key, last_key)
-        return LoadMetrics(table.name, tx.replace(table, closed.unionByName(opened)))
+        return write(scd2_close(dim, changes, natural_key), changes)

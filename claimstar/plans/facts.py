@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.functions.dates import date_key, wall_time
-from claimstar.operators.incremental import NO_MARK, classify_rejects, lookup_key, past_mark, skip_loaded
+from claimstar.operators.combine import splittable_join
+from claimstar.operators.incremental import (
+    NO_MARK,
+    classify_rejects,
+    lookup_key,
+    past_mark,
+    skip_loaded,
+    within_range_of,
+)
 from claimstar.operators.keys import child_key, surrogate_keys
 from claimstar.operators.temporal import point_in_time_lookup
 from claimstar.plans.run import LoadMetrics, LoadRun
@@ -50,8 +58,7 @@ class Grain:
 
 
 def _with_claim_keys(warehouse: Snapshot, claims: DataFrame) -> DataFrame:
-    (last_key,) = warehouse.highest(FACT_CLAIM, "claim_key")
-    return surrogate_keys(claims, "claim_key", ["claim_id"], last_key)
+    return surrogate_keys(claims, "claim_key", ["claim_id"], warehouse.last_key(FACT_CLAIM))
 
 
 def _with_line_keys(_: Snapshot, lines: DataFrame) -> DataFrame:
@@ -74,8 +81,10 @@ LINES = Grain(
 
 def high_water_mark(warehouse: Snapshot, fact: Table) -> date:
     """Return the date of a fact table's latest load. The next load takes claims processed after it."""
-    (loaded_at,) = warehouse.highest(fact, "etl_loaded_at")
-    return loaded_at.date() if loaded_at else NO_MARK
+    if not warehouse.holds(fact):
+        return NO_MARK
+    (mark,) = warehouse.read(fact).selectExpr("date(max(etl_loaded_at))").first()
+    return mark or NO_MARK
 
 
 def load_fact_claim(tx: Transaction, run: LoadRun) -> LoadMetrics:
@@ -110,10 +119,16 @@ def stage_lines(warehouse: Snapshot, lines: DataFrame, claims: DataFrame) -> Dat
 
     An unknown code is no error: its key stays null here and becomes the not-applicable key in the table.
     """
-    loaded = warehouse.read(FACT_CLAIM).select("claim_id", "claim_key")
-    headers = claims.select("claim_id").join(loaded, "claim_id", "left")
+    headers = warehouse.read(FACT_CLAIM).select("claim_id", "claim_key")
+    stored = warehouse.read(FACT_CLAIM_LINE)
+    if warehouse.holds(FACT_CLAIM_LINE):
+        # A later run takes few claims. Their range of ids lets the three large scans skip most files.
+        taken = within_range_of(claims, "claim_id")
+        lines, headers, stored = lines.where(taken), headers.where(taken), stored.where(taken)
+
+    keyed_claims = splittable_join(claims.select("claim_id"), headers, ["claim_id"], "left")
     staged = lines.drop("claim_line_id").withColumnRenamed("line_number", "claim_line_number")
-    staged = skip_loaded(staged.join(headers, "claim_id"), warehouse.read(FACT_CLAIM_LINE), LINES.natural_key)
+    staged = skip_loaded(splittable_join(staged, keyed_claims, ["claim_id"]), stored, LINES.natural_key)
     staged = lookup_key(staged, warehouse.read(DIM_PROCEDURE), "procedure_code", "procedure_key")
     staged = lookup_key(staged, warehouse.read(DIM_DIAGNOSIS), "diagnosis_code", "diagnosis_key")
     return _judged(warehouse, staged, {"MISSING_CLAIM": "claim_key IS NULL"})
@@ -149,7 +164,7 @@ def append_accepted(tx: Transaction, grain: Grain, staged: DataFrame, loaded_at:
 
 def dead_letters(warehouse: Snapshot, grain: Grain, staged: DataFrame, load_time: datetime) -> DataFrame:
     """Return one dead letter per rejected row, holding the whole staged row as JSON, nulls included."""
-    (last_id,) = warehouse.highest(DEAD_LETTERS, "dlq_id")
+    last_id = warehouse.last_key(DEAD_LETTERS)
     rejects = surrogate_keys(staged.where("error_type IS NOT NULL"), "dlq_id", grain.natural_key, last_id)
     details = F.create_map(*(F.lit(text) for entry in grain.error_details.items() for text in entry))
     return rejects.withColumns(

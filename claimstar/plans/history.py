@@ -74,8 +74,7 @@ def extend_dimensions(tx: Transaction, source: Source) -> None:
     """Add the versions that precede the stored ones. Stored versions and their keys do not change."""
 
     def extend(dim: Table, history: DataFrame) -> None:
-        (last_key,) = tx.highest(dim, dim.key)
-        tx.append(dim, scd2_earlier_versions(tx.read(dim), history, dim.versions_of, dim.key, last_key))
+        tx.append(dim, scd2_earlier_versions(tx.read(dim), history, dim.versions_of, dim.key, tx.last_key(dim)))
 
     in_parallel(
         tx.spark,

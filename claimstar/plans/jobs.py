@@ -319,10 +319,10 @@ def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key the lines served by the prior date, then all lines. Returns each key after both batches."""
     lines, store = Source(spark, source_dir).claim_lines, TableStore.in_scratch(spark, "line-keys")
     with store.transaction() as tx:
-        copies.register_lines(tx, lines.where(F.col("service_date") <= PRIOR_AS_OF))
+        copies.register_lines(tx, lines.where(F.col("service_date") <= PRIOR_AS_OF), batch=1)
     prior = store.read(copies.LINE_KEYS).selectExpr("claim_id", "line_number", "claim_line_key AS prior_key")
     with store.transaction() as tx:
-        copies.register_lines(tx, lines)
+        copies.register_lines(tx, lines, batch=2)
     return store.read(copies.LINE_KEYS).join(prior, ["claim_id", "line_number"], "left")
 
 

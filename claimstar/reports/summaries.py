@@ -31,6 +31,8 @@ PROVIDER_DAILY_SUMMARY = Table(
     partition_by=("service_year",),
 )
 
+SUMMARY_TABLES = (MONTHLY_SUMMARY, MEMBER_MONTH_SNAPSHOT, PROVIDER_DAILY_SUMMARY)
+
 
 def refresh_monthly_summary(
     tx: Transaction, warehouse: Snapshot, as_of: date, processed_by: date | None = None

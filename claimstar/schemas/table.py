@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 
 @dataclass(frozen=True, eq=False)
@@ -23,7 +23,7 @@ class Table:
         defaults: SQL literals that stand in for a missing or null value.
         versions_of: For a Type 2 dimension, the natural key that has at most one current row.
         not_applicable: For a dimension, the SQL literals of the row that unknown values point to.
-        partition_by: Columns that split the files into folders.
+        partition_by: Columns that split the files into folders. They come last in ``ddl``.
         merge_key: For a table that takes upserts, the columns on which new rows replace stored ones.
     """
 
@@ -64,6 +64,12 @@ class Table:
         (column,) = self.unique[0]
         return column
 
+    @property
+    def surrogate(self) -> bool:
+        """Whether the primary key is a single whole number."""
+        single = bool(self.unique) and len(self.unique[0]) == 1
+        return single and isinstance(self.schema[self.key].dataType, IntegralType)
+
     def conform(self, df: DataFrame) -> DataFrame:
         """Select this table's columns from ``df``, with their types and defaults."""
         given = set(df.columns)

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.operators.constraints import ConstraintViolation, enforce_keys, row_rules
+from claimstar.operators.constraints import ConstraintViolation, enforce_keys, key_columns, row_rules
 from claimstar.runtime.files import Folder
 from claimstar.runtime.scratch import scratch_folder
 from claimstar.schemas.table import Table
@@ -35,8 +35,8 @@ class ConcurrentWrite(RuntimeError):
 class Snapshot:
     """The tables as one manifest lists them.
 
-    ``progress`` holds what writers recorded along with their data, such as the last batch of a
-    stream. It is how they know where to resume.
+    ``progress`` holds what writers recorded along with their data, such as the last key given
+    out or the last batch of a stream. It is how they know where to resume.
     """
 
     spark: SparkSession
@@ -62,21 +62,19 @@ class Snapshot:
             return table.empty(self.spark)
         rows = self._scan(table, folders)
         if table.merge_key and len(folders) > 1:
-            upserts = self._scan(table, folders[1:])
-            newest = upserts.groupBy(*table.merge_key).agg(F.expr("max(_position) AS _newest"))
-            rows = rows.join(newest, list(table.merge_key), "left").where("_position = coalesce(_newest, 0)")
-        return rows.selectExpr(*table.columns)
+            # Batch names sort in the order of writing. A key lives in its last upsert, or else in the first batch.
+            newest = self._scan(table, folders[1:]).groupBy(*table.merge_key).agg(F.expr("max(_batch) AS _newest"))
+            live = rows.join(newest, list(table.merge_key), "left").where("_newest IS NULL OR _newest = _batch")
+            return live.selectExpr(*table.columns)
+        return rows.drop("_batch")
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{table.ddl}, _batch string")
-        rows = reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
-        return rows.selectExpr("*", "int(substring_index(_batch, '-', 1)) AS _position")
+        return reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
 
-    def highest(self, table: Table, *columns: str) -> tuple:
-        """Return the greatest value of each column or SQL expression, or ``None`` without rows."""
-        if not self.holds(table):
-            return (None,) * len(columns)
-        return tuple(self.read(table).selectExpr(*(f"max({column})" for column in columns)).first())
+    def last_key(self, table: Table) -> int:
+        """Return the greatest surrogate key that the table has ever held, without reading it."""
+        return self.progress.get(f"last_key:{table.name}", 0)
 
     def create_views(self, tables: Iterable[Table]) -> None:
         """Make the tables available to ``spark.sql`` under their names."""
@@ -124,13 +122,18 @@ class Transaction(Snapshot):
         """Write a batch and check it: single rows as they pass, keys from the files afterwards."""
         batch = f"{position:06d}-{uuid.uuid4().hex}"
         folder = self._folder(table, batch)
-        rules = row_rules(table)
+        rules, keys = row_rules(table), key_columns(table)
         counts = ", ".join(["count(*)", *(f"count_if({condition})" for condition in rules.values())])
         seen = Observation()
-        observed = table.conform(rows).observe(seen, F.expr(f"array({counts}) AS counts"))
+        observed = table.conform(rows).observe(
+            seen,
+            F.expr(f"array({counts}) AS _counts"),
+            *(F.expr(f"array(min({column}), max({column})) AS {column}") for column in keys),
+        )
         observed.write.partitionBy(*table.partition_by).parquet(folder)
 
-        written, *broken = seen.get["counts"]
+        ranges = seen.get
+        written, *broken = ranges.pop("_counts")
         problems = [
             f"{column} breaks {rule} in {count} rows"
             for (column, rule), count in zip(rules, broken, strict=True)
@@ -138,8 +141,10 @@ class Transaction(Snapshot):
         ]
         if problems:
             raise ConstraintViolation(table, problems)
-        if written:
-            enforce_keys(self._scan(table, [folder]), table, self.read, stored)
+        if written and (keys or table.versions_of):
+            enforce_keys(self._scan(table, [folder]).drop("_batch"), table, self.read, stored, ranges)
+        if written and table.surrogate:
+            self.progress[f"last_key:{table.name}"] = max(self.last_key(table), *ranges[table.key])
         return batch, written
 
 

@@ -1,8 +1,9 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
-from datetime import date
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,12 +12,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from claimstar.operators.calendar import dim_date
+from claimstar.plans.run import CALENDAR
 from claimstar.schemas.source import READABLE_TABLES
+from claimstar.schemas.star import DIM_DATE
+from claimstar.schemas.table import Table
+from claimstar.sources.source import Source
 from claimstar.sqltext import sql_text
 
 
 def arrow_table(ddl: str, rows: Iterable[dict | tuple]) -> pa.Table:
-    """Build a table from tuples or partial dicts. Dates and decimals may be given as text."""
+    """Build a table from tuples or partial dicts. Dates, times and decimals may be given as text."""
     with duckdb.connect() as db:
         db.execute(f"CREATE TABLE t ({ddl.replace('timestamp_ntz', 'timestamp').replace('NOT NULL', '')})")
         schema = db.sql("FROM t").to_arrow_table().schema
@@ -24,6 +30,8 @@ def arrow_table(ddl: str, rows: Iterable[dict | tuple]) -> pa.Table:
     def typed(value, kind: pa.DataType):
         if isinstance(value, str) and pa.types.is_date(kind):
             return date.fromisoformat(value)
+        if isinstance(value, str) and pa.types.is_timestamp(kind):
+            return datetime.fromisoformat(value)
         return Decimal(value) if value is not None and pa.types.is_decimal(kind) else value
 
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -42,6 +50,43 @@ def write_source(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def source_of(spark: SparkSession, **rows: list[dict]) -> Source:
+    """Build a source in memory. Tables that are not given are empty."""
+    tables = {
+        name: frame(spark, table.ddl, rows[name]) if rows.get(name) else table.empty(spark)
+        for name, table in READABLE_TABLES.items()
+    }
+    return Source(spark, **tables)
+
+
+class UncheckedWarehouse:
+    """Stands in for a snapshot, with rows that need only the columns a test cares about."""
+
+    def __init__(self, spark: SparkSession, **rows: list[dict]):
+        self.spark, self.rows = spark, rows
+
+    def read(self, table: Table) -> DataFrame:
+        if table is DIM_DATE:
+            return dim_date(self.spark, *CALENDAR)
+        return frame(self.spark, table.ddl, self.rows.get(table.name, []))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_sql(source_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as db:
         for name in READABLE_TABLES:
