@@ -69,12 +69,16 @@ def pmpm_by_plan(source: Source, first_month: date, last_month: date) -> DataFra
         .count()
         .selectExpr("plan_id", "count AS members", "explode(sequence(from_month, to_month, INTERVAL 1 MONTH)) AS month")
     )
-    served = source.claims.withColumn("month", month_start("service_date")).where(f"month BETWEEN {first} AND {last}")
+    served = (
+        source.claims.where(f"service_date BETWEEN {first} AND last_day({last})")
+        .groupBy("member_id", month_start("service_date").alias("month"))
+        .agg(F.expr("count(*) AS claims"), total("total_paid", where=is_paid()).alias("paid"))
+    )
     claims = (
         point_in_time_lookup(served, cover, "member_id", "month")
         .where("plan_id IS NOT NULL")
         .groupBy("plan_id", "month")
-        .agg(F.expr("count(*) AS claims"), total("total_paid", where=is_paid()).alias("paid"))
+        .agg(F.expr("sum(claims) AS claims"), F.expr("sum(paid) AS paid"))
     )
     return (
         union_all([members, claims])

@@ -35,7 +35,7 @@ def denial_reasons(claims: DataFrame, top: int = 3) -> DataFrame:
 
 def network_cost_at_service_date(claims: DataFrame, network_history: DataFrame) -> DataFrame:
     """Payments per treated member and year, by the network status in force on each service date."""
-    paid = claims.where(is_paid()).withColumn("year_number", F.year("service_date"))
+    paid = claims.where(is_paid()).selectExpr("*", "year(service_date) AS year_number", "1 AS claim_count")
     placed = point_in_time_lookup(paid, network_versions(network_history), "provider_id", "service_date")
     return cost_per_member(placed.fillna({"network_status": OUT_OF_NETWORK}))
 

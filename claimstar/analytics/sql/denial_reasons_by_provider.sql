@@ -1,7 +1,8 @@
 WITH reasons AS (
     SELECT provider_id,
            coalesce(
-               nullif(translate(trim(denial_reason, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ''),
+               nullif(translate(trim(denial_reason, ' '),
+                                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ''),
                'unspecified'
            ) AS reason,
            count(*) AS denied_claims, sum(total_billed)::DECIMAL(22, 2) AS denied_billed_amount

@@ -35,7 +35,7 @@ PROVIDER_PRIOR = 3.0
 
 
 def claim_features(source: Source) -> DataFrame:
-    """Describe every claim by ``CATEGORIES`` and ``MEASURES``. ``denied`` is 1 or 0 once decided, and otherwise null."""
+    """Describe every claim by ``CATEGORIES`` and ``MEASURES``. ``denied`` is 1 or 0 once decided, else null."""
     networks = network_versions(source.provider_network_history)
     return (
         point_in_time_lookup(source.claims, networks, "provider_id", "service_date")

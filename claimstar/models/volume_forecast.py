@@ -23,8 +23,8 @@ GROWTH_PRIOR = 500
 def monthly_volumes(claims: DataFrame, providers: DataFrame, first_month: date) -> DataFrame:
     """Count ``claims`` by specialty and ``month``, which is numbered from 0 at ``first_month``."""
     month = F.expr(f"12 * (year(service_date) - {first_month.year}) + month(service_date) - {first_month.month}")
-    by_specialty = claims.join(providers, "provider_id", "left").groupBy("specialty", month.alias("month"))
-    return by_specialty.agg(F.expr("count(*) AS claims"))
+    by_provider = claims.groupBy("provider_id", month.alias("month")).count().join(providers, "provider_id", "left")
+    return by_provider.groupBy("specialty", "month").agg(F.expr("sum(count) AS claims"))
 
 
 def forecast_volume(

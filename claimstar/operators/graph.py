@@ -6,12 +6,9 @@ Each iteration ends in shared storage, so plans stay short and a lost executor c
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from claimstar.operators.combine import splittable_join
+from claimstar.operators.combine import broadcast_if_few, splittable_join
 from claimstar.runtime.scratch import checkpoint_folder, materialize
 
-# Up to this many nodes, their scores are broadcast to the links instead of shuffled with them.
-BROADCAST_NODES = 500_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Given edges ``a``-``b``, return each ``node`` with the least node of its ``component``.
@@ -76,11 +73,10 @@ def page_rank(links: DataFrame, nodes: DataFrame, iterations: int = 20, damping:
     received = nodes.selectExpr("node", "0D AS received").limit(0)
     common = 1 / node_count
     for _ in range(0 if shares.isEmpty() else iterations):
-        senders = F.broadcast(received) if node_count <= BROADCAST_NODES else received
         sent = (F.coalesce("received", F.lit(0.0)) + common) * F.col("share") * damping
         passed_on = Observation()
         received = (
-            shares.join(senders, F.expr("source = node"), "left")
+            shares.join(broadcast_if_few(received, node_count), F.expr("source = node"), "left")
             .groupBy(F.expr("target AS node"))
             .agg(F.sum(sent).alias("received"))
             .observe(passed_on, F.expr("sum(received) AS total"))

@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from claimstar.operators.combine import broadcast_if_few
 from claimstar.runtime.scratch import materialize
 
 # A group with more rows than this is cut into slices of about this size.
@@ -38,11 +39,11 @@ class OrderedGroups:
     ) -> OrderedGroups:
         """Measure the groups, reading only their columns, and slice those that need it."""
         oversized = rows.groupBy(*group).count().where(f"count > {slice_rows}")
-        (hot_rows,) = oversized.selectExpr("sum(count)").first()
+        hot_groups, hot_rows = oversized.selectExpr("count(*)", "sum(count)").first()
         if not hot_rows:
             return cls(group, order, rows, None)
 
-        hot = materialize(oversized.drop("count"), "hot-groups")
+        hot = broadcast_if_few(materialize(oversized.drop("count"), "hot-groups"), hot_groups)
         slices = min(math.ceil(hot_rows / slice_rows), MAX_SLICES)
         ranged = rows.join(hot, list(group), "left_semi").repartitionByRange(slices, *group, *order)
         # Range bounds come from a sample, so the slices are written down before anything reads them twice.

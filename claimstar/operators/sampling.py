@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstar.functions.draws import draw, weighted_choice
-from claimstar.runtime.scratch import materialize
+from claimstar.operators.combine import broadcast_if_few
 
 # Rows fall into 2 ** 14 buckets by the leading bits of their draw.
 _BUCKET = "shiftright(_draw, 50) AS _bucket"
@@ -82,6 +82,6 @@ def assign_from_lookup(rows: DataFrame, key: Sequence[str], column: str, lookup:
     numbered = drawn.join(F.broadcast(_bucket_sizes(drawn, [])), "_bucket").select(
         column, (F.col("_before") + place - 1).alias("_number")
     )
-    number = F.pmod(draw(key, seed, column), F.lit(max(lookup.count(), 1)))
-    drawing = rows.withColumn("_number", number).drop(column)
-    return drawing.join(materialize(numbered, "lookup"), "_number", "left").drop("_number")
+    count = lookup.count()
+    drawing = rows.withColumn("_number", F.pmod(draw(key, seed, column), F.lit(max(count, 1)))).drop(column)
+    return drawing.join(broadcast_if_few(numbered, count), "_number", "left").drop("_number")

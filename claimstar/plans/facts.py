@@ -144,7 +144,6 @@ def _judged(warehouse: Snapshot, staged: DataFrame, rules: Mapping[str, str]) ->
 def append_staged(tx: Transaction, grain: Grain, staged: DataFrame, load_time: datetime) -> LoadMetrics:
     """Send each staged row to its fact table or to the dead letters, within one transaction."""
     with stage(staged):
-        staged.count()
         loaded, rejected = in_parallel(
             tx.spark,
             [

@@ -11,7 +11,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.defaults import FEED_LOAD_TIME, FIRST_BUSINESS_DAY, LAST_CLOSED_DAY, LOAD_TIME, PRIOR_AS_OF, PRIOR_LOAD_TIME
+from claimstar.defaults import (
+    FEED_LOAD_TIME,
+    FIRST_BUSINESS_DAY,
+    LAST_CLOSED_DAY,
+    LOAD_TIME,
+    PRIOR_AS_OF,
+    PRIOR_LOAD_TIME,
+)
 from claimstar.functions.dates import wall_time
 from claimstar.functions.money import total
 from claimstar.operators.combine import union_all

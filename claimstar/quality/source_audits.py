@@ -1,6 +1,6 @@
 """Audits of the source tables, which need no warehouse."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from claimstar.functions.claims import is_paid
 from claimstar.functions.money import TOTAL, total
-from claimstar.operators.combine import splittable_join, union_all
+from claimstar.operators.combine import union_all
+from claimstar.operators.constraints import dangling_values
 from claimstar.operators.periods import period_faults
 from claimstar.plans.run import CALENDAR
 from claimstar.runtime.scratch import materialize
@@ -37,21 +38,26 @@ def constraint_audit(source: Source, calendar: tuple[date, date] = CALENDAR) ->
     dated = {("service_date", "calendar"): f"service_date NOT BETWEEN DATE '{first}' AND DATE '{last}'"}
     filled = {(column, "not_null"): f"{column} IS NULL" for column in ("units", "member_amount")}
     audited = {MEMBER_PLAN_HISTORY: {}, PROVIDER_NETWORK_HISTORY: {}, CLAIMS: dated, CLAIM_LINES: dated | filled}
-    return union_all(_violation_counts(source, table, rules) for table, rules in audited.items())
+    tallies = union_all(tally for table, rules in audited.items() for tally in _tallies(source, table, rules))
+    return tallies.groupBy("table_name", "column_name", "rule").agg(
+        F.expr("sum(rows_checked) AS rows_checked"), F.expr("sum(violations) AS violations")
+    )
 
 
-def _violation_counts(source: Source, table: Table, rules: Mapping[tuple[str, str], str]) -> DataFrame:
-    """Count the violations of a table's references and of the given rules, in one pass over it."""
-    rows, rules = source.read(table), dict(rules)
-    for column, parent in table.parents.items():
-        rows = rows.join(source.read(parent).selectExpr(column, f"true AS _known_{column}"), column, "left")
-        rules[column, "foreign_key"] = f"{column} IS NOT NULL AND _known_{column} IS NULL"
+def _tallies(source: Source, table: Table, rules: Mapping[tuple[str, str], str]) -> Iterator[DataFrame]:
+    """Yield a row for each rule and reference of a table, and one more for each dangling value."""
+    rows = source.read(table)
+    checked = {**rules, **{(column, "foreign_key"): "false" for column in table.parents}}
     counts = ", ".join(
-        f"""named_struct('table_name', '{table.name}', 'column_name', '{column}', 'rule', '{rule}',
-            'rows_checked', count(*), 'violations', count_if({broken}))"""
-        for (column, rule), broken in rules.items()
+        f"struct('{column}' AS column_name, '{rule}' AS rule, count_if({broken}) AS violations)"
+        for (column, rule), broken in checked.items()
     )
-    return rows.selectExpr(f"array({counts}) AS counts").selectExpr("inline(counts)")
+    named = f"'{table.name}' AS table_name"
+    totals = rows.selectExpr("count(*) AS rows_checked", f"array({counts}) AS counts")
+    yield totals.selectExpr(named, "rows_checked", "inline(counts)")
+    for column, parent in table.parents.items():
+        dangling = dangling_values(rows, column, source.read(parent))
+        yield dangling.selectExpr(named, f"'{column}' AS column_name", "'foreign_key' AS rule", "count AS violations")
 
 
 def orphan_codes(source: Source) -> DataFrame:
@@ -98,15 +104,18 @@ def claims_before_provider_version(source: Source, as_of: date) -> DataFrame:
     providers = source.providers.join(history, "provider_id", "left").selectExpr(
         "provider_id", "first_row", f"coalesce(last_row, DATE '{as_of}') AS version_start"
     )
+    days = source.claims.groupBy("provider_id", "service_date").agg(
+        F.expr("count(*) AS claims"), F.expr("sum(total_billed) AS billed")
+    )
     return (
-        splittable_join(source.claims, providers, ["provider_id"])
+        days.join(providers, "provider_id")
         .where("service_date < version_start")
         .groupBy("provider_id", "version_start")
         .agg(
-            F.expr("count(*) AS early_claims"),
-            F.expr("sum(total_billed) AS early_billed"),
+            F.expr("sum(claims) AS early_claims"),
+            total("billed").alias("early_billed"),
             F.expr("min(service_date) AS earliest_service"),
-            F.expr("count_if(first_row IS NULL OR service_date < first_row) AS before_history"),
+            F.expr("sum(if(service_date >= first_row, 0, claims)) AS before_history"),
         )
     )
 

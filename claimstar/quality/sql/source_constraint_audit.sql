@@ -3,7 +3,8 @@ SELECT 'member_plan_history' AS table_name, 'member_id' AS column_name, 'foreign
 FROM member_plan_history LEFT JOIN members parent USING (member_id)
 UNION ALL SELECT 'member_plan_history', 'plan_id', 'foreign_key', count(*), count(*) - count(parent.plan_id)
 FROM member_plan_history LEFT JOIN plan_types parent USING (plan_id)
-UNION ALL SELECT 'provider_network_history', 'provider_id', 'foreign_key', count(*), count(*) - count(parent.provider_id)
+UNION ALL
+SELECT 'provider_network_history', 'provider_id', 'foreign_key', count(*), count(*) - count(parent.provider_id)
 FROM provider_network_history LEFT JOIN providers parent USING (provider_id)
 UNION ALL SELECT 'claims', 'member_id', 'foreign_key', count(*), count(*) - count(parent.member_id)
 FROM claims LEFT JOIN members parent USING (member_id)

@@ -2,7 +2,8 @@
 
 Facts are joined to dimensions by surrogate key, so a claim is described by the versions that were
 attached when it was loaded. "This year" is the year of ``as_of``. Filters on ``service_year`` keep
-the other years' folders from being read.
+the other years' folders from being read. Facts are aggregated before they meet the member dimension,
+which is too large to broadcast, so that a member with very many claims does not overload one task.
 """
 
 from datetime import date
@@ -83,9 +84,11 @@ def member_utilization_by_plan(warehouse: Snapshot, as_of: date, starts: DataFra
     plans = warehouse.read(DIM_MEMBER).select("member_key", "plan_type")
     return (
         measures.claims_since(warehouse, F.lit(date(as_of.year, 1, 1)))
+        .groupBy("member_key", "year_month")
+        .count()
         .join(plans, "member_key")
         .groupBy("plan_type", "year_month")
-        .agg(F.expr("count(*) AS claim_count"))
+        .agg(F.expr("sum(count) AS claim_count"))
         .join(measures.member_starts(warehouse) if starts is None else starts, ["plan_type", "year_month"], "left")
         .withColumn("claims_per_1000_members", rounded_ratio(F.expr("1000 * claim_count"), "member_count", 1))
         .orderBy("year_month", F.asc_nulls_last("plan_type"))
@@ -125,9 +128,10 @@ def network_cost_comparison(warehouse: Snapshot, as_of: date) -> DataFrame:
         .where(is_paid())
         .where(f"service_year >= {as_of.year - 1}")
         .join(warehouse.read(DIM_PROVIDER).select("provider_key", "network_status"), "provider_key")
-        .join(warehouse.read(DIM_MEMBER).select("member_key", "member_id"), "member_key")
+        .groupBy(F.expr("service_year AS year_number"), "network_status", "member_key")
+        .agg(F.expr("count(*) AS claim_count"), F.expr("sum(total_paid) AS total_paid"))
     )
-    return measures.cost_per_member(claims.withColumnRenamed("service_year", "year_number"))
+    return measures.cost_per_member(claims.join(warehouse.read(DIM_MEMBER), "member_key"))
 
 
 def monthly_volume_moving_avg(
@@ -149,10 +153,12 @@ def member_cohort_first_year(warehouse: Snapshot, min_year: int = 2022) -> DataF
     per_member = (
         warehouse.read(FACT_CLAIM)
         .where(f"service_year >= {min_year}")
+        .groupBy("member_key", "service_date")
+        .count()
         .join(versions.where(f"year(enrolled) >= {min_year}"), "member_key")
         .where("service_date BETWEEN enrolled AND add_months(enrolled, 12)")
         .groupBy("member_id", "enrolled")
-        .agg(F.expr("count(*) AS claims"))
+        .agg(F.expr("sum(count) AS claims"))
     )
     return (
         per_member.groupBy(F.expr("trunc(enrolled, 'year') AS cohort_year"))

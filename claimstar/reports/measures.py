@@ -62,12 +62,12 @@ def provider_days(claims: DataFrame) -> DataFrame:
 
 
 def cost_per_member(claims: DataFrame) -> DataFrame:
-    """Total claims by ``year_number`` and ``network_status``, and divide by their distinct members."""
+    """Add up ``claim_count`` and ``total_paid`` by year and network status, and divide by the distinct members."""
     return (
         claims.groupBy("year_number", "network_status")
         .agg(
             F.expr("count(DISTINCT member_id) AS unique_members"),
-            F.expr("count(*) AS claim_count"),
+            F.expr("sum(claim_count) AS claim_count"),
             total("total_paid").alias("total_paid"),
         )
         .withColumn("paid_per_member_per_year", rounded_ratio("total_paid", "unique_members"))

@@ -1,5 +1,6 @@
 """Ways to run Spark actions: side by side, and over an input computed once."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -7,6 +8,9 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_changing_conf = threading.Lock()
+
 
 def in_parallel[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions together, so that one's idle executors serve another.
@@ -23,9 +27,21 @@ def in_parallel[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> l
 
 @contextmanager
 def stage(df: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``df`` once for the actions in the block. Lost partitions are recomputed."""
-    df.persist()
+    """Compute ``df`` now, once, for the actions in the block. Lost partitions are recomputed.
+
+    By default a cached result keeps every shuffle partition, however small, and each of them would
+    become a file when it is written. Spark is allowed to merge them for this result only.
+    """
+    conf = df.sparkSession.conf
+    with _changing_conf:
+        before = conf.get(_MERGE_CACHED_PARTITIONS)
+        conf.set(_MERGE_CACHED_PARTITIONS, "true")
+        try:
+            df.persist()
+        finally:
+            conf.set(_MERGE_CACHED_PARTITIONS, before)
     try:
+        df.count()
         yield df
     finally:
         df.unpersist()

@@ -121,7 +121,7 @@ def write_odd_source(folder: Path, seed: int) -> str:
 
 def _code_tables(dice: _Dice) -> dict[str, list[dict]]:
     def limits() -> dict:
-        return {name: dice.maybe(Decimal(dice.choice([0, 100, 5000])), 0.7) for name in ("annual_deductible", "oop_max")}
+        return {name: dice.maybe(dice.choice([0, 100, 5000]), 0.7) for name in ("annual_deductible", "oop_max")}
 
     def listed(codes: list[str], key: str, group: str) -> list[dict]:
         return [{key: code, "description": f"'{code}'\n", group: dice.choice(["one", "two", None])} for code in codes]

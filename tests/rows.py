@@ -6,7 +6,12 @@ def member(member_id="M1", **values):
 
 
 def plan_row(row_id=1, member_id="M1", plan_id="A", effective_date="2025-01-01", **values):
-    return {"member_plan_id": row_id, "member_id": member_id, "plan_id": plan_id, "effective_date": effective_date} | values
+    return {
+        "member_plan_id": row_id,
+        "member_id": member_id,
+        "plan_id": plan_id,
+        "effective_date": effective_date,
+    } | values
 
 
 def provider(provider_id="P1", **values):

@@ -39,7 +39,8 @@ def test_a_warehouse_is_built_reported_on_repaired_and_queried(run, tmp_path):
     run("cluster", warehouse=warehouse)
     run("refresh", warehouse=warehouse, as_of="2026-07-06")
 
-    assert "|300.00|" in run("sql", warehouse=warehouse, statement="SELECT sum(paid_amount) p FROM mv_monthly_claims_summary")
+    statement = "SELECT sum(paid_amount) AS paid FROM mv_monthly_claims_summary"
+    assert "|300.00|" in run("sql", warehouse=warehouse, statement=statement)
     assert "Oak" in run("report", warehouse=warehouse, name="top_providers_yoy", as_of="2026-07-06")
     assert run("unused", warehouse=warehouse).count("/fact_claim/") == 3
 

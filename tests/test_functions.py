@@ -17,7 +17,7 @@ from tests.support import frame, settings, texts, tuples
 @pytest.mark.parametrize("scale", [0, 1, 2])
 def test_ratios_equal_exact_fractions_with_halves_away_from_zero(spark, scale):
     dice = random.Random(scale)
-    pairs = [(Decimal(dice.randint(-9999, 9999)) / 100, Decimal(dice.choice([-8, -2, 2, 3, 4, 20]))) for _ in range(400)]
+    pairs = [(Decimal(dice.randint(-9999, 9999)) / 100, dice.choice([-8, -2, 2, 3, 4, 20])) for _ in range(400)]
     pairs += [(Decimal("99999999999999.99"), Decimal("20000000000000000")), (Decimal("199.99"), Decimal(40000))]
     ratios = frame(spark, "a decimal(22,2), b decimal(22,2)", pairs).select("a", "b", rounded_ratio("a", "b", scale))
     for a, b, found in tuples(ratios):

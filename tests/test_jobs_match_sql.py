@@ -1,5 +1,7 @@
 """Every job whose result can be stated in SQL returns exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -117,13 +119,23 @@ def each(jobs):
     return pytest.mark.parametrize("job", list(jobs), ids=lambda job: job.__name__)
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, source_dir):
+    """Run the selected jobs several at a time, since on small tables each mostly waits for Spark."""
+    selected = dict.fromkeys(item.callspec.params["job"] for item in request.session.items if item.path == request.path)
+    pool = ThreadPoolExecutor(4)
+    running = {job: pool.submit(lambda job: job(spark, source_dir).toArrow(), job) for job in selected}
+    yield lambda job: running[job].result()
+    pool.shutdown(cancel_futures=True)
+
+
 def distinct(table: pa.Table, *columns: str) -> int:
     return len(set(tuples(table, *columns)))
 
 
 @each(FULLY_STATED)
-def test_job_returns_what_its_sql_states(spark, source_dir, job):
-    actual, expected = job(spark, source_dir).toArrow(), stated_result(source_dir, job.__name__)
+def test_job_returns_what_its_sql_states(result_of, source_dir, job):
+    actual, expected = result_of(job), stated_result(source_dir, job.__name__)
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)
     if job in SORTED_BY:
@@ -131,8 +143,8 @@ def test_job_returns_what_its_sql_states(spark, source_dir, job):
 
 
 @each(KEYED)
-def test_keys_are_positive_and_stand_for_one_thing_each(spark, source_dir, job):
-    actual = job(spark, source_dir).toArrow()
+def test_keys_are_positive_and_stand_for_one_thing_each(result_of, source_dir, job):
+    actual = result_of(job)
     assert_same_rows(actual, stated_result(source_dir, job.__name__), list(KEYED[job]))
     for key, meaning in KEYED[job].items():
         assert distinct(actual, key) == distinct(actual, *meaning) == distinct(actual, key, *meaning)
@@ -141,8 +153,8 @@ def test_keys_are_positive_and_stand_for_one_thing_each(spark, source_dir, job):
 
 
 @each(REKEYED)
-def test_old_keys_stay_and_new_ones_are_greater(spark, source_dir, job):
-    actual, key = job(spark, source_dir).toArrow(), REKEYED[job]
+def test_old_keys_stay_and_new_ones_are_greater(result_of, source_dir, job):
+    actual, key = result_of(job), REKEYED[job]
     assert_same_rows(actual, stated_result(source_dir, job.__name__), [key, "prior_key"])
     assert distinct(actual, key) == actual.num_rows
     old = {now: before for now, before in tuples(actual, key, "prior_key") if before is not None}

@@ -131,7 +131,8 @@ def test_a_run_that_fails_in_the_lines_resumes_there(load, store):
     assert texts(store.read(FACT_CLAIM)) == headers
     assert texts(store.read(FACT_CLAIM_LINE), "procedure_key", "units", "member_amount") == [(-1, "1.00", "0.00")]
 
-    payloads = {kind: json.loads(text) for kind, text in tuples(store.read(DEAD_LETTERS), "error_type", "source_payload")}
+    letters = tuples(store.read(DEAD_LETTERS), "error_type", "source_payload")
+    payloads = {kind: json.loads(text) for kind, text in letters}
     assert payloads["MISSING_MEMBER"] == {
         "claim_id": "early",
         "date_key": 20241231,

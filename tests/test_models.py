@@ -68,7 +68,8 @@ def test_member_costs_use_nothing_after_the_cutoff(spark, odd_dir):
 
 
 def test_the_forecast_beats_repeating_last_year(spark, sample_dir):
-    result, truth = jobs.monthly_volume_forecast(spark, sample_dir).toArrow(), stated_result(sample_dir, "actual_monthly_volume")
+    result = jobs.monthly_volume_forecast(spark, sample_dir).toArrow()
+    truth = stated_result(sample_dir, "actual_monthly_volume")
     assert_same_rows(result, truth.drop_columns("year_before"), ["forecast_claims"])
     error = sum(abs(guess - actual) for guess, actual in tuples(result, "forecast_claims", "actual_claims"))
     assert error < sum(abs(guess - actual) for guess, actual in tuples(truth, "year_before", "actual_claims"))
@@ -126,7 +127,7 @@ def test_planted_billing_anomalies_rank_first(spark):
     )
     ranked = texts(billing_anomaly_scores(source), "anomaly_rank", "provider_id", "main_signal", "anomaly_score")
     assert len(ranked) == len(habits)
-    assert {row[1:3] for row in ranked[:3]} == {("overcharges", "price"), ("upcodes", "intensity"), ("only scans", "mix")}
+    assert dict(row[1:3] for row in ranked[:3]) == {"overcharges": "price", "upcodes": "intensity", "only scans": "mix"}
     assert ranked[2][3] > 3 * ranked[3][3]
 
 

@@ -38,10 +38,10 @@ def test_child_keys_of_neighbouring_parents_do_not_collide(spark):
 
 
 def test_type1_upsert_overwrites_with_null_adds_and_keeps(spark):
-    dim = frame(spark, "k bigint, code string, label string, active boolean", [(1, "a", "x", False), (2, "b", "y", True)])
+    dim = frame(spark, "k bigint, code string, label string, other int", [(1, "a", "x", 8), (2, "b", "y", 9)])
     updates = frame(spark, "code string, label string", [("a", None), ("c", "z")])
     upserted = scd1_upsert(dim, updates, "code", "k", last_key=2, lanes=1)
-    assert texts(upserted, "k", "code", "label", "active") == [(1, "a", None, False), (2, "b", "y", True), (3, "c", "z", None)]
+    assert texts(upserted, *dim.columns) == [(1, "a", None, 8), (2, "b", "y", 9), (3, "c", "z", None)]
 
 
 @pytest.mark.parametrize("long_history", [0, 5, 10_000])
@@ -133,7 +133,7 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 
 @pytest.mark.parametrize("broadcast_nodes", [0, 1000])
 def test_page_rank_equals_matrix_iteration(spark, monkeypatch, broadcast_nodes):
-    monkeypatch.setattr("claimstar.operators.graph.BROADCAST_NODES", broadcast_nodes)
+    monkeypatch.setattr("claimstar.operators.combine.BROADCAST_ROWS", broadcast_nodes)
     weights = np.random.default_rng(4).poisson(0.3, (15, 15))
     weights[:3, :] = weights[:, 2:5] = 0
     links = [(int(s), int(t), int(weights[s, t])) for s, t in np.argwhere(weights)]
@@ -159,5 +159,5 @@ def test_ranges_are_padded_never_cut_and_complete_across_chunks(spark):
 
 def test_shares_are_rounded_one_by_one(spark):
     headers = frame(spark, "n smallint, amount decimal(12,2)", [(3, "100.00"), (2, "-0.05"), (0, "1.00"), (-1, "1.00")])
-    lines = allocate_lines(headers, "n", {"amount": "share"})
-    assert texts(lines, "share", "line_number") == [("-0.03", 1), ("-0.03", 2), ("33.33", 1), ("33.33", 2), ("33.33", 3)]
+    lines = allocate_lines(headers, "n", {"amount": "share"}).select("share", "line_number")
+    assert texts(lines) == [("-0.03", 1), ("-0.03", 2), ("33.33", 1), ("33.33", 2), ("33.33", 3)]

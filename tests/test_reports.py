@@ -60,7 +60,8 @@ def test_denials_need_more_than_a_hundred_claims(spark):
         for kind, count in [("few", 100), ("enough", 101)]
         for n in range(count)
     ]
-    report = business.denials_by_specialty(UncheckedWarehouse(spark, dim_provider=[provider(1)], fact_claim=facts), AS_OF)
+    warehouse = UncheckedWarehouse(spark, dim_provider=[provider(1)], fact_claim=facts)
+    report = business.denials_by_specialty(warehouse, AS_OF)
     assert texts(report) == [("Heart", "enough", 101, 10, "9.90", "20.00")]
 
 

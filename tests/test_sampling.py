@@ -75,13 +75,15 @@ def test_sampled_members_and_providers_are_real_and_as_many_as_asked(spark, sour
     assert len(drawn) == len(members & set(drawn)) == len(members) // 2
 
     providers = run_sql(source_dir, "FROM providers").num_rows
-    years = Counter(year for year, _ in set(tuples(jobs.sample_yearly_quotas(spark, source_dir), "sample_year", "provider_id")))
+    sampled = set(tuples(jobs.sample_yearly_quotas(spark, source_dir), "sample_year", "provider_id"))
+    years = Counter(year for year, _ in sampled)
     assert years == {year: int(providers * share) for year, share in YEARLY_QUOTAS.items()}
 
 
 def test_review_groups_and_dates_are_drawn_independently(spark, sample_dir):
     processed = dict(tuples(run_sql(sample_dir, "SELECT claim_id, processed_date FROM claims")))
-    drawn = {claim: (group, (day - processed[claim]).days) for claim, group, day in tuples(jobs.assign_weighted(spark, sample_dir))}
+    reviews = tuples(jobs.assign_weighted(spark, sample_dir))
+    drawn = {claim: (group, (day - processed[claim]).days) for claim, group, day in reviews}
     assert drawn.keys() == processed.keys()
     expected = {group: chance * len(drawn) for group, chance in jobs.REVIEW_GROUPS.items()}
     assert_near(Counter(group for group, _ in drawn.values()), expected)

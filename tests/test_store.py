@@ -89,7 +89,14 @@ def test_the_second_of_two_writers_to_one_table_is_refused(spark, family):
 def test_upserts_replace_all_rows_of_their_keys_and_are_folded_in_time(spark, store, monkeypatch):
     monkeypatch.setattr("claimstar.sources.store.MAX_UPSERTS", 3)
     expected = []
-    for rows in [[("a", 1), ("b", 1), ("b", 2)], [("b", None)], [], [("c", 1), ("b", 4), ("b", 5)], [("a", 2)], [("c", 3)]]:
+    for rows in [
+        [("a", 1), ("b", 1), ("b", 2)],
+        [("b", None)],
+        [],
+        [("c", 1), ("b", 4), ("b", 5)],
+        [("a", 2)],
+        [("c", 3)],
+    ]:
         with store.transaction() as tx:
             tx.upsert(SETTINGS, frame(spark, SETTINGS.ddl, rows))
         expected = [row for row in expected if row[0] not in dict(rows)] + rows

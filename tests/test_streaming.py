@@ -128,7 +128,11 @@ def test_a_backdated_row_splits_a_version_and_its_correction_merges_it_again(sto
     rows = inbox(PROVIDER_NETWORK_HISTORY)
     writer = network.maintain_versions(rows.stream, store)
     whole = [("2025-01-01", "9999-12-31", True)]
-    split = [("2025-01-01", "2025-02-28", False), ("2025-03-01", "2025-05-31", False), ("2025-06-01", "9999-12-31", True)]
+    split = [
+        ("2025-01-01", "2025-02-28", False),
+        ("2025-03-01", "2025-05-31", False),
+        ("2025-06-01", "9999-12-31", True),
+    ]
     for batch, expected in [
         ([network_row(1), network_row(2, effective_date="2025-06-01")], whole),
         ([network_row(3, "P1", "Out-of-Network", "2025-03-01")], split),
