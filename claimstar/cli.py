@@ -52,9 +52,8 @@ def init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load or update the warehouse."""
-    for step in load_warehouse(spark, args.source, args.warehouse, args.load_time, calendar=tuple(args.calendar)):
-        rejects = f", {step.rejected} rejected, mark {step.mark}" if step.mark else ""
-        print(f"{step.table}: {step.loaded} rows written{rejects}")
+    calendar = tuple(args.calendar)
+    load_warehouse(spark, args.source, args.warehouse, args.load_time, calendar=calendar, on_published=print)
 
 
 def nightly(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -70,10 +70,13 @@ def billing_anomaly_scores(source: Source) -> DataFrame:
 
 def _billed_procedures(source: Source) -> DataFrame:
     """One row per provider, claim type and procedure: its ``lines`` and the mean logarithm of their unit price."""
+    priced = source.claim_lines.where("billed_amount > 0").selectExpr(
+        "claim_id", "procedure_code", "ln(double(billed_amount) / if(units > 0, units, 1)) AS log_price"
+    )
     billed = (
-        splittable_join(source.claim_lines.where("billed_amount > 0"), source.claims, ["claim_id"])
+        splittable_join(priced, source.claims, ["claim_id"])
         .groupBy("provider_id", "claim_type", "procedure_code")
-        .agg(F.expr("count(*) AS lines"), F.expr("avg(ln(billed_amount) - ln(if(units > 0, units, 1))) AS log_price"))
+        .agg(F.expr("count(*) AS lines"), F.expr("avg(log_price) AS log_price"))
         .join(source.procedure_codes, "procedure_code")
         .join(source.providers, "provider_id", "left")
         .selectExpr(
@@ -91,14 +94,14 @@ def _billed_procedures(source: Source) -> DataFrame:
 
 def _signals(billed: DataFrame) -> DataFrame:
     """Reduce each provider to its three signals, all on a logarithmic scale."""
-    service = ["claim_type", "procedure_code"]
+    service = ["procedure_code", "claim_type"]
     comparable = f"claim_type <> 'unknown' AND count(*) >= {MIN_PROVIDERS}"
     usual_prices = billed.groupBy(*service).agg(
         F.expr(f"if({comparable}, percentile_approx(log_price, 0.5), NULL) AS usual")
     )
     among_peers = ["peer_group", "claim_type", "category"]
-    categories = (
-        splittable_join(billed, usual_prices, service)
+    by_category = (
+        billed.join(materialize(usual_prices, "usual-prices"), service)
         .groupBy("provider_id", *among_peers)
         .agg(
             F.expr("sum(lines) AS lines"),
@@ -108,6 +111,7 @@ def _signals(billed: DataFrame) -> DataFrame:
         )
         .withColumn("share", F.col("lines") / F.sum("lines").over(Window.partitionBy("provider_id", "claim_type")))
     )
+    categories = materialize(by_category, "billed-categories")
     norms = (
         categories.groupBy(*among_peers)
         .agg(F.expr("sum(share) AS votes"), F.expr("percentile_approx(dearness / compared, 0.5) AS usual_dearness"))

@@ -19,13 +19,14 @@ CATEGORIES = {
     "field": "lower(trim(specialty))",
     "practice": "provider_type",
 }
+# Sizes are taken in steps, so that any number of claims falls into a limited number of cells to fit on.
 MEASURES = {
     "provider_unknown": "provider_name IS NULL",
     "member_unknown": "enrollment_date IS NULL",
     "before_enrollment": "coalesce(service_date < enrollment_date, false)",
     "reversal": "total_billed < 0",
-    "log_billed": "log1p(abs(total_billed))",
-    "log_lines": "log1p(greatest(line_count, 0))",
+    "log_billed": "rint(4 * log1p(abs(total_billed))) / 4",
+    "log_lines": "rint(log1p(greatest(line_count, 0)))",
 }
 
 # This many of the most frequent category values get a weight. Rarer ones share the baseline.
@@ -74,12 +75,13 @@ class DenialModel:
 def fit_denial_model(features: DataFrame) -> DenialModel:
     """Learn from the decided claims. Without both outcomes, only a base rate can be learned."""
     decided = features.where("denied IS NOT NULL")
-    claims, denials = decided.selectExpr("count(*)", "count_if(denied = 1)").first()
+    cells = materialize(decided.groupBy("denied", *CATEGORIES, *MEASURES).count(), "denial-cells")
+    claims, denials = cells.selectExpr("sum(count)", "sum(count * denied)").fillna(0).first()
     base_rate = (denials + 1) / (claims + 2)
     expected = F.lit(base_rate)
     if 0 < denials < claims:
-        logistic = LogisticRegression(regParam=1 / claims, maxIter=50, tol=1e-5)
-        log_odds = fit_linear_predictor(logistic, decided, [*map(F.col, MEASURES), *_indicators(decided)], "denied")
+        logistic = LogisticRegression(labelCol="denied", weightCol="count", regParam=1 / claims, maxIter=30)
+        log_odds = fit_linear_predictor(logistic, cells, [*map(F.col, MEASURES), *_indicators(cells)])
         expected = 1 / (1 + F.exp(-log_odds))
 
     prior_paid = PROVIDER_PRIOR * (1 - base_rate) / base_rate
@@ -90,7 +92,8 @@ def fit_denial_model(features: DataFrame) -> DenialModel:
     return DenialModel(expected, materialize(odds, "provider-odds"))
 
 
-def _indicators(decided: DataFrame) -> list[Column]:
-    counts = decided.unpivot([], list(CATEGORIES), "category", "value").dropna().groupBy("category", "value").count()
-    frequent = counts.orderBy(F.desc("count"), "category", "value").take(WEIGHTED_VALUES)
+def _indicators(cells: DataFrame) -> list[Column]:
+    values = cells.unpivot("count", list(CATEGORIES), "category", "value").dropna()
+    counts = values.groupBy("category", "value").agg(F.expr("sum(count) AS claims"))
+    frequent = counts.orderBy(F.desc("claims"), "category", "value").take(WEIGHTED_VALUES)
     return [F.col(category).eqNullSafe(value) for category, value, _ in frequent]

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fit_linear_predictor(estimator: Estimator, rows: DataFrame, features: Sequence[Column], label: str) -> Column:
+def fit_linear_predictor(estimator: Estimator, rows: DataFrame, features: Sequence[Column]) -> Column:
     """Fit a linear or logistic regression, and return its intercept plus the weighted ``features``.
 
     An expression scores rows in generated code. It also avoids shipping the model to executors,
     which Spark 4.1 cannot do for a classifier once the session has used an ``Observation``.
     """
     values = [feature.cast("double") for feature in features]
-    model = estimator.fit(rows.select(array_to_vector(F.array(*values)).alias("features"), F.col(label).alias("label")))
+    model = estimator.fit(rows.withColumn("features", array_to_vector(F.array(*values))))
     terms = (value * float(weight) for value, weight in zip(values, model.coefficients.toArray(), strict=True))
     return sum(terms, F.lit(model.intercept))

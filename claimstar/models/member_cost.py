@@ -50,8 +50,8 @@ def predict_member_cost(source: Source, cutoff: date, months: int = 6, min_examp
     if examples < min_examples:
         scored, carried_forward = now.withColumn("prediction", F.lit(1.0)), 1.0
     else:
-        ridge = LinearRegression(regParam=RIDGE * spread, solver="normal")
-        cost = fit_linear_predictor(ridge, then, [F.col(name) for name in FEATURES], "next_cost")
+        ridge = LinearRegression(labelCol="next_cost", regParam=RIDGE * spread, solver="normal")
+        cost = fit_linear_predictor(ridge, then, [F.col(name) for name in FEATURES])
         scored = now.withColumn("prediction", F.greatest(cost, F.lit(0.0)))
 
     # The regression shares the cost out. Its total follows from the months just past, which are

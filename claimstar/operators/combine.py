@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 500_000
 
 
+def few_enough_to_broadcast(count: int) -> bool:
+    return count <= BROADCAST_ROWS
+
+
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Mark short rows, of which there are at most ``count``, for broadcast if they are few enough."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if few_enough_to_broadcast(count) else rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimstar.operators.combine import broadcast_if_few, splittable_join
+from claimstar.operators.keys import surrogate_keys
 from claimstar.runtime.scratch import checkpoint_folder, materialize
 
 
@@ -56,32 +57,36 @@ def page_rank(links: DataFrame, nodes: DataFrame, iterations: int = 20, damping:
     checkpoint_folder(links.sparkSession)
     links = materialize(links, "links")
     ends = links.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, weight_in, weight_out)")
-    nodes = materialize(
+    weights = (
         ends.unionByName(nodes.selectExpr("node", "0L AS weight_in", "0L AS weight_out"))
         .groupBy("node")
-        .agg(F.expr("sum(weight_in) AS weight_in"), F.expr("sum(weight_out) AS weight_out")),
-        "nodes",
+        .agg(F.expr("sum(weight_in) AS weight_in"), F.expr("sum(weight_out) AS weight_out"))
     )
+    # The iterations run on numbers, which are much cheaper to join and group by than arbitrary ids.
+    nodes = materialize(surrogate_keys(weights, "number", ["node"]), "nodes")
     node_count = max(nodes.count(), 1)
     shares = materialize(
-        links.join(nodes, F.expr("source = node")).selectExpr("source", "target", "weight / weight_out AS share"),
+        links.join(nodes.selectExpr("node AS source", "number AS sender", "weight_out"), "source")
+        .join(nodes.selectExpr("node AS target", "number AS receiver"), "target")
+        .selectExpr("sender", "receiver", f"{damping}D * weight / weight_out AS share"),
         "shares",
     )
 
-    # A score is what the node received along links plus a part that is the same for all nodes.
+    # A score is what the node received along links plus a part that is common to all nodes.
     # Scores add up to 1, so that part follows from the total received.
-    received = nodes.selectExpr("node", "0D AS received").limit(0)
-    common = 1 / node_count
+    def score(total_received: float) -> str:
+        return f"(coalesce(received, 0) + {(1 - total_received) / node_count!r}D)"
+
+    received, total_received = nodes.selectExpr("number", "0D AS received").limit(0), 0.0
     for _ in range(0 if shares.isEmpty() else iterations):
-        sent = (F.coalesce("received", F.lit(0.0)) + common) * F.col("share") * damping
         passed_on = Observation()
         received = (
-            shares.join(broadcast_if_few(received, node_count), F.expr("source = node"), "left")
-            .groupBy(F.expr("target AS node"))
-            .agg(F.sum(sent).alias("received"))
+            shares.join(broadcast_if_few(received, node_count), F.expr("sender = number"), "left")
+            .groupBy(F.expr("receiver AS number"))
+            .agg(F.expr(f"sum(share * {score(total_received)}) AS received"))
             .observe(passed_on, F.expr("sum(received) AS total"))
             .checkpoint()
         )
-        common = (1 - passed_on.get["total"]) / node_count
-    scored = nodes.join(received, "node", "left")
-    return scored.withColumn("score", F.coalesce("received", F.lit(0.0)) + common).drop("received")
+        total_received = passed_on.get["total"]
+    scored = nodes.join(broadcast_if_few(received, node_count), "number", "left")
+    return scored.selectExpr("node", "weight_in", "weight_out", f"{score(total_received)} AS score")

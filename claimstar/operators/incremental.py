@@ -1,12 +1,12 @@
 """The parts of an incremental load: what to take, what to skip and what to reject."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimstar.operators.combine import splittable_join
+from claimstar.operators.combine import broadcast_if_few, few_enough_to_broadcast, splittable_join
 
 # The mark of a table that has no rows yet.
 NO_MARK = date(1970, 1, 1)
@@ -17,10 +17,21 @@ def past_mark(column: str, mark: date) -> Column:
     return F.expr(f"{column} > DATE '{mark}'")
 
 
-def within_range_of(rows: DataFrame, column: str) -> Column:
-    """Whether ``column`` lies between its least and greatest value in ``rows``, as a filter Parquet can use."""
-    low, high = rows.selectExpr(f"min({column})", f"max({column})").first()
-    return F.col(column).between(low, high)
+def restrict_to(batch: DataFrame, key: Sequence[str], exactly: bool = True) -> Callable[[DataFrame], DataFrame]:
+    """Return a function that cuts a large table down to the rows whose ``key`` occurs in ``batch``.
+
+    Files outside the batch's range of keys are skipped, and unless the batch is large the rest are
+    filtered as they are read. A large batch takes a shuffle; without ``exactly`` that is left out
+    and other rows within the range remain, which suits a table that is about to be joined anyway.
+    """
+    low, high, count = batch.selectExpr(f"min({key[0]})", f"max({key[0]})", "count(*)").first()
+    wanted = broadcast_if_few(batch.select(*key).distinct(), count)
+
+    def restrict(rows: DataFrame) -> DataFrame:
+        nearby = rows.where(F.col(key[0]).between(low, high))
+        return nearby.join(wanted, list(key), "left_semi") if exactly or few_enough_to_broadcast(count) else nearby
+
+    return restrict
 
 
 def skip_loaded(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

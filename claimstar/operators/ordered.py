@@ -40,15 +40,17 @@ class OrderedGroups:
         """Measure the groups, reading only their columns, and slice those that need it."""
         oversized = rows.groupBy(*group).count().where(f"count > {slice_rows}")
         hot_groups, hot_rows = oversized.selectExpr("count(*)", "sum(count)").first()
+        # Windows sort by this hash first, which is much faster than by ids that share their first bytes.
+        rows = rows.withColumn("_group", F.xxhash64(*group))
         if not hot_rows:
-            return cls(group, order, rows, None)
+            return cls(group, order, rows.repartition(*group), None)
 
         hot = broadcast_if_few(materialize(oversized.drop("count"), "hot-groups"), hot_groups)
         slices = min(math.ceil(hot_rows / slice_rows), MAX_SLICES)
         ranged = rows.join(hot, list(group), "left_semi").repartitionByRange(slices, *group, *order)
         # Range bounds come from a sample, so the slices are written down before anything reads them twice.
         sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
-        return cls(group, order, rows.join(hot, list(group), "left_anti"), sliced)
+        return cls(group, order, rows.join(hot, list(group), "left_anti").repartition(*group), sliced)
 
     def with_previous(self, name: str, value: Column) -> OrderedGroups:
         """Add ``value`` as it is on the group's previous row, and null on its first."""
@@ -74,10 +76,11 @@ class OrderedGroups:
 
     def rows(self) -> DataFrame:
         """Return all rows with the columns added so far."""
-        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop("_slice"))
+        rows = self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop("_slice"))
+        return rows.drop("_group")
 
     def _window(self, *within: str) -> WindowSpec:
-        return Window.partitionBy(*self.group, *within).orderBy(*self.order)
+        return Window.partitionBy("_group", *self.group, *within).orderBy(*self.order)
 
     def _with_carry(self, handed: Column, combined: Column) -> DataFrame:
         """Add ``_carry``: what each earlier slice hands on as ``_handed``, combined."""

@@ -3,18 +3,14 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimstar.operators.combine import union_all
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Return ``table_name`` and ``row_count`` for each table, empty ones included, sorted by name."""
-    spark = next(iter(tables.values())).sparkSession
-    names = spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias("table_name"))
-    rows = (table.selectExpr(f"'{name}' AS table_name", "true AS _row") for name, table in tables.items())
-    counts = union_all([names, *rows]).groupBy("table_name").agg(F.expr("count(_row) AS row_count"))
-    return counts.orderBy("table_name")
+    """Return ``table_name`` and ``row_count`` for each table, sorted by name."""
+    counts = (table.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name, table in tables.items())
+    return union_all(counts).orderBy("table_name")
 
 
 def column_statistics(table: DataFrame) -> DataFrame:

@@ -9,14 +9,7 @@ from pyspark.sql import functions as F
 
 from claimstar.functions.dates import date_key, wall_time
 from claimstar.operators.combine import splittable_join
-from claimstar.operators.incremental import (
-    NO_MARK,
-    classify_rejects,
-    lookup_key,
-    past_mark,
-    skip_loaded,
-    within_range_of,
-)
+from claimstar.operators.incremental import NO_MARK, classify_rejects, lookup_key, past_mark, restrict_to, skip_loaded
 from claimstar.operators.keys import child_key, surrogate_keys
 from claimstar.operators.temporal import point_in_time_lookup
 from claimstar.plans.run import LoadMetrics, LoadRun
@@ -42,7 +35,7 @@ LINE_OUTSIDE_CALENDAR = "Claim line service date is outside the calendar"
 
 @dataclass(frozen=True)
 class Grain:
-    """What tells loading headers from loading lines.
+    """What differs between loading headers and loading lines.
 
     Attributes:
         table: The fact table.
@@ -122,9 +115,9 @@ def stage_lines(warehouse: Snapshot, lines: DataFrame, claims: DataFrame) -> Dat
     headers = warehouse.read(FACT_CLAIM).select("claim_id", "claim_key")
     stored = warehouse.read(FACT_CLAIM_LINE)
     if warehouse.holds(FACT_CLAIM_LINE):
-        # A later run takes few claims. Their range of ids lets the three large scans skip most files.
-        taken = within_range_of(claims, "claim_id")
-        lines, headers, stored = lines.where(taken), headers.where(taken), stored.where(taken)
+        # A later run takes few claims, so the three large tables are cut down before any join.
+        taken = restrict_to(claims, ["claim_id"], exactly=False)
+        lines, headers, stored = taken(lines), taken(headers), taken(stored)
 
     keyed_claims = splittable_join(claims.select("claim_id"), headers, ["claim_id"], "left")
     staged = lines.drop("claim_line_id").withColumnRenamed("line_number", "claim_line_number")

@@ -71,7 +71,7 @@ def append_new_claims(tx: Transaction, feed: DataFrame, load_time: datetime) ->
     """
     required = [column for column in CLAIMS.required if column not in RECEIVED_CLAIMS.defaults]
     first = earliest_per_key(feed.where(is_complete(required)), ["claim_id"], ["delivery_id"])
-    new = skip_loaded(first, tx.read(RECEIVED_CLAIMS), ["claim_id"])
+    new = skip_loaded(first, tx.matching(RECEIVED_CLAIMS, feed, ["claim_id"]), ["claim_id"])
     appended, _ = in_parallel(
         tx.spark, [lambda: receive_claims(tx, new, load_time), lambda: set_aside(tx, feed, required)]
     )
@@ -85,7 +85,7 @@ def merge_adjustments(tx: Transaction, feed: DataFrame) -> int:
     or come out of order. Only the changed rows are written.
     """
     last = latest_per_key(feed.where(is_complete(CLAIMS.required)), ["claim_id"], ["delivery_id"])
-    stored = tx.read(CURRENT_CLAIMS).selectExpr("claim_id", "struct(delivery_id) AS _stored")
+    stored = tx.matching(CURRENT_CLAIMS, feed, ["claim_id"]).selectExpr("claim_id", "struct(delivery_id) AS _stored")
     newer = (
         last.join(stored, "claim_id", "left")
         .where("_stored.delivery_id IS NULL OR delivery_id > _stored.delivery_id")
@@ -103,7 +103,7 @@ def insert_if_valid(tx: Transaction, feed: DataFrame, source: Source, load_time:
     The violations, if any, replace ``claim_batch_violations``. Returns whether the batch was taken.
     """
     deliveries = distinct_deliveries(feed)
-    target = source.with_tables(claims=tx.read(RECEIVED_CLAIMS))
+    target = source.with_tables(claims=tx.matching(RECEIVED_CLAIMS, feed, ["claim_id"]))
     if tx.replace(BATCH_VIOLATIONS, list_violations(deliveries, "delivery_id", CLAIMS, target.read)):
         return False
     receive_claims(tx, deliveries, load_time)

@@ -6,6 +6,7 @@ Jobs with two runs first load the source as it stood on the day of its ``_prior`
 
 import logging
 from collections.abc import Iterable
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,12 @@ from claimstar.defaults import (
 )
 from claimstar.functions.dates import wall_time
 from claimstar.functions.money import total
-from claimstar.operators.combine import union_all
+from claimstar.operators.combine import splittable_join, union_all
 from claimstar.operators.statistics import row_counts
 from claimstar.plans import copies, history, intake, replay
 from claimstar.plans.layout import cluster_facts
 from claimstar.plans.load import load_warehouse
+from claimstar.plans.run import LoadMetrics
 from claimstar.schemas.source import MEMBERS
 from claimstar.schemas.star import (
     DEAD_LETTERS,
@@ -35,7 +37,6 @@ from claimstar.schemas.star import (
     DIM_PLAN,
     DIM_PROCEDURE,
     DIM_PROVIDER,
-    DIMENSIONS,
     FACT_CLAIM,
     FACT_CLAIM_LINE,
     PAID_COLUMN,
@@ -94,7 +95,14 @@ def warehouse_incremental_load(spark: SparkSession, source_dir: str) -> DataFram
 
 def warehouse_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stop a load between headers and lines and start it again. Returns where each claim's rows went."""
-    store = _first_load(spark, source_dir, [*DIMENSIONS, FACT_CLAIM])
+
+    def stop_after_headers(published: LoadMetrics) -> None:
+        if published.table == FACT_CLAIM.name:
+            raise InterruptedError
+
+    store = TableStore.in_scratch(spark, "warehouse")
+    with suppress(InterruptedError):
+        load_warehouse(spark, source_dir, store.root, LOAD_TIME, on_published=stop_after_headers)
     load_warehouse(spark, source_dir, store.root, LOAD_TIME)
 
     counted = {"header_rows": FACT_CLAIM, "line_rows": FACT_CLAIM_LINE, "dead_letters": DEAD_LETTERS}
@@ -330,7 +338,7 @@ def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     prior = store.read(copies.LINE_KEYS).selectExpr("claim_id", "line_number", "claim_line_key AS prior_key")
     with store.transaction() as tx:
         copies.register_lines(tx, lines, batch=2)
-    return store.read(copies.LINE_KEYS).join(prior, ["claim_id", "line_number"], "left")
+    return splittable_join(store.read(copies.LINE_KEYS), prior, ["claim_id", "line_number"], "left")
 
 
 def member_type1_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

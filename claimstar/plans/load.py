@@ -59,13 +59,17 @@ def load_warehouse(
     load_time: datetime,
     tables: Iterable[Table] = star.STAR_TABLES,
     calendar: tuple[date, date] = CALENDAR,
+    on_published: Callable[[LoadMetrics], None] = partial(log.info, "%s"),
 ) -> list[LoadMetrics]:
     """Bring ``tables``, and the tables they refer to, up to date with a source or source folder.
 
     All state comes from the warehouse itself, so a first load is just a load into an empty folder.
     Each step publishes its tables together with the run's ``load_time``. Running again with the
     same time therefore resumes a run that stopped: finished steps are skipped, and an unfinished
-    one has left nothing behind. Returns the metrics of the steps that ran.
+    one has left nothing behind.
+
+    The metrics of each step that ran are returned. They are also passed to ``on_published`` as soon
+    as the step is visible to readers; if that raises, the run stops before its next stage.
     """
     store = TableStore(spark, warehouse_dir)
     run = LoadRun(Source(spark, source) if isinstance(source, str) else source, load_time, calendar)
@@ -79,7 +83,7 @@ def load_warehouse(
 
     metrics = []
     for steps in stages:
-        metrics += in_parallel(spark, [partial(_run_step, store, step, run) for step in steps])
+        metrics += in_parallel(spark, [partial(_run_step, store, step, run, on_published) for step in steps])
     return metrics
 
 
@@ -96,11 +100,11 @@ def _is_due(warehouse: Snapshot, table: Table, load_time: datetime) -> bool:
     return last_run < load_time
 
 
-def _run_step(store: TableStore, step: Step, run: LoadRun) -> LoadMetrics:
+def _run_step(store: TableStore, step: Step, run: LoadRun, on_published: Callable[[LoadMetrics], None]) -> LoadMetrics:
     with store.transaction() as tx:
         metrics = step.load(tx, run)
         tx.progress[step.table.name] = run.load_time.isoformat()
-    log.info("published %s", metrics)
+    on_published(metrics)
     return metrics
 
 

@@ -7,6 +7,7 @@ moves past claims that no load has looked at yet.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimstar.operators.combine import splittable_join
 from claimstar.operators.incremental import skip_loaded
 from claimstar.plans.facts import HEADER_REJECTED, HEADERS, LINES, Grain, append_accepted, stage_claims, stage_lines
 from claimstar.runtime.execution import in_parallel
@@ -29,7 +30,7 @@ def letter_line_number() -> Column:
 def replay_headers(tx: Transaction, source: Source) -> DataFrame:
     """Retry the dead-lettered headers. Returns them as staged; ``error_type`` is null if now loaded."""
     waiting = _waiting(tx.read(DEAD_LETTERS).where(is_header_letter()), HEADERS)
-    claims = source.claims.join(skip_loaded(waiting, tx.read(FACT_CLAIM), ["claim_id"]), "claim_id")
+    claims = splittable_join(source.claims, skip_loaded(waiting, tx.read(FACT_CLAIM), ["claim_id"]), ["claim_id"])
     return _settle(tx, HEADERS, stage_claims(tx, claims), is_header_letter())
 
 
@@ -37,8 +38,8 @@ def replay_lines(tx: Transaction, source: Source) -> DataFrame:
     """Retry the dead-lettered lines. Returns them as staged; ``error_type`` is null if now loaded."""
     letters = tx.read(DEAD_LETTERS).where(~is_header_letter()).withColumn("claim_line_number", letter_line_number())
     waiting = _waiting(letters, LINES).withColumnRenamed("claim_line_number", "line_number")
-    lines = source.claim_lines.join(waiting, ["claim_id", "line_number"])
-    return _settle(tx, LINES, stage_lines(tx, lines, source.claims), ~is_header_letter())
+    lines = splittable_join(source.claim_lines, waiting, ["claim_id", "line_number"])
+    return _settle(tx, LINES, stage_lines(tx, lines, letters.select("claim_id").distinct()), ~is_header_letter())
 
 
 def _waiting(letters: DataFrame, grain: Grain) -> DataFrame:
@@ -48,14 +49,17 @@ def _waiting(letters: DataFrame, grain: Grain) -> DataFrame:
 def _settle(tx: Transaction, grain: Grain, staged: DataFrame, of_this_grain: Column) -> DataFrame:
     """Append the rows that now resolve and take their letters out. The other letters stay."""
     retried = materialize(staged, "retried")
-    recovered = retried.where("error_type IS NULL").select(*grain.natural_key, F.lit(True).alias("_settled"))
-    letters = tx.read(DEAD_LETTERS).withColumns({"claim_line_number": letter_line_number(), "_settled": of_this_grain})
-    if not recovered.isEmpty():
-        in_parallel(
-            tx.spark,
-            [
-                lambda: append_accepted(tx, grain, retried, F.col("created_at")),
-                lambda: tx.replace(DEAD_LETTERS, letters.join(recovered, recovered.columns, "left_anti")),
-            ],
-        )
+    recovered = retried.where("error_type IS NULL").select(*grain.natural_key, F.lit(True).alias("_this_grain"))
+    if recovered.isEmpty():
+        return retried
+    letters = tx.read(DEAD_LETTERS).withColumns(
+        {"claim_line_number": letter_line_number(), "_this_grain": of_this_grain}
+    )
+    in_parallel(
+        tx.spark,
+        [
+            lambda: append_accepted(tx, grain, retried, F.col("created_at")),
+            lambda: tx.replace(DEAD_LETTERS, skip_loaded(letters, recovered, recovered.columns)),
+        ],
+    )
     return retried

@@ -25,3 +25,7 @@ class LoadMetrics:
     loaded: int
     rejected: int = 0
     mark: date | None = None
+
+    def __str__(self) -> str:
+        rejects = f", {self.rejected} rejected, mark {self.mark}" if self.mark else ""
+        return f"{self.table}: {self.loaded} rows written{rejects}"

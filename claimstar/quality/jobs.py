@@ -41,7 +41,7 @@ def load_reconciliation(spark: SparkSession, source_dir: str, as_of: date = AS_O
 def high_water_mark_audit(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Find the delivered claims that the next incremental load would miss or fail on."""
     warehouse = scratch_warehouse(spark, source_dir, as_of, FACT_CLAIM)
-    return load_audits.high_water_mark_audit(warehouse, Source(spark, source_dir).claim_feed)
+    return load_audits.high_water_mark_audit(warehouse, Source(spark, source_dir).claim_feed, mark=as_of)
 
 
 def source_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:

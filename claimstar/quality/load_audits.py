@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimstar.functions.claims import is_paid, paid_within_allowed
 from claimstar.functions.dates import month_start, wall_time, year_month
 from claimstar.functions.money import AMOUNT, total
-from claimstar.operators.combine import union_all
+from claimstar.operators.combine import splittable_join, union_all
 from claimstar.operators.incremental import past_mark
 from claimstar.operators.temporal import latest_per_key
 from claimstar.plans.facts import high_water_mark
@@ -37,7 +37,7 @@ def dated_by_source(letters: DataFrame, claims: DataFrame, otherwise: datetime)
     A bulk load stamps years of rejects with one time, which hides whether an error still occurs.
     """
     written = claims.select("claim_id", F.coalesce("updated_at", wall_time(otherwise)).alias("created_at"))
-    return letters.drop("created_at").join(written, "claim_id")
+    return splittable_join(letters.drop("created_at"), written, ["claim_id"])
 
 
 def overpaid_claims(warehouse: Snapshot) -> DataFrame:
@@ -81,16 +81,17 @@ def load_reconciliation(warehouse: Snapshot, claims: DataFrame) -> DataFrame:
     return months.select(year_month("month").alias("year_month"), "*").drop("month")
 
 
-def high_water_mark_audit(warehouse: Snapshot, feed: DataFrame) -> DataFrame:
+def high_water_mark_audit(warehouse: Snapshot, feed: DataFrame, mark: date | None = None) -> DataFrame:
     """Say what the next incremental load would do with each delivered claim's last version.
 
-    Past the mark it is ``TAKEN``, or fails the load as a ``CONFLICT`` if it is already stored.
-    Otherwise it is passed over in silence, as a ``MISSED_UPDATE`` or a ``MISSED_CLAIM``.
+    Past the ``mark``, by default the stored one, it is ``TAKEN``, or fails the load as a ``CONFLICT``
+    if it is already stored. Otherwise it is passed over, as a ``MISSED_UPDATE`` or a ``MISSED_CLAIM``.
     """
     dated = feed.select("claim_id", "delivery_id", "processed_date").dropna()
-    stored = warehouse.read(FACT_CLAIM).selectExpr("claim_id", "true AS stored")
-    outcome = F.when(
-        past_mark("processed_date", high_water_mark(warehouse, FACT_CLAIM)), F.expr("if(stored, 'CONFLICT', 'TAKEN')")
-    ).otherwise(F.expr("if(stored, 'MISSED_UPDATE', 'MISSED_CLAIM')"))
+    stored = warehouse.matching(FACT_CLAIM, dated, ["claim_id"]).selectExpr("claim_id", "true AS stored")
+    taken = past_mark("processed_date", mark or high_water_mark(warehouse, FACT_CLAIM))
+    outcome = F.when(taken, F.expr("if(stored, 'CONFLICT', 'TAKEN')")).otherwise(
+        F.expr("if(stored, 'MISSED_UPDATE', 'MISSED_CLAIM')")
+    )
     last = latest_per_key(dated, ["claim_id"], ["delivery_id"])
     return last.join(stored, "claim_id", "left").withColumn("outcome", outcome).drop("stored")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.functions.claims import is_paid
-from claimstar.functions.money import TOTAL, total
+from claimstar.functions.money import total
 from claimstar.operators.combine import union_all
 from claimstar.operators.constraints import dangling_values
 from claimstar.operators.periods import period_faults
@@ -122,18 +122,17 @@ def claims_before_provider_version(source: Source, as_of: date) -> DataFrame:
 
 def header_line_mismatches(claims: DataFrame, lines: DataFrame) -> DataFrame:
     """List the claims whose header is not the roll-up of its lines. Up to a cent a line is ``ROUNDING``."""
-    rolled_up = lines.groupBy("claim_id").agg(
-        F.expr("count(*) AS actual_lines"), *(total(share).alias(share) for share in LINE_SHARES.values())
+    diffs = [share.replace("_amount", "_diff") for share in LINE_SHARES.values()]
+    ledger = union_all(
+        [
+            claims.select("claim_id", "line_count", *LINE_SHARES).toDF("claim_id", "line_count", *diffs),
+            lines.select("claim_id", *map(F.negative, LINE_SHARES.values())).toDF("claim_id", *diffs),
+        ]
     )
-    diffs = {
-        share.replace("_amount", "_diff"): f"CAST(coalesce({amount}, 0) - coalesce({share}, 0) AS {TOTAL})"
-        for amount, share in LINE_SHARES.items()
-    }
-    compared = claims.join(rolled_up, "claim_id", "full").selectExpr(
-        "claim_id",
-        "line_count AS declared_lines",
-        "coalesce(actual_lines, 0) AS actual_lines",
-        *(f"{diff} AS {name}" for name, diff in diffs.items()),
+    compared = ledger.groupBy("claim_id").agg(
+        F.expr("max(line_count) AS declared_lines"),
+        F.expr("count(*) - count(line_count) AS actual_lines"),
+        *(total(diff).alias(diff) for diff in diffs),
     )
     largest = f"greatest({', '.join(f'abs({name})' for name in diffs)})"
     finding = f"""CASE

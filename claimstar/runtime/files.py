@@ -29,9 +29,9 @@ class Folder:
         return found[-1].getPath().getName() if found else None
 
     def describe(self, pattern: str) -> list[str]:
-        """Return path, size and modification time of everything that matches a glob."""
+        """Return path, modification time, total size and file count of each file or folder that matches a glob."""
         return [
-            f"{status.getPath()} {status.getLen()} {status.getModificationTime()}"
+            f"{status.getPath()} {status.getModificationTime()} {self._fs.getContentSummary(status.getPath())}"
             for status in self._matching(pattern)
         ]
 

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash a join side instead of sorting both, where every one of its partitions proves this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load runs hundreds of small stages. Without these two, most of its fixed cost is compiling
     # the same generated classes again, with every class lookup going over the network.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -28,8 +28,7 @@ DIM_DATE = Table(
 DIM_PLAN = Table(
     "dim_plan",
     """plan_key int NOT NULL, plan_id string NOT NULL, plan_name string NOT NULL,
-    plan_type string NOT NULL, annual_deductible decimal(10,2), oop_max decimal(10,2),
-    is_active boolean NOT NULL""",
+    plan_type string, annual_deductible decimal(10,2), oop_max decimal(10,2), is_active boolean NOT NULL""",
     unique=(("plan_key",), ("plan_id",)),
     defaults={"is_active": "true"},
     not_applicable={

@@ -74,10 +74,8 @@ class Source:
 
 
 def fingerprint(spark: SparkSession, folder: str) -> str:
-    """Return a digest that changes whenever a file of a source table is added, removed or rewritten."""
-    files = Folder(spark, folder)
-    tables = "{" + ",".join(table.name for table in SOURCE_TABLES) + "}.parquet"
-    listing = files.describe(tables) + files.describe(f"{tables}/*")
+    """Return a digest of the source tables' paths, sizes and modification times."""
+    listing = Folder(spark, folder).describe("{" + ",".join(table.name for table in SOURCE_TABLES) + "}.parquet")
     return hashlib.sha256("\n".join(listing).encode()).hexdigest()[:32]
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.operators.constraints import ConstraintViolation, enforce_keys, key_columns, row_rules
+from claimstar.operators.incremental import restrict_to
 from claimstar.runtime.files import Folder
 from claimstar.runtime.scratch import scratch_folder
 from claimstar.schemas.table import Table
 
-# Reads pay for every upsert since the table was last written whole, so this many are folded in.
-MAX_UPSERTS = 32
+# Reads pay for every batch of a table, so compaction sets in beyond this many.
+MAX_BATCHES = 32
 
 
 class ConcurrentWrite(RuntimeError):
@@ -57,13 +58,24 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """Return the table's rows; there are none before its first write."""
-        folders = self.folders(table)
+        return self._live_rows(table, self.folders(table))
+
+    def matching(self, table: Table, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Return the rows whose ``key`` occurs in ``batch``. With a merge key, ``key`` must be part of it."""
+        if not self.holds(table):
+            return table.empty(self.spark)
+        return self._live_rows(table, self.folders(table), restrict_to(batch, key))
+
+    def _live_rows(
+        self, table: Table, folders: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
-        rows = self._scan(table, folders)
+        rows = narrow(self._scan(table, folders))
         if table.merge_key and len(folders) > 1:
             # Batch names sort in the order of writing. A key lives in its last upsert, or else in the first batch.
-            newest = self._scan(table, folders[1:]).groupBy(*table.merge_key).agg(F.expr("max(_batch) AS _newest"))
+            upserts = narrow(self._scan(table, folders[1:]))
+            newest = upserts.groupBy(*table.merge_key).agg(F.expr("max(_batch) AS _newest"))
             live = rows.join(newest, list(table.merge_key), "left").where("_newest IS NULL OR _newest = _batch")
             return live.selectExpr(*table.columns)
         return rows.drop("_batch")
@@ -106,10 +118,18 @@ class Transaction(Snapshot):
         if not table.merge_key:
             raise ValueError(f"{table.name} declares no merge key")
         count = self._add(table, rows)
-        if len(self.batches[table.name]) > MAX_UPSERTS:
-            self.replace(table, self.read(table))
+        self.compact(table)
         return count
 
+    def compact(self, table: Table) -> None:
+        """Merge a table's batches once there are many. The first is spared while it outweighs the rest."""
+        folders = self.folders(table)
+        if len(folders) <= MAX_BATCHES:
+            return
+        spared = int(self._scan(table, folders[:1]).count() > self._scan(table, folders[1:]).count())
+        merged, _ = self._write(table, self._live_rows(table, folders[spared:]), position=spared)
+        self.batches[table.name] = [*self.batches[table.name][:spared], merged]
+
     def _add(self, table: Table, rows: DataFrame, stored: DataFrame | None = None) -> int:
         earlier = self.batches.get(table.name, [])
         batch, count = self._write(table, rows, len(earlier), stored)

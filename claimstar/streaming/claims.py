@@ -63,7 +63,7 @@ def match_lines(claims: DataFrame, lines: DataFrame, store: TableStore) -> DataS
 
 
 def _update_states(tx: Transaction, arrivals: DataFrame) -> None:
-    known = tx.read(CLAIM_STATES).join(arrivals, "claim_id", "left_semi")
+    known = tx.matching(CLAIM_STATES, arrivals, ["claim_id"])
     totals = (
         union_all([known, arrivals])
         .groupBy("claim_id")
@@ -97,8 +97,7 @@ def watch_provider_payments(
 
 def _update_alerts(threshold: Decimal, tx: Transaction, payments: DataFrame) -> None:
     provider_year = ["provider_id", "year_number"]
-    touched = payments.select(*provider_year).distinct()
-    known = tx.read(PROVIDER_DAYS).join(touched, provider_year, "left_semi")
+    known = tx.matching(PROVIDER_DAYS, payments, provider_year)
     merged = (
         union_all([known, payments.withColumn("changed", F.lit(True))])
         .groupBy(*provider_year, "service_date")
@@ -114,7 +113,7 @@ def _update_alerts(threshold: Decimal, tx: Transaction, payments: DataFrame) ->
             .where("crossing IS NOT NULL")
             .select(*provider_year, "crossing.*", "year_paid")
         )
-        alerts = tx.read(YTD_ALERTS).join(touched, provider_year, "left_anti").unionByName(raised)
+        alerts = tx.read(YTD_ALERTS).join(days, provider_year, "left_anti").unionByName(raised)
         in_parallel(
             tx.spark, [lambda: tx.upsert(PROVIDER_DAYS, days.where("changed")), lambda: tx.replace(YTD_ALERTS, alerts)]
         )

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from claimstar.functions.claims import is_paid, paid_within_allowed
 from claimstar.functions.dates import year_month
 from claimstar.operators.combine import union_all
-from claimstar.operators.incremental import skip_loaded
+from claimstar.operators.incremental import restrict_to, skip_loaded
 from claimstar.operators.temporal import latest_per_key
 from claimstar.plans.intake import distinct_deliveries, is_complete, set_aside
 from claimstar.quality.checks import with_verdict
@@ -51,9 +51,11 @@ def _once_per_delivery(
     seen = Table(f"{name}_seen", "delivery_id bigint NOT NULL")
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        with stage(skip_loaded(distinct_deliveries(batch), tx.read(seen), ["delivery_id"])) as fresh:
+        repeated = tx.matching(seen, batch, ["delivery_id"])
+        with stage(skip_loaded(distinct_deliveries(batch), repeated, ["delivery_id"])) as fresh:
             writes = [partial(consumer, tx, fresh) for consumer in consumers]
             in_parallel(tx.spark, [*writes, partial(tx.append, seen, fresh)])
+        tx.compact(seen)
 
     return transactional_sink(feed, store, name, apply_batch)
 
@@ -65,7 +67,7 @@ def upsert_claims(feed: DataFrame, store: TableStore) -> DataStreamWriter:
 
 def _keep_latest(tx: Transaction, deliveries: DataFrame) -> None:
     usable = deliveries.where(is_complete(CLAIMS.required)).withColumn("version_count", F.lit(1))
-    known = tx.read(LATEST_DELIVERIES).join(usable, "claim_id", "left_semi")
+    known = tx.matching(LATEST_DELIVERIES, usable, ["claim_id"])
     latest = (
         known.unionByName(usable)
         .groupBy("claim_id")
@@ -123,15 +125,16 @@ def maintain_monthly_summary(feed: DataFrame, claims: DataFrame, store: TableSto
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
         usable = batch.where(is_complete(CLAIMS.required)).select(*COUNTED_VERSIONS.columns)
-        contribution = "struct(service_date, total_paid)"
-        counted = tx.read(COUNTED_VERSIONS).selectExpr("claim_id", "delivery_id AS last_id", f"{contribution} AS last")
+        counted = tx.matching(COUNTED_VERSIONS, usable, ["claim_id"]).selectExpr(
+            "claim_id", "delivery_id AS last_id", "struct(service_date, total_paid) AS last"
+        )
         superseding = (
             latest_per_key(usable, ["claim_id"], ["delivery_id"])
             .join(counted, "claim_id", "left")
             .where("last_id IS NULL OR delivery_id > last_id")
         )
         with stage(superseding) as changes:
-            originals = claims.join(changes.where("last_id IS NULL"), "claim_id", "left_semi")
+            originals = restrict_to(changes.where("last_id IS NULL"), ["claim_id"])(claims)
             replaced = originals.select("service_date", "total_paid").unionByName(changes.select("last.*"))
             taken_back = by_month(replaced).selectExpr(
                 "year_month", "-claim_count AS claim_count", "-paid_amount AS paid_amount"

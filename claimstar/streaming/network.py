@@ -34,7 +34,7 @@ def maintain_versions(network_rows: DataFrame, store: TableStore) -> DataStreamW
 
 def _merge_rows(tx: Transaction, batch: DataFrame) -> None:
     arrived = batch.withColumnRenamed("effective_date", "effective_start").select(*NETWORK_DAYS.columns)
-    known = tx.read(NETWORK_DAYS).join(arrived.select("provider_id").distinct(), "provider_id", "left_semi")
+    known = tx.matching(NETWORK_DAYS, arrived, ["provider_id"])
     merged = latest_per_key(known.unionByName(arrived), ["provider_id", "effective_start"], ["provider_network_id"])
     with stage(merged) as days:
         versions = versions_from_states(days, "provider_id", "effective_start", ["network_status"])

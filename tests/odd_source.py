@@ -135,9 +135,9 @@ def _code_tables(dice: _Dice) -> dict[str, list[dict]]:
         "diagnosis_codes": listed(DIAGNOSES, "diagnosis_code", "chapter"),
         "procedure_codes": listed(PROCEDURES, "procedure_code", "category"),
         "reference_prior": [
-            {"code": code, "source_table": table, "description": "before", "category": "EPO", **limits()}
+            {"code": code, "source_table": table, "description": "before", "category": category, **limits()}
             for table, codes in earlier.items()
-            for code in [*codes[2:], "OLD"]
+            for code, category in [*((code, "EPO") for code in codes[2:]), ("OLD", None)]
         ],
     }
 

@@ -116,16 +116,27 @@ REKEYED = {
 
 
 def each(jobs):
-    return pytest.mark.parametrize("job", list(jobs), ids=lambda job: job.__name__)
+    """Try every job on the odd source, and those that need no warehouse of their own on the sample too."""
+    cases = [
+        pytest.param(job, source, id=f"{source}-{job.__name__}")
+        for job in jobs
+        for source in (["odd"] if job.__module__ in (plans.__name__, streaming.__name__) else ["odd", "sample"])
+    ]
+    return pytest.mark.parametrize(("job", "source"), cases)
 
 
 @pytest.fixture(scope="module")
-def result_of(request, spark, source_dir):
+def results(request, spark, odd_dir, sample_dir):
     """Run the selected jobs several at a time, since on small tables each mostly waits for Spark."""
-    selected = dict.fromkeys(item.callspec.params["job"] for item in request.session.items if item.path == request.path)
+    folders = {"odd": odd_dir, "sample": sample_dir}
+
+    def run(job, source):
+        return job(spark, folders[source]).toArrow(), stated_result(folders[source], job.__name__)
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(4)
-    running = {job: pool.submit(lambda job: job(spark, source_dir).toArrow(), job) for job in selected}
-    yield lambda job: running[job].result()
+    running = {(case["job"], case["source"]): pool.submit(run, **case) for case in selected}
+    yield lambda job, source: running[job, source].result()
     pool.shutdown(cancel_futures=True)
 
 
@@ -134,8 +145,8 @@ def distinct(table: pa.Table, *columns: str) -> int:
 
 
 @each(FULLY_STATED)
-def test_job_returns_what_its_sql_states(result_of, source_dir, job):
-    actual, expected = result_of(job), stated_result(source_dir, job.__name__)
+def test_job_returns_what_its_sql_states(results, job, source):
+    actual, expected = results(job, source)
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)
     if job in SORTED_BY:
@@ -143,9 +154,9 @@ def test_job_returns_what_its_sql_states(result_of, source_dir, job):
 
 
 @each(KEYED)
-def test_keys_are_positive_and_stand_for_one_thing_each(result_of, source_dir, job):
-    actual = result_of(job)
-    assert_same_rows(actual, stated_result(source_dir, job.__name__), list(KEYED[job]))
+def test_keys_are_positive_and_stand_for_one_thing_each(results, job, source):
+    actual, expected = results(job, source)
+    assert_same_rows(actual, expected, list(KEYED[job]))
     for key, meaning in KEYED[job].items():
         assert distinct(actual, key) == distinct(actual, *meaning) == distinct(actual, key, *meaning)
         placeholders = [value for value in actual[key].to_pylist() if value <= 0]
@@ -153,9 +164,9 @@ def test_keys_are_positive_and_stand_for_one_thing_each(result_of, source_dir, j
 
 
 @each(REKEYED)
-def test_old_keys_stay_and_new_ones_are_greater(result_of, source_dir, job):
-    actual, key = result_of(job), REKEYED[job]
-    assert_same_rows(actual, stated_result(source_dir, job.__name__), [key, "prior_key"])
+def test_old_keys_stay_and_new_ones_are_greater(results, job, source):
+    (actual, expected), key = results(job, source), REKEYED[job]
+    assert_same_rows(actual, expected, [key, "prior_key"])
     assert distinct(actual, key) == actual.num_rows
     old = {now: before for now, before in tuples(actual, key, "prior_key") if before is not None}
     new = [now for now, before in tuples(actual, key, "prior_key") if before is None]

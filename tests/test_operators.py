@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimstar.operators.expansion import allocate_lines, expand_code_ranges
 from claimstar.operators.graph import connected_components, page_rank
+from claimstar.operators.incremental import restrict_to
 from claimstar.operators.keys import child_key, surrogate_keys
 from claimstar.operators.ordered import OrderedGroups
 from claimstar.operators.periods import resolve_overlaps
@@ -37,6 +38,16 @@ def test_child_keys_of_neighbouring_parents_do_not_collide(spark):
     assert min(keys) > 0
 
 
+@pytest.mark.parametrize(
+    ("limit", "exactly", "expected"),
+    [(9, False, [3, 6]), (9, True, [3, 6]), (0, True, [3, 6]), (0, False, [3, 4, 5, 6])],
+)
+def test_a_table_is_cut_down_to_a_small_or_large_batch(spark, monkeypatch, limit, exactly, expected):
+    monkeypatch.setattr("claimstar.operators.combine.BROADCAST_ROWS", limit)
+    batch = frame(spark, "id bigint", [(6,), (3,), (3,), (None,)])
+    assert sorted(n for (n,) in tuples(restrict_to(batch, ["id"], exactly)(spark.range(10)))) == expected
+
+
 def test_type1_upsert_overwrites_with_null_adds_and_keeps(spark):
     dim = frame(spark, "k bigint, code string, label string, other int", [(1, "a", "x", 8), (2, "b", "y", 9)])
     updates = frame(spark, "code string, label string", [("a", None), ("c", "z")])

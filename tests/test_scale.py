@@ -65,7 +65,8 @@ def test_keys_take_one_shuffle(spark):
 
 
 def test_a_small_staged_result_does_not_keep_every_shuffle_partition(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "200"}), stage(spark.range(1000).distinct().alias("a")) as rows:
+    counts = spark.range(1000).selectExpr("string(id) AS k").groupBy("k").count()
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}), stage(counts) as rows:
         assert rows.selectExpr("spark_partition_id()").distinct().count() <= spark.sparkContext.defaultParallelism
     assert not rows.is_cached
 
@@ -81,9 +82,11 @@ def test_reports_read_only_their_years_and_a_few_columns_of_the_facts(spark, war
         assert scan.split("ReadSchema:")[1].count(":") <= 5
 
 
-def test_staging_forces_no_broadcast_of_a_table_that_grows(spark, warehouse, odd_dir):
+def test_staging_broadcasts_only_what_is_bounded_or_counted(spark, warehouse, odd_dir, monkeypatch):
     source = Source(spark, odd_dir)
     with settings(spark, NO_BROADCASTS):
+        assert "BroadcastExchange" in physical_plan(stage_lines(warehouse, source.claim_lines, source.claims))
+        monkeypatch.setattr("claimstar.operators.combine.BROADCAST_ROWS", source.claims.count() - 1)
         assert "BroadcastExchange" not in physical_plan(stage_lines(warehouse, source.claim_lines, source.claims))
         headers = physical_plan(stage_claims(warehouse, source.claims))
     assert headers.count("BroadcastExchange") == headers.count("TakeOrderedAndProject")

@@ -86,9 +86,12 @@ def test_the_second_of_two_writers_to_one_table_is_refused(spark, family):
     assert texts(family.read(PARENT)) == [(8,)]
 
 
-def test_upserts_replace_all_rows_of_their_keys_and_are_folded_in_time(spark, store, monkeypatch):
-    monkeypatch.setattr("claimstar.sources.store.MAX_UPSERTS", 3)
-    expected = []
+@pytest.mark.parametrize("untouched", [1, 20], ids=["small table", "large table"])
+def test_upserts_replace_all_rows_of_their_keys_and_are_compacted_in_time(spark, store, monkeypatch, untouched):
+    monkeypatch.setattr("claimstar.sources.store.MAX_BATCHES", 3)
+    expected = [("a", 0), *(("other", n) for n in range(untouched))]
+    store.replace(SETTINGS, frame(spark, SETTINGS.ddl, expected))
+    (first,) = store.snapshot().folders(SETTINGS)
     for rows in [
         [("a", 1), ("b", 1), ("b", 2)],
         [("b", None)],
@@ -102,6 +105,9 @@ def test_upserts_replace_all_rows_of_their_keys_and_are_folded_in_time(spark, st
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
         assert texts(store.read(SETTINGS)) == sorted(expected)
         assert len(store.snapshot().folders(SETTINGS)) <= 3
+    assert (first in store.snapshot().folders(SETTINGS)) == (untouched == 20)
+    wanted = frame(spark, "name string", [("a",), ("c",), ("c",), ("z",), (None,)])
+    assert texts(store.snapshot().matching(SETTINGS, wanted, ["name"])) == [("a", 2), ("c", 3)]
 
 
 def test_rows_without_a_declared_column_are_refused(spark, store):
