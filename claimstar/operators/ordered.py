@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from claimstar.operators.combine import broadcast_if_few
 from claimstar.runtime.scratch import materialize
 
-# A group with more rows than this is cut into slices of about this size.
-SLICE_ROWS = 100_000
+# A group is too large once it exceeds half a core's share of all rows, within these bounds.
+MIN_SLICE_ROWS = 10_000
+MAX_SLICE_ROWS = 2_000_000
 # Beyond this many slices, they grow instead.
 MAX_SLICES = 20_000
 
@@ -35,17 +36,22 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_rows: int = SLICE_ROWS
+        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_rows: int | None = None
     ) -> OrderedGroups:
-        """Measure the groups, reading only their columns, and slice those that need it."""
-        oversized = rows.groupBy(*group).count().where(f"count > {slice_rows}")
-        hot_groups, hot_rows = oversized.selectExpr("count(*)", "sum(count)").first()
+        """Measure the groups, and cut those over ``slice_rows`` into slices of about that size."""
+        sizes = rows.groupBy(*group).count()
+        all_rows, largest = sizes.selectExpr("sum(count)", "max(count)").fillna(0).first()
+        if slice_rows is None:
+            share = all_rows // (2 * rows.sparkSession.sparkContext.defaultParallelism)
+            slice_rows = min(max(share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
         # Windows sort by this hash first, which is much faster than by ids that share their first bytes.
         rows = rows.withColumn("_group", F.xxhash64(*group))
-        if not hot_rows:
+        if largest <= slice_rows:
             return cls(group, order, rows.repartition(*group), None)
 
-        hot = broadcast_if_few(materialize(oversized.drop("count"), "hot-groups"), hot_groups)
+        oversized = materialize(sizes.where(f"count > {slice_rows}"), "hot-groups")
+        hot_groups, hot_rows = oversized.selectExpr("count(*)", "sum(count)").first()
+        hot = broadcast_if_few(oversized.drop("count"), hot_groups)
         slices = min(math.ceil(hot_rows / slice_rows), MAX_SLICES)
         ranged = rows.join(hot, list(group), "left_semi").repartitionByRange(slices, *group, *order)
         # Range bounds come from a sample, so the slices are written down before anything reads them twice.

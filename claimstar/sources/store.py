@@ -13,7 +13,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +45,7 @@ class Snapshot:
     version: int
     batches: dict[str, list[str]]
     progress: dict[str, str | int]
+    _scans: dict[tuple, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def holds(self, table: Table) -> bool:
         """Whether any files have been published for ``table``."""
@@ -81,8 +82,11 @@ class Snapshot:
         return rows.drop("_batch")
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.ddl}, _batch string")
-        return reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
+        """Open batches. They never change, so their files are listed only once."""
+        if (wanted := (table, *folders)) not in self._scans:
+            reader = self.spark.read.schema(f"{table.ddl}, _batch string")
+            self._scans[wanted] = reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
+        return self._scans[wanted]
 
     def last_key(self, table: Table) -> int:
         """Return the greatest surrogate key that the table has ever held, without reading it."""
