@@ -16,7 +16,7 @@ from claimstar.reports.nightly import REPORTS
 from claimstar.runtime.execution import stage
 from claimstar.schemas.star import FACT_CLAIM_LINE
 from claimstar.sources.source import Source
-from tests.support import physical_plan, settings
+from tests.support import physical_plan, settings, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Thresholds at which a few hundred thousand rows are treated as billions would be.
@@ -64,6 +64,17 @@ def test_keys_take_one_shuffle(spark):
     ]
 
 
+def test_a_staged_result_is_recomputed_with_the_same_keys_after_its_executor_is_lost(spark):
+    keyed = surrogate_keys(a_third_on_one_key(spark), "key", ["payload"])
+    with stage(keyed) as rows:
+        before = sorted(tuples(rows, "payload", "key"))
+        env = spark._jvm.org.apache.spark.SparkEnv.get()
+        env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+        for cached in list(spark._jsc.getPersistentRDDs()):
+            env.blockManager().master().removeRdd(cached, True)
+        assert sorted(tuples(rows, "payload", "key")) == before
+
+
 def test_a_small_staged_result_does_not_keep_every_shuffle_partition(spark):
     counts = spark.range(1000).selectExpr("string(id) AS k").groupBy("k").count()
     with settings(spark, {"spark.sql.shuffle.partitions": "200"}), stage(counts) as rows:
