@@ -15,7 +15,7 @@ from claimstar.sources.source import Source
 # A norm needs at least this many providers behind it.
 MIN_PROVIDERS = 3
 # Each signal is shrunk towards 0 as if the provider had also billed this many ordinary lines.
-PRIOR_LINES = 20
+PRIOR_LINES = 50
 # The least spread that a signal is measured against, so that near-identical peers do not magnify noise.
 MIN_SPREAD = 0.05
 
@@ -27,7 +27,7 @@ def billing_anomaly_scores(source: Source) -> DataFrame:
 
     ``price_ratio`` compares its unit prices with the usual ones for the same procedures on the same
     type of claim. ``intensity_ratio`` compares how dear its procedures are with those its peers
-    choose in the same categories, which exposes upcoding. ``mix_divergence`` is the relative entropy
+    choose in the same categories, which exposes upcoding. ``mix_divergence`` is a relative entropy
     of its procedure categories from its peers'. Each becomes a robust z-score among the peers;
     ``anomaly_score`` is their length as a vector and ``main_signal`` names the largest.
     """
@@ -118,8 +118,9 @@ def _signals(billed: DataFrame) -> DataFrame:
         .withColumn("usual_share", F.col("votes") / F.sum("votes").over(Window.partitionBy("peer_group", "claim_type")))
     )
     evidence = f"(sum(compared) + {PRIOR_LINES})"
-    # By chance alone, lines in k categories diverge from their true mix by about (k - 1) / 2 in total.
-    excess_divergence = "sum(lines * ln(share / usual_share)) - (count(*) - 1) / 2"
+    # Blending its own mix into the norm limits how much one claim in a rare category can say about a provider.
+    # By chance alone, lines in k categories diverge from their true mix by up to (k - 1) / 2 in total.
+    excess_divergence = "sum(lines * ln(share / (0.75 * usual_share + 0.25 * share))) - (count(*) - 1) / 2"
     return (
         splittable_join(categories, norms, among_peers)
         .groupBy("provider_id", "peer_group")

@@ -45,7 +45,7 @@ def predict_member_cost(source: Source, cutoff: date, months: int = 6, min_examp
         ],
     )
     examples, spread, carried_forward = then.selectExpr(
-        "count_if(next_cost > 0)", "stddev(next_cost)", "try_divide(sum(next_cost), sum(last_cost))"
+        "count_if(next_cost > 0)", "stddev(next_cost)", "try_divide(sum(next_claims), sum(last_claims))"
     ).first()
     if examples < min_examples:
         scored, carried_forward = now.withColumn("prediction", F.lit(1.0)), 1.0
@@ -54,8 +54,8 @@ def predict_member_cost(source: Source, cutoff: date, months: int = 6, min_examp
         cost = fit_linear_predictor(ridge, then, [F.col(name) for name in FEATURES])
         scored = now.withColumn("prediction", F.greatest(cost, F.lit(0.0)))
 
-    # The regression shares the cost out. Its total follows from the months just past, which are
-    # taken to carry forward as they did a year ago, so a growing book is not underestimated.
+    # The regression shares the cost out. Its total is that of the months just past, changed as the
+    # number of claims changed a year ago, so that a growing book is not underestimated.
     (per_point,) = scored.selectExpr("coalesce(try_divide(sum(last_cost), sum(prediction)), 0)").first()
     predicted = F.col("prediction") * per_point * (carried_forward or 1.0)
     return scored.select("member_id", predicted.alias("predicted_paid"))
@@ -65,12 +65,16 @@ def _cohort(source: Source, priced: DataFrame, day: str, months: int) -> DataFra
     """Describe the members enrolled by ``day`` as they were known then, with the cost that followed."""
     known = f"greatest(service_date, processed_date) <= {day}"
     weight = f"if({known}, power(0.5, datediff({day}, service_date) / {HALF_LIFE_DAYS}), 0)"
+    just_before = f"{known} AND service_date > add_months({day}, -{months})"
+    just_after = _within_months_after(day, months)
     use = {
         "recent_cost": f"sum({weight} * cost)",
         "recent_claims": f"sum({weight})",
         "all_claims": f"count_if({known})",
-        "last_cost": f"sum(if({known} AND service_date > add_months({day}, -{months}), cost, 0))",
-        "next_cost": f"sum(if({_within_months_after(day, months)}, cost, 0))",
+        "last_claims": f"count_if({just_before})",
+        "last_cost": f"sum(if({just_before}, cost, 0))",
+        "next_claims": f"count_if({just_after})",
+        "next_cost": f"sum(if({just_after}, cost, 0))",
     }
     history = priced.groupBy("member_id").agg(*(F.expr(f"{value} AS {name}") for name, value in use.items()))
     cover = (
@@ -83,10 +87,7 @@ def _cohort(source: Source, priced: DataFrame, day: str, months: int) -> DataFra
     return materialize(
         described.selectExpr(
             "member_id",
-            "last_cost",
-            "next_cost",
-            "recent_cost",
-            "recent_claims",
+            *use,
             f"all_claims / (datediff({day}, enrollment_date) / 365 + 1) AS yearly_claims",
             f"log1p(datediff({day}, enrollment_date) / 30) AS log_tenure",
             f"least(greatest(coalesce(datediff({day}, date_of_birth) / 365.25D, 40), 0), 100) AS age",
