@@ -75,7 +75,7 @@ def provider_referral_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def claim_lag_triangle(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How long each service month takes to fill up, to judge how stale summaries are."""
+    """How long each service month takes to fill up, to tell how stale summaries are."""
     return completion.lag_triangle(Source(spark, source_dir).claims)
 
 

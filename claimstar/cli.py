@@ -7,6 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+from claimstar.catalog import JOBS
 from claimstar.plans import history, replay
 from claimstar.plans.layout import cluster_facts
 from claimstar.plans.load import init_warehouse, load_warehouse
@@ -32,9 +33,11 @@ OPTIONS = {
     "as-of": {"required": True, "type": date.fromisoformat, "help": "the report date"},
     "calendar": {"nargs": 2, "type": date.fromisoformat, "default": CALENDAR, "metavar": ("FIRST", "LAST")},
     "name": {"required": True, "choices": list(REPORTS)},
+    "save-to": {"help": "write the result as Parquet to this new folder instead of printing it"},
     "statement": {"required": True, "help": "a Spark SQL query"},
     "rows": {"type": int, "default": 100, "help": "how many rows to print"},
     "every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
+    "batch-bytes": {"type": int, "help": "the most input to take in one batch"},
 }
 
 
@@ -102,7 +105,7 @@ def cluster(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the claim headers that arrive in a folder."""
     warehouse = TableStore(spark, _published(spark, args).root)
-    writer = load_claims(read_inbox(spark, CLAIMS, args.inbox), warehouse, datetime.now)
+    writer = load_claims(read_inbox(spark, CLAIMS, args.inbox, args.batch_bytes), warehouse, datetime.now)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
 
@@ -115,6 +118,15 @@ def unused(spark: SparkSession, args: argparse.Namespace) -> None:
             print(folder)
 
 
+def job(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run any one job on a source folder; 'job --help' lists them."""
+    result = JOBS[args.job_name](spark, args.source)
+    if args.save_to:
+        result.write.parquet(args.save_to)
+    else:
+        result.show(args.rows, truncate=False)
+
+
 COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], list[str]] = {
     init: ["warehouse"],
     load: ["source", "warehouse", "load-time", "calendar"],
@@ -124,21 +136,32 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], list[str]] =
     refresh: ["warehouse", "as-of"],
     recover: ["source", "warehouse"],
     cluster: ["warehouse"],
-    stream: ["inbox", "warehouse", "every"],
+    stream: ["inbox", "warehouse", "every", "batch-bytes"],
     unused: ["warehouse"],
+    job: [],
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def _add_command(commands, name: str, summary: str, options: Sequence[str]) -> argparse.ArgumentParser:
+    parser = commands.add_parser(name, help=summary, description=summary)
+    for option in options:
+        parser.add_argument(f"--{option}", **OPTIONS[option])
+    return parser
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimstar", description="A claims warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, options in COMMANDS.items():
-        subparser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
-        for option in options:
-            subparser.add_argument(f"--{option}", **OPTIONS[option])
-    args = parser.parse_args(argv)
+        _add_command(commands, command.__name__, command.__doc__, options).set_defaults(command=command)
+    jobs = commands.choices["job"].add_subparsers(required=True, dest="job_name", metavar="name")
+    for name, function in JOBS.items():
+        _add_command(jobs, name, function.__doc__, ["source", "save-to", "rows"])
+    return parser
+
 
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("claimstar").setLevel(logging.INFO)
     args.command(build_session(), args)

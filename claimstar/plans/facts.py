@@ -96,19 +96,19 @@ def load_fact_claim_line(tx: Transaction, run: LoadRun) -> LoadMetrics:
 
 
 def stage_claims(warehouse: Snapshot, claims: DataFrame) -> DataFrame:
-    """Point claims at the member and provider versions valid on their service date, and judge them."""
+    """Point claims at the member and provider versions valid on their service date, and classify them."""
     staged = claims.drop("updated_at")
     for dim in (DIM_MEMBER, DIM_PROVIDER):
         versions = warehouse.read(dim).where(f"{dim.key} > 0")
         keys = versions.select(dim.versions_of, dim.key, "effective_start", "effective_end")
         staged = point_in_time_lookup(staged, keys, dim.versions_of, "service_date").drop(dim.versions_of)
-    return _judged(
+    return _classified(
         warehouse, staged, {"MISSING_MEMBER": "member_key IS NULL", "MISSING_PROVIDER": "provider_key IS NULL"}
     )
 
 
 def stage_lines(warehouse: Snapshot, lines: DataFrame, claims: DataFrame) -> DataFrame:
-    """Point the unstored lines of ``claims`` at their header and codes, and judge them.
+    """Point the unstored lines of ``claims`` at their header and codes, and classify them.
 
     An unknown code is no error: its key stays null here and becomes the not-applicable key in the table.
     """
@@ -125,10 +125,10 @@ def stage_lines(warehouse: Snapshot, lines: DataFrame, claims: DataFrame) -> Dat
     staged = skip_loaded(splittable_join(staged, keyed_claims, ["claim_id"]), stored, LINES.natural_key)
     staged = lookup_key(staged, warehouse.read(DIM_PROCEDURE), "procedure_code", "procedure_key")
     staged = lookup_key(staged, warehouse.read(DIM_DIAGNOSIS), "diagnosis_code", "diagnosis_key")
-    return _judged(warehouse, staged, {"MISSING_CLAIM": "claim_key IS NULL"})
+    return _classified(warehouse, staged, {"MISSING_CLAIM": "claim_key IS NULL"})
 
 
-def _judged(warehouse: Snapshot, staged: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+def _classified(warehouse: Snapshot, staged: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Add ``date_key`` and ``error_type``. A date that the calendar lacks is the last error checked."""
     days = warehouse.read(DIM_DATE).selectExpr("date_key", "true AS _in_calendar")
     dated = staged.withColumn("date_key", date_key("service_date")).join(days, "date_key", "left")

@@ -1,2 +1,2 @@
 -- The claims that a first load looks at.
-SELECT * FROM {{judged_claims}} WHERE processed_date > DATE '1970-01-01'
+SELECT * FROM {{classified_claims}} WHERE processed_date > DATE '1970-01-01'

@@ -12,6 +12,6 @@ FROM (
                 WHEN error_type IS NULL THEN 'loaded'
                 ELSE 'rejected'
            END AS fate
-    FROM {{judged_claims}}
+    FROM {{classified_claims}}
 )
 GROUP BY ALL

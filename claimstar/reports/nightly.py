@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimstar.plans.load import load_warehouse
 from claimstar.quality.checks import quality_report
 from claimstar.reports import business
-from claimstar.reports.summaries import MONTHLY_SUMMARY, refresh_monthly_summary
+from claimstar.reports.summaries import refresh_monthly_summary
 from claimstar.runtime.execution import in_parallel
 from claimstar.schemas.table import Table
 from claimstar.sources.store import Snapshot, TableStore
@@ -35,21 +35,19 @@ def run_nightly(spark: SparkSession, source_dir: str, output_dir: str, as_of: da
     """
     load_warehouse(spark, source_dir, f"{output_dir}/warehouse", datetime.combine(as_of, time()))
     warehouse = TableStore(spark, f"{output_dir}/warehouse").snapshot()
-    outputs = TableStore(spark, f"{output_dir}/reports")
 
-    with outputs.transaction() as tx:
+    with TableStore(spark, f"{output_dir}/reports").transaction() as tx:
 
-        def write_report(name: str) -> Table:
+        def write_report(name: str) -> None:
             report = REPORTS[name](warehouse, as_of)
-            table = Table.like(name, report)
-            tx.replace(table, report)
-            return table
+            tx.replace(Table.like(name, report), report)
 
-        def write_summary() -> Table:
-            refresh_monthly_summary(tx, warehouse, as_of)
-            return MONTHLY_SUMMARY
+        writes = [partial(write_report, name) for name in REPORTS]
+        in_parallel(spark, [*writes, partial(refresh_monthly_summary, tx, warehouse, as_of)])
+    return published_outputs(spark, output_dir)
 
-        written = in_parallel(spark, [*(partial(write_report, name) for name in REPORTS), write_summary])
 
-    published = outputs.snapshot()
-    return {table.name: published.read(table) for table in written}
+def published_outputs(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
+    """Return by name what the last nightly run into ``output_dir`` published."""
+    published = TableStore(spark, f"{output_dir}/reports").snapshot()
+    return {name: spark.read.parquet(*published.folders(name)) for name in sorted(published.batches)}

@@ -51,11 +51,13 @@ class Snapshot:
         """Whether any files have been published for ``table``."""
         return bool(self.batches.get(table.name))
 
-    def folders(self, table: Table) -> list[str]:
-        return [self._folder(table, batch) for batch in self.batches.get(table.name, [])]
+    def folders(self, table: Table | str) -> list[str]:
+        """Return the folders that make up a table, oldest first."""
+        name = table if isinstance(table, str) else table.name
+        return [self._folder(name, batch) for batch in self.batches.get(name, [])]
 
-    def _folder(self, table: Table, batch: str) -> str:
-        return f"{self.root}/{table.name}/_batch={batch}"
+    def _folder(self, name: str, batch: str) -> str:
+        return f"{self.root}/{name}/_batch={batch}"
 
     def read(self, table: Table) -> DataFrame:
         """Return the table's rows; there are none before its first write."""
@@ -145,7 +147,7 @@ class Transaction(Snapshot):
     ) -> tuple[str, int]:
         """Write a batch and check it: single rows as they pass, keys from the files afterwards."""
         batch = f"{position:06d}-{uuid.uuid4().hex}"
-        folder = self._folder(table, batch)
+        folder = self._folder(table.name, batch)
         rules, keys = row_rules(table), key_columns(table)
         counts = ", ".join(["count(*)", *(f"count_if({condition})" for condition in rules.values())])
         seen = Observation()

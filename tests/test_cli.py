@@ -1,6 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from claimstar.catalog import JOBS
 from claimstar.cli import main
 from claimstar.schemas.source import CLAIMS
 from tests.rows import claim, line, one_of_each, plan_row
@@ -45,6 +46,16 @@ def test_a_warehouse_is_built_reported_on_repaired_and_queried(run, tmp_path):
     assert run("unused", warehouse=warehouse).count("/fact_claim/") == 3
 
 
+def test_any_job_can_be_listed_printed_or_saved(spark, capsys, odd_dir, tmp_path):
+    with pytest.raises(SystemExit):
+        main(["job", "--help"])
+    assert set(JOBS) <= set(capsys.readouterr().out.split())
+    main(["job", "source_row_counts", "--source", odd_dir])
+    assert "|claim_lines" in capsys.readouterr().out
+    main(["job", "source_row_counts", "--source", odd_dir, "--save-to", str(tmp_path / "counts")])
+    assert pq.read_table(tmp_path / "counts").num_rows == 9
+
+
 def test_a_folder_without_a_warehouse_is_an_error(run, tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         run("report", warehouse=tmp_path, name="quality_report", as_of="2026-07-06")

@@ -1,5 +1,6 @@
 """Streams under late rows, repeats, failures and restarts."""
 
+import os
 from datetime import datetime
 from functools import partial
 
@@ -21,10 +22,12 @@ from tests.support import arrow_table, source_of, texts
 
 
 class Inbox:
+    """A folder that is read as a stream, one file per batch."""
+
     def __init__(self, spark, folder, table):
         self.folder, self.table, self.files = folder / table.name, table, 0
         self.folder.mkdir()
-        self.stream = read_inbox(spark, table, str(self.folder))
+        self.stream = read_inbox(spark, table, str(self.folder), max_bytes_per_batch=1)
 
     def deliver(self, *rows):
         self.files += 1
@@ -111,6 +114,22 @@ def test_old_and_repeated_deliveries_overwrite_nothing(store, inbox):
     assert texts(store.read(SET_ASIDE), "delivery_id") == [(9,)]
 
 
+def test_copies_of_a_delivery_are_scored_once_and_an_old_file_still_counts(spark, store, inbox, monkeypatch):
+    monkeypatch.setattr("claimstar.sources.store.MAX_BATCHES", 1)
+    deliveries, source = inbox(CLAIM_FEED), source_of(spark, **one_of_each())
+    writer = feed.monitor_quality(deliveries.stream, source.members, source.providers, store)
+    deliveries.deliver(delivery(1))
+    deliveries.deliver(delivery(2, member_id=None, total_allowed=None))
+    catch_up(writer)
+    assert store.snapshot().progress["stream:monitor_quality"] == 1
+
+    deliveries.deliver(delivery(1), delivery(3, claim_status="Denied"))
+    os.utime(deliveries.folder / "3.parquet", (1e9, 1e9))
+    catch_up(writer)
+    scores = texts(store.read(feed.DAILY_QUALITY), "check_name", "passed", "failed")
+    assert scores == [("paid_vs_allowed", 1, 1), ("references_known", 2, 1)]
+
+
 def test_a_replaced_version_leaves_no_trace_in_the_summary(spark, store, inbox):
     deliveries = inbox(CLAIM_FEED)
     writer = feed.maintain_monthly_summary(deliveries.stream, source_of(spark, claims=[claim()]).claims, store, AS_OF)
