@@ -95,11 +95,16 @@ def load_fact_claim_line(tx: Transaction, run: LoadRun) -> LoadMetrics:
     return replace(append_staged(tx, LINES, staged, run.load_time), mark=mark)
 
 
-def stage_claims(warehouse: Snapshot, claims: DataFrame) -> DataFrame:
-    """Point claims at the member and provider versions valid on their service date, and classify them."""
+def stage_claims(warehouse: Snapshot, claims: DataFrame, small_batch: bool = False) -> DataFrame:
+    """Point claims at the member and provider versions valid on their service date, and classify them.
+
+    For a ``small_batch`` the dimensions are first cut down to its ids, so that they are not shuffled whole.
+    """
     staged = claims.drop("updated_at")
     for dim in (DIM_MEMBER, DIM_PROVIDER):
         versions = warehouse.read(dim).where(f"{dim.key} > 0")
+        if small_batch:
+            versions = restrict_to(claims, [dim.versions_of], exactly=False)(versions)
         keys = versions.select(dim.versions_of, dim.key, "effective_start", "effective_end")
         staged = point_in_time_lookup(staged, keys, dim.versions_of, "service_date").drop(dim.versions_of)
     return _classified(

@@ -46,7 +46,7 @@ def load_claims(claims: DataFrame, warehouse: TableStore, clock: Callable[[], da
     """
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        append_staged(tx, HEADERS, stage_claims(tx, batch), clock())
+        append_staged(tx, HEADERS, stage_claims(tx, batch, small_batch=True), clock())
 
     return transactional_sink(claims, warehouse, "load_claims", apply_batch)
 

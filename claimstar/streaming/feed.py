@@ -36,7 +36,10 @@ DAILY_QUALITY = Table(
     passed bigint NOT NULL, failed bigint NOT NULL, pass_rate_pct decimal(5,2) NOT NULL, status string NOT NULL""",
 )
 
-# The version of each delivered claim that the monthly summary currently includes.
+# A table of its own, because a batch may take back only what this stream has put in.
+RUNNING_SUMMARY = Table("running_monthly_claims_summary", MONTHLY_SUMMARY.ddl)
+
+# The version of each delivered claim that the running summary currently includes.
 COUNTED_VERSIONS = Table(
     "counted_versions",
     "claim_id string NOT NULL, delivery_id bigint NOT NULL, service_date date NOT NULL, total_paid decimal(12,2)",
@@ -81,13 +84,14 @@ def _keep_latest(tx: Transaction, deliveries: DataFrame) -> None:
 
 def monitor_quality(feed: DataFrame, members: DataFrame, providers: DataFrame, store: TableStore) -> DataStreamWriter:
     """Score each day's deliveries in ``daily_feed_quality``: known member and provider, and no overpayment."""
-    known_members = members.selectExpr("member_id", "true AS member_known")
-    known_providers = providers.selectExpr("provider_id", "true AS provider_known")
 
     def add_scores(tx: Transaction, deliveries: DataFrame) -> None:
-        resolved = deliveries.join(known_members, "member_id", "left").join(known_providers, "provider_id", "left")
+        resolved = deliveries
+        for column, listed in {"member_id": members, "provider_id": providers}.items():
+            named = restrict_to(deliveries, [column], exactly=False)(listed)
+            resolved = resolved.join(named.selectExpr(column, f"true AS known_{column}"), column, "left")
         checks = {
-            "references_known": resolved.withColumn("passes", F.expr("member_known AND provider_known")),
+            "references_known": resolved.withColumn("passes", F.expr("known_member_id AND known_provider_id")),
             "paid_vs_allowed": deliveries.where(is_paid()).withColumn("passes", paid_within_allowed()),
         }
         outcomes = (
@@ -140,7 +144,7 @@ def maintain_monthly_summary(feed: DataFrame, claims: DataFrame, store: TableSto
                 "year_month", "-claim_count AS claim_count", "-paid_amount AS paid_amount"
             )
             months = (
-                union_all([tx.read(MONTHLY_SUMMARY), by_month(changes), taken_back])
+                union_all([tx.read(RUNNING_SUMMARY), by_month(changes), taken_back])
                 .groupBy("year_month")
                 .agg(F.expr("sum(claim_count) AS claim_count"), F.expr("sum(paid_amount) AS paid_amount"))
                 .where("claim_count > 0")
@@ -149,10 +153,10 @@ def maintain_monthly_summary(feed: DataFrame, claims: DataFrame, store: TableSto
                 tx.spark,
                 [
                     lambda: tx.upsert(COUNTED_VERSIONS, changes),
-                    lambda: tx.replace(MONTHLY_SUMMARY, with_moving_averages(months)),
+                    lambda: tx.replace(RUNNING_SUMMARY, with_moving_averages(months)),
                 ],
             )
 
-    if not store.snapshot().holds(MONTHLY_SUMMARY):
-        store.replace(MONTHLY_SUMMARY, with_moving_averages(by_month(claims)))
+    if not store.snapshot().holds(RUNNING_SUMMARY):
+        store.replace(RUNNING_SUMMARY, with_moving_averages(by_month(claims)))
     return transactional_sink(feed, store, "maintain_monthly_summary", apply_batch)

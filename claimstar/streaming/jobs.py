@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from claimstar.defaults import AS_OF, LOAD_TIME
 from claimstar.functions.money import AMOUNT
 from claimstar.plans.load import load_warehouse
-from claimstar.reports.summaries import MONTHLY_SUMMARY
 from claimstar.schemas.source import CLAIM_FEED, CLAIM_LINES, CLAIMS, PROVIDER_NETWORK_HISTORY
 from claimstar.schemas.star import DEAD_LETTERS, FACT_CLAIM
 from claimstar.sources.source import Source
@@ -81,7 +80,7 @@ def stream_monthly_summary(spark: SparkSession, source_dir: str, as_of: date = A
     source, store = Source(spark, source_dir), TableStore.in_scratch(spark, "stream")
     stored = source.claims
     backfill(source, [CLAIM_FEED], lambda deliveries: feed.maintain_monthly_summary(deliveries, stored, store, as_of))
-    return store.read(MONTHLY_SUMMARY)
+    return store.read(feed.RUNNING_SUMMARY)
 
 
 def stream_provider_history(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from claimstar.sources.store import TableStore
 from claimstar.streaming import claims, feed, network
 from claimstar.streaming.sink import read_inbox
 from tests.rows import claim, delivery, line, network_row, one_of_each
-from tests.support import arrow_table, source_of, texts
+from tests.support import arrow_table, frame, source_of, texts
 
 
 class Inbox:
@@ -130,7 +130,8 @@ def test_copies_of_a_delivery_are_scored_once_and_an_old_file_still_counts(spark
     assert scores == [("paid_vs_allowed", 1, 1), ("references_known", 2, 1)]
 
 
-def test_a_replaced_version_leaves_no_trace_in_the_summary(spark, store, inbox):
+def test_a_replaced_version_leaves_no_trace_whatever_the_batch_summary_holds(spark, store, inbox):
+    store.replace(MONTHLY_SUMMARY, frame(spark, MONTHLY_SUMMARY.ddl, [("2026-02", 9, 9, 9, 9)]))
     deliveries = inbox(CLAIM_FEED)
     writer = feed.maintain_monthly_summary(deliveries.stream, source_of(spark, claims=[claim()]).claims, store, AS_OF)
     for row, expected in [
@@ -140,7 +141,7 @@ def test_a_replaced_version_leaves_no_trace_in_the_summary(spark, store, inbox):
     ]:
         deliveries.deliver(row)
         catch_up(writer)
-        assert texts(store.read(MONTHLY_SUMMARY), "year_month", "claim_count", "paid_amount") == expected
+        assert texts(store.read(feed.RUNNING_SUMMARY), "year_month", "claim_count", "paid_amount") == expected
 
 
 def test_a_backdated_row_splits_a_version_and_its_correction_merges_it_again(store, inbox):
