@@ -28,6 +28,7 @@ from claimstar.operators.combine import union_all
 LONGEST_WINDOW = 64
 # Items share a window size if they are at most this many times as long.
 _SIZE_STEP = 1.25
+_WINDOWS_AT_ONCE = 1 << 14
 _WALKS_AT_ONCE = 1 << 15
 
 _MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "n_words": pa.int32(), "edits": pa.int32()}))
@@ -125,21 +126,36 @@ class _WindowIndex:
         self._hashes = WalkHashes.for_recall(width, edits, search.recall, search.samples)
         keys = self._hashes.keys(np.array([passages[number][at : at + width] for number, at in places])).ravel()
         order = np.argsort(keys)
-        self._keys, self._windows, self._places = keys[order], (order % len(places)).astype(np.int32), np.array(places)
+        self._keys, self._windows, self._places = keys[order], (order % len(places)).astype(np.int32), places
         self._filter = _HashFilter(keys)
-
-    def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-        """Yield rows of a window's start and of the passage and offset that it collides with."""
-        windows = sliding_window_view(symbols, self.width)
-        for some in np.array_split(starts, math.ceil(len(starts) * self._hashes.repetitions / _WALKS_AT_ONCE)):
-            keys = self._hashes.keys(windows[some]).ravel()
-            likely = np.flatnonzero(self._filter.passes(keys))
+        self._vocabulary = _HashFilter(np.unique(np.concatenate([passages[number] for number in dict(places)])))
+
+    def collisions(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, int, int]]:
+        """Yield the starts of equal windows, with a passage and offset that they collide with."""
+        # Each word that none of these passages has costs an edit, so windows with too many need no walk.
+        known = np.zeros(len(symbols) + 1, np.int32)
+        np.cumsum(self._vocabulary.passes(symbols) & (symbols != 0), out=known[1:])
+        starts = np.flatnonzero(known[self.width :] - known[: -self.width] >= self.width - self.edits)
+        for at in range(0, len(starts), _WINDOWS_AT_ONCE):
+            some = starts[at : at + _WINDOWS_AT_ONCE]
+            windows = sliding_window_view(symbols, self.width)[some]
+            # Equal windows, of which repetitive text is full, are walked once.
+            _, firsts, kinds = np.unique(
+                windows.view(f"V{8 * self.width}").ravel(), return_index=True, return_inverse=True
+            )
+            for kind, indexed in self._look_up(windows[firsts]):
+                yield some[kinds == kind], *self._places[indexed]
+
+    def _look_up(self, windows: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Yield the numbers of a given and an indexed window that share a hash."""
+        at_once = _WALKS_AT_ONCE // self._hashes.repetitions + 1
+        for at in range(0, len(windows), at_once):
+            keys = self._hashes.keys(windows[at : at + at_once])
+            likely = self._filter.passes(keys).nonzero()
             first = np.searchsorted(self._keys, keys[likely])
             counts = np.searchsorted(self._keys, keys[likely], side="right") - first
-            if counts.any():
-                indexed = self._windows[np.repeat(first, counts) + count_up(counts)]
-                pairs = np.unique(np.repeat(some[likely % len(some)], counts) << 32 | indexed)
-                yield np.column_stack([pairs >> 32, self._places[pairs & 0xFFFFFFFF]])
+            indexed = self._windows[np.repeat(first, counts) + count_up(counts)]
+            yield from set(zip(np.repeat(at + likely[1], counts).tolist(), indexed.tolist(), strict=True))
 
 
 class _BenchmarkIndex:
@@ -150,7 +166,6 @@ class _BenchmarkIndex:
         owners = _passage_owners(items, search.line_words)
         self._passages = [np.frombuffer(passage, np.uint64) for passage in owners]
         self._item_ids = list(owners.values())
-        self._vocabulary = _HashFilter(np.unique(np.frombuffer(b"".join(owners), np.uint64)))
 
         places, edits = defaultdict(set), defaultdict(int)
         for number, passage in enumerate(self._passages):
@@ -183,15 +198,11 @@ class _BenchmarkIndex:
 
     def _candidates(self, symbols: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], set[int]]:
         """Return, by text and passage, the words at about which the passage may begin."""
-        known = self._vocabulary.passes(symbols) & (symbols != 0)
-        strangers = np.concatenate([[0], np.cumsum(~known)]).astype(np.int32)
         origins = defaultdict(set)
         for size in self._sizes:
-            # Each word that no passage has costs an edit, so windows with too many need no walk.
-            starts = np.flatnonzero(strangers[size.width :] - strangers[: -size.width] <= size.edits)
-            for collisions in size.collisions(symbols, starts) if len(starts) else ():
-                texts = np.searchsorted(bounds, collisions[:, 0] + size.width // 2, side="right") - 1
-                for text, (start, number, offset) in zip(texts.tolist(), collisions.tolist(), strict=True):
+            for starts, number, offset in size.collisions(symbols):
+                texts = np.searchsorted(bounds, starts + size.width // 2, side="right") - 1
+                for text, start in zip(texts.tolist(), starts.tolist(), strict=True):
                     origins[text, number].add(start - offset)
         return origins
 
