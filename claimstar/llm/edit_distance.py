@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from claimstar.llm.frames import let
 
+# Most pairs that are too far apart show it within this many characters of their first difference.
+_FIRST_LOOK = 10
+
 
 def common_prefix_length(left: Column, right: Column) -> Column:
     """The number of leading characters that two strings share, found by halving."""
@@ -30,18 +33,22 @@ def within_edits(left: Column, right: Column, edits: int) -> Column:
         raise ValueError("a band of 64 bits serves 0 to 30 edits")
     shortest = F.least(F.length(left), F.length(right))
 
-    def between_common_ends(common: Column) -> Column:
-        alike = F.least(common["head"] + common["tail"], shortest)
-        rows, columns = (
-            F.regexp_extract_all(F.substring(text, common["head"] + 1, F.length(text) - alike), F.lit("(?s)."), 0)
+    def close_after(head: Column, columns: Column) -> Column:
+        """Run the band over some columns after the common prefix. Over fewer than all, it bounds the distance."""
+        rows, others = (
+            F.regexp_extract_all(F.substring(text, head + 1, columns + F.length(text) - shortest), F.lit("(?s)."), 0)
             for text in (left, right)
         )
-        middles = F.struct(rows.alias("rows"), columns.alias("columns"))
-        return let(middles, lambda middle: _banded_distance(middle["rows"], middle["columns"], edits))
+        pieces = F.struct(rows.alias("rows"), others.alias("columns"))
+        return let(pieces, lambda piece: _banded_distance(piece["rows"], piece["columns"], edits)) <= edits
+
+    def close(head: Column) -> Column:
+        before_tail = F.greatest(shortest - head - common_prefix_length(F.reverse(left), F.reverse(right)), F.lit(0))
+        promising = close_after(head, F.least(shortest - head, F.lit(_FIRST_LOOK + edits)))
+        return F.when(promising, let(before_tail, lambda columns: close_after(head, columns))).otherwise(False)
 
-    head, tail = common_prefix_length(left, right), common_prefix_length(F.reverse(left), F.reverse(right))
-    distance = let(F.struct(head.alias("head"), tail.alias("tail")), between_common_ends)
-    return F.when(F.abs(F.length(left) - F.length(right)) <= edits, distance <= edits).otherwise(False)
+    comparable = F.abs(F.length(left) - F.length(right)) <= edits
+    return F.when(comparable, let(common_prefix_length(left, right), close)).otherwise(False)
 
 
 def _banded_distance(rows: Column, columns: Column, edits: int) -> Column:

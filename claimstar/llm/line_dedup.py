@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.llm.edit_distance import common_prefix_length, within_edits
-from claimstar.llm.frames import Corpus, let, spill
+from claimstar.llm.frames import Corpus, let, spill, unused_name
 from claimstar.operators.combine import splittable_join
 
 # A bucket with more lines than this is divided by finer keys before its lines are compared.
@@ -64,8 +64,13 @@ def dedup_lines(docs: DataFrame, edits: int = 2, shortest: int = 24) -> DataFram
 
     lines = corpus.texts().select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.where(~_is_blank(F.col("line"))).withColumn("length", F.length("line"))
+    # Bytes are cut without a walk over the characters before them, and hash like the same characters.
+    lines = lines.withColumn("ascii", F.expr("if(octet_length(line) = length, binary(line), NULL)"))
     hashes = (
-        probe.key(F.col("line"), F.col("length"), edits).alias(key) for probe, key in zip(probes, keys, strict=True)
+        F.when(F.isnull("ascii"), probe.key(F.col("line"), F.col("length"), edits))
+        .otherwise(probe.key(F.col("ascii"), F.col("length"), edits))
+        .alias(key)
+        for probe, key in zip(probes, keys, strict=True)
     )
     # Lines count as equal if their hashes agree both as a whole and segment by segment.
     distinct = (
@@ -86,7 +91,10 @@ def dedup_lines(docs: DataFrame, edits: int = 2, shortest: int = 24) -> DataFram
         F.expr("collect_list(if(near, NULL, place.number)) AS first"),
         F.expr("collect_set(if(near, place.number, NULL)) AS near"),
     )
-    return corpus.annotate(by_document, _rebuilt_columns)
+    rebuilt = unused_name(docs, "_rebuilt")
+    cleaned = corpus.annotate(by_document, lambda found: {rebuilt: _rebuild(found)})
+    columns = {name: F.col(rebuilt)[name] for name in ("text", "n_lines", "n_exact", "n_near")}
+    return cleaned.withColumns(columns).drop(rebuilt)
 
 
 def _is_blank(line: Column) -> Column:
@@ -98,7 +106,9 @@ def _probe_index(lines: DataFrame, segments: list[str], keys: list[str]) -> Data
     index = lines.select(F.explode(F.array(*segments)).alias("bucket"), "id")
     index = index.groupBy("bucket").agg(F.min("id").alias("member"), (F.count("*") > 1).alias("several"))
     probing = lines.select(F.explode(F.array(*keys)).alias("bucket"), "id")
-    hits = splittable_join(probing, index, ["bucket"]).where("several OR id <> member")
+    # Joining on the complement leaves Spark free to split a hot bucket, like splittable_join, at no extra width.
+    hits = probing.join(index.withColumnRenamed("bucket", "indexed"), F.expr("~bucket = ~indexed"))
+    hits = hits.where("several OR id <> member")
     # The members of a bucket find one another. One that is alone there is named by its visitors.
     both = hits.selectExpr("bucket", "explode(if(several, array(id), array(id, member))) AS id")
     return both.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
@@ -139,18 +149,18 @@ def _near_copies(entries: DataFrame, edits: int) -> DataFrame:
     settled = (F.col("earliest.place") < F.col("place")) & within_edits(line, F.col("earliest.line"), edits)
     cells = F.when(F.col("size") > CROWD, _finer_keys(edits)).otherwise(F.array("bucket"))
     judged = splittable_join(entries, summary, ["bucket", "indexed"]).where("place <> earliest.place")
-    judged = spill(judged.select("place", "line", settled.alias("settled"), cells.alias("cells")), "compared")
+    judged = judged.select("place", "line", settled.alias("settled"), cells.alias("cells"))
+    members = spill(judged.select("place", "line", "settled", F.explode("cells").alias("cell")), "cells")
 
-    members = judged.select("place", "line", "settled", F.explode("cells").alias("cell"))
     sizes = members.groupBy("cell").count().where("count > 1").selectExpr("cell", f"ceil(count / {TILE}) AS tiles")
-    members = splittable_join(members, sizes, ["cell"])
-    asking = members.where("NOT settled").selectExpr("cell", "explode(sequence(0, tiles - 1)) AS tile", "place", "line")
-    stored = members.selectExpr(
+    tiled = splittable_join(members, sizes, ["cell"])
+    asking = tiled.where("NOT settled").selectExpr("cell", "explode(sequence(0, tiles - 1)) AS tile", "place", "line")
+    stored = tiled.selectExpr(
         "cell AS other_cell", "pmod(xxhash64(place), tiles) AS other_tile", "place AS other_place", "line AS other"
     )
     earlier = F.when(F.expr("other_place < place"), within_edits(line, F.col("other"), edits)).otherwise(False)
     matched = asking.join(stored, F.expr("cell = other_cell AND tile = other_tile") & earlier, "left_semi")
-    return judged.where("settled").select("place").unionByName(matched.select("place"))
+    return members.where("settled").select("place").unionByName(matched.select("place"))
 
 
 def _finer_keys(edits: int) -> Column:
@@ -181,19 +191,19 @@ def _finer_keys(edits: int) -> Column:
     return F.array_distinct(let(F.substring("line", F.col("head") + 1, F.length("line") - alike), combined))
 
 
-def _rebuilt_columns(found: Column) -> dict[str, Column]:
+def _rebuild(found: Column) -> Column:
+    """A document's new text and its counts, from the numbers of its ``first`` occurrences and ``near`` copies."""
     first, near = (F.coalesce(found[name], F.array()) for name in ("first", "near"))
-    lines = F.split("text", "\n")
-
-    def kept(bound: Column) -> Column:
-        blank = F.array_compact(F.transform(bound, lambda line, number: F.when(_is_blank(line), number)))
-        numbers = F.sort_array(F.concat(F.array_except(first, near), blank))
-        return F.when(bound.isNotNull(), F.array_join(F.transform(numbers, lambda number: bound[number]), "\n"))
-
-    count = F.coalesce(F.array_size(F.filter(lines, lambda line: ~_is_blank(line))), F.lit(0)).cast("long")
-    return {
-        "text": let(lines, kept),
-        "n_lines": count,
-        "n_exact": count - F.size(first),
-        "n_near": F.size(near).cast("long"),
-    }
+
+    def rebuild(lines: Column) -> Column:
+        blank = F.array_compact(F.transform(lines, lambda line, number: F.when(_is_blank(line), number)))
+        kept = F.transform(F.sort_array(F.concat(F.array_except(first, near), blank)), lambda number: lines[number])
+        count = F.coalesce(F.array_size(lines) - F.array_size(blank), F.lit(0)).cast("long")
+        return F.struct(
+            F.array_join(kept, "\n").alias("text"),
+            count.alias("n_lines"),
+            (count - F.size(first)).alias("n_exact"),
+            F.size(near).cast("long").alias("n_near"),
+        )
+
+    return let(F.split("text", "\n"), rebuild)
