@@ -20,6 +20,8 @@ from claimstar.operators.combine import splittable_join
 CROWD = 32
 # Lines that still share a key are compared in tiles of this many, which may go to different tasks.
 TILE = 256
+# This many characters of one class tell lines apart without the help of a segment.
+_TELLING_CHARACTERS = 16
 
 
 class _Probe(NamedTuple):
@@ -166,29 +168,29 @@ def _near_copies(entries: DataFrame, edits: int) -> DataFrame:
 def _finer_keys(edits: int) -> Column:
     """Keys that divide a crowded bucket, and of which near copies still share one.
 
-    Each joins two facts. Without the ends that all lines of the bucket share, near copies again have a
-    segment in common. And an edit touches two characters, so if the alphabet is dealt into more than
-    twice as many classes as there are edits, both lines read the same in some class.
+    They are taken from a line's core, without the ends that the whole bucket shares. An edit touches two
+    characters, so if the alphabet is dealt into more than twice as many classes as there are edits, two
+    near cores read the same in some class. Where that class has few characters, the key also holds a
+    segment of the core, of which they again have one in common.
     """
     alike = F.least(F.col("head") + F.col("tail"), F.col("indexed"))
     gap = F.length("line") - F.col("indexed")
     classes = 2 * edits + 1
 
-    def class_keys(codes: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(classes - 1)),
-            lambda number: F.xxhash64(number, F.filter(codes, lambda code: code % classes == number)),
-        )
+    def by_class(codes: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.lit(classes - 1))
+        return F.transform(numbers, lambda number: F.filter(codes, lambda code: code % classes == number))
 
-    def combined(core: Column) -> Column:
+    def keys_of(core: Column) -> Column:
         segments = F.array(*(F.when(gap == each.gap, each.key(core, F.length(core), edits)) for each in _probes(edits)))
 
-        def with_each_segment(by_class: Column) -> Column:
-            return F.transform(F.array_compact(segments), lambda segment: F.xxhash64("bucket", segment, by_class))
+        def keys_of_class(codes: Column, number: Column) -> Column:
+            helps = F.when(F.size(codes) < _TELLING_CHARACTERS, F.array_compact(segments)).otherwise(F.array(F.lit(0)))
+            return F.transform(helps, lambda segment: F.xxhash64("bucket", number, codes, segment))
 
-        return F.flatten(F.transform(let(F.transform(F.split(core, ""), F.ascii), class_keys), with_each_segment))
+        return F.flatten(F.transform(let(F.transform(F.split(core, ""), F.ascii), by_class), keys_of_class))
 
-    return F.array_distinct(let(F.substring("line", F.col("head") + 1, F.length("line") - alike), combined))
+    return F.array_distinct(let(F.substring("line", F.col("head") + 1, F.length("line") - alike), keys_of))
 
 
 def _rebuild(found: Column) -> Column:
