@@ -1,7 +1,8 @@
 """How far each provider's billing departs from that of its peers, the providers of its specialty.
 
 What is usual is learned with one vote per provider, mostly as a median. A very large provider
-therefore cannot make its own habits the norm, and a few outliers do not move it.
+therefore cannot make its own habits the norm, and a few outliers do not move it. A norm with few
+providers behind it leans on a wider one: a procedure's on its category, a specialty's on all providers.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,18 +13,20 @@ from claimstar.operators.ranking import rank_descending
 from claimstar.runtime.scratch import materialize
 from claimstar.sources.source import Source
 
-# A norm needs at least this many providers behind it.
-MIN_PROVIDERS = 3
+# The wider norm counts as this many more providers of a specialty, or of a procedure.
+PRIOR_PEERS = 4
+PRIOR_BILLERS = 0.1
 # Each signal is shrunk towards 0 as if the provider had also billed this many ordinary lines.
 PRIOR_LINES = 50
 # The least spread that a signal is measured against, so that near-identical peers do not magnify noise.
 MIN_SPREAD = 0.05
 
 SIGNALS = ("price", "intensity", "mix")
+QUARTILES = [0.25, 0.5, 0.75]
 
 
 def billing_anomaly_scores(source: Source) -> DataFrame:
-    """Score and rank every provider that has billed a positive amount under a listed procedure.
+    """Score and rank every provider that has billed a line.
 
     ``price_ratio`` compares its unit prices with the usual ones for the same procedures on the same
     type of claim. ``intensity_ratio`` compares how dear its procedures are with those its peers
@@ -32,15 +35,20 @@ def billing_anomaly_scores(source: Source) -> DataFrame:
     ``anomaly_score`` is their length as a vector and ``main_signal`` names the largest.
     """
     signals = materialize(_signals(_billed_procedures(source)), "billing-signals")
+    overall = signals.agg(*(F.percentile_approx(signal, QUARTILES).alias(signal) for signal in SIGNALS)).first()
     quartiles = signals.groupBy("peer_group").agg(
         F.expr("count(*) AS peer_count"),
-        *(F.percentile_approx(signal, [0.25, 0.5, 0.75]).alias(f"{signal}_q") for signal in SIGNALS),
+        *(F.percentile_approx(signal, QUARTILES).alias(f"{signal}_q") for signal in SIGNALS),
     )
 
+    def quartile(signal: str, number: int) -> str:
+        wider = (overall[signal] or [0.0] * len(QUARTILES))[number]
+        return _shrunk(f"{signal}_q[{number}]", f"{wider!r}D", "peer_count", PRIOR_PEERS)
+
     def z_score(signal: str) -> str:
         # The quartiles of a normal distribution lie 1.349 standard deviations apart.
-        spread = f"greatest(({signal}_q[2] - {signal}_q[0]) / 1.349, {MIN_SPREAD})"
-        return f"if(peer_count >= {MIN_PROVIDERS}, ({signal} - {signal}_q[1]) / {spread}, 0)"
+        spread = f"greatest(({quartile(signal, 2)} - {quartile(signal, 0)}) / 1.349, {MIN_SPREAD})"
+        return f"({signal} - {quartile(signal, 1)}) / {spread}"
 
     # Prices and intensity can be unusual in both directions. A mix closer than usual to the peers' is not.
     scored = (
@@ -68,25 +76,35 @@ def billing_anomaly_scores(source: Source) -> DataFrame:
     return rank_descending(scored, [], "anomaly_score").selectExpr(*scored.columns, "rank AS anomaly_rank")
 
 
+def _shrunk(own: str, wider: str, providers: str, prior: float) -> str:
+    """A group's norm, drawn towards a wider one. A provider alone is no evidence of what is usual for it."""
+    return f"((({providers} - 1) * {own} + {prior}D * {wider}) / ({providers} - 1 + {prior}D))"
+
+
 def _billed_procedures(source: Source) -> DataFrame:
-    """One row per provider, claim type and procedure: its ``lines`` and the mean logarithm of their unit price."""
-    priced = source.claim_lines.where("billed_amount > 0").selectExpr(
+    """One row per provider, claim type and procedure: its ``lines`` and the mean logarithm of their unit price.
+
+    Every line counts in the mix, under the category ``unlisted`` if its code is. Only lines with a positive
+    amount, a listed code and a claim type have a price that can be compared.
+    """
+    priced = source.claim_lines.selectExpr(
         "claim_id", "procedure_code", "ln(double(billed_amount) / if(units > 0, units, 1)) AS log_price"
     )
     billed = (
         splittable_join(priced, source.claims, ["claim_id"])
         .groupBy("provider_id", "claim_type", "procedure_code")
-        .agg(F.expr("count(*) AS lines"), F.expr("avg(log_price) AS log_price"))
-        .join(source.procedure_codes, "procedure_code")
+        .agg(F.expr("count(*) AS lines"), F.expr("count(log_price) AS priced"), F.expr("avg(log_price) AS log_price"))
+        .join(source.procedure_codes.withColumn("listed", F.lit(True)), "procedure_code", "left")
         .join(source.providers, "provider_id", "left")
         .selectExpr(
             "provider_id",
             "coalesce(lower(trim(specialty)), 'unknown') AS peer_group",
             "coalesce(claim_type, 'unknown') AS claim_type",
             "procedure_code",
-            "coalesce(category, 'unknown') AS category",
+            "if(listed, coalesce(category, 'unknown'), 'unlisted') AS category",
             "lines",
-            "log_price",
+            "priced",
+            "if(listed AND claim_type IS NOT NULL, log_price, NULL) AS log_price",
         )
     )
     return materialize(billed, "billed-procedures")
@@ -95,19 +113,26 @@ def _billed_procedures(source: Source) -> DataFrame:
 def _signals(billed: DataFrame) -> DataFrame:
     """Reduce each provider to its three signals, all on a logarithmic scale."""
     service = ["procedure_code", "claim_type"]
-    comparable = f"claim_type <> 'unknown' AND count(*) >= {MIN_PROVIDERS}"
-    usual_prices = billed.groupBy(*service).agg(
-        F.expr(f"if({comparable}, percentile_approx(log_price, 0.5), NULL) AS usual")
+    services = (
+        billed.where("log_price IS NOT NULL")
+        .groupBy(*service, "category")
+        .agg(F.expr("count(*) AS billers"), F.expr("percentile_approx(log_price, 0.5) AS median"))
+    )
+    of_category = "avg(median) OVER (PARTITION BY category, claim_type)"
+    usual_prices = services.selectExpr(
+        *service,
+        f"{_shrunk('median', of_category, 'billers', PRIOR_BILLERS)} AS usual",
+        f"billers / (billers + {PRIOR_PEERS}) AS certainty",
     )
     among_peers = ["peer_group", "claim_type", "category"]
     by_category = (
-        billed.join(materialize(usual_prices, "usual-prices"), service)
+        billed.join(materialize(usual_prices, "usual-prices"), service, "left")
         .groupBy("provider_id", *among_peers)
         .agg(
             F.expr("sum(lines) AS lines"),
-            F.expr("sum(lines) FILTER (WHERE usual IS NOT NULL) AS compared"),
-            F.expr("sum(lines * (log_price - usual)) AS markup"),
-            F.expr("sum(lines * usual) AS dearness"),
+            F.expr("nullif(sum(priced * certainty), 0) AS compared"),
+            F.expr("sum(priced * certainty * (log_price - usual)) AS markup"),
+            F.expr("sum(priced * certainty * usual) AS dearness"),
         )
         .withColumn("share", F.col("lines") / F.sum("lines").over(Window.partitionBy("provider_id", "claim_type")))
     )

@@ -1,5 +1,6 @@
 """The probability that a claim will be denied, from what is known when it is submitted."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -29,10 +30,8 @@ MEASURES = {
     "log_lines": "rint(log1p(greatest(line_count, 0)))",
 }
 
-# This many of the most frequent category values get a weight. Rarer ones share the baseline.
-WEIGHTED_VALUES = 64
-# How many denials' worth of evidence it takes to move a provider halfway to its own record.
-PROVIDER_PRIOR = 3.0
+# How many denials' worth of evidence it takes to move a provider or category value halfway to its own record.
+PRIOR_DENIALS = 3.0
 
 
 def claim_features(source: Source) -> DataFrame:
@@ -48,7 +47,8 @@ def claim_features(source: Source) -> DataFrame:
             "provider_id",
             "processed_date",
             "denied",
-            *(f"{value} AS {name}" for name, value in (CATEGORIES | MEASURES).items()),
+            *(f"coalesce({value}, '') AS {name}" for name, value in CATEGORIES.items()),
+            *(f"{value} AS {name}" for name, value in MEASURES.items()),
         )
     )
 
@@ -57,16 +57,19 @@ def claim_features(source: Source) -> DataFrame:
 class DenialModel:
     """A logistic regression on the claim, times an odds ratio for its provider.
 
-    Providers are too many to be regression features. Each gets the ratio of its denials to those
-    the regression expected, shrunk towards 1, in a table that is joined when scoring.
+    Providers and category values may be any number, so they are tables that are joined when scoring.
+    Each value has the ratio of its odds of denial to those expected, shrunk towards 1. A category enters
+    the regression as the logarithm of that ratio.
     """
 
+    category_odds: Mapping[str, DataFrame]
     expected: Column
     provider_odds: DataFrame
 
     def score(self, features: DataFrame) -> DataFrame:
         """Return ``claim_id`` and ``denial_probability``."""
-        adjusted = features.withColumn("expected", self.expected).join(self.provider_odds, "provider_id", "left")
+        described = _with_effects(features, self.category_odds)
+        adjusted = described.withColumn("expected", self.expected).join(self.provider_odds, "provider_id", "left")
         return adjusted.fillna({"odds": 1.0}).selectExpr(
             "claim_id", "expected * odds / (expected * odds + (1 - expected)) AS denial_probability"
         )
@@ -79,21 +82,29 @@ def fit_denial_model(features: DataFrame) -> DenialModel:
     claims, denials = cells.selectExpr("sum(count)", "sum(count * denied)").fillna(0).first()
     base_rate = (denials + 1) / (claims + 2)
     expected = F.lit(base_rate)
+
+    def odds_by(key: str, rows: DataFrame, chance: Column) -> DataFrame:
+        def excess(happened: Column, likely: Column, prior: float) -> Column:
+            return (F.sum(F.col("count") * happened) + prior) / (F.sum(F.col("count") * likely) + prior)
+
+        denied, prior_paid = F.col("denied"), PRIOR_DENIALS * (1 - base_rate) / base_rate
+        odds = excess(denied, chance, PRIOR_DENIALS) / excess(1 - denied, 1 - chance, prior_paid)
+        return materialize(rows.groupBy(key).agg(odds.alias("odds")), "denial-odds")
+
+    category_odds = {name: odds_by(name, cells, expected) for name in CATEGORIES}
     if 0 < denials < claims:
         logistic = LogisticRegression(labelCol="denied", weightCol="count", regParam=1 / claims, maxIter=30)
-        log_odds = fit_linear_predictor(logistic, cells, [*map(F.col, MEASURES), *_indicators(cells)])
+        log_odds = fit_linear_predictor(
+            logistic, _with_effects(cells, category_odds), [*map(F.col, MEASURES | CATEGORIES)]
+        )
         expected = 1 / (1 + F.exp(-log_odds))
 
-    prior_paid = PROVIDER_PRIOR * (1 - base_rate) / base_rate
-    excess_denied = (F.sum("denied") + PROVIDER_PRIOR) / (F.sum("expected") + PROVIDER_PRIOR)
-    excess_paid = (F.expr("sum(1 - denied)") + prior_paid) / (F.expr("sum(1 - expected)") + prior_paid)
-    by_provider = decided.withColumn("expected", expected).groupBy("provider_id")
-    odds = by_provider.agg((excess_denied / excess_paid).alias("odds"))
-    return DenialModel(expected, materialize(odds, "provider-odds"))
+    described = _with_effects(decided, category_odds).withColumn("count", F.lit(1))
+    return DenialModel(category_odds, expected, odds_by("provider_id", described, expected))
 
 
-def _indicators(cells: DataFrame) -> list[Column]:
-    values = cells.unpivot("count", list(CATEGORIES), "category", "value").dropna()
-    counts = values.groupBy("category", "value").agg(F.expr("sum(count) AS claims"))
-    frequent = counts.orderBy(F.desc("claims"), "category", "value").take(WEIGHTED_VALUES)
-    return [F.col(category).eqNullSafe(value) for category, value, _ in frequent]
+def _with_effects(rows: DataFrame, category_odds: Mapping[str, DataFrame]) -> DataFrame:
+    """Replace each category's value by the logarithm of its odds ratio, which is 0 for a new value."""
+    for name, odds in category_odds.items():
+        rows = rows.join(odds, name, "left").withColumn(name, F.expr("coalesce(ln(odds), 0)")).drop("odds")
+    return rows

@@ -2,18 +2,21 @@
 
 Single claims can be enormous and say little about the next one, so the model predicts use of care
 at standard prices: every claim is valued at the mean payment for its type. It learns from the same
-question asked a year earlier, whose answer is known, which also takes care of the season.
+question asked six and twelve months earlier, whose answers are known. The less there was to learn from,
+the more a prediction rests on the member's own recent cost.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.functions.claims import is_paid
 from claimstar.functions.money import total
 from claimstar.models.linear import fit_linear_predictor
+from claimstar.operators.combine import union_all
 from claimstar.runtime.execution import in_parallel
 from claimstar.runtime.scratch import materialize
 from claimstar.sources.source import Source
@@ -22,47 +25,75 @@ from claimstar.sources.source import Source
 HALF_LIFE_DAYS = 180
 # The ridge penalty, on standardized features and cost.
 RIDGE = 0.1
+# With this many examples, the regression counts as much as a member's own recent cost.
+PRIOR_EXAMPLES = 200
+# The part of the mean that a member without recent claims is expected to cost.
+QUIET_SHARE = 0.2
 
 FEATURES = ["recent_cost", "recent_claims", "yearly_claims", "log_tenure", "age", "cover_ended"]
 
 
-def predict_member_cost(source: Source, cutoff: date, months: int = 6, min_examples: int = 50) -> DataFrame:
+def predict_member_cost(source: Source, cutoff: date, months: int = 6) -> DataFrame:
     """Return ``predicted_paid`` for the ``months`` after ``cutoff``, for each member enrolled by then.
 
-    Nothing served, processed or effective after the cutoff is used. If fewer than ``min_examples``
-    members had any cost to learn from, all are predicted to cost the same.
+    Nothing served, processed or effective after the cutoff is used.
     """
     known = source.claims.where(is_paid()).where(f"greatest(service_date, processed_date) <= DATE '{cutoff}'")
     typed = known.fillna({"claim_type": ""})
     prices = typed.groupBy("claim_type").agg(F.expr("greatest(double(avg(total_paid)), 0) AS cost"))
     priced = typed.join(materialize(prices, "standard-prices"), "claim_type")
 
-    then, now = in_parallel(
-        source.spark,
-        [
-            lambda: _cohort(source, priced, f"add_months(DATE '{cutoff}', -12)", months),
-            lambda: _cohort(source, priced, f"DATE '{cutoff}'", months),
-        ],
+    (lag,) = known.selectExpr(
+        "coalesce(avg(least(greatest(datediff(processed_date, service_date), 0), 90)), 0)"
+    ).first()
+    days = [f"add_months(DATE '{cutoff}', {-back})" for back in (12, months, 0)]
+    last_year, lately, now = in_parallel(
+        source.spark, [partial(_cohort, source, priced, day, months, lag) for day in days]
     )
-    examples, spread, carried_forward = then.selectExpr(
-        "count_if(next_cost > 0)", "stddev(next_cost)", "try_divide(sum(next_claims), sum(last_claims))"
+
+    # One example of no history and no cost lets the fit go through when there is no other.
+    examples = union_all([last_year, lately, source.spark.range(1)]).fillna(0)
+    telling, spread = examples.selectExpr(
+        "count_if(recent_cost > 0 AND next_cost > 0)", "stddev_pop(next_cost)"
+    ).first()
+    ridge = LinearRegression(labelCol="next_cost", regParam=RIDGE * spread, solver="normal")
+    learnt = fit_linear_predictor(ridge, examples, [F.col(name) for name in FEATURES])
+    scored = now.withColumn("learnt", F.greatest(learnt, F.lit(0.0)))
+
+    means = scored.selectExpr(
+        "avg(learnt) AS learnt", "avg(recent_cost) AS recent_cost", "try_divide(sum(last_cost), sum(observed)) AS cost"
     ).first()
-    if examples < min_examples:
-        scored, carried_forward = now.withColumn("prediction", F.lit(1.0)), 1.0
-    else:
-        ridge = LinearRegression(labelCol="next_cost", regParam=RIDGE * spread, solver="normal")
-        cost = fit_linear_predictor(ridge, then, [F.col(name) for name in FEATURES])
-        scored = now.withColumn("prediction", F.greatest(cost, F.lit(0.0)))
-
-    # The regression shares the cost out. Its total is that of the months just past, changed as the
-    # number of claims changed a year ago, so that a growing book is not underestimated.
-    (per_point,) = scored.selectExpr("coalesce(try_divide(sum(last_cost), sum(prediction)), 0)").first()
-    predicted = F.col("prediction") * per_point * (carried_forward or 1.0)
+
+    def relative(column: str) -> Column:
+        return F.coalesce(F.try_divide(F.col(column), F.lit(means[column] or 0.0)), F.lit(1.0))
+
+    trust = telling / (telling + PRIOR_EXAMPLES)
+    own = QUIET_SHARE + (1 - QUIET_SHARE) * relative("recent_cost")
+    predicted = (trust * relative("learnt") + (1 - trust) * own) * (means.cost or 0.0) * _seasonal_growth(last_year)
     return scored.select("member_id", predicted.alias("predicted_paid"))
 
 
-def _cohort(source: Source, priced: DataFrame, day: str, months: int) -> DataFrame:
-    """Describe the members enrolled by ``day`` as they were known then, with the cost that followed."""
+def _seasonal_growth(last_year: DataFrame) -> float:
+    """How the rate of claims changed over the same months a year earlier.
+
+    It is shrunk towards no change if it rests on few claims, and the more so the wilder it is: that is a
+    sign of records that begin in those months rather than of a season.
+    """
+    before, expected, after = last_year.selectExpr(
+        "sum(last_claims)", "try_divide(sum(last_claims), avg(observed))", "sum(next_claims)"
+    ).fillna(0).first()
+    growth = (after + 1) / (expected + 1)
+    return growth ** (before / (before + PRIOR_EXAMPLES) * (2 * growth / (1 + growth**2)) ** 2)
+
+
+def _cohort(source: Source, priced: DataFrame, day: str, months: int, lag: float) -> DataFrame:
+    """Describe the members enrolled by ``day`` as they were known then, with the cost that followed.
+
+    ``observed`` is the part of the months just past for which a member's claims were in, given that
+    they take ``lag`` days to process.
+    """
+    period = f"datediff({day}, add_months({day}, -{months}))"
+    enrolled = f"least(datediff({day}, enrollment_date) + 1, {period})"
     known = f"greatest(service_date, processed_date) <= {day}"
     weight = f"if({known}, power(0.5, datediff({day}, service_date) / {HALF_LIFE_DAYS}), 0)"
     just_before = f"{known} AND service_date > add_months({day}, -{months})"
@@ -89,6 +120,7 @@ def _cohort(source: Source, priced: DataFrame, day: str, months: int) -> DataFra
             "member_id",
             *use,
             f"all_claims / (datediff({day}, enrollment_date) / 365 + 1) AS yearly_claims",
+            f"power({enrolled}, 2) / ({enrolled} + {lag}) / {period} AS observed",
             f"log1p(datediff({day}, enrollment_date) / 30) AS log_tenure",
             f"least(greatest(coalesce(datediff({day}, date_of_birth) / 365.25D, 40), 0), 100) AS age",
             "if(ended, 1D, 0D) AS cover_ended",

@@ -10,7 +10,7 @@ from claimstar.defaults import FIRST_BUSINESS_DAY, TRAINING_CUTOFF
 from claimstar.models import jobs
 from claimstar.models.billing_anomalies import billing_anomaly_scores
 from claimstar.models.denial_risk import claim_features, fit_denial_model
-from claimstar.models.member_cost import predict_member_cost
+from claimstar.models.member_cost import predict_member_cost, with_actual_paid
 from claimstar.models.segments import FEATURES
 from claimstar.models.volume_forecast import forecast_volume
 from claimstar.sources.source import Source
@@ -47,6 +47,29 @@ def test_a_history_without_denials_gives_a_low_probability(spark):
     assert all(0 < chance <= 0.01 for _, chance in tuples(fit_denial_model(features).score(features)))
 
 
+def test_a_rare_specialty_has_an_effect_of_its_own_also_on_a_new_provider(spark):
+    providers = [provider(f"P{n}", specialty=f"S{n}") for n in range(101)] + [provider("new", specialty="S100")]
+    claims = [
+        claim(f"C{n}-{k}", provider_id=f"P{n}", claim_status="Denied" if k < (16 if n == 100 else 3) else "Paid")
+        for n in range(101)
+        for k in range(20 if n == 100 else 30)
+    ]
+    claims.append(claim("scored", provider_id="new", claim_status="Pending"))
+    features = claim_features(source_of(spark, providers=providers, claims=claims))
+    chances = dict(tuples(fit_denial_model(features).score(features)))
+    assert chances["scored"] > 0.5 > 4 * chances["C0-0"]
+
+
+@pytest.mark.parametrize(("table", "day"), [("members", "enrollment_date"), ("claims", "service_date")])
+def test_member_costs_hold_with_one_year_of_history(spark, sample_dir, table, day):
+    source = Source(spark, f"{sample_dir}/../sf0.1")
+    young = source.with_tables(**{table: getattr(source, table).where(f"year({day}) >= 2025")})
+    result = with_actual_paid(predict_member_cost(young, TRAINING_CUTOFF), young.claims, TRAINING_CUTOFF)
+    members = result.toArrow().to_pandas().astype({"actual_paid": float})
+    assert members.nlargest(len(members) // 10, "predicted_paid").actual_paid.mean() >= 2 * members.actual_paid.mean()
+    assert members.predicted_paid.sum() == pytest.approx(members.actual_paid.sum(), rel=0.4)
+
+
 def test_member_costs_find_the_costly_and_add_up(spark, sample_dir):
     result = jobs.member_cost_model(spark, sample_dir).toArrow()
     assert_same_rows(result, stated_result(sample_dir, "actual_member_cost"), ["predicted_paid"])
@@ -61,8 +84,8 @@ def test_member_costs_use_nothing_after_the_cutoff(spark, odd_dir):
         claims=source.claims.where("year(service_date) < 2026 AND year(processed_date) < 2026"),
         member_plan_history=source.member_plan_history.where("year(effective_date) < 2026"),
     )
-    predicted = dict(tuples(predict_member_cost(source, TRAINING_CUTOFF, min_examples=2)))
-    assert predicted == pytest.approx(dict(tuples(predict_member_cost(past, TRAINING_CUTOFF, min_examples=2))))
+    predicted = dict(tuples(predict_member_cost(source, TRAINING_CUTOFF)))
+    assert predicted == pytest.approx(dict(tuples(predict_member_cost(past, TRAINING_CUTOFF))))
     assert len(set(predicted.values())) > 1
     assert all(0 <= cost < np.inf for cost in predicted.values())
 
@@ -131,6 +154,23 @@ def test_planted_billing_anomalies_rank_first(spark):
     assert ranked[2][3] > 3 * ranked[3][3]
 
 
+def test_an_overcharger_alone_in_its_specialty_ranks_first_and_unlisted_codes_count(spark):
+    bills = {f"P{n}": ("X1", 100 + n) for n in range(20)} | {"alone": ("X1", 5000), "unlisted": (None, 100)}
+    source = source_of(
+        spark,
+        providers=[provider(name, specialty="Rare" if name == "alone" else "Heart") for name in bills],
+        procedure_codes=[{"procedure_code": "X1", "category": "visit"}],
+        claims=[claim(name, provider_id=name) for name in bills],
+        claim_lines=[
+            line(name, n, procedure_code=code, billed_amount=price)
+            for name, (code, price) in bills.items()
+            for n in range(40)
+        ],
+    )
+    ranked = texts(billing_anomaly_scores(source), "anomaly_rank", "provider_id", "main_signal", "line_count")
+    assert ranked[:2] == [(1, "alone", "price", 40), (2, "unlisted", "mix", 40)]
+
+
 def test_odd_billing_gets_finite_scores(spark, odd_dir):
     scores = dict(tuples(jobs.billing_anomaly_scores(spark, odd_dir), "provider_id", "anomaly_score"))
     assert scores.keys() == set(run_sql(odd_dir, "SELECT provider_id FROM claims")[0].to_pylist())
