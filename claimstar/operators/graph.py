@@ -10,6 +10,9 @@ from claimstar.operators.combine import broadcast_if_few, splittable_join
 from claimstar.operators.keys import surrogate_keys
 from claimstar.runtime.scratch import checkpoint_folder, materialize
 
+# A node's outgoing links are split into lanes of about this many, which may lie in different partitions.
+LANE_LINKS = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Given edges ``a``-``b``, return each ``node`` with the least node of its ``component``.
@@ -56,37 +59,56 @@ def page_rank(links: DataFrame, nodes: DataFrame, iterations: int = 20, damping:
     """
     checkpoint_folder(links.sparkSession)
     links = materialize(links, "links")
-    ends = links.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, weight_in, weight_out)")
+    ends = links.selectExpr(
+        "stack(2, source, 0L, weight, 1L, target, weight, 0L, 0L) AS (node, weight_in, weight_out, links_out)"
+    )
     weights = (
-        ends.unionByName(nodes.selectExpr("node", "0L AS weight_in", "0L AS weight_out"))
+        ends.unionByName(nodes.selectExpr("node", "0L AS weight_in", "0L AS weight_out", "0L AS links_out"))
         .groupBy("node")
-        .agg(F.expr("sum(weight_in) AS weight_in"), F.expr("sum(weight_out) AS weight_out"))
+        .agg(
+            F.expr("sum(weight_in) AS weight_in"),
+            F.expr("sum(weight_out) AS weight_out"),
+            F.expr(f"sum(links_out) div {LANE_LINKS} + 1 AS lanes"),
+        )
     )
     # The iterations run on numbers, which are much cheaper to join and group by than arbitrary ids.
     nodes = materialize(surrogate_keys(weights, "number", ["node"]), "nodes")
-    node_count = max(nodes.count(), 1)
+    node_count, lane_count = nodes.selectExpr("greatest(count(*), 1)", "sum(lanes)").first()
     shares = materialize(
-        links.join(nodes.selectExpr("node AS source", "number AS sender", "weight_out"), "source")
-        .join(nodes.selectExpr("node AS target", "number AS receiver"), "target")
-        .selectExpr("sender", "receiver", f"{damping}D * weight / weight_out AS share"),
+        links.join(nodes.selectExpr("node AS source", "number AS sender", "weight_out", "lanes AS spread"), "source")
+        .join(nodes.selectExpr("node AS target", "number AS receiver", "lanes"), "target")
+        .selectExpr(
+            "sender",
+            "pmod(xxhash64(receiver), spread) AS lane",
+            "receiver",
+            "lanes",
+            f"{damping}D * weight / weight_out AS share",
+        ),
         "shares",
     )
+    # The links are partitioned and sorted once and stay in place, so that only scores move.
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = shares.repartition(partitions, "sender", "lane").sortWithinPartitions("sender", "lane").persist()
 
     # A score is what the node received along links plus a part that is common to all nodes.
     # Scores add up to 1, so that part follows from the total received.
     def score(total_received: float) -> str:
         return f"(coalesce(received, 0) + {(1 - total_received) / node_count!r}D)"
 
-    received, total_received = nodes.selectExpr("number", "0D AS received").limit(0), 0.0
-    for _ in range(0 if shares.isEmpty() else iterations):
-        passed_on = Observation()
-        received = (
-            shares.join(broadcast_if_few(received, node_count), F.expr("sender = number"), "left")
-            .groupBy(F.expr("receiver AS number"))
-            .agg(F.expr(f"sum(share * {score(total_received)}) AS received"))
-            .observe(passed_on, F.expr("sum(received) AS total"))
-            .checkpoint()
-        )
-        total_received = passed_on.get["total"]
+    received, total_received = nodes.selectExpr("number", "lanes", "0D AS received").limit(0), 0.0
+    try:
+        for _ in range(0 if shares.isEmpty() else iterations):
+            passed_on = Observation()
+            sent = received.selectExpr("number AS sender", "explode(sequence(0, lanes - 1)) AS lane", "received")
+            received = (
+                placed.join(broadcast_if_few(sent, lane_count), ["sender", "lane"], "left")
+                .groupBy(F.expr("receiver AS number"), "lanes")
+                .agg(F.expr(f"sum(share * {score(total_received)}) AS received"))
+                .observe(passed_on, F.expr("sum(received) AS total"))
+                .checkpoint()
+            )
+            total_received = passed_on.get["total"]
+    finally:
+        placed.unpersist()
     scored = nodes.join(broadcast_if_few(received, node_count), "number", "left")
     return scored.selectExpr("node", "weight_in", "weight_out", f"{score(total_received)} AS score")

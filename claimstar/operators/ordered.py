@@ -15,8 +15,6 @@ from claimstar.runtime.scratch import materialize
 # A group is too large once it exceeds half a core's share of all rows, within these bounds.
 MIN_SLICE_ROWS = 10_000
 MAX_SLICE_ROWS = 2_000_000
-# Beyond this many slices, they grow instead.
-MAX_SLICES = 20_000
 
 
 @dataclass(frozen=True)
@@ -52,7 +50,7 @@ class OrderedGroups:
         oversized = materialize(sizes.where(f"count > {slice_rows}"), "hot-groups")
         hot_groups, hot_rows = oversized.selectExpr("count(*)", "sum(count)").first()
         hot = broadcast_if_few(oversized.drop("count"), hot_groups)
-        slices = min(math.ceil(hot_rows / slice_rows), MAX_SLICES)
+        slices = math.ceil(hot_rows / slice_rows)
         ranged = rows.join(hot, list(group), "left_semi").repartitionByRange(slices, *group, *order)
         # Range bounds come from a sample, so the slices are written down before anything reads them twice.
         sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstar.functions.dates import open_end
+from claimstar.operators.combine import broadcast_if_few
 
 # A key with more versions than this is matched within 32-day bins rather than against all of them.
 LONG_HISTORY = 32
-# The most keys that are binned, which bounds a broadcast. The others are matched just as exactly.
-BINNED_KEYS = 50_000
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -74,14 +73,15 @@ def point_in_time_lookup(
     versions = versions.where("effective_start <= effective_end").withColumnsRenamed(
         {"effective_start": "_start", "effective_end": "_end", key: "_key"}
     )
-    binned_keys = F.broadcast(
+    long_histories = (
         versions.groupBy("_key")
         .agg(F.expr("count(*) AS _versions"), F.expr("shiftright(unix_date(max(_start)), 5) AS _last_bin"))
         .where(f"_versions > {long_history}")
-        .orderBy(F.desc("_versions"), "_key")
-        .limit(BINNED_KEYS)
         .selectExpr("_key AS _binned", "_last_bin")
     )
+    # Spark drops a join with a table that it knows to be empty, as this one usually is.
+    count = long_histories.count()
+    binned_keys = broadcast_if_few(long_histories, count) if count else long_histories.where("false")
 
     def bin_of(column: str) -> str:
         return f"if(_last_bin IS NULL, 0, least(shiftright(unix_date({column}), 5), _last_bin))"
