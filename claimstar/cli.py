@@ -12,17 +12,23 @@ from claimstar.plans import history, replay
 from claimstar.plans.layout import cluster_facts
 from claimstar.plans.load import init_warehouse, load_warehouse
 from claimstar.plans.run import CALENDAR
+from claimstar.quality import load_audits
 from claimstar.reports import summaries
 from claimstar.reports.nightly import REPORTS, run_nightly
 from claimstar.runtime.session import build_session
 from claimstar.schemas.source import CLAIMS
-from claimstar.schemas.star import STAR_TABLES
+from claimstar.schemas.star import REPLAY_OUTCOMES, STAR_TABLES
 from claimstar.sources.source import Source
 from claimstar.sources.store import Snapshot, TableStore
 from claimstar.streaming.claims import load_claims
 from claimstar.streaming.sink import read_inbox
 
-STORED_TABLES = (*STAR_TABLES, *summaries.SUMMARY_TABLES)
+STORED_TABLES = (*STAR_TABLES, REPLAY_OUTCOMES, *summaries.SUMMARY_TABLES)
+
+PRINTED_REPORTS = REPORTS | {
+    "dlq_summary": lambda warehouse, as_of: load_audits.dlq_summary(load_audits.open_letters(warehouse), as_of),
+    "dlq_backlog": lambda warehouse, _: load_audits.dlq_backlog(warehouse),
+}
 
 OPTIONS = {
     "source": {"required": True, "help": "folder of the source tables"},
@@ -32,7 +38,8 @@ OPTIONS = {
     "load-time": {"required": True, "type": datetime.fromisoformat, "help": "repeat it to resume a run"},
     "as-of": {"required": True, "type": date.fromisoformat, "help": "the report date"},
     "calendar": {"nargs": 2, "type": date.fromisoformat, "default": CALENDAR, "metavar": ("FIRST", "LAST")},
-    "name": {"required": True, "choices": list(REPORTS)},
+    "name": {"required": True, "choices": list(PRINTED_REPORTS)},
+    "report": {"required": True, "choices": list(summaries.SERVED_REPORTS)},
     "save-to": {"help": "write the result as Parquet to this new folder instead of printing it"},
     "statement": {"required": True, "help": "a Spark SQL query"},
     "rows": {"type": int, "default": 100, "help": "how many rows to print"},
@@ -67,7 +74,15 @@ def nightly(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print one report."""
-    REPORTS[args.name](_published(spark, args), args.as_of).show(args.rows, truncate=False)
+    PRINTED_REPORTS[args.name](_published(spark, args), args.as_of).show(args.rows, truncate=False)
+
+
+def serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print one report from the stored summaries. The monthly trend takes its open month from the facts."""
+    warehouse = _published(spark, args)
+    if not warehouse.holds(summaries.MONTHLY_SUMMARY):
+        raise SystemExit(f"{args.warehouse} has no summaries yet; run 'refresh' first")
+    summaries.SERVED_REPORTS[args.report](warehouse, args.as_of).show(args.rows, truncate=False)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,11 +93,7 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the stored summaries."""
-    warehouse = _published(spark, args)
-    with TableStore(spark, args.warehouse).transaction() as tx:
-        summaries.refresh_monthly_summary(tx, warehouse, args.as_of)
-        summaries.refresh_member_month_snapshot(tx, warehouse)
-        summaries.refresh_provider_daily_summary(tx, warehouse)
+    summaries.refresh_summaries(TableStore(spark, _published(spark, args).root), args.as_of)
 
 
 def recover(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,6 +143,7 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], list[str]] =
     load: ["source", "warehouse", "load-time", "calendar"],
     nightly: ["source", "output", "as-of"],
     report: ["warehouse", "name", "as-of", "rows"],
+    serve: ["warehouse", "report", "as-of", "rows"],
     sql: ["warehouse", "statement", "rows"],
     refresh: ["warehouse", "as-of"],
     recover: ["source", "warehouse"],
@@ -156,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
         _add_command(commands, command.__name__, command.__doc__, options).set_defaults(command=command)
     jobs = commands.choices["job"].add_subparsers(required=True, dest="job_name", metavar="name")
     for name, function in JOBS.items():
-        _add_command(jobs, name, function.__doc__, ["source", "save-to", "rows"])
+        _add_command(jobs, name, function.__doc__.splitlines()[0], ["source", "save-to", "rows"])
     return parser
 
 

@@ -20,6 +20,9 @@ FEED_LOAD_TIME = datetime(2026, 8, 6)
 FIRST_BUSINESS_DAY = date(2022, 1, 1)
 LAST_CLOSED_DAY = date(2026, 6, 30)
 
+# The first and last year in which a service date is believed. Others, such as 2000 or 9999, are placeholders.
+REAL_YEARS = (2010, 2040)
+
 # The seed of random draws and of model fitting.
 SEED = 7
 

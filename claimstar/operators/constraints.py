@@ -1,11 +1,12 @@
 """Finding the rows that break a table's declared constraints."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstar.operators.combine import splittable_join, union_all
+from claimstar.operators.combine import broadcast_if_few, few_enough_to_broadcast, splittable_join, union_all
 from claimstar.schemas.table import Table
 
 ReadTable = Callable[[Table], DataFrame]
@@ -52,12 +53,14 @@ def enforce_keys(
     read: ReadTable,
     stored: DataFrame | None = None,
     ranges: Mapping[str, Sequence] | None = None,
+    count: float = math.inf,
 ) -> None:
     """Raise unless keys are unique, references resolve and no natural key has two current rows.
 
     ``read`` supplies the parent tables. ``stored`` holds the rows that ``rows`` would be added to.
     ``ranges`` gives the least and greatest value in ``rows`` of key columns. Files of the other
-    tables that lie outside them are skipped, which for keys that grow with time is nearly all.
+    tables that lie outside them are skipped, which for keys that grow with time is nearly all. If the
+    ``count`` of added rows is small, their keys go to the other tables, which are then not shuffled.
     """
 
     def nearby(other: DataFrame, column: str) -> DataFrame:
@@ -65,10 +68,15 @@ def enforce_keys(
 
     found: list[tuple[str, Sequence[str], DataFrame]] = []
     for key in table.unique:
-        held = rows if stored is None else rows.unionByName(nearby(stored, key[0]))
-        found.append(("unique", key, repeated_values(held, key)))
+        found.append(("unique", key, repeated_values(rows, key)))
+        if stored is not None:
+            taken = nearby(stored, key[0]).join(broadcast_if_few(rows.select(*key), count), list(key), "left_semi")
+            found.append(("unique", key, taken.selectExpr(*key, "1L AS count")))
     for column, parent in table.parents.items():
-        found.append(("foreign_key", [column], dangling_values(rows, column, nearby(read(parent), column))))
+        listed = nearby(read(parent), column)
+        if stored is not None and few_enough_to_broadcast(count):
+            listed = listed.join(F.broadcast(rows.select(column)), column, "left_semi")
+        found.append(("foreign_key", [column], dangling_values(rows, column, listed)))
     if table.versions_of:
         key = [table.versions_of]
         held = rows if stored is None else rows.unionByName(stored)
@@ -85,7 +93,7 @@ def enforce_keys(
     summary = offenders.groupBy("problem").agg(F.sum("count"), F.min("value")).collect()
     if summary:
         raise ConstraintViolation(
-            table, [f"{problem} in {count} rows, such as {value}" for problem, count, value in sorted(summary)]
+            table, [f"{problem} in {held} rows, such as {value}" for problem, held, value in sorted(summary)]
         )
 
 

@@ -112,14 +112,14 @@ def _upsert_type1(tx: Transaction, table: Table, updates: DataFrame, natural_key
 
 
 def _merge_type2(tx: Transaction, table: Table, staged: DataFrame, tracked: Sequence[str]) -> LoadMetrics:
-    """Write closed and opened versions as one new state of the dimension."""
-    natural_key, dim = table.versions_of, stored_dimension(tx, table)
+    """Write, together, the versions of the ids that are new or have changed. The others are not touched."""
+    natural_key = table.versions_of
 
     def write(kept: DataFrame, changes: DataFrame) -> LoadMetrics:
         opened = scd2_open(changes, natural_key, table.key, tx.last_key(table))
-        return LoadMetrics(table.name, tx.replace(table, kept.unionByName(opened)))
+        return LoadMetrics(table.name, tx.upsert(table, kept.unionByName(opened)))
 
     if not tx.holds(table):
-        return write(dim, staged)
-    with stage(scd2_changes(dim, staged, natural_key, tracked)) as changes:
-        return write(scd2_close(dim, changes, natural_key), changes)
+        return write(table.not_applicable_row(tx.spark), staged)
+    with stage(scd2_changes(tx.read(table), staged, natural_key, tracked)) as changes:
+        return write(scd2_close(tx.matching(table, changes, [natural_key]), changes, natural_key), changes)

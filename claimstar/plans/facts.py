@@ -2,14 +2,14 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.functions.dates import date_key, wall_time
 from claimstar.operators.combine import splittable_join
-from claimstar.operators.incremental import NO_MARK, classify_rejects, lookup_key, past_mark, restrict_to, skip_loaded
+from claimstar.operators.incremental import classify_rejects, lookup_key, past_mark, restrict_to, skip_loaded
 from claimstar.operators.keys import child_key, surrogate_keys
 from claimstar.operators.temporal import point_in_time_lookup
 from claimstar.plans.run import LoadMetrics, LoadRun
@@ -41,7 +41,7 @@ class Grain:
         table: The fact table.
         natural_key: The columns that identify a staged row.
         error_details: The dead letter's text for each error type.
-        with_keys: Gives accepted rows their surrogate key.
+        with_keys: Gives accepted rows their surrogate key, and notes which of their codes found one.
     """
 
     table: Table
@@ -55,7 +55,8 @@ def _with_claim_keys(warehouse: Snapshot, claims: DataFrame) -> DataFrame:
 
 
 def _with_line_keys(_: Snapshot, lines: DataFrame) -> DataFrame:
-    return lines.withColumn("claim_line_key", child_key("claim_key", "claim_line_number"))
+    listed = {f"{code}_listed": F.isnotnull(f"{code}_key") for code in ("procedure", "diagnosis")}
+    return lines.withColumns({"claim_line_key": child_key("claim_key", "claim_line_number"), **listed})
 
 
 HEADERS = Grain(
@@ -72,24 +73,16 @@ LINES = Grain(
 )
 
 
-def high_water_mark(warehouse: Snapshot, fact: Table) -> date:
-    """Return the date of a fact table's latest load. The next load takes claims processed after it."""
-    if not warehouse.holds(fact):
-        return NO_MARK
-    (mark,) = warehouse.read(fact).selectExpr("date(max(etl_loaded_at))").first()
-    return mark or NO_MARK
-
-
 def load_fact_claim(tx: Transaction, run: LoadRun) -> LoadMetrics:
     """Append the claims processed since the table's mark. A claim that is already stored fails the step."""
-    mark = high_water_mark(tx, FACT_CLAIM)
+    mark = tx.high_water_mark(FACT_CLAIM)
     staged = stage_claims(tx, run.source.claims.where(past_mark("processed_date", mark)))
     return replace(append_staged(tx, HEADERS, staged, run.load_time), mark=mark)
 
 
 def load_fact_claim_line(tx: Transaction, run: LoadRun) -> LoadMetrics:
     """Append the unstored lines of the claims processed since the line table's own mark."""
-    mark = high_water_mark(tx, FACT_CLAIM_LINE)
+    mark = tx.high_water_mark(FACT_CLAIM_LINE)
     taken = run.source.claims.where(past_mark("processed_date", mark))
     staged = stage_lines(tx, run.source.claim_lines, taken)
     return replace(append_staged(tx, LINES, staged, run.load_time), mark=mark)
@@ -102,10 +95,8 @@ def stage_claims(warehouse: Snapshot, claims: DataFrame, small_batch: bool = Fal
     """
     staged = claims.drop("updated_at")
     for dim in (DIM_MEMBER, DIM_PROVIDER):
-        versions = warehouse.read(dim).where(f"{dim.key} > 0")
-        if small_batch:
-            versions = restrict_to(claims, [dim.versions_of], exactly=False)(versions)
-        keys = versions.select(dim.versions_of, dim.key, "effective_start", "effective_end")
+        versions = warehouse.matching(dim, claims, [dim.versions_of]) if small_batch else warehouse.read(dim)
+        keys = versions.where(f"{dim.key} > 0").select(dim.versions_of, dim.key, "effective_start", "effective_end")
         staged = point_in_time_lookup(staged, keys, dim.versions_of, "service_date").drop(dim.versions_of)
     return _classified(
         warehouse, staged, {"MISSING_MEMBER": "member_key IS NULL", "MISSING_PROVIDER": "provider_key IS NULL"}

@@ -17,7 +17,7 @@ from claimstar.operators.keys import surrogate_keys
 from claimstar.operators.scd import scd2_earlier_versions
 from claimstar.operators.temporal import versions_from_history, versions_from_states
 from claimstar.plans.dimensions import with_plan_attributes
-from claimstar.runtime.execution import in_parallel
+from claimstar.runtime.execution import in_parallel, stage
 from claimstar.schemas.star import DIM_MEMBER, DIM_PROVIDER, FACT_CLAIM
 from claimstar.schemas.table import Table
 from claimstar.sources.source import Source
@@ -74,7 +74,8 @@ def extend_dimensions(tx: Transaction, source: Source) -> None:
     """Add the versions that precede the stored ones. Stored versions and their keys do not change."""
 
     def extend(dim: Table, history: DataFrame) -> None:
-        tx.append(dim, scd2_earlier_versions(tx.read(dim), history, dim.versions_of, dim.key, tx.last_key(dim)))
+        with stage(scd2_earlier_versions(tx.read(dim), history, dim.versions_of, dim.key, tx.last_key(dim))) as earlier:
+            tx.upsert(dim, tx.matching(dim, earlier, [dim.versions_of]).unionByName(dim.conform(earlier)))
 
     in_parallel(
         tx.spark,

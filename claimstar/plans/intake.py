@@ -23,6 +23,7 @@ RECEIVED_CLAIMS = Table(
     f"{CLAIM_COLUMNS}, etl_loaded_at timestamp_ntz NOT NULL",
     unique=CLAIMS.unique,
     defaults=FACT_CLAIM.defaults,
+    lookup_key=("claim_id",),
 )
 
 # The last version of each claim, with the delivery that brought it and what that delivery did.
@@ -55,7 +56,7 @@ def set_aside(tx: Transaction, feed: DataFrame, required: Sequence[str]) -> int:
     """Store, once each, the deliveries that lack a required value, naming the columns they lack."""
     unusable = distinct_deliveries(feed.where(~is_complete(required)))
     lacking = ", ".join(f"if({column} IS NULL, '{column}', NULL)" for column in required)
-    new = skip_loaded(unusable, tx.read(SET_ASIDE), ["delivery_id"])
+    new = skip_loaded(unusable, tx.matching(SET_ASIDE, unusable, ["delivery_id"]), ["delivery_id"])
     return tx.append(SET_ASIDE, new.withColumn("null_columns", F.expr(f"concat_ws(',', {lacking})")))
 
 

@@ -19,6 +19,7 @@ from claimstar.defaults import (
     LOAD_TIME,
     PRIOR_AS_OF,
     PRIOR_LOAD_TIME,
+    REAL_YEARS,
 )
 from claimstar.functions.dates import wall_time
 from claimstar.functions.money import total
@@ -121,12 +122,16 @@ def source_snapshot_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return row_counts({table.name: copy.read(table) for table in copies.SOURCE_COPIES.values()})
 
 
-def dim_date_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the calendar, then widen it to every year that has a claim or line, keeping the stored days."""
+def dim_date_load(spark: SparkSession, source_dir: str, real_years: tuple[int, int] = REAL_YEARS) -> DataFrame:
+    """Load the calendar, then widen it to the real years that have a claim or line, keeping the stored days.
+
+    A date outside ``real_years`` is a placeholder. It widens nothing, so its row stays a dead letter.
+    """
     source, store = Source(spark, source_dir), TableStore.in_scratch(spark, "warehouse")
     load_warehouse(spark, source, store.root, PRIOR_LOAD_TIME, [DIM_DATE])
 
     served = source.claims.select("service_date").unionByName(source.claim_lines.select("service_date"))
+    served = served.where(F.year("service_date").between(*real_years))
     first, last = served.selectExpr("year(min(service_date))", "year(max(service_date))").first()
     if first is not None:
         load_warehouse(spark, source, store.root, LOAD_TIME, [DIM_DATE], (date(first, 1, 1), date(last, 12, 31)))
@@ -230,7 +235,7 @@ def fact_claim_line_load(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = _first_load(spark, source_dir, [FACT_CLAIM_LINE]).snapshot()
     codes = {"procedure_key": "procedure_code", "diagnosis_key": "diagnosis_code"}
     columns = [codes.get(column, column) for column in FACT_CLAIM_LINE.columns]
-    return _lines_with_codes(warehouse).select(*columns).drop("service_year")
+    return _lines_with_codes(warehouse).select(*columns).drop("procedure_listed", "diagnosis_listed", "service_year")
 
 
 def fact_claim_line_incremental(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,12 +7,13 @@ moves past claims that no load has looked at yet.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimstar.functions.money import AMOUNT
 from claimstar.operators.combine import splittable_join
 from claimstar.operators.incremental import skip_loaded
 from claimstar.plans.facts import HEADER_REJECTED, HEADERS, LINES, Grain, append_accepted, stage_claims, stage_lines
 from claimstar.runtime.execution import in_parallel
 from claimstar.runtime.scratch import materialize
-from claimstar.schemas.star import DEAD_LETTERS, FACT_CLAIM
+from claimstar.schemas.star import DEAD_LETTERS, FACT_CLAIM, REPLAY_OUTCOMES
 from claimstar.sources.source import Source
 from claimstar.sources.store import Transaction
 
@@ -27,6 +28,19 @@ def letter_line_number() -> Column:
     return F.get_json_object("source_payload", "$.claim_line_number").cast("smallint")
 
 
+def described_letters(letters: DataFrame) -> DataFrame:
+    """Add each letter's ``record_type`` and ``first_error``, and the ``service_date`` and ``paid`` of its row."""
+    row = F.from_json("source_payload", f"service_date date, total_paid {AMOUNT}, paid_amount {AMOUNT}")
+    return letters.withColumns(
+        {
+            "record_type": F.when(is_header_letter(), "header").otherwise("line"),
+            "first_error": F.col("error_type"),
+            "service_date": row["service_date"],
+            "paid": F.coalesce(row["total_paid"], row["paid_amount"]),
+        }
+    )
+
+
 def replay_headers(tx: Transaction, source: Source) -> DataFrame:
     """Retry the dead-lettered headers. Returns them as staged; ``error_type`` is null if now loaded."""
     waiting = _waiting(tx.read(DEAD_LETTERS).where(is_header_letter()), HEADERS)
@@ -47,19 +61,24 @@ def _waiting(letters: DataFrame, grain: Grain) -> DataFrame:
 
 
 def _settle(tx: Transaction, grain: Grain, staged: DataFrame, of_this_grain: Column) -> DataFrame:
-    """Append the rows that now resolve and take their letters out. The other letters stay."""
+    """Record each letter's outcome, append the rows that now resolve and take their letters out."""
     retried = materialize(staged, "retried")
-    recovered = retried.where("error_type IS NULL").select(*grain.natural_key, F.lit(True).alias("_this_grain"))
-    if recovered.isEmpty():
-        return retried
+    key = [*grain.natural_key, "_this_grain"]
+    outcomes = retried.selectExpr(
+        *grain.natural_key, "true AS _this_grain", "coalesce(error_type, 'LOADED') AS latest_outcome"
+    )
     letters = tx.read(DEAD_LETTERS).withColumns(
         {"claim_line_number": letter_line_number(), "_this_grain": of_this_grain}
     )
-    in_parallel(
-        tx.spark,
-        [
-            lambda: append_accepted(tx, grain, retried, F.col("created_at")),
-            lambda: tx.replace(DEAD_LETTERS, skip_loaded(letters, recovered, recovered.columns)),
-        ],
+    news = skip_loaded(
+        splittable_join(described_letters(letters), outcomes, key),
+        tx.read(REPLAY_OUTCOMES),
+        ["dlq_id", "latest_outcome"],
     )
+    writes = [lambda: tx.upsert(REPLAY_OUTCOMES, news)]
+    recovered = outcomes.where("latest_outcome = 'LOADED'")
+    if not recovered.isEmpty():
+        writes.append(lambda: append_accepted(tx, grain, retried, F.col("created_at")))
+        writes.append(lambda: tx.replace(DEAD_LETTERS, skip_loaded(letters, recovered, key)))
+    in_parallel(tx.spark, writes)
     return retried

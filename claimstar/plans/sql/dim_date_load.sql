@@ -2,6 +2,7 @@ WITH served AS (SELECT service_date FROM claims UNION ALL SELECT service_date FR
 spans AS (
     SELECT 2020 AS first_year, 2030 AS last_year
     UNION ALL SELECT year(min(service_date)), year(max(service_date)) FROM served
+    WHERE year(service_date) BETWEEN 2010 AND 2040
 ),
 days AS (
     SELECT DISTINCT

@@ -1,6 +1,6 @@
 """The seven scored checks on a loaded warehouse.
 
-Each check returns one row: ``total_rows_evaluated``, ``passed`` and ``failed``. A failed check is a
+Each check gives one row: ``total_rows_evaluated``, ``passed`` and ``failed``. A failed check is a
 finding and raises nothing. Checks that join first count the facts per key, so that the join sees
 each key once, however many facts have it.
 """
@@ -37,14 +37,30 @@ def _tally(rows: DataFrame, passes: Column, weight: str = "1L") -> DataFrame:
     )
 
 
-def fact_claim_fk_valid(warehouse: Snapshot) -> DataFrame:
-    """Every claim points to a real day, member and provider rather than a placeholder."""
-    return _tally(warehouse.read(FACT_CLAIM), F.expr("least(date_key, member_key, provider_key) > 0"))
-
-
-def fact_claim_paid_vs_allowed(warehouse: Snapshot, tolerance: Decimal = OVERPAYMENT_TOLERANCE) -> DataFrame:
-    """No paid claim was paid more than its allowed amount, within a tolerance."""
-    return _tally(warehouse.read(FACT_CLAIM).where(is_paid()), paid_within_allowed(tolerance))
+def claim_checks(warehouse: Snapshot, tolerance: Decimal = OVERPAYMENT_TOLERANCE) -> DataFrame:
+    """The three checks on claim headers, by ``check_name``, from one pass over the facts.
+
+    ``fact_claim_fk_valid``: every claim points to a real day, member and provider rather than a placeholder.
+    ``fact_claim_paid_vs_allowed``: no paid claim was paid more than its allowed amount, within a tolerance.
+    ``provider_anachronistic_claims``: no claim was served before its provider version began.
+    """
+    keyed = F.expr("least(date_key, member_key, provider_key) > 0 AS keyed")
+    in_order = F.when(is_paid(), paid_within_allowed(tolerance)).alias("in_order")
+    days = warehouse.read(FACT_CLAIM).groupBy("provider_key", "service_date", keyed, in_order).count()
+    # An outcome is null for a claim to which its check does not apply.
+    outcomes = {
+        "fact_claim_fk_valid": "keyed",
+        "fact_claim_paid_vs_allowed": "in_order",
+        "provider_anachronistic_claims": "(service_date >= effective_start)",
+    }
+    tallies = ", ".join(
+        f"""named_struct('check_name', '{name}',
+            'total_rows_evaluated', coalesce(sum(count) FILTER (WHERE {passes} IS NOT NULL), 0),
+            'passed', sum(count * int({passes})), 'failed', sum(count * int(NOT {passes})))"""
+        for name, passes in outcomes.items()
+    )
+    versions = days.join(warehouse.read(DIM_PROVIDER), "provider_key", "left")
+    return versions.selectExpr(f"array({tallies}) AS tallies").selectExpr("inline(tallies)")
 
 
 def _single_current(warehouse: Snapshot, dim: Table) -> DataFrame:
@@ -76,22 +92,7 @@ def orphan_procedure_codes(warehouse: Snapshot) -> DataFrame:
     return _tally(resolved, F.expr(f"procedure_key <> {NOT_APPLICABLE_KEY}"), "count")
 
 
-def provider_anachronistic_claims(warehouse: Snapshot) -> DataFrame:
-    """No claim was served before its provider version began."""
-    days = warehouse.read(FACT_CLAIM).groupBy("provider_key", "service_date").count()
-    versions = days.join(warehouse.read(DIM_PROVIDER), "provider_key")
-    return _tally(versions, F.expr("service_date >= effective_start"), "count")
-
-
-CHECKS = (
-    fact_claim_fk_valid,
-    fact_claim_paid_vs_allowed,
-    dim_member_scd2_integrity,
-    dim_provider_scd2_integrity,
-    fact_line_claim_fk,
-    orphan_procedure_codes,
-    provider_anachronistic_claims,
-)
+_SINGLE_CHECKS = (dim_member_scd2_integrity, dim_provider_scd2_integrity, fact_line_claim_fk, orphan_procedure_codes)
 
 
 def with_verdict(tallies: DataFrame, pass_mark: Decimal = PASS_MARK) -> DataFrame:
@@ -108,5 +109,5 @@ def with_verdict(tallies: DataFrame, pass_mark: Decimal = PASS_MARK) -> DataFram
 
 def quality_report(warehouse: Snapshot, pass_mark: Decimal = PASS_MARK) -> DataFrame:
     """Run every check and score it against the pass mark."""
-    tallies = union_all(check(warehouse).selectExpr(f"'{check.__name__}' AS check_name", "*") for check in CHECKS)
-    return with_verdict(tallies, pass_mark).orderBy("check_name")
+    singles = (check(warehouse).selectExpr(f"'{check.__name__}' AS check_name", "*") for check in _SINGLE_CHECKS)
+    return with_verdict(union_all([claim_checks(warehouse), *singles]), pass_mark).coalesce(1).orderBy("check_name")

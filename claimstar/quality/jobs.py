@@ -4,10 +4,11 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimstar.defaults import AS_OF
+from claimstar.defaults import AS_OF, LOAD_TIME
 from claimstar.operators.combine import union_all
 from claimstar.operators.statistics import column_statistics, row_counts
-from claimstar.plans.load import scratch_warehouse
+from claimstar.plans import history, replay
+from claimstar.plans.load import load_warehouse, scratch_warehouse
 from claimstar.quality import checks, load_audits, source_audits
 from claimstar.schemas.source import CLAIM_LINES, CLAIMS, MEMBERS, SOURCE_TABLES
 from claimstar.schemas.star import DEAD_LETTERS, FACT_CLAIM, FACT_CLAIM_LINE
@@ -27,6 +28,17 @@ def dlq_summary(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> Da
     return load_audits.dlq_summary(dated, as_of)
 
 
+def dlq_backlog_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load, retry the dead letters, and report what was recovered, what is still stuck and why."""
+    source, store = Source(spark, source_dir), TableStore.in_scratch(spark, "warehouse")
+    load_warehouse(spark, source, store.root, LOAD_TIME, [FACT_CLAIM_LINE])
+    with store.transaction() as tx:
+        history.extend_dimensions(tx, source)
+        replay.replay_headers(tx, source)
+        replay.replay_lines(tx, source)
+    return load_audits.dlq_backlog(store.snapshot())
+
+
 def paid_over_allowed_claims(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """List the loaded claims that were overpaid, for recovery."""
     return load_audits.overpaid_claims(scratch_warehouse(spark, source_dir, as_of, FACT_CLAIM))

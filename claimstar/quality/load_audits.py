@@ -9,11 +9,10 @@ from claimstar.functions.claims import is_paid, paid_within_allowed
 from claimstar.functions.dates import month_start, wall_time, year_month
 from claimstar.functions.money import AMOUNT, total
 from claimstar.operators.combine import splittable_join, union_all
-from claimstar.operators.incremental import past_mark
+from claimstar.operators.incremental import past_mark, skip_loaded
 from claimstar.operators.temporal import latest_per_key
-from claimstar.plans.facts import high_water_mark
-from claimstar.plans.replay import is_header_letter
-from claimstar.schemas.star import DEAD_LETTERS, DIM_PROVIDER, FACT_CLAIM
+from claimstar.plans.replay import described_letters, is_header_letter
+from claimstar.schemas.star import DEAD_LETTERS, DIM_PROVIDER, FACT_CLAIM, REPLAY_OUTCOMES
 from claimstar.sources.store import Snapshot
 
 
@@ -31,6 +30,33 @@ def dlq_summary(letters: DataFrame, as_of: date, days: int = 7) -> DataFrame:
     )
 
 
+def open_letters(warehouse: Snapshot) -> DataFrame:
+    """Return the dead letters still waiting, each with the reason that its last retry found, if it had one."""
+    letters = warehouse.read(DEAD_LETTERS).join(
+        warehouse.read(REPLAY_OUTCOMES).select("dlq_id", "latest_outcome"), "dlq_id", "left"
+    )
+    return letters.withColumn("error_type", F.coalesce("latest_outcome", "error_type")).drop("latest_outcome")
+
+
+def dlq_backlog(warehouse: Snapshot) -> DataFrame:
+    """Count all dead letters, recovered ones too, by their first reason and latest outcome, with the money at stake."""
+    retried = warehouse.read(REPLAY_OUTCOMES)
+    untried = skip_loaded(described_letters(warehouse.read(DEAD_LETTERS)), retried, ["dlq_id"])
+    return (
+        union_all([retried, untried.withColumn("latest_outcome", F.col("first_error"))])
+        .groupBy("record_type", "first_error", "latest_outcome")
+        .agg(
+            F.expr("count(*) AS error_count"),
+            F.expr("count(DISTINCT claim_id) AS claim_count"),
+            total("paid").alias("paid_amount"),
+            F.expr("min(service_date) AS first_service"),
+            F.expr("max(service_date) AS last_service"),
+        )
+        .coalesce(1)
+        .orderBy(F.desc("error_count"))
+    )
+
+
 def dated_by_source(letters: DataFrame, claims: DataFrame, otherwise: datetime) -> DataFrame:
     """Date dead letters by when their claim was written in the source.
 
@@ -89,7 +115,7 @@ def high_water_mark_audit(warehouse: Snapshot, feed: DataFrame, mark: date | Non
     """
     dated = feed.select("claim_id", "delivery_id", "processed_date").dropna()
     stored = warehouse.matching(FACT_CLAIM, dated, ["claim_id"]).selectExpr("claim_id", "true AS stored")
-    taken = past_mark("processed_date", mark or high_water_mark(warehouse, FACT_CLAIM))
+    taken = past_mark("processed_date", mark or warehouse.high_water_mark(FACT_CLAIM))
     outcome = F.when(taken, F.expr("if(stored, 'CONFLICT', 'TAKEN')")).otherwise(
         F.expr("if(stored, 'MISSED_UPDATE', 'MISSED_CLAIM')")
     )

@@ -4,8 +4,10 @@ Facts are joined to dimensions by surrogate key, so a claim is described by the
 attached when it was loaded. "This year" is the year of ``as_of``. Filters on ``service_year`` keep
 the other years' folders from being read. Facts are aggregated before they meet the member dimension,
 which is too large to broadcast, so that a member with very many claims does not overload one task.
+Where a final aggregate has a row per month, year or category, one task finishes and sorts it.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -70,6 +72,7 @@ def diagnosis_category_spend(warehouse: Snapshot, as_of: date) -> DataFrame:
             F.expr("sum(paid_amount) AS total_paid"),
             rounded_ratio(F.sum("paid_amount"), F.count("*"), precision=12).alias("avg_paid_per_line"),
         )
+        .coalesce(1)
         .withColumn("spend_rank", F.expr("bigint(rank() OVER (ORDER BY total_paid DESC))"))
         .orderBy(F.desc("total_paid"))
     )
@@ -83,7 +86,7 @@ def member_utilization_by_plan(warehouse: Snapshot, as_of: date, starts: DataFra
     """
     plans = warehouse.read(DIM_MEMBER).select("member_key", "plan_type")
     return (
-        measures.claims_since(warehouse, F.lit(date(as_of.year, 1, 1)))
+        measures.with_month(warehouse, measures.claims_since(warehouse, F.lit(date(as_of.year, 1, 1))))
         .groupBy("member_key", "year_month")
         .count()
         .join(plans, "member_key")
@@ -91,6 +94,7 @@ def member_utilization_by_plan(warehouse: Snapshot, as_of: date, starts: DataFra
         .agg(F.expr("sum(count) AS claim_count"))
         .join(measures.member_starts(warehouse) if starts is None else starts, ["plan_type", "year_month"], "left")
         .withColumn("claims_per_1000_members", rounded_ratio(F.expr("1000 * claim_count"), "member_count", 1))
+        .coalesce(1)
         .orderBy("year_month", F.asc_nulls_last("plan_type"))
     )
 
@@ -117,6 +121,7 @@ def denials_by_specialty(warehouse: Snapshot, as_of: date, min_claims: int = 100
             total("billed").alias("denied_billed_amount"),
         )
         .where(f"total_claims > {min_claims}")
+        .coalesce(1)
         .orderBy(F.desc("denial_rate_pct"))
     )
 
@@ -139,7 +144,7 @@ def monthly_volume_moving_avg(
 ) -> DataFrame:
     """Monthly claim volume and spend with moving averages, from the day ``months`` before ``as_of``."""
     claims = measures.claims_since(warehouse, measures.months_before(as_of, months))
-    return measures.with_moving_averages(measures.monthly_totals(claims), window)
+    return measures.with_moving_averages(measures.monthly_fact_totals(warehouse, claims), window)
 
 
 def member_cohort_first_year(warehouse: Snapshot, min_year: int = 2022) -> DataFrame:
@@ -167,6 +172,7 @@ def member_cohort_first_year(warehouse: Snapshot, min_year: int = 2022) -> DataF
             rounded_ratio(F.sum("claims"), F.count("*"), precision=12).alias("avg_claims_first_year"),
             F.expr("median(claims) AS median_claims"),
         )
+        .coalesce(1)
         .orderBy("cohort_year")
     )
 
@@ -177,11 +183,13 @@ def provider_ytd_cumulative(
     floor: Decimal = Decimal(150_000),
     alert: Decimal = YTD_ALERT_AMOUNT,
     days: DataFrame | None = None,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """This year's running payments per provider version, shown above ``floor`` and flagged from ``alert``.
 
     Pass the stored provider daily summary as ``days`` to leave the facts unread. Either way a
-    provider's window holds one row per day, however many claims it has.
+    provider's window holds one row per day, however many claims it has. ``also`` names more columns of the
+    provider version to show.
     """
     days = measures.provider_days(warehouse.read(FACT_CLAIM)) if days is None else days
     running = F.sum("daily_paid").over(Window.partitionBy("provider_key").orderBy("date_key"))
@@ -199,6 +207,7 @@ def provider_ytd_cumulative(
             "daily_paid",
             "ytd_cumulative_paid",
             flag.alias("threshold_flag"),
+            *also,
         )
         .orderBy("provider_name", "full_date")
     )

@@ -9,14 +9,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.defaults import AS_OF, PRIOR_AS_OF
+from claimstar.defaults import AS_OF, LOAD_TIME, PRIOR_AS_OF, PRIOR_LOAD_TIME
 from claimstar.operators.combine import union_all
 from claimstar.operators.statistics import row_counts
-from claimstar.plans.load import scratch_warehouse
+from claimstar.plans.load import load_warehouse, scratch_warehouse
 from claimstar.reports import business, lines, summaries
 from claimstar.reports.nightly import run_nightly
 from claimstar.runtime.scratch import scratch_folder
 from claimstar.schemas.star import DIM_MEMBER, DIM_PROVIDER, FACT_CLAIM, FACT_CLAIM_LINE
+from claimstar.sources.source import Source, prior_copy
 from claimstar.sources.store import TableStore
 
 
@@ -116,6 +117,23 @@ def provider_daily_summary(spark: SparkSession, source_dir: str, as_of: date = A
     return days.select("provider_key", "provider_id", "date_key", "claim_count", "daily_paid")
 
 
+def reports_from_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the summaries after each of two loads, and stack the three reports that they serve."""
+    source, store = Source(spark, source_dir), TableStore.in_scratch(spark, "warehouse")
+    served = []
+    for seen, load_time in [(prior_copy(source, PRIOR_AS_OF), PRIOR_LOAD_TIME), (source, LOAD_TIME)]:
+        as_of = load_time.date()
+        load_warehouse(spark, seen, store.root, load_time)
+        summaries.refresh_summaries(store, as_of)
+        for name, report in summaries.SERVED_REPORTS.items():
+            served.append(
+                report(store.snapshot(), as_of).withColumns({"as_of": F.lit(as_of), "report_name": F.lit(name)})
+            )
+    stacked = union_all(served).withColumnRenamed("effective_start", "provider_start")
+    key = ["as_of", "report_name", "year_month", "plan_type", "provider_id", "provider_start", "full_date"]
+    return stacked.select(*key, *(column for column in stacked.columns if column not in key))
+
+
 def nightly_reporting_run(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Load a new warehouse and publish every report on it. Returns the row count of each output."""
     outputs = run_nightly(spark, source_dir, scratch_folder(spark, "nightly"), as_of)

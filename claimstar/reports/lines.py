@@ -93,5 +93,7 @@ def drill_through(warehouse: Snapshot) -> DataFrame:
         .join(warehouse.read(DIM_DATE), "date_key")
         .join(warehouse.read(DIM_PROCEDURE), "procedure_key")
         .join(warehouse.read(DIM_DIAGNOSIS), "diagnosis_key")
+        .withColumn("procedure_category", F.expr("if(procedure_listed, procedure_category, 'N/A')"))
+        .withColumn("icd_chapter", F.expr("if(diagnosis_listed, icd_chapter, 'N/A')"))
         .select(*DRILL_THROUGH.columns)
     )

@@ -11,12 +11,24 @@ from claimstar.functions.money import rounded_ratio, total
 from claimstar.schemas.star import DIM_DATE, DIM_MEMBER, FACT_CLAIM
 from claimstar.sources.store import Snapshot
 
+_TOTALS = ("count(*) AS claim_count", "sum(total_paid) AS paid_amount")
+
 
 def claims_since(warehouse: Snapshot, first_day: Column) -> DataFrame:
-    """Return the claims served on or after a day, with their ``year_month``. Earlier years are not read."""
-    facts = warehouse.read(FACT_CLAIM).where(F.col("service_year") >= F.year(first_day))
-    months = warehouse.read(DIM_DATE).select("date_key", "year_month")
-    return facts.where(F.col("service_date") >= first_day).join(months, "date_key")
+    """Return the claims served on or after a day. Earlier years are not read."""
+    facts = warehouse.read(FACT_CLAIM)
+    return facts.where((F.col("service_year") >= F.year(first_day)) & (F.col("service_date") >= first_day))
+
+
+def with_month(warehouse: Snapshot, rows: DataFrame) -> DataFrame:
+    """Add the calendar's ``year_month`` to rows that have a ``date_key``."""
+    return rows.join(warehouse.read(DIM_DATE).select("date_key", "year_month"), "date_key")
+
+
+def monthly_fact_totals(warehouse: Snapshot, claims: DataFrame) -> DataFrame:
+    """Like :func:`monthly_totals` for stored claims, of which only one day a month meets the calendar."""
+    months = claims.groupBy(F.expr("date_key div 100")).agg(F.expr("min(date_key) AS date_key"), *map(F.expr, _TOTALS))
+    return with_month(warehouse, months).select("year_month", "claim_count", "paid_amount")
 
 
 def months_before(as_of: date, months: int) -> Column:
@@ -25,19 +37,17 @@ def months_before(as_of: date, months: int) -> Column:
 
 def monthly_totals(claims: DataFrame) -> DataFrame:
     """Return ``claim_count`` and ``paid_amount`` by ``year_month``, over claims of any status."""
-    return claims.groupBy("year_month").agg(
-        F.expr("count(*) AS claim_count"), F.expr("sum(total_paid) AS paid_amount")
-    )
+    return claims.groupBy("year_month").agg(*map(F.expr, _TOTALS))
 
 
 def with_moving_averages(months: DataFrame, window: int = 3) -> DataFrame:
     """Average monthly totals over each row and those just before it. Months without a row are skipped.
 
-    One task orders the rows, of which there is one per month.
+    The task that finishes the totals also orders them, as there is only one row per month.
     """
     recent = Window.orderBy("year_month").rowsBetween(1 - window, Window.currentRow)
     rows = F.count("*").over(recent)
-    return months.withColumns(
+    return months.coalesce(1).withColumns(
         {
             f"rolling_{window}mo_claims": rounded_ratio(F.sum("claim_count").over(recent), rows, 0).cast("long"),
             f"rolling_{window}mo_paid": rounded_ratio(F.sum("paid_amount").over(recent), rows),
@@ -71,5 +81,6 @@ def cost_per_member(claims: DataFrame) -> DataFrame:
             total("total_paid").alias("total_paid"),
         )
         .withColumn("paid_per_member_per_year", rounded_ratio("total_paid", "unique_members"))
+        .coalesce(1)
         .orderBy("year_number", "network_status")
     )

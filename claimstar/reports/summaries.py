@@ -3,15 +3,18 @@
 A refresh recomputes a summary in full. Readers keep the previous state until it is published.
 """
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.reports import business, measures
+from claimstar.runtime.execution import in_parallel
 from claimstar.schemas.star import FACT_CLAIM
 from claimstar.schemas.table import Table
-from claimstar.sources.store import Snapshot, Transaction
+from claimstar.sources.store import Snapshot, TableStore, Transaction
 
 MONTHLY_SUMMARY = Table(
     "mv_monthly_claims_summary",
@@ -41,13 +44,13 @@ def refresh_monthly_summary(
     claims = measures.claims_since(warehouse, measures.months_before(as_of, business.TREND_MONTHS))
     if processed_by is not None:
         claims = claims.where(F.col("processed_date") <= processed_by)
-    return tx.replace(MONTHLY_SUMMARY, measures.with_moving_averages(measures.monthly_totals(claims)))
+    return tx.replace(MONTHLY_SUMMARY, measures.with_moving_averages(measures.monthly_fact_totals(warehouse, claims)))
 
 
 def live_monthly_summary(stored: DataFrame, warehouse: Snapshot, as_of: date) -> DataFrame:
     """The monthly trend with closed months from the ``stored`` summary and the rest from the facts."""
     this_month = as_of.replace(day=1)
-    open_months = measures.monthly_totals(measures.claims_since(warehouse, F.lit(this_month)))
+    open_months = measures.monthly_fact_totals(warehouse, measures.claims_since(warehouse, F.lit(this_month)))
     closed_months = stored.where(f"year_month < '{this_month:%Y-%m}'").select(*open_months.columns)
     return measures.with_moving_averages(closed_months.unionByName(open_months))
 
@@ -60,3 +63,27 @@ def refresh_member_month_snapshot(tx: Transaction, warehouse: Snapshot) -> int:
 def refresh_provider_daily_summary(tx: Transaction, warehouse: Snapshot) -> int:
     """Store the daily totals behind the running year-to-date report."""
     return tx.replace(PROVIDER_DAILY_SUMMARY, measures.provider_days(warehouse.read(FACT_CLAIM)))
+
+
+def refresh_summaries(store: TableStore, as_of: date) -> None:
+    """Replace a stored warehouse's three summaries together."""
+    warehouse = store.snapshot()
+    refreshes = (
+        partial(refresh_monthly_summary, as_of=as_of), refresh_member_month_snapshot, refresh_provider_daily_summary
+    )
+    with store.transaction() as tx:
+        in_parallel(store.spark, [partial(refresh, tx, warehouse) for refresh in refreshes])
+
+
+# The reports that a warehouse can serve from its summaries, once they have been refreshed after its last load.
+SERVED_REPORTS: dict[str, Callable[[Snapshot, date], DataFrame]] = {
+    "monthly_volume_moving_avg": lambda warehouse, as_of: live_monthly_summary(
+        warehouse.read(MONTHLY_SUMMARY), warehouse, as_of
+    ),
+    "member_utilization_by_plan": lambda warehouse, as_of: business.member_utilization_by_plan(
+        warehouse, as_of, starts=warehouse.read(MEMBER_MONTH_SNAPSHOT)
+    ),
+    "provider_ytd_cumulative": lambda warehouse, as_of: business.provider_ytd_cumulative(
+        warehouse, as_of, days=warehouse.read(PROVIDER_DAILY_SUMMARY), also=["provider_id", "effective_start"]
+    ),
+}

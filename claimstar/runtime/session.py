@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+from claimstar.operators.incremental import POINT_LOOKUPS
+
 SETTINGS = {
     "spark.app.name": "claimstar",
     "spark.ui.enabled": "false",
@@ -15,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash a join side instead of sorting both, where every one of its partitions proves this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Beyond this many values, Parquet would skip pages only by the least and the greatest of them.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(POINT_LOOKUPS),
     # A load runs hundreds of small stages. Without these two, most of its fixed cost is compiling
     # the same generated classes again, with every class lookup going over the network.
     "spark.sql.codegen.cache.maxEntries": "2000",

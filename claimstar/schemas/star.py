@@ -77,6 +77,7 @@ DIM_MEMBER = Table(
     plan_id string, plan_name string, plan_type string, enrollment_date date, {_VERSION_COLUMNS}""",
     unique=(("member_key",),),
     versions_of="member_id",
+    merge_key=("member_id",),
     not_applicable={
         "member_key": str(NOT_APPLICABLE_KEY),
         "member_id": "'N/A'",
@@ -96,6 +97,7 @@ DIM_PROVIDER = Table(
     {_VERSION_COLUMNS}""",
     unique=(("provider_key",),),
     versions_of="provider_id",
+    merge_key=("provider_id",),
     not_applicable={
         "provider_key": str(NOT_APPLICABLE_KEY),
         "provider_id": "'N/A'",
@@ -126,9 +128,11 @@ FACT_CLAIM = Table(
         "line_count": "0",
     },
     partition_by=("service_year",),
+    load_stamp="etl_loaded_at",
 )
 
 # A line's key is made from its claim's key and its line number, so it stands for that pair too.
+# The two flags tell an unknown code from a listed code 'N/A', since both point to the not-applicable row.
 FACT_CLAIM_LINE = Table(
     "fact_claim_line",
     """claim_line_key bigint NOT NULL, claim_key bigint NOT NULL,
@@ -137,6 +141,7 @@ FACT_CLAIM_LINE = Table(
     service_date date NOT NULL, place_of_service string, units decimal(8,2) NOT NULL,
     billed_amount decimal(12,2) NOT NULL, allowed_amount decimal(12,2) NOT NULL,
     paid_amount decimal(12,2) NOT NULL, member_amount decimal(12,2) NOT NULL,
+    procedure_listed boolean NOT NULL, diagnosis_listed boolean NOT NULL,
     etl_loaded_at timestamp_ntz NOT NULL, service_year int NOT NULL""",
     unique=(("claim_line_key",),),
     parents={
@@ -152,6 +157,7 @@ FACT_CLAIM_LINE = Table(
         "member_amount": "0",
     },
     partition_by=("service_year",),
+    load_stamp="etl_loaded_at",
 )
 
 DEAD_LETTERS = Table(
@@ -161,6 +167,14 @@ DEAD_LETTERS = Table(
     unique=(("dlq_id",),),
 )
 
+# What became of each dead letter that was retried. A recovered letter leaves its table but stays here.
+REPLAY_OUTCOMES = Table(
+    "dlq_replay_outcomes",
+    """dlq_id bigint NOT NULL, claim_id string, record_type string NOT NULL, first_error string,
+    latest_outcome string NOT NULL, service_date date, paid decimal(12,2)""",
+    merge_key=("dlq_id",),
+)
+
 DIMENSIONS = (DIM_DATE, DIM_PLAN, DIM_DIAGNOSIS, DIM_PROCEDURE, DIM_MEMBER, DIM_PROVIDER)
 STAR_TABLES = (*DIMENSIONS, FACT_CLAIM, FACT_CLAIM_LINE, DEAD_LETTERS)
 

@@ -25,6 +25,8 @@ class Table:
         not_applicable: For a dimension, the SQL literals of the row that unknown values point to.
         partition_by: Columns that split the files into folders. They come last in ``ddl``.
         merge_key: For a table that takes upserts, the columns on which new rows replace stored ones.
+        lookup_key: The columns by which a table without a merge key is searched. Files are sorted by either.
+        load_stamp: The column that tells when a row was loaded. Its last day is the table's high-water mark.
     """
 
     name: str
@@ -37,6 +39,8 @@ class Table:
     not_applicable: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
     merge_key: tuple[str, ...] = ()
+    lookup_key: tuple[str, ...] = ()
+    load_stamp: str | None = None
 
     @classmethod
     def like(cls, name: str, df: DataFrame) -> Table:

@@ -14,18 +14,21 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.operators.constraints import ConstraintViolation, enforce_keys, key_columns, row_rules
-from claimstar.operators.incremental import restrict_to
+from claimstar.operators.incremental import NO_MARK, restrict_to
 from claimstar.runtime.files import Folder
 from claimstar.runtime.scratch import scratch_folder
 from claimstar.schemas.table import Table
 
 # Reads pay for every batch of a table, so compaction sets in beyond this many.
 MAX_BATCHES = 32
+# A lookup reads one page for each of its keys, so tables that are searched by key get short pages.
+LOOKUP_PAGE_ROWS = 1024
 
 
 class ConcurrentWrite(RuntimeError):
@@ -94,6 +97,10 @@ class Snapshot:
         """Return the greatest surrogate key that the table has ever held, without reading it."""
         return self.progress.get(f"last_key:{table.name}", 0)
 
+    def high_water_mark(self, table: Table) -> date:
+        """Return the last day on which rows were loaded into a table, without reading it."""
+        return date.fromisoformat(self.progress.get(f"mark:{table.name}", NO_MARK.isoformat()))
+
     def create_views(self, tables: Iterable[Table]) -> None:
         """Make the tables available to ``spark.sql`` under their names."""
         for table in tables:
@@ -150,13 +157,18 @@ class Transaction(Snapshot):
         folder = self._folder(table.name, batch)
         rules, keys = row_rules(table), key_columns(table)
         counts = ", ".join(["count(*)", *(f"count_if({condition})" for condition in rules.values())])
+        rows, options = table.conform(rows), {}
+        if order := table.merge_key or table.lookup_key:
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            options["parquet.page.row.count.limit"] = LOOKUP_PAGE_ROWS
         seen = Observation()
-        observed = table.conform(rows).observe(
+        observed = rows.observe(
             seen,
             F.expr(f"array({counts}) AS _counts"),
+            F.expr(f"max(date({table.load_stamp or 'NULL'})) AS _last_day"),
             *(F.expr(f"array(min({column}), max({column})) AS {column}") for column in keys),
         )
-        observed.write.partitionBy(*table.partition_by).parquet(folder)
+        observed.write.options(**options).partitionBy(*table.partition_by).parquet(folder)
 
         ranges = seen.get
         written, *broken = ranges.pop("_counts")
@@ -168,7 +180,9 @@ class Transaction(Snapshot):
         if problems:
             raise ConstraintViolation(table, problems)
         if written and (keys or table.versions_of):
-            enforce_keys(self._scan(table, [folder]).drop("_batch"), table, self.read, stored, ranges)
+            enforce_keys(self._scan(table, [folder]).drop("_batch"), table, self.read, stored, ranges, written)
+        if written and table.load_stamp:
+            self.progress[f"mark:{table.name}"] = max(self.high_water_mark(table), ranges["_last_day"]).isoformat()
         if written and table.surrogate:
             self.progress[f"last_key:{table.name}"] = max(self.last_key(table), *ranges[table.key])
         return batch, written

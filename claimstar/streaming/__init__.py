@@ -3,4 +3,5 @@
 An old claim is as valid as a new one, so there are no watermarks and no row is dropped for being
 late. State that can never expire belongs in tables rather than in executors' state stores: each
 micro-batch reads the stored rows of the keys it touches and writes only the rows it changes.
+Those tables are sorted by key, so a small batch reads a page for each of its keys however large they are.
 """

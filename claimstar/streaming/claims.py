@@ -15,6 +15,7 @@ from claimstar.operators.combine import union_all
 from claimstar.plans.facts import HEADERS, append_staged, stage_claims
 from claimstar.reports.business import YTD_ALERT_AMOUNT
 from claimstar.runtime.execution import in_parallel, stage
+from claimstar.schemas.star import DEAD_LETTERS, FACT_CLAIM
 from claimstar.schemas.table import Table
 from claimstar.sources.store import TableStore, Transaction
 from claimstar.streaming.sink import transactional_sink
@@ -47,6 +48,8 @@ def load_claims(claims: DataFrame, warehouse: TableStore, clock: Callable[[], da
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
         append_staged(tx, HEADERS, stage_claims(tx, batch, small_batch=True), clock())
+        for table in (FACT_CLAIM, DEAD_LETTERS):
+            tx.compact(table)
 
     return transactional_sink(claims, warehouse, "load_claims", apply_batch)
 

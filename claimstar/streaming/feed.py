@@ -13,7 +13,7 @@ from claimstar.functions.dates import year_month
 from claimstar.operators.combine import union_all
 from claimstar.operators.incremental import restrict_to, skip_loaded
 from claimstar.operators.temporal import latest_per_key
-from claimstar.plans.intake import distinct_deliveries, is_complete, set_aside
+from claimstar.plans.intake import SET_ASIDE, distinct_deliveries, is_complete, set_aside
 from claimstar.quality.checks import with_verdict
 from claimstar.reports.business import TREND_MONTHS
 from claimstar.reports.measures import monthly_totals, months_before, with_moving_averages
@@ -51,14 +51,15 @@ def _once_per_delivery(
     feed: DataFrame, store: TableStore, name: str, *consumers: Callable[[Transaction, DataFrame], object]
 ) -> DataStreamWriter:
     """Hand each delivery to the consumers once, however far apart its copies arrive."""
-    seen = Table(f"{name}_seen", "delivery_id bigint NOT NULL")
+    seen = Table(f"{name}_seen", "delivery_id bigint NOT NULL", lookup_key=("delivery_id",))
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
         repeated = tx.matching(seen, batch, ["delivery_id"])
         with stage(skip_loaded(distinct_deliveries(batch), repeated, ["delivery_id"])) as fresh:
             writes = [partial(consumer, tx, fresh) for consumer in consumers]
             in_parallel(tx.spark, [*writes, partial(tx.append, seen, fresh)])
-        tx.compact(seen)
+        for table in (seen, SET_ASIDE):
+            tx.compact(table)
 
     return transactional_sink(feed, store, name, apply_batch)
 

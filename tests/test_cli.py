@@ -33,6 +33,7 @@ def test_a_warehouse_is_built_reported_on_repaired_and_queried(run, tmp_path):
     assert "top_providers_yoy: 1 rows" in nights[0]
     assert "denials_by_specialty: 0 rows" in nights[0]
 
+    assert "MISSING_MEMBER" in run("report", warehouse=warehouse, name="dlq_summary", as_of="2026-07-06")
     assert run("recover", source=source, warehouse=warehouse) == "headers: 1 of 1 recovered\nlines: 1 of 1 recovered\n"
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table(CLAIMS.ddl, [claim("streamed")]), tmp_path / "inbox" / "1.parquet")
@@ -43,6 +44,8 @@ def test_a_warehouse_is_built_reported_on_repaired_and_queried(run, tmp_path):
     statement = "SELECT sum(paid_amount) AS paid FROM mv_monthly_claims_summary"
     assert "|300.00|" in run("sql", warehouse=warehouse, statement=statement)
     assert "Oak" in run("report", warehouse=warehouse, name="top_providers_yoy", as_of="2026-07-06")
+    assert "|2026-01 " in run("serve", warehouse=warehouse, report="monthly_volume_moving_avg", as_of="2026-07-06")
+    assert run("report", warehouse=warehouse, name="dlq_backlog", as_of="2026-07-06").count("LOADED") == 2
     assert run("unused", warehouse=warehouse).count("/fact_claim/") == 3
 
 

@@ -44,6 +44,7 @@ FULLY_STATED = [
     reports.nightly_reporting_run,
     quality.quality_report,
     quality.dlq_summary,
+    quality.dlq_backlog_report,
     quality.paid_over_allowed_claims,
     quality.load_reconciliation,
     quality.high_water_mark_audit,
@@ -90,6 +91,7 @@ SORTED_BY = {
     reports.provider_ytd_cumulative: ["provider_name", "full_date"],
     quality.quality_report: ["check_name"],
     quality.dlq_summary: ["error_count"],
+    quality.dlq_backlog_report: ["error_count"],
 }
 
 # Jobs with surrogate keys, whose values SQL cannot state: each key and the columns that it stands for.

@@ -10,10 +10,12 @@ import pytest
 
 from claimstar.operators.constraints import ConstraintViolation
 from claimstar.plans import history, jobs, replay
-from claimstar.plans.facts import high_water_mark
 from claimstar.plans.layout import CLUSTERING, cluster_facts
 from claimstar.plans.load import init_warehouse, load_warehouse
 from claimstar.plans.run import LoadMetrics
+from claimstar.quality import checks, load_audits
+from claimstar.reports.business import diagnosis_category_spend
+from claimstar.reports.lines import drill_through
 from claimstar.schemas.star import (
     DEAD_LETTERS,
     DIM_MEMBER,
@@ -24,7 +26,7 @@ from claimstar.schemas.star import (
     FACT_CLAIM_LINE,
 )
 from tests.rows import claim, line, member, network_row, one_of_each, plan_row, provider
-from tests.support import assert_same_rows, settings, source_of, stated_result, texts, tuples
+from tests.support import assert_same_rows, settings, source_of, stated_result, texts, tuples, write_source
 
 SPAN = ("effective_start", "effective_end", "is_current")
 
@@ -71,6 +73,61 @@ def test_a_provider_without_history_is_out_of_network_from_each_run_date(load, s
     ]
 
 
+def test_a_new_specialty_writes_that_providers_versions_and_an_unchanged_source_none(load, store):
+    changed = [provider(specialty="Skin"), provider("P2")]
+    runs = [(6, [provider(), provider("P2")]), (7, changed), (8, changed)]
+    assert [load(day, DIM_PROVIDER, providers=providers)[0].loaded for day, providers in runs] == [3, 2, 0]
+    assert len(store.snapshot().folders(DIM_PROVIDER)) == 2
+    assert texts(store.read(DIM_PROVIDER).where("provider_id = 'P1'"), "specialty", *SPAN) == [
+        ("Heart", "2025-01-01", "2024-12-31", False),
+        ("Skin", "2025-01-01", "9999-12-31", True),
+    ]
+
+
+def test_a_placeholder_date_does_not_widen_the_calendar(spark, tmp_path):
+    claims = [claim(day, service_date=day) for day in ("2000-01-01", "2019-05-05", "2026-01-01", "9999-12-31")]
+    days = jobs.dim_date_load(spark, write_source(tmp_path, claims=claims))
+    assert texts(days, "min(full_date)", "max(full_date)") == [("2019-01-01", "2030-12-31")]
+
+
+def test_unknown_codes_are_told_from_a_listed_code_named_like_the_placeholder(load, store):
+    load(
+        6,
+        FACT_CLAIM_LINE,
+        procedure_codes=[{"procedure_code": "N/A", "description": "listed", "category": "odd jobs"}],
+        diagnosis_codes=[{"diagnosis_code": "N/A", "description": "listed", "chapter": "last"}],
+        claims=[claim()],
+        claim_lines=[
+            line("C1", n, procedure_code=code, diagnosis_code=code) for n, code in enumerate(["N/A", None, "?"])
+        ],
+    )
+    warehouse = store.snapshot()
+    described = texts(drill_through(warehouse), "line_number", "procedure_category", "icd_chapter")
+    assert described == [(0, "odd jobs", "last"), (1, "N/A", "N/A"), (2, "N/A", "N/A")]
+    # The reports that go by key see all three lines under the not-applicable row.
+    assert texts(
+        diagnosis_category_spend(warehouse, date(2026, 7, 6)), "icd_chapter", "total_paid"
+    ) == [("last", "300.00")]
+    assert texts(checks.orphan_procedure_codes(warehouse)) == [(3, 0, 3)]
+
+
+def test_a_retry_updates_the_reason_and_rejects_alone_leave_the_mark(spark, load, store):
+    rows = {
+        "member_plan_history": [plan_row(effective_date="2024-01-01"), plan_row(2, plan_id="B")],
+        "claims": [claim(service_date="2024-06-01")],
+    }
+    load(6, FACT_CLAIM, **rows)
+    assert store.snapshot().high_water_mark(FACT_CLAIM) == date(1970, 1, 1)
+    assert texts(
+        load_audits.dlq_backlog(store.snapshot()), "first_error", "latest_outcome"
+    ) == [("MISSING_MEMBER",) * 2]
+    source = source_of(spark, **one_of_each(**rows))
+    with store.transaction() as tx:
+        history.extend_dimensions(tx, source)
+        replay.replay_headers(tx, source)
+    assert texts(load_audits.open_letters(store.snapshot()), "error_type") == [("MISSING_PROVIDER",)]
+
+
 def test_a_source_with_a_member_twice_fails_the_load(load, store):
     with pytest.raises(ConstraintViolation, match="single_current"):
         load(6, DIM_MEMBER, members=[member(), member(state="QB")])
@@ -218,7 +275,7 @@ def test_a_replay_recovers_rows_once_and_keeps_keys_mark_and_other_letters(spark
     kept = store.read(DEAD_LETTERS)
     assert set(tuples(kept)) < letters
     assert texts(kept.select("claim_id", replay.letter_line_number())) == [("lost", 1), ("lost", None), ("older", 2)]
-    assert high_water_mark(store.snapshot(), FACT_CLAIM) == date(2026, 7, 6)
+    assert store.snapshot().high_water_mark(FACT_CLAIM) == date(2026, 7, 6)
     with pytest.raises(ValueError, match="facts point to"), store.transaction() as tx:
         history.rebuild_dim_member(tx, source)
 

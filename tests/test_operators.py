@@ -44,6 +44,7 @@ def test_child_keys_of_neighbouring_parents_do_not_collide(spark):
 )
 def test_a_table_is_cut_down_to_a_small_or_large_batch(spark, monkeypatch, limit, exactly, expected):
     monkeypatch.setattr("claimstar.operators.combine.BROADCAST_ROWS", limit)
+    monkeypatch.setattr("claimstar.operators.incremental.POINT_LOOKUPS", limit)
     batch = frame(spark, "id bigint", [(6,), (3,), (3,), (None,)])
     assert sorted(n for (n,) in tuples(restrict_to(batch, ["id"], exactly)(spark.range(10)))) == expected
 

@@ -5,7 +5,7 @@ from datetime import date
 from claimstar.defaults import AS_OF
 from claimstar.plans.load import scratch_warehouse
 from claimstar.quality import checks, load_audits
-from claimstar.reports import business, summaries
+from claimstar.reports import business, jobs, summaries
 from claimstar.schemas.star import DEAD_LETTERS, FACT_CLAIM
 from tests.support import UncheckedWarehouse, frame, texts
 
@@ -128,6 +128,24 @@ def test_reports_are_the_same_from_their_stored_summaries(spark, store, odd_dir)
     assert texts(rates) == texts(business.member_utilization_by_plan(warehouse, AS_OF))
 
 
+def test_reports_served_after_each_load_equal_those_from_the_facts(spark, odd_dir, monkeypatch):
+    refresh, loaded = summaries.refresh_summaries, {}
+
+    def remember(store, as_of):
+        loaded[as_of] = store.snapshot()
+        refresh(store, as_of)
+
+    monkeypatch.setattr(summaries, "refresh_summaries", remember)
+    served = spark.createDataFrame(jobs.reports_from_summaries(spark, odd_dir).toArrow())
+    assert len(loaded) == 2
+    for as_of, warehouse in loaded.items():
+        for name in summaries.SERVED_REPORTS:
+            direct = getattr(business, name)(warehouse, as_of)
+            assert texts(
+                served.where(f"as_of = '{as_of}' AND report_name = '{name}'"), *direct.columns
+            ) == texts(direct)
+
+
 def test_every_check_finds_its_fault(spark):
     current = {"is_current": True, "effective_start": "2026-01-01"}
     warehouse = UncheckedWarehouse(

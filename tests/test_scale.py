@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimstar.analytics import jobs as analytics
 from claimstar.defaults import AS_OF
 from claimstar.operators.combine import splittable_join
+from claimstar.operators.graph import page_rank
 from claimstar.operators.keys import surrogate_keys
 from claimstar.operators.temporal import point_in_time_lookup, versions_from_history
 from claimstar.plans.facts import stage_claims, stage_lines
@@ -15,8 +17,11 @@ from claimstar.quality import jobs as quality
 from claimstar.reports.nightly import REPORTS
 from claimstar.runtime.execution import stage
 from claimstar.schemas.star import FACT_CLAIM_LINE
+from claimstar.schemas.table import Table
 from claimstar.sources.source import Source
-from tests.support import physical_plan, settings, tuples
+from claimstar.sources.store import LOOKUP_PAGE_ROWS
+from claimstar.streaming.claims import CLAIM_STATES
+from tests.support import frame, physical_plan, settings, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Thresholds at which a few hundred thousand rows are treated as billions would be.
@@ -100,7 +105,50 @@ def test_staging_broadcasts_only_what_is_bounded_or_counted(spark, warehouse, od
         monkeypatch.setattr("claimstar.operators.combine.BROADCAST_ROWS", source.claims.count() - 1)
         assert "BroadcastExchange" not in physical_plan(stage_lines(warehouse, source.claim_lines, source.claims))
         headers = physical_plan(stage_claims(warehouse, source.claims))
-    assert headers.count("BroadcastExchange") == headers.count("TakeOrderedAndProject")
+    assert "BroadcastExchange" not in headers
+
+
+def test_a_small_batch_reads_as_little_from_ten_times_the_state(spark, store):
+    def rows_read(stored):
+        states = spark.range(stored).selectExpr(
+            "format_string('C%07d', id) AS claim_id", "1 AS declared_lines", "1 AS lines_seen", "1 AS lines_paid"
+        )
+        store.replace(CLAIM_STATES, states.withColumn("state", F.lit("COMPLETE")).repartition(8))
+        batch = frame(spark, "claim_id string", [("C0000001",), (f"C{stored - 2:07d}",)])
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            known = store.snapshot().matching(CLAIM_STATES, batch, ["claim_id"])
+            assert len(known.collect()) == 2
+        return known._jdf.queryExecution().executedPlan().collectLeaves().head().longMetric("numOutputRows").value()
+
+    assert max(rows_read(20_000), rows_read(200_000)) <= 2.5 * LOOKUP_PAGE_ROWS
+
+
+def test_a_small_append_shuffles_no_stored_keys(spark, store):
+    table, context = Table("ids", "id string NOT NULL", unique=(("id",),)), spark.sparkContext
+    store.replace(table, spark.range(200_000).selectExpr("sha1(string(id)) AS id"))
+    context.setLocalProperty("spark.jobGroup.id", "append")
+    with store.transaction() as tx:
+        tx.append(table, frame(spark, table.ddl, [("0",), ("g",)]))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), spark._jsc.sc().statusStore()
+    stages = [stage for job in tracker.getJobIdsForGroup("append") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages) < 100
+
+
+@pytest.mark.parametrize("lane_links", [2, 1000])
+def test_page_rank_moves_only_scores(spark, monkeypatch, lane_links):
+    plans, checkpoint = [], type(spark.range(0)).checkpoint
+    monkeypatch.setattr("claimstar.operators.combine.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("claimstar.operators.graph.LANE_LINKS", lane_links)
+    monkeypatch.setattr(
+        type(spark.range(0)), "checkpoint", lambda df: plans.append(physical_plan(df)) or checkpoint(df)
+    )
+    links = spark.range(25).selectExpr("id div 5 AS source", "id % 5 AS target", "1L AS weight")
+    with settings(spark, NO_BROADCASTS):
+        scores = tuples(page_rank(links, spark.range(5).toDF("node"), iterations=2), "score")
+    assert [score for (score,) in scores] == pytest.approx([0.2] * 5)
+    assert "Exchange" not in plans[-1].split("SortMergeJoin")[1].split("InMemoryTableScan")[0]
 
 
 @pytest.mark.parametrize(

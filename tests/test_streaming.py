@@ -68,6 +68,17 @@ def test_a_batch_that_crashes_takes_effect_exactly_once(spark, store, inbox, mon
     assert texts(store.read(DEAD_LETTERS), "claim_id", "error_type") == [("C2", "MISSING_PROVIDER")]
 
 
+def test_a_long_stream_keeps_few_folders(spark, store, inbox, monkeypatch):
+    monkeypatch.setattr("claimstar.sources.store.MAX_BATCHES", 2)
+    now, headers = datetime(2026, 7, 6), inbox(CLAIMS)
+    load_warehouse(spark, source_of(spark, **one_of_each()), store.root, now, FACT_CLAIM.parents.values())
+    for number in range(3):
+        headers.deliver(claim(f"good {number}"), claim(f"bad {number}", member_id="?"))
+    catch_up(claims.load_claims(headers.stream, store, lambda: now))
+    for table in (FACT_CLAIM, DEAD_LETTERS):
+        assert (store.read(table).count(), len(store.snapshot().folders(table))) == (3, 1)
+
+
 def test_a_checkpoint_that_is_behind_its_tables_stops_the_stream(store, inbox):
     with store.transaction() as tx:
         tx.progress["stream:maintain_versions"] = 5
