@@ -1,4 +1,7 @@
-"""Invented histories for real member and provider lists, so that an extract discloses no true ones."""
+"""Invented histories for real member and provider lists, so that an extract discloses no true ones.
+
+Each has the declared columns of the table that it stands in for, and a row counts as written on its first day.
+"""
 
 from collections.abc import Mapping
 from datetime import date
@@ -10,7 +13,10 @@ from pyspark.sql import functions as F
 from claimstar.functions.claims import IN_NETWORK, OUT_OF_NETWORK
 from claimstar.functions.draws import draw, uniform_date, uniform_integer
 from claimstar.operators.combine import union_all
+from claimstar.operators.keys import surrogate_keys
 from claimstar.operators.sampling import assign_from_lookup, assign_weighted, independent_samples, sample_exact
+from claimstar.schemas.source import MEMBER_PLAN_HISTORY, PROVIDER_NETWORK_HISTORY
+from claimstar.schemas.table import Table
 
 # The share of providers that is drawn for each year.
 YEARLY_QUOTAS = {
@@ -41,11 +47,13 @@ def network_history(providers: DataFrame, quotas: Mapping[int, int | Fraction],
     tossed = assign_weighted(
         sampled, ["sample_year", "provider_id"], "network_status", {IN_NETWORK: 1, OUT_OF_NETWORK: 1}, seed
     )
-    return tossed.selectExpr(
+    dated = tossed.selectExpr(
         "provider_id",
         f"if(sample_year = {min(quotas)}, '{IN_NETWORK}', network_status) AS network_status",
         "sample_date AS effective_date",
+        "date(NULL) AS end_date",
     )
+    return _as_source_rows(dated, PROVIDER_NETWORK_HISTORY, "provider_id")
 
 
 def plan_history(members: DataFrame, plans: DataFrame, with_earlier_plan: int | Fraction, seed: int) -> DataFrame:
@@ -58,4 +66,9 @@ def plan_history(members: DataFrame, plans: DataFrame, with_earlier_plan: int |
     )
     periods = union_all([earlier, members.selectExpr("member_id", "enrollment_date AS effective_date")])
     planned = assign_from_lookup(periods, ["member_id", "effective_date"], "plan_id", plans, seed)
-    return planned.select("member_id", "plan_id", "effective_date", "end_date")
+    return _as_source_rows(planned, MEMBER_PLAN_HISTORY, "member_id")
+
+
+def _as_source_rows(rows: DataFrame, table: Table, owner: str) -> DataFrame:
+    keyed = surrogate_keys(rows, table.key, [owner, "effective_date"])
+    return table.conform(keyed.withColumn("updated_at", F.col("effective_date")))

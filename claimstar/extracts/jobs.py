@@ -6,12 +6,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.defaults import LAST_CLOSED_DAY, SEED
+from claimstar.defaults import AS_OF, LAST_CLOSED_DAY, SEED
 from claimstar.extracts import codes, histories
+from claimstar.extracts.claims import write_invented_claims
 from claimstar.functions.draws import draw, uniform_integer
+from claimstar.functions.money import total
 from claimstar.operators import expansion, sampling
 from claimstar.schemas.source import DIAGNOSIS_CODES, LINE_SHARES, PROCEDURE_CODES
 from claimstar.sources.source import Source
+from claimstar.sources.store import TableStore
 
 # The chance of each review group, and the most days after processing on which a review falls.
 REVIEW_GROUPS = {"A": 0.60, "B": 0.36, "C": 0.04}
@@ -72,3 +75,13 @@ def network_history(
 ) -> DataFrame:
     """Mask the network history: a dated random status for each year's sample of providers."""
     return histories.network_history(Source(spark, source_dir).providers, histories.YEARLY_QUOTAS, last_day, seed)
+
+
+def synthetic_claims_extract(spark: SparkSession, source_dir: str, as_of: date = AS_OF, seed: int = SEED) -> DataFrame:
+    """Store loadable claims and lines with drawn values. Returns each header with its lines' count and payments."""
+    with TableStore.in_scratch(spark, "extract").transaction() as tx:
+        extract = write_invented_claims(tx, Source(spark, source_dir), as_of, seed)
+    lines = extract.claim_lines.groupBy("claim_id").agg(
+        F.expr("count(*) AS stored_lines"), total("paid_amount").alias("lines_paid")
+    )
+    return extract.claims.drop("denial_reason", "updated_at").join(lines, "claim_id")

@@ -6,11 +6,14 @@ over more rows. Draws with different labels are independent.
 """
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimstar.functions.money import AMOUNT
+
 
 def draw(key: Sequence[Column | str], seed: int, label: str) -> Column:
     """A uniformly distributed 64-bit integer for each value of ``key``."""
@@ -32,6 +35,12 @@ def uniform_date(drawn: Column, first: Column, last: Column) -> Column:
     return F.date_add(first, uniform_integer(drawn, 0, F.datediff(last, first)))
 
 
+def uniform_amount(drawn: Column, low: Decimal | int, high: Decimal | int) -> Column:
+    """Turn a draw into an amount of money from ``low`` to ``high``, both included, to the cent."""
+    cents = F.pmod(drawn, F.lit(int(100 * (high - low)) + 1)) + int(100 * low)
+    return (cents * Decimal("0.01")).cast(AMOUNT)
+
+
 def weighted_choice(drawn: Column, choices: Mapping[object, float] | Sequence[tuple[object, float]]) -> Column:
     """Turn a draw into one of ``choices``, each as likely as its weight.
 

@@ -101,7 +101,7 @@ def test_masked_codes_are_uniform_and_independent(spark, odd_dir):
 
 def test_an_invented_plan_history_meets_each_enrollment(spark, odd_dir):
     enrolled = dict(tuples(run_sql(odd_dir, "SELECT member_id, enrollment_date FROM members")))
-    rows = tuples(jobs.plan_history(spark, odd_dir))
+    rows = tuples(jobs.plan_history(spark, odd_dir), "member_id", "plan_id", "effective_date", "end_date")
     assert sorted((member, start) for member, _, start, end in rows if end is None) == sorted(enrolled.items())
     earlier = {member: (start, end) for member, _, start, end in rows if end is not None}
     assert len(earlier) == len(rows) - len(enrolled) == len(enrolled) // 2
@@ -112,7 +112,7 @@ def test_an_invented_plan_history_meets_each_enrollment(spark, odd_dir):
 
 
 def test_an_invented_network_history_starts_in_network(spark, sample_dir):
-    rows = tuples(jobs.network_history(spark, sample_dir))
+    rows = tuples(jobs.network_history(spark, sample_dir), "provider_id", "network_status", "effective_date")
     assert {status for _, status, day in rows if day.year == 2023} == {"In-Network"}
     later = Counter(status for _, status, day in rows if day.year > 2023)
     assert_near(later, dict.fromkeys(["In-Network", "Out-of-Network"], later.total() / 2))
