@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,27 +93,36 @@ def train_chain(
     """
     examples = spill(_draw_examples(docs, labels, categories, max_examples, folds), "examples")
     terms, offered = _pick_terms(examples, len(categories), max_terms, folds)
-    table = examples.select("fold", "labels", _describe(F.col("text"), terms).alias("text")).toArrow().flatten()
+    described = examples.select("fold", "labels", _describe(F.col("text"), terms).alias("text"))
+    weights = _fit_links(described.toArrow().flatten(), offered, penalty)
+    # Arrow would keep the sample's memory for the rest of the application.
+    pa.default_memory_pool().release_unused()
+    return ClassifierChain(tuple(categories), terms, weights)
+
+
+def _fit_links(table: pa.Table, offered: np.ndarray, penalty: float) -> np.ndarray:
+    """Fit one category after another to the described examples, and return the chain's weights."""
+    links, folds, terms = offered.shape[0], offered.shape[1] - 1, offered.shape[2]
 
     def matrix(name: str, width: int) -> np.ndarray:
         return table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width).T
 
     everyone, fold = np.arange(table.num_rows), table["fold"].to_numpy()
     features: list[Feature] = [(everyone, values) for values in matrix("text.shape", _SHAPES)]
-    features += _by_term(table["text.terms"].combine_chunks(), table["text.strengths"].combine_chunks(), len(terms))
-    weights = np.zeros((len(categories), len(features) + len(categories)))
+    features += _by_term(table["text.terms"], table["text.strengths"], terms)
+    weights = np.zeros((links, len(features) + links))
 
-    for link, truth in enumerate(matrix("labels", len(categories))):
+    for link, truth in enumerate(matrix("labels", links)):
         out_of_fold = np.zeros(table.num_rows)
         # The fold numbered ``folds`` is empty: leaving it out gives the model that is kept.
-        for left_out in range(0 if link + 1 < len(categories) else folds, folds + 1):
+        for left_out in range(0 if link + 1 < links else folds, folds + 1):
             of_terms = np.where(offered[link, left_out], penalty, np.inf)
             penalties = np.concatenate([[0], np.full(_SHAPES - 1, penalty), of_terms, np.full(link, penalty)])
             fitted, chances = fit_logistic(features, penalties, truth, ~np.isnan(truth) & (fold != left_out))
             out_of_fold[fold == left_out] = chances[fold == left_out]
         weights[link, : len(fitted)] = fitted
         features.append((everyone, out_of_fold))
-    return ClassifierChain(tuple(categories), terms, weights)
+    return weights
 
 
 def _draw_examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], most: int, folds: int) -> DataFrame:
@@ -219,9 +229,9 @@ def _describe(text: Column, terms: np.ndarray) -> Column:
     return describe(text)
 
 
-def _by_term(terms_by_row: pa.ListArray, strengths_by_row: pa.ListArray, count: int) -> list[Feature]:
-    terms = terms_by_row.flatten().to_numpy()
+def _by_term(terms_by_row: pa.ChunkedArray, strengths_by_row: pa.ChunkedArray, count: int) -> list[Feature]:
+    terms = pc.list_flatten(terms_by_row).to_numpy()
     order, cuts = np.argsort(terms, kind="stable"), np.cumsum(np.bincount(terms, minlength=count))
-    rows = np.split(terms_by_row.value_parent_indices().to_numpy()[order], cuts)
-    strengths = np.split(strengths_by_row.flatten().to_numpy()[order], cuts)
-    return list(zip(rows, strengths, strict=True))[:count]
+    rows = np.repeat(np.arange(len(terms_by_row), dtype=np.int32), pc.list_value_length(terms_by_row).to_numpy())
+    strengths = pc.list_flatten(strengths_by_row).to_numpy()
+    return list(zip(np.split(rows[order], cuts), np.split(strengths[order], cuts), strict=True))[:count]
