@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,15 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def count_by_number(rows: DataFrame, number: Column, numbers: int, weight: Column | int = 1) -> np.ndarray:
+    """Gather how many rows have each ``number`` from 0 up to ``numbers``. A row may stand for ``weight`` of them."""
+    weighted = rows.select(number.cast("int").alias("number"), F.lit(weight).alias("weight"))
+    counted = weighted.groupBy("number").agg(F.sum("weight").alias("count")).toArrow()
+    counts = np.zeros(numbers, np.int64)
+    counts[counted["number"].to_numpy()] = counted["count"].to_numpy()
+    return counts
+
+
 def unused_name(df: DataFrame, stem: str) -> str:
     """Return a name for a working column that ``df`` does not have."""
     taken = {column.lower() for column in df.columns}

@@ -1,12 +1,19 @@
 """Exact links between similar sets. A table of sets has a number ``doc`` and an array of distinct ``elements``."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstar.llm.frames import spill
+from claimstar.llm.frames import count_by_number, spill
 from claimstar.operators.combine import splittable_join
 from claimstar.operators.graph import connected_components
 
+# Elements are counted in this many cells. Any common order gives exact links; a truer one gives fewer pairs.
+_RARITY_CELLS = 1 << 20
+
 
 def confirm_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Keep the pairs ``a``, ``b`` whose intersection is at least ``percent`` in 100 of their union."""
@@ -25,12 +32,15 @@ def connect_crowd(sets: DataFrame, percent: int) -> DataFrame:
     which gathers a family of near copies in one step. That leaves the pairs across components whose
     remaining elements could still be enough.
     """
-    fronts = spill(_leading_elements(sets, percent), "fronts")
-    hubs = fronts.groupBy("element").agg(F.expr("min(struct(size - remaining, doc)).doc AS hub"))
-    spokes = splittable_join(fronts, hubs, ["element"]).where("doc <> hub").selectExpr("doc AS a", "hub AS b")
+    leading = spill(_leading_elements(sets, percent), "fronts")
+    hubs = leading.groupBy("element").agg(
+        F.expr("min(struct(size - remaining, doc)).doc AS hub"), F.expr("count(*) AS sets")
+    )
+    fronts = splittable_join(leading, hubs.where("sets > 1"), ["element"])
+    spokes = fronts.where("doc <> hub").selectExpr("doc AS a", "hub AS b")
     components = connected_components(confirm_pairs(spokes.distinct(), sets, percent))
 
-    fronts = fronts.join(components.withColumnRenamed("node", "doc"), "doc", "left")
+    fronts = leading.join(components.withColumnRenamed("node", "doc"), "doc", "left")
     fronts = spill(fronts.withColumn("component", F.coalesce("component", "doc")), "fronts")
     bridges = confirm_pairs(_pairs_across_components(fronts, percent), sets, percent)
     return components.selectExpr("node AS a", "component AS b").unionByName(bridges)
@@ -41,17 +51,33 @@ def _enough(overlap: str, size_a: str, size_b: str, percent: int) -> str:
 
 
 def _leading_elements(sets: DataFrame, percent: int) -> DataFrame:
-    """Return each shared ``element`` that can be a set's first in common with a similar one.
+    """Return each ``element`` that can be a set's first in common with a similar one.
 
-    ``remaining`` counts the set's elements from that one on.
+    ``remaining`` counts the set's elements from that one on. With the counts in a table of fixed size,
+    every set is put in order where it lies.
     """
-    elements = sets.selectExpr("doc", "size(elements) AS size", "elements").selectExpr(
-        "doc", "size", "explode(elements) AS element"
+
+    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = batch["elements"].flatten().to_numpy() % _RARITY_CELLS
+            yield pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "count"])
+
+    partial = sets.select("elements").mapInArrow(count_cells, "cell long, count long")
+    counts = count_by_number(partial, F.col("cell"), _RARITY_CELLS, weight=F.col("count")).astype(np.float32)
+
+    @F.arrow_udf("array<long>")
+    def front(arrays: pa.Array) -> pa.Array:
+        fronts = []
+        for each in (array.values.to_numpy() for array in arrays):
+            rarest_first = each[np.lexsort((each, counts[each % _RARITY_CELLS]))]
+            fronts.append(rarest_first[: len(each) * (100 - percent) // 100 + 1])
+        return pa.array(fronts, pa.list_(pa.int64()))
+
+    ordered = sets.select(
+        "doc", F.size("elements").alias("size"), front.asNondeterministic()("elements").alias("front")
     )
-    shared = splittable_join(elements, elements.groupBy("element").count().where("count > 1"), ["element"])
-    remaining = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("count"), "element"))
-    ranked = shared.select("doc", "size", "element", remaining.alias("remaining"))
-    return ranked.where(f"100L * remaining >= {percent}L * size")
+    placed = ordered.selectExpr("doc", "size", "posexplode(front) AS (position, element)")
+    return placed.selectExpr("doc", "size", "element", "size - position AS remaining")
 
 
 def _pairs_across_components(fronts: DataFrame, percent: int) -> DataFrame:

@@ -15,10 +15,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimstar.llm.frames import unused_name
+from claimstar.llm.frames import count_by_number, unused_name
 from claimstar.llm.words import count_up
 
 # Waves keep the arcs that come first from always filling the shards.
@@ -73,7 +73,7 @@ def assign_shards(
     def arc_of(positions: pa.Array) -> pa.Array:
         return pa.array(ring.arcs(positions.to_numpy()))
 
-    waves = np.maximum(-(-_sizes(rows, arc_of(position), len(ring.tokens)) // cell_rows), LEAST_WAVES)
+    waves = np.maximum(-(-count_by_number(rows, arc_of(position), len(ring.tokens)) // cell_rows), LEAST_WAVES)
     first_cells = np.cumsum(waves) - waves
 
     @F.arrow_udf("long")
@@ -81,7 +81,7 @@ def assign_shards(
         arcs = ring.arcs(positions.to_numpy())
         return pa.array(first_cells[arcs] + arrivals.to_numpy() * waves[arcs] // _ARRIVAL_TIMES)
 
-    sizes = _sizes(rows, cell_of(position, arrival), waves.sum())
+    sizes = count_by_number(rows, cell_of(position, arrival), waves.sum())
     moves = _walk_ring(ring, waves, sizes, capacities(int(sizes.sum()), shards, slack))
 
     cell, rank, move = (unused_name(rows, name) for name in ("_cell", "_rank", "_move"))
@@ -110,13 +110,6 @@ def capacities(rows: int, shards: int, slack: float) -> list[int]:
     return [rows // shards + (shard < rows % shards) for shard in range(shards)]
 
 
-def _sizes(rows: DataFrame, group: Column, groups: int) -> np.ndarray:
-    counted = rows.select(group.alias("group")).groupBy("group").count().toArrow()
-    sizes = np.zeros(groups, np.int64)
-    sizes[counted["group"].to_numpy()] = counted["count"].to_numpy()
-    return sizes
-
-
 def _walk_ring(ring: Ring, waves: np.ndarray, sizes: np.ndarray, limits: list[int]) -> pa.Table:
     """Return the moves: ranks ``start`` up to ``end`` of ``cell`` go to ``shard``, from ``slot`` on."""
     arcs = np.repeat(np.arange(len(waves)), waves)
