@@ -25,7 +25,10 @@ def decide(tree: Split | bool, row: Sequence[float]) -> bool:
 
 
 def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int, leaf_size: int) -> Split | bool:
-    """Split greedily by Gini impurity. Ties go to the first feature, and a tied or empty leaf says no."""
+    """Split greedily by Gini impurity. Ties go to the first feature, and a tied or empty leaf says no.
+
+    A subtree is pruned unless it puts more rows right than it has splits, so single odd rows make no rule.
+    """
     count, positives = len(labels), int(labels.sum())
     majority = 2 * positives > count
     if depth == 0 or positives in (0, count):
@@ -44,4 +47,20 @@ def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int, leaf_size: int)
     threshold = float(values[feature, at : at + 2].mean())
     below = rows[:, feature] <= threshold
     branches = [grow_tree(rows[side], labels[side], depth - 1, leaf_size) for side in (below, ~below)]
-    return branches[0] if branches[0] == branches[1] else Split(int(feature), threshold, *branches)
+    tree = Split(int(feature), threshold, *branches)
+    right = sum(decide(tree, row) == label for row, label in zip(rows.tolist(), labels.tolist(), strict=True))
+    return tree if right - max(positives, count - positives) > _splits(tree) else majority
+
+
+def grow_by_category(rows: np.ndarray, labels: np.ndarray, feature: int, depth: int, leaf_size: int) -> Split | bool:
+    """Part the few values of ``feature`` first, so that a rule learnt for one is never applied to another."""
+    values = np.unique(rows[:, feature])
+    if len(values) < 2:
+        return grow_tree(rows, labels, depth, leaf_size)
+    least = rows[:, feature] == values[0]
+    branches = (grow_by_category(rows[side], labels[side], feature, depth, leaf_size) for side in (least, ~least))
+    return Split(feature, float(values[:2].mean()), *branches)
+
+
+def _splits(tree: Split | bool) -> int:
+    return 0 if isinstance(tree, bool) else 1 + _splits(tree.low) + _splits(tree.high)

@@ -6,9 +6,9 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import pairwise
 
 FEATURES = (
-    "furniture",
     "region",
     "link_density",
     "words",
@@ -20,7 +20,7 @@ FEATURES = (
 )
 
 # Tags by their part in a page: without content, running on within a line, never shown as text, around
-# the article, able to hold the article, ended by their next sibling, and headings.
+# the article, and able to hold the article.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small span strike strong "
@@ -29,21 +29,38 @@ _INLINE = frozenset(
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_FURNITURE = frozenset("address aside dialog footer header menu nav".split())
+_FURNITURE = frozenset("address aside dialog footer header menu".split())
 _CONTAINERS = frozenset("article center div form main section td".split())
-_SELF_ENDING = frozenset("a dd dt li option p td th tr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_HEADINGS = {f"h{level}": level for level in range(1, 7)}
+# The open elements that a start tag ends, innermost first.
+_IMPLIED_ENDS = {
+    **{tag: (tag,) for tag in ("a", "li", "option", "p")},
+    **dict.fromkeys(("dd", "dt"), ("dd", "dt")),
+    **dict.fromkeys(("td", "th"), ("td", "th")),
+    "tr": ("td", "th", "tr"),
+}
 
-# Words in a class, id or role that name something other than the article.
+_NAMING_ATTRIBUTES = ("class", "id", "role", "aria-label")
+# Words in those attributes that name something other than the article, unless they describe a layout or a topic.
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has.)(?<!with.)(?<!no.)(?:(?:ads?|alert|banner|bio|byline|complementary|contentinfo|copyright|cta|"
+    r"(?<![a-z])(?<!has.)(?<!with.)(?<!no.)(?<!tag-)(?<!category-)"
+    r"(?:(?:ads?|alert|banner|bio|byline|complementary|contentinfo|copyright|cta|"
     r"dialog|disqus|foot|gdpr|header|legal|login|masthead|menu|meta|modal|nav|overlay|pager|popup|rail|repl(?:y|ies)|"
     r"respond|search|share|sharing|side|signup|social|tags|toolbar|topbar)(?![a-z])|advert|breadcrumb|comment(?!ary)|"
     r"consent|cookie|disclaimer|discussion|footer|navbar|navigation|newsletter|notice|pagination|promo|recommend|"
-    r"related|sidebar|sponsor|subscri|widget)"
+    r"related|sidebar|sponsor|subscri|widget|ad(?:box|sby|sense|slot|unit))"
 )
+_ARTICLE_NAME = re.compile(r"(?<![a-z])(?:article|entry|post|story)(?![a-z])")
+# A heading that opens the readers' comments.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+|reader|user) (?:comments?|repl(?:y|ies)|responses?)|comments(?: \(\d+\))?|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+_ALPHANUMERIC = re.compile(r"\w")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WORD_BREAK = re.compile(r"(?<=[a-z])(?=[A-Z])")
+# A block of this many words reads as a sentence and not as a label.
+_LONG_BLOCK = 12
 
 
 @dataclass(eq=False)
@@ -51,6 +68,7 @@ class _Element:
     tag: str
     parent: _Element | None
     named_furniture: bool = False
+    named_article: bool = False
     declares_main: bool = False
     unseen: bool = False
     linked: bool = False
@@ -70,6 +88,11 @@ class _Block:
     words: int
     link_density: float
     element: _Element
+    inline_furniture: bool
+
+    @property
+    def furniture(self) -> bool:
+        return self.inline_furniture or self.element.furniture
 
 
 class _Page(HTMLParser):
@@ -82,7 +105,7 @@ class _Page(HTMLParser):
         self._open, self._open_tags = self.elements[:], Counter()
         # For each open element, the nearest one that is not inline.
         self._boxes = self.elements[:]
-        self._pieces, self._linked_words = [], 0
+        self._pieces, self._linked_words, self._furniture_words = [], 0, 0
         # Browsers read marked sections as comments, where this parser may raise.
         self.feed(html.replace("<![", "<!_["))
         self.close()
@@ -98,23 +121,33 @@ class _Page(HTMLParser):
                 self.handle_endtag("p")
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        if tag in _SELF_ENDING and tag in (self._open[-1].tag, self._boxes[-1].tag):
-            self.handle_endtag(tag)
+        for ended in _IMPLIED_ENDS.get(tag, ()):
+            if ended in (self._open[-1].tag, self._boxes[-1].tag):
+                self.handle_endtag(ended)
         parent, given = self._open[-1], {name: value or "" for name, value in attrs}
         element = _Element(tag, parent, declares_main=tag in ("article", "main"))
         element.unseen = parent.unseen or tag in _UNSEEN
-        element.linked = parent.linked or (tag == "a" and "href" in given)
+        element.linked = parent.linked or (tag == "a" and "href" in given and not self._is_own_link(given["href"]))
         if given:
             element.unseen |= "hidden" in given or bool(_HIDDEN_STYLE.search(given.get("style", "")))
-        if given and tag not in _INLINE:
-            names = _WORD_BREAK.sub("-", " ".join(given.get(name, "") for name in ("class", "id", "role"))).lower()
-            element.named_furniture = bool(_FURNITURE_NAME.search(names))
             element.declares_main |= given.get("role") in ("article", "main") or given.get("itemprop") == "articleBody"
+            names = " ".join(given[name] for name in _NAMING_ATTRIBUTES if name in given)
+            # In a listing, names such as "comment" only colour the code.
+            if names and not (self._open_tags["pre"] or self._open_tags["code"]):
+                names = _WORD_BREAK.sub("-", names).lower()
+                element.named_furniture = bool(_FURNITURE_NAME.search(names)) and not _is_anchor(tag, given)
+                element.named_article = bool(_ARTICLE_NAME.search(names))
+        element.named_furniture |= parent.named_furniture and parent.tag in _INLINE
         self.elements.append(element)
         self._open.append(element)
         self._boxes.append(self._boxes[-1] if tag in _INLINE or element.unseen else element)
         self._open_tags[tag] += 1
 
+    def _is_own_link(self, target: str) -> bool:
+        """Whether a link that starts here is that of a heading to its own section or article."""
+        box = self._boxes[-1].tag
+        return (box in _HEADINGS and target.startswith("#")) or (box == "h1" and self._open_tags["article"] > 0)
+
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE and tag not in _UNSEEN and tag != "br":
             self._end_block()
@@ -128,47 +161,78 @@ class _Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
+        element = self._open[-1]
+        if not element.unseen:
             self._pieces.append(data)
-            if self._open[-1].linked:
+            if element.linked:
                 self._linked_words += len(data.split())
+            if element.named_furniture and element.tag in _INLINE:
+                self._furniture_words += len(data.split())
 
     def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
-            link_density = min(self._linked_words / len(words), 1.0)
-            self.blocks.append(_Block(" ".join(words), len(words), link_density, self._boxes[-1]))
-        self._pieces, self._linked_words = [], 0
+            linked = self._linked_words
+            # The bars and dots between the links of a menu are no words.
+            link_density = linked / max(sum(map(bool, map(_ALPHANUMERIC.search, words))), linked) if linked else 0.0
+            all_furniture = self._furniture_words >= len(words)
+            self.blocks.append(_Block(" ".join(words), len(words), link_density, self._boxes[-1], all_furniture))
+        self._pieces, self._linked_words, self._furniture_words = [], 0, 0
+
+
+def _is_anchor(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an element's only name is the id that a heading gets from its own words."""
+    return tag in _HEADINGS and attributes.keys() == {"id"}
 
 
 def describe_blocks(html: str) -> tuple[list[str], list[tuple[float, ...]]]:
     """Return the text and the ``FEATURES`` of each block of a page.
 
-    ``furniture`` says whether the markup calls the block a menu, a comment or the like. ``region`` is 1 in the
-    element with the page's prose, -1 outside it, and 0 on a page that has no such element.
+    ``region`` is 1 in the element with the page's prose, and -1 outside it and in furniture: what the markup calls
+    a menu, a comment or the like. On a page without such an element it is 1 from the headline to the last long
+    block, and 0 around them. ``heading`` is a heading's level. Furniture is no block's neighbour.
     """
     page = _Page(html)
     _mark_furniture(page)
+    counts = [(0.0, 0), *((block.link_density, block.words) for block in page.blocks if not block.furniture), (0.0, 0)]
+    features, passed = [], 0
+    for block, region in zip(page.blocks, _regions(page), strict=True):
+        previous = counts[passed]
+        passed += not block.furniture
+        own = (-1 if block.furniture else region, block.link_density, block.words)
+        features.append((*own, *previous, *counts[passed + 1], _HEADINGS.get(block.element.tag, 0)))
+    return [block.text for block in page.blocks], features
+
+
+def _regions(page: _Page) -> list[int]:
     main = _main_element(page)
+    if main.parent is None:
+        own = [(at, block) for at, block in enumerate(page.blocks) if not block.furniture and block.link_density < 1]
+        long = [at for at, block in own if block.words >= _LONG_BLOCK and block.element.container is main]
+        prose = long or [at for at, _ in own if len(own) == len(page.blocks)]
+        first = next((at for at, block in own if block.element.tag == "h1"), min(prose, default=len(page.blocks)))
+        last = max([first, *prose])
+        return [int(first <= at <= last) for at in range(len(page.blocks))]
+
     inside = {main}
+    # Without a headline of its own, a section is one of several that make up the article.
+    in_sections = main.tag == "section" and not main.holds_headline
     for element in page.elements:
-        if element.parent in inside:
+        if element.parent in inside or (in_sections and element.tag == "section" and element.parent is main.parent):
             inside.add(element)
-
-    counts = [(0.0, 0), *((block.link_density, block.words) for block in page.blocks), (0.0, 0)]
-    features = []
-    for at, block in enumerate(page.blocks):
-        element = block.element
-        within = element in inside or (element.tag == "h1" and not main.holds_headline)
-        region = 0 if main.parent is None else 1 if within else -1
-        neighbours = (*counts[at], *counts[at + 2])
-        features.append((element.furniture, region, *counts[at + 1], *neighbours, element.tag in _HEADINGS))
-    return [block.text for block in page.blocks], features
+    return [
+        1 if block.element in inside or (block.element.tag == "h1" and not main.holds_headline) else -1
+        for block in page.blocks
+    ]
 
 
 def _mark_furniture(page: _Page) -> None:
+    first_children = {element for before, element in pairwise(page.elements) if element.parent is before}
     for block in page.blocks:
-        block.element.words += block.words
-        block.element.holds_headline |= block.element.tag == "h1" and block.link_density < 1
+        element = block.element
+        element.words += block.words
+        element.holds_headline |= element.tag == "h1" and block.link_density < 1
+        if element in first_children and element.tag in _HEADINGS and _COMMENTS_HEADING.fullmatch(block.text):
+            element.parent.named_furniture = True
     body = page.elements[0]
     for element in reversed(page.elements[1:]):
         parent = element.parent
@@ -181,10 +245,11 @@ def _mark_furniture(page: _Page) -> None:
     for element in page.elements[1:]:
         parent = element.parent
         wraps_page = element.holds_main or (element.holds_headline and 2 * element.words > body.words)
-        heads_article = element.holds_headline and parent.in_main
+        heads_article = element.holds_headline and (parent.in_main or parent.named_article or element.named_article)
         replies = element.tag == "article" and parent.article is not None and parent.article.holds_headline
+        # A form may enclose the whole page, and so may a menu whose end tag is missing.
         by_tag = element.tag in _FURNITURE or replies
-        by_name = (element.named_furniture or element.tag == "form") and not wraps_page
+        by_name = (element.named_furniture or element.tag in ("form", "nav")) and not wraps_page
         element.furniture = parent.furniture or ((by_tag or by_name) and not heads_article)
         element.article = parent.article or (element if element.tag == "article" else None)
         element.in_main = parent.in_main or element.declares_main
@@ -196,7 +261,7 @@ def _main_element(page: _Page) -> _Element:
     body, prose, headlined = page.elements[0], Counter(), set()
     for block in page.blocks:
         element, container = block.element, block.element.container
-        if element.furniture or block.link_density == 1:
+        if block.furniture or block.link_density == 1:
             continue
         words = 1 if element.tag in _HEADINGS else block.words * (1 - block.link_density)
         prose[container] += words

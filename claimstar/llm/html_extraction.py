@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.llm.decision_tree import Split, decide, grow_tree
+from claimstar.llm.decision_tree import Split, decide, grow_by_category
 from claimstar.llm.html_blocks import FEATURES, describe_blocks
 
 # In the bundled pages, this sign begins each block of the article.
@@ -57,7 +57,8 @@ def train_block_tree(
         .take(max_blocks)
     )
     features = np.array([example.features for example in examples]).reshape(-1, len(FEATURES))
-    return grow_tree(features, np.array([example.keep for example in examples], bool), depth, leaf_size)
+    labels = np.array([example.keep for example in examples], bool)
+    return grow_by_category(features, labels, FEATURES.index("region"), depth, leaf_size)
 
 
 def labelled_pages(spark: SparkSession) -> DataFrame:

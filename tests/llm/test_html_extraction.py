@@ -1,17 +1,22 @@
 """The pages here are made up for the test, and none is among those that the tree is trained on."""
 
 import html
+import random
 import re
 
+import numpy as np
 import pytest
 
+from claimstar.llm.decision_tree import Split, grow_tree
 from claimstar.llm.html_extraction import extract_main_text, labelled_pages, train_block_tree
 from claimstar.llm.jobs import page_texts, read_table
 from tests.llm.corpora import documents, results
+from tests.llm.layouts import WRAPPERS, random_page
 from tests.support import tuples
 
 LONG = "The keeper climbed the stairs every evening to wind the clockwork that turned the great lens until morning."
-ARTICLE = f"<h1>The light</h1><p>{LONG}</p><p>It never failed.</p><p>{LONG} See <a href='/l'>the log</a>.</p>"
+BODY = f"<p>{LONG}</p><p>It never failed.</p><p>{LONG} See <a href='/l'>the log</a>.</p>"
+ARTICLE = f"<h1>The light</h1>{BODY}"
 TEXT = f"The light {LONG} It never failed. {LONG} See the log."
 MENU = "<ul><li><a href='/'>Home</a></li><li><a href='/x'>Other things</a></li></ul>"
 CHATTER = "<p>What a fine piece, and it reminds me of a holiday that we once had by the sea in the rain.</p>"
@@ -27,6 +32,20 @@ LAYOUTS = {
         <section class=replies><article>{CHATTER}</article></section></article>{MENU}</main>""",
     "unseen": f"""<article>{ARTICLE}<script>a='</p>x'</script>
         <p hidden>{LONG}</p><form>{CHATTER}</form><!-- {LONG} --></article>""",
+    "flat with furniture": f"<div class=cookies>{CHATTER}</div>{MENU}{ARTICLE}<aside>{CHATTER}</aside><footer>{LONG}",
+    "sections": f"""{MENU}<h1>The light</h1><section><p>{LONG}</section>
+        <section><h2>It never failed.</h2><p>{LONG} See the log.</section>""",
+    "inline adverts": f"""<article>{ARTICLE}<span class=ad>Buy <b>now</b></span>
+        <div aria-label=Advertisement>{LONG}</div><ins class=adslot>Sale</ins></article>""",
+    "own header": f"{MENU}<div class=post><header><h1>The light</h1></header>{BODY}</div><div>{CHATTER}</div>",
+    "topic classes": f"""<article class='category-social tag-cookies'><h2>The light</h2>{BODY}</article>
+        <div class=comments>{CHATTER * 5}</div>""",
+    "comments by heading": f"<div>{ARTICLE}<div><h3>3 Comments</h3>{CHATTER * 3}</div></div>",
+    "linked headline": f"{MENU}<article><h1><a href='/light'>The light</a></h1>{BODY}</article>",
+    "box of links": f"<article>{ARTICLE}<div><h3>See also</h3>{MENU}</div></article>",
+    "menu with bars": f"<div><p><a href=/a>Home</a> | <a href=/b>News</a> | <a href=/c>About</a></p>{ARTICLE}</div>",
+    "open cells": f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td>{LONG}</table>",
+    "open menu": f"<nav>{MENU}<article>{ARTICLE}</article>",
 }
 
 
@@ -45,6 +64,27 @@ def test_the_article_is_found_in_unseen_layouts(extract):
     assert dict(zip(LAYOUTS, extract(enumerate(LAYOUTS.values())), strict=True)) == dict.fromkeys(LAYOUTS, TEXT)
 
 
+@pytest.mark.parametrize("wrapper", WRAPPERS)
+def test_held_out_pages_of_random_parts_are_extracted_exactly(extract, wrapper):
+    rng = random.Random(wrapper)
+    pages, articles = zip(*(random_page(rng, wrapper) for _ in range(200)), strict=True)
+    assert sum(found == article for found, article in zip(extract(enumerate(pages)), articles, strict=True)) >= 196
+
+
+def test_names_that_only_look_like_furniture_drop_nothing(extract):
+    page = """<article><h1>Notes</h1><h2 id=related-work><a href=#related-work>Related work</a></h2>
+        <pre><span class=comment># count</span></pre><p>An <span class=legal>act</span> of 1890</p></article>"""
+    assert extract([(1, page), (2, "<p>Hello."), (3, LONG)]) == [
+        "Notes Related work # count An act of 1890", "Hello.", LONG
+    ]
+
+
+def test_a_few_odd_labels_make_no_rule():
+    rows = np.arange(40.0).reshape(-1, 1)
+    labels = (rows[:, 0] >= 20) ^ np.isin(rows[:, 0], [7, 8, 31])
+    assert grow_tree(rows, labels, depth=8, leaf_size=1) == Split(0, 19.5, False, True)
+
+
 def test_references_white_space_and_inline_markup(extract):
     page = "<article><h1> Fish &amp;\n chips </h1><p>H<sub>2</sub>O<br>caf&eacute;&#33; <b>&lt;b&gt;<p><![if x]>end"
     assert extract([(1, page)]) == ["Fish & chips H2O café! <b> end"]
