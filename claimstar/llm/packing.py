@@ -12,11 +12,11 @@ from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.llm.frames import Corpus, spill
-from claimstar.llm.tokens import token_count
+from claimstar.llm.tokens import token_count, token_ids
 
 
 def pack_documents(docs: DataFrame, capacity: int = 2048, vocabulary: str | None = None) -> DataFrame:
@@ -25,10 +25,35 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, vocabulary: str | None
     Texts that differ only in case are one cluster. A null text counts as empty, so it takes one token.
     See :func:`pack_best_fit` for the result.
     """
-    text = F.coalesce("text", F.lit(""))
-    length = token_count(text, vocabulary) + 1
-    items = docs.select("doc_id", "source", F.xxhash64(F.lower(text)).alias("cluster_id"), length.alias("n_tokens"))
-    return pack_best_fit(items, capacity)
+    length = token_count(F.col("text"), vocabulary) + 1
+    return pack_best_fit(docs.select("doc_id", "source", _cluster_id(), length.alias("n_tokens")), capacity)
+
+
+def token_sequences(docs: DataFrame, capacity: int = 2048, vocabulary: str | None = None) -> DataFrame:
+    """Pack like :func:`pack_documents`, and return the sequences themselves, ready for a data loader.
+
+    Each has its ``bin_id``, its unpadded ``tokens``, and the ``doc_ids`` and ``offsets`` of its pieces, by which
+    attention can be kept within a piece. Texts are tokenized once. Repeated rows and rows without an id are
+    each packed, a null text is a lone end mark, and an empty table gives no sequences.
+    """
+    corpus = Corpus.of(docs, ties=["text", "source"])
+    tokens = token_ids(F.col("text"), vocabulary).alias("tokens")
+    encoded = corpus.rows.select(F.col(corpus.key).alias("doc"), "doc_id", "source", _cluster_id(), tokens)
+    encoded = spill(encoded.withColumn("n_tokens", F.size("tokens")), "tokens")
+
+    places = pack_best_fit(encoded.withColumn("doc_id", F.col("doc")), capacity)
+    starts = F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(capacity))
+    cut = F.transform(starts, lambda at: F.struct(at.alias("start"), F.slice("tokens", at + 1, capacity).alias("ids")))
+    pieces = encoded.select("doc", "doc_id", F.inline(cut))
+    placed = pieces.join(places.selectExpr("doc_id AS doc", "start", "bin_id", "offset"), ["doc", "start"])
+    bins = placed.groupBy("bin_id").agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS pieces"))
+    return bins.selectExpr(
+        "bin_id", "flatten(pieces.ids) AS tokens", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets"
+    )
+
+
+def _cluster_id() -> Column:
+    return F.xxhash64(F.lower(F.coalesce("text", F.lit("")))).alias("cluster_id")
 
 
 def pack_best_fit(items: DataFrame, capacity: int, pool_size: int = 4096) -> DataFrame:

@@ -1,11 +1,13 @@
-"""Counting tokens with a published byte-pair vocabulary."""
+"""Splitting text into tokens with a published byte-pair vocabulary."""
 
 import base64
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
@@ -24,12 +26,11 @@ def token_count(text: Column, vocabulary: str | None = None) -> Column:
     ``vocabulary`` is a ``.tiktoken`` file, by default the one in the folder that ``TOKENIZER_DIR`` names. It is
     read where the application starts and travels with the tasks.
     """
-    listing = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_VOCABULARY).read_bytes()
+    listing = _read_vocabulary(vocabulary)
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, listing.splitlines())}
-        encoding = tiktoken.Encoding("counting", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoding = _encoding(listing)
         for texts in batches:
             counts = [sum(len(encoding.encode_ordinary(part)) for part in _parts(each.as_py() or "")) for each in texts]
             yield pa.array(counts, pa.int64())
@@ -37,6 +38,32 @@ def token_count(text: Column, vocabulary: str | None = None) -> Column:
     return count(text)
 
 
+def token_ids(text: Column, vocabulary: str | None = None) -> Column:
+    """The tokens that :func:`token_count` counts, and then an end mark: the first id past the vocabulary."""
+    listing = _read_vocabulary(vocabulary)
+
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoding = _encoding(listing)
+
+        def ids(text: str) -> np.ndarray:
+            return np.fromiter(chain(*map(encoding.encode_ordinary, _parts(text)), [encoding.n_vocab]), np.int32)
+
+        for texts in batches:
+            yield pa.array([ids(each.as_py() or "") for each in texts], pa.list_(pa.int32()))
+
+    return encode(text)
+
+
+def _read_vocabulary(path: str | None) -> bytes:
+    return Path(path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_VOCABULARY).read_bytes()
+
+
+def _encoding(listing: bytes) -> tiktoken.Encoding:
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, listing.splitlines())}
+    return tiktoken.Encoding("listed", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def _parts(text: str) -> Iterator[str]:
     start = 0
     if len(text) > LONGEST_RUN:

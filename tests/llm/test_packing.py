@@ -5,8 +5,8 @@ from collections import Counter, defaultdict
 from tokenizers import Tokenizer
 
 from claimstar.llm.jobs import packed_sequences, read_table
-from claimstar.llm.packing import best_fit, pack_best_fit, pack_documents
-from tests.llm.corpora import documents
+from claimstar.llm.packing import best_fit, pack_best_fit, pack_documents, token_sequences
+from tests.llm.corpora import documents, random_words
 from tests.support import frame, tuples
 
 
@@ -63,3 +63,22 @@ def test_the_job_packs_the_tokens_of_the_sample_tightly(spark, sample_dir):
     bins, tokens = valid_bins(packed_sequences(spark, sample_dir), 2048)
     assert tokens == {doc_id: len(tokenizer.encode(text, add_special_tokens=False)) + 1 for doc_id, text in texts}
     assert tokens.total() > 0.98 * 2048 * len(bins)
+
+
+def test_sequences_hold_every_piece_of_every_row(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng, capacity = random.Random(3), 64
+    rows = [(doc_id, " ".join(random_words(rng, rng.randrange(40)))) for doc_id in range(60)]
+    rows += [(60, None), (61, "the cat"), (61, "The Cat"), (61, "the cat"), (None, " cat" * 5000)]
+    expected = Counter()
+    for doc_id, text in rows:
+        ids = (*tokenizer.encode(text or "", add_special_tokens=False).ids, tokenizer.token_to_id("<|endoftext|>"))
+        expected.update((doc_id, ids[start : start + capacity]) for start in range(0, len(ids), capacity))
+
+    found = Counter()
+    for _, tokens, doc_ids, offsets in tuples(token_sequences(documents(spark, rows), capacity)):
+        assert len(tokens) <= capacity and doc_ids.count(61) <= 1
+        ends = [*offsets[1:], len(tokens)]
+        found.update((doc_id, tuple(tokens[at:end])) for doc_id, at, end in zip(doc_ids, offsets, ends, strict=True))
+    assert found == expected
+    assert token_sequences(documents(spark, [])).collect() == []
