@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from claimstar.plans.load import load_warehouse
 from claimstar.quality.checks import quality_report
 from claimstar.reports import business
-from claimstar.reports.summaries import refresh_monthly_summary
+from claimstar.reports.summaries import (
+    MEMBER_MONTH_SNAPSHOT,
+    MONTHLY_SUMMARY,
+    PROVIDER_DAILY_SUMMARY,
+    refresh_summaries,
+)
 from claimstar.runtime.execution import in_parallel
 from claimstar.schemas.table import Table
 from claimstar.sources.store import Snapshot, TableStore
@@ -26,24 +31,40 @@ REPORTS: dict[str, Callable[[Snapshot, date], DataFrame]] = {
     "quality_report": lambda warehouse, _: quality_report(warehouse),
 }
 
+# The outputs that need no pass of their own over the tables once the summaries are fresh.
+_FROM_SUMMARIES: dict[str, Callable[[Snapshot, date], DataFrame]] = {
+    "member_utilization_by_plan": lambda warehouse, as_of: business.member_utilization_by_plan(
+        warehouse, as_of, starts=warehouse.read(MEMBER_MONTH_SNAPSHOT)
+    ),
+    "provider_ytd_cumulative": lambda warehouse, as_of: business.provider_ytd_cumulative(
+        warehouse, as_of, days=warehouse.read(PROVIDER_DAILY_SUMMARY)
+    ),
+    **dict.fromkeys(
+        ["monthly_volume_moving_avg", MONTHLY_SUMMARY.name],
+        lambda warehouse, _: warehouse.read(MONTHLY_SUMMARY).orderBy("year_month"),
+    ),
+}
+
 
 def run_nightly(spark: SparkSession, source_dir: str, output_dir: str, as_of: date) -> dict[str, DataFrame]:
     """Load ``<output_dir>/warehouse`` and publish the reports on it in ``<output_dir>/reports``.
 
-    All outputs come from one state of the warehouse and replace the previous night's together. A
-    failed quality check is reported and stops nothing. Returns the outputs by name, read back.
+    The warehouse's summaries are refreshed first, and the reports that can use them do. All outputs come
+    from one state of the warehouse and replace the previous night's together. A failed quality check is
+    reported and stops nothing. Returns the outputs by name, read back.
     """
-    load_warehouse(spark, source_dir, f"{output_dir}/warehouse", datetime.combine(as_of, time()))
-    warehouse = TableStore(spark, f"{output_dir}/warehouse").snapshot()
+    store = TableStore(spark, f"{output_dir}/warehouse")
+    load_warehouse(spark, source_dir, store.root, datetime.combine(as_of, time()))
+    refresh_summaries(store, as_of)
+    warehouse, outputs = store.snapshot(), REPORTS | _FROM_SUMMARIES
 
     with TableStore(spark, f"{output_dir}/reports").transaction() as tx:
 
         def write_report(name: str) -> None:
-            report = REPORTS[name](warehouse, as_of)
+            report = outputs[name](warehouse, as_of)
             tx.replace(Table.like(name, report), report)
 
-        writes = [partial(write_report, name) for name in REPORTS]
-        in_parallel(spark, [*writes, partial(refresh_monthly_summary, tx, warehouse, as_of)])
+        in_parallel(spark, [partial(write_report, name) for name in outputs])
     return published_outputs(spark, output_dir)
 
 
