@@ -42,6 +42,29 @@ def dangling_values(rows: DataFrame, column: str, parent: DataFrame) -> DataFram
     return held.join(parent.select(column), column, "left_anti")
 
 
+def dangling_references(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Check several columns against their ``parents`` in one pass over ``rows`` and one shuffle. Nulls pass.
+
+    Returns the ``column_name``, the ``value`` as text and the ``count`` of each value that its parent lacks.
+    """
+    # Every reference becomes a row of its own in which the other columns are null, as they are for a parent's rows.
+    references = ", ".join(
+        ", ".join([f"'{column}'", *(other if other == column else "NULL" for other in parents)]) for column in parents
+    )
+    held = rows.selectExpr(f"stack({len(parents)}, {references}) AS (column_name, {', '.join(parents)})")
+    listed = (
+        parent.selectExpr(f"'{column}' AS column_name", column, "true AS listed") for column, parent in parents.items()
+    )
+    value = F.coalesce(*(F.col(column).cast("string") for column in parents))
+    return (
+        union_all([held, *listed])
+        .groupBy("column_name", *parents)
+        .agg(F.expr("count(*) AS count"), F.expr("any(listed) AS listed"))
+        .where(F.isnull("listed") & value.isNotNull())
+        .select("column_name", value.alias("value"), "count")
+    )
+
+
 def key_columns(table: Table) -> list[str]:
     """Return the columns by which :func:`enforce_keys` searches stored rows and parent tables."""
     return list(dict.fromkeys([*(key[0] for key in table.unique), *table.parents]))
@@ -66,31 +89,33 @@ def enforce_keys(
     def nearby(other: DataFrame, column: str) -> DataFrame:
         return other.where(F.col(column).between(*ranges[column])) if column in (ranges or {}) else other
 
-    found: list[tuple[str, Sequence[str], DataFrame]] = []
+    def named(values: DataFrame, key: Sequence[str], rule: str) -> DataFrame:
+        columns = ", ".join(key)
+        return values.selectExpr(f"'{columns} breaks {rule}' AS problem", f"string(struct({columns})) AS value", "count")
+
+    def candidates(column: str) -> DataFrame:
+        listed = nearby(read(table.parents[column]), column)
+        if stored is not None and few_enough_to_broadcast(count):
+            return listed.join(F.broadcast(rows.select(column)), column, "left_semi")
+        return listed
+
+    found = []
     for key in table.unique:
-        found.append(("unique", key, repeated_values(rows, key)))
+        found.append(named(repeated_values(rows, key), key, "unique"))
         if stored is not None:
             taken = nearby(stored, key[0]).join(broadcast_if_few(rows.select(*key), count), list(key), "left_semi")
-            found.append(("unique", key, taken.selectExpr(*key, "1L AS count")))
-    for column, parent in table.parents.items():
-        listed = nearby(read(parent), column)
-        if stored is not None and few_enough_to_broadcast(count):
-            listed = listed.join(F.broadcast(rows.select(column)), column, "left_semi")
-        found.append(("foreign_key", [column], dangling_values(rows, column, listed)))
+            found.append(named(taken.selectExpr(*key, "1L AS count"), key, "unique"))
+    if table.parents:
+        dangling = dangling_references(rows, {column: candidates(column) for column in table.parents})
+        found.append(dangling.selectExpr("column_name || ' breaks foreign_key' AS problem", "value", "count"))
     if table.versions_of:
         key = [table.versions_of]
         held = rows if stored is None else rows.unionByName(stored)
-        found.append(("single_current", key, repeated_values(held.where("is_current"), key)))
+        found.append(named(repeated_values(held.where("is_current"), key), key, "single_current"))
     if not found:
         return
 
-    offenders = union_all(
-        values.selectExpr(
-            f"'{', '.join(key)} breaks {rule}' AS problem", f"string(struct({', '.join(key)})) AS value", "count"
-        )
-        for rule, key, values in found
-    )
-    summary = offenders.groupBy("problem").agg(F.sum("count"), F.min("value")).collect()
+    summary = union_all(found).groupBy("problem").agg(F.sum("count"), F.min("value")).collect()
     if summary:
         raise ConstraintViolation(
             table, [f"{problem} in {held} rows, such as {value}" for problem, held, value in sorted(summary)]

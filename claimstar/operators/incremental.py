@@ -10,7 +10,7 @@ from claimstar.operators.combine import broadcast_if_few, few_enough_to_broadcas
 
 # The mark of a table that has no rows yet.
 NO_MARK = date(1970, 1, 1)
-# A batch of up to this many rows hands its very keys to the scan of a stored table.
+# A batch hands this many of its keys one by one to the scan of a stored table, and the others as a range.
 POINT_LOOKUPS = 512
 
 
@@ -22,16 +22,19 @@ def past_mark(column: str, mark: date) -> Column:
 def restrict_to(batch: DataFrame, key: Sequence[str], exactly: bool = True) -> Callable[[DataFrame], DataFrame]:
     """Return a function that cuts a large table down to the rows whose ``key`` occurs in ``batch``.
 
-    For a small batch, a table that is sorted by the key is read only in the pages that may hold one of
-    its keys. Otherwise files outside the batch's range of keys are skipped, and unless the batch is large
-    the rest are filtered as they are read. A large batch takes a shuffle; without ``exactly`` that is left
-    out and other rows within the range remain, which suits a table that is about to be joined anyway.
+    A table that is sorted by the key is read only in the pages that may hold one of the batch's least keys,
+    and in the range of its other keys. Keys tend to grow with time, so late rows do not stretch that range.
+    Unless the batch is large, what is read is filtered on the spot. A large batch takes a shuffle; without
+    ``exactly`` that is left out and other rows within the range remain, which suits a table that is about to be
+    joined anyway.
     """
-    low, high, count = batch.selectExpr(f"min({key[0]})", f"max({key[0]})", "count(*)").first()
+    column = F.col(key[0])
+    high, count = batch.select(F.max(column), F.count("*")).first()
     wanted = broadcast_if_few(batch.select(*key).distinct(), count)
-    pushed_down = F.col(key[0]).between(low, high)
-    if count <= POINT_LOOKUPS:
-        pushed_down = F.col(key[0]).isin({value for (value,) in batch.select(key[0]).dropna().collect()})
+    least = [value for (value,) in batch.select(column).dropna().orderBy(column).take(POINT_LOOKUPS + 1)]
+    pushed_down = column.isin(set(least[:POINT_LOOKUPS]))
+    if len(least) > POINT_LOOKUPS:
+        pushed_down |= column.between(least[-1], high)
 
     def restrict(rows: DataFrame) -> DataFrame:
         nearby = rows.where(pushed_down)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimstar.analytics import jobs as analytics
 from claimstar.defaults import AS_OF
 from claimstar.operators.combine import splittable_join
+from claimstar.operators.constraints import dangling_references
 from claimstar.operators.graph import page_rank
 from claimstar.operators.keys import surrogate_keys
 from claimstar.operators.temporal import point_in_time_lookup, versions_from_history
@@ -108,19 +109,29 @@ def test_staging_broadcasts_only_what_is_bounded_or_counted(spark, warehouse, od
     assert "BroadcastExchange" not in headers
 
 
-def test_a_small_batch_reads_as_little_from_ten_times_the_state(spark, store):
+@pytest.mark.parametrize("recent", [1, 3000])
+def test_a_batch_with_a_late_claim_reads_as_little_from_ten_times_the_state(spark, store, recent):
     def rows_read(stored):
         states = spark.range(stored).selectExpr(
             "format_string('C%07d', id) AS claim_id", "1 AS declared_lines", "1 AS lines_seen", "1 AS lines_paid"
         )
         store.replace(CLAIM_STATES, states.withColumn("state", F.lit("COMPLETE")).repartition(8))
-        batch = frame(spark, "claim_id string", [("C0000001",), (f"C{stored - 2:07d}",)])
+        batch = frame(spark, "claim_id string", [(f"C{number:07d}",) for number in (1, *range(stored - recent, stored))])
         with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
             known = store.snapshot().matching(CLAIM_STATES, batch, ["claim_id"])
-            assert len(known.collect()) == 2
+            assert len(known.collect()) == recent + 1
         return known._jdf.queryExecution().executedPlan().collectLeaves().head().longMetric("numOutputRows").value()
 
-    assert max(rows_read(20_000), rows_read(200_000)) <= 2.5 * LOOKUP_PAGE_ROWS
+    assert max(rows_read(20_000), rows_read(200_000)) < recent + 2.5 * LOOKUP_PAGE_ROWS
+
+
+def test_all_references_are_checked_in_one_pass_and_one_shuffle(spark):
+    rows = spark.range(9).selectExpr("nullif(id % 3, 0) AS number", "if(id < 8, '1', 'x') AS code")
+    parents = {"number": frame(spark, "number bigint", [(2,), (2,)]), "code": frame(spark, "code string", [("1",)])}
+    dangling = dangling_references(rows, parents)
+    plan = physical_plan(dangling)
+    assert (plan.count("Range (0, 9"), plan.count("Exchange")) == (1, 1)
+    assert sorted(tuples(dangling)) == [("code", "x", 1), ("number", "1", 3)]
 
 
 def test_a_small_append_shuffles_no_stored_keys(spark, store):
