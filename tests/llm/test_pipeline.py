@@ -1,14 +1,17 @@
 """The corpus here, with its stand-in for an insult, is made up for the test."""
 
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from claimstar.llm.frames import spill
+from claimstar.runtime.scratch import materialize
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
 from tests.llm.corpora import random_words
-from tests.support import arrow_table, tuples
+from tests.support import arrow_table, settings, tuples
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long, toxic string, kept int",
@@ -52,5 +55,24 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, corpus_dir):
     assert {doc_id for (doc_id,) in tuples(STAGES[-1][1](spark, docs, corpus_dir), "doc_id")} == set(ids)
 
 
+def test_the_result_is_the_same_when_executors_lose_their_files_in_mid_job(spark, corpus_dir, monkeypatch):
+    expected = Counter(tuples(run(spark, corpus_dir)))
+    env, losses = spark._jvm.org.apache.spark.SparkEnv.get(), []
+
+    def write_after_a_loss(df, label):
+        """Run the shuffles and forget their output, so that the write must have them computed again."""
+        plan = df._jdf.queryExecution().toRdd()
+        env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+        losses.append(label)
+        rows = spark._jsparkSession.internalCreateDataFrame(plan, df._jdf.schema(), False)
+        return materialize(DataFrame(rows, spark), label)
+
+    monkeypatch.setattr("claimstar.llm.frames.materialize", write_after_a_loss)
+    monkeypatch.setattr("claimstar.operators.graph.materialize", write_after_a_loss)
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert Counter(tuples(run(spark, corpus_dir))) == expected
+    assert {name for name, _ in STAGES} <= set(losses)
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert run(spark, write_tables(tmp_path)).collect() == []
