@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from claimstar.catalog import JOBS
-from claimstar.plans import history, replay
+from claimstar.plans import history, replay, upkeep
 from claimstar.plans.layout import cluster_facts
 from claimstar.plans.load import init_warehouse, load_warehouse
 from claimstar.plans.run import CALENDAR
@@ -107,6 +107,13 @@ def recover(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{name}: {rows.where('error_type IS NULL').count()} of {rows.count()} recovered")
 
 
+def rekey(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repoint the claims whose member or provider version a backdated change has ended."""
+    with TableStore(spark, _published(spark, args).root).transaction() as tx:
+        moved = upkeep.rekey_claims(tx)
+    print(f"{moved} claims repointed")
+
+
 def cluster(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the facts so that filters skip more files."""
     with TableStore(spark, _published(spark, args).root).transaction() as tx:
@@ -147,6 +154,7 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], list[str]] =
     sql: ["warehouse", "statement", "rows"],
     refresh: ["warehouse", "as-of"],
     recover: ["source", "warehouse"],
+    rekey: ["warehouse"],
     cluster: ["warehouse"],
     stream: ["inbox", "warehouse", "every", "batch-bytes"],
     unused: ["warehouse"],

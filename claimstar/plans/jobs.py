@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.defaults import (
+    AS_OF,
     FEED_LOAD_TIME,
     FIRST_BUSINESS_DAY,
     LAST_CLOSED_DAY,
@@ -25,11 +26,11 @@ from claimstar.functions.dates import wall_time
 from claimstar.functions.money import total
 from claimstar.operators.combine import splittable_join, union_all
 from claimstar.operators.statistics import row_counts
-from claimstar.plans import copies, history, intake, replay
+from claimstar.plans import copies, history, intake, replay, upkeep
 from claimstar.plans.layout import cluster_facts
 from claimstar.plans.load import load_warehouse
 from claimstar.plans.run import LoadMetrics
-from claimstar.schemas.source import MEMBERS
+from claimstar.schemas.source import CLAIM_LINES, CLAIMS, MEMBERS
 from claimstar.schemas.star import (
     DEAD_LETTERS,
     DIM_DATE,
@@ -389,3 +390,51 @@ def claim_batch_validation(spark: SparkSession, source_dir: str) -> DataFrame:
         taken = intake.insert_if_valid(tx, source.claim_feed, source, FEED_LOAD_TIME)
     log.info("the batch was %s", "taken" if taken else "refused")
     return store.read(intake.BATCH_VIOLATIONS)
+
+
+def fact_claim_rekey(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load headers twice and repoint those that backdated changes stranded. Returns each with its versions."""
+    _, before = _two_loads(spark, source_dir, [FACT_CLAIM])
+    store = TableStore(spark, before.root)
+    with store.transaction() as tx:
+        log.info("repointed %d claims", upkeep.rekey_claims(tx))
+
+    prior = before.read(FACT_CLAIM).selectExpr("claim_id", "struct(claim_key, member_key, provider_key) AS prior")
+    members = store.read(DIM_MEMBER).selectExpr("member_key", "struct(*) AS member")
+    providers = store.read(DIM_PROVIDER).selectExpr("provider_key", "struct(*) AS provider")
+    claims = store.read(FACT_CLAIM).join(prior, "claim_id").join(members, "member_key").join(providers, "provider_key")
+    return claims.selectExpr(
+        "claim_key",
+        "prior.claim_key AS prior_key",
+        "claim_id",
+        "date(etl_loaded_at) AS load_date",
+        "member_key <> prior.member_key AS member_moved",
+        "member.effective_start AS member_start",
+        "member.plan_id",
+        "member.state",
+        "member.zip_code",
+        "provider_key <> prior.provider_key AS provider_moved",
+        "provider.effective_start AS provider_start",
+        "provider.network_status",
+        "total_paid",
+    )
+
+
+def claims_retention_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive the old claims that the warehouse holds in full. Returns where each claim and its lines now are."""
+    warehouse, store = _first_load(spark, source_dir, [FACT_CLAIM_LINE]), TableStore.in_scratch(spark, "source-copy")
+    with store.transaction() as tx:
+        copies.copy_source(tx, Source(spark, source_dir), upkeep.ARCHIVES)
+    with store.transaction() as tx:
+        log.info("archived %d claims", upkeep.archive_old_claims(tx, warehouse.snapshot(), AS_OF))
+
+    def everywhere(table: Table) -> DataFrame:
+        homes = {False: copies.SOURCE_COPIES[table], True: upkeep.ARCHIVES[table]}
+        return union_all(store.read(home).withColumn("archived", F.lit(archived)) for archived, home in homes.items())
+
+    counts = (F.expr("count_if(NOT archived) AS kept_lines"), F.expr("count_if(archived) AS archived_lines"))
+    claims = everywhere(CLAIMS).join(everywhere(CLAIM_LINES).groupBy("claim_id").agg(*counts), "claim_id", "left")
+    disposition = F.when(F.col("archived"), "ARCHIVED").when(upkeep.is_recent(AS_OF), "RECENT").otherwise("HELD")
+    return claims.fillna(0, ["kept_lines", "archived_lines"]).select(
+        "claim_id", disposition.alias("disposition"), "kept_lines", "archived_lines", "total_paid"
+    )

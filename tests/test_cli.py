@@ -32,6 +32,8 @@ def test_a_warehouse_is_built_reported_on_repaired_and_queried(run, tmp_path):
     assert nights[0] == nights[1]
     assert "top_providers_yoy: 1 rows" in nights[0]
     assert "denials_by_specialty: 0 rows" in nights[0]
+    assert "|2026-01 " in run("serve", warehouse=warehouse, report="monthly_volume_moving_avg", as_of="2026-07-06")
+    assert run("rekey", warehouse=warehouse) == "0 claims repointed\n"
 
     assert "MISSING_MEMBER" in run("report", warehouse=warehouse, name="dlq_summary", as_of="2026-07-06")
     assert run("recover", source=source, warehouse=warehouse) == "headers: 1 of 1 recovered\nlines: 1 of 1 recovered\n"

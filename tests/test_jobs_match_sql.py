@@ -23,6 +23,7 @@ FULLY_STATED = [
     plans.dlq_replay,
     plans.dlq_line_replay,
     plans.fact_layout,
+    plans.claims_retention_archive,
     plans.dim_provider_backfill,
     plans.member_type1_upsert,
     plans.claim_append_new,
@@ -103,6 +104,7 @@ KEYED = {
     plans.member_history_rebuild: {"member_key": ["member_id", "effective_start"]},
     plans.fact_claim_load: {"claim_key": ["claim_id"], "member_key": ["member_id"], "provider_key": ["provider_id"]},
     plans.fact_claim_incremental: {"claim_key": ["claim_id"]},
+    plans.fact_claim_rekey: {"claim_key": ["claim_id"], "prior_key": ["claim_id"]},
     plans.fact_claim_line_load: {"claim_line_key": ["claim_id", "claim_line_number"], "claim_key": ["claim_id"]},
     reports.provider_daily_summary: {"provider_key": ["provider_id"]},
 }
