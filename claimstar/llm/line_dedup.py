@@ -6,6 +6,7 @@ same position. Lines are indexed by their length and segments, and probe the ind
 slightly shorter lengths. Text is fetched only for the lines that meet another.
 """
 
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -54,7 +55,7 @@ def dedup_lines(docs: DataFrame, edits: int = 2, shortest: int = 24) -> DataFram
 
     Earlier means in a document with a smaller ``doc_id`` or further up in the same one, and is judged on
     the input. Lines end at line feeds. Lines under ``shortest`` characters only match when equal, since a
-    few edits make them other lines, and blank lines always stay.
+    few edits make them other lines, and lines of nothing but ASCII white space are blank and always stay.
 
     Adds ``n_lines`` (those not blank), ``n_exact`` (removed as equal to an earlier line) and ``n_near`` (the
     other removed ones). A null text stays null and has no lines. Of repeated rows one is the earlier, rows
@@ -100,7 +101,7 @@ def dedup_lines(docs: DataFrame, edits: int = 2, shortest: int = 24) -> DataFram
 
 
 def _is_blank(line: Column) -> Column:
-    return F.trim(line).isin("", "\r")
+    return F.ltrim(line, F.lit(string.whitespace)) == ""
 
 
 def _probe_index(lines: DataFrame, segments: list[str], keys: list[str]) -> DataFrame:

@@ -78,5 +78,10 @@ def test_odd_rows_and_very_long_texts(spark):
     ]
 
 
+def test_lines_of_any_white_space_stay(spark):
+    cleaned = dedup_lines(documents(spark, [(1, "\t"), (2, "\t"), (3, "\ta\r\n \t\r\n\ta\r\n \t\r")]))
+    assert results(cleaned, "text", "n_lines") == [("\t", 0), ("\t", 0), ("\ta\r\n \t\r\n \t\r", 2)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert results(dedup_lines(documents(spark, [])), "text") == []
