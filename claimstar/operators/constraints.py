@@ -90,8 +90,8 @@ def enforce_keys(
         return other.where(F.col(column).between(*ranges[column])) if column in (ranges or {}) else other
 
     def named(values: DataFrame, key: Sequence[str], rule: str) -> DataFrame:
-        columns = ", ".join(key)
-        return values.selectExpr(f"'{columns} breaks {rule}' AS problem", f"string(struct({columns})) AS value", "count")
+        names = ", ".join(key)
+        return values.selectExpr(f"'{names} breaks {rule}' AS problem", f"string(struct({names})) AS value", "count")
 
     def candidates(column: str) -> DataFrame:
         listed = nearby(read(table.parents[column]), column)

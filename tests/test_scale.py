@@ -116,7 +116,8 @@ def test_a_batch_with_a_late_claim_reads_as_little_from_ten_times_the_state(spar
             "format_string('C%07d', id) AS claim_id", "1 AS declared_lines", "1 AS lines_seen", "1 AS lines_paid"
         )
         store.replace(CLAIM_STATES, states.withColumn("state", F.lit("COMPLETE")).repartition(8))
-        batch = frame(spark, "claim_id string", [(f"C{number:07d}",) for number in (1, *range(stored - recent, stored))])
+        numbers = (1, *range(stored - recent, stored))
+        batch = frame(spark, "claim_id string", [(f"C{number:07d}",) for number in numbers])
         with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
             known = store.snapshot().matching(CLAIM_STATES, batch, ["claim_id"])
             assert len(known.collect()) == recent + 1

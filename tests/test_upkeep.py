@@ -14,7 +14,8 @@ from tests.support import source_of, texts
 
 def test_a_backdated_plan_takes_over_the_later_claims_once(spark, store):
     claims = [claim("early", service_date="2025-12-31"), claim("late", service_date="2026-01-01")]
-    load_warehouse(spark, source_of(spark, **one_of_each(claims=claims)), store.root, datetime(2026, 7, 6), [FACT_CLAIM])
+    source = source_of(spark, **one_of_each(claims=claims))
+    load_warehouse(spark, source, store.root, datetime(2026, 7, 6), [FACT_CLAIM])
     changed = one_of_each(member_plan_history=[plan_row(), plan_row(2, plan_id="B", effective_date="2026-01-01")])
     load_warehouse(spark, source_of(spark, **changed), store.root, datetime(2026, 7, 7), [DIM_MEMBER])
     before = store.snapshot()
