@@ -31,8 +31,8 @@ def restrict_to(batch: DataFrame, key: Sequence[str], exactly: bool = True) -> C
     column = F.col(key[0])
     high, count = batch.select(F.max(column), F.count("*")).first()
     wanted = broadcast_if_few(batch.select(*key).distinct(), count)
-    least = [value for (value,) in batch.select(column).dropna().orderBy(column).take(POINT_LOOKUPS + 1)]
-    pushed_down = column.isin(set(least[:POINT_LOOKUPS]))
+    least = [value for (value,) in batch.select(column).dropna().distinct().orderBy(column).take(POINT_LOOKUPS + 1)]
+    pushed_down = column.isin(least[:POINT_LOOKUPS])
     if len(least) > POINT_LOOKUPS:
         pushed_down |= column.between(least[-1], high)
 

@@ -109,14 +109,14 @@ def test_staging_broadcasts_only_what_is_bounded_or_counted(spark, warehouse, od
     assert "BroadcastExchange" not in headers
 
 
-@pytest.mark.parametrize("recent", [1, 3000])
-def test_a_batch_with_a_late_claim_reads_as_little_from_ten_times_the_state(spark, store, recent):
+@pytest.mark.parametrize(("late_lines", "recent"), [(1, 1), (1, 3000), (600, 1)])
+def test_a_batch_with_a_late_claim_reads_as_little_from_ten_times_the_state(spark, store, late_lines, recent):
     def rows_read(stored):
         states = spark.range(stored).selectExpr(
             "format_string('C%07d', id) AS claim_id", "1 AS declared_lines", "1 AS lines_seen", "1 AS lines_paid"
         )
         store.replace(CLAIM_STATES, states.withColumn("state", F.lit("COMPLETE")).repartition(8))
-        numbers = (1, *range(stored - recent, stored))
+        numbers = [1] * late_lines + list(range(stored - recent, stored))
         batch = frame(spark, "claim_id string", [(f"C{number:07d}",) for number in numbers])
         with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
             known = store.snapshot().matching(CLAIM_STATES, batch, ["claim_id"])
