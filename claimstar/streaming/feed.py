@@ -1,6 +1,6 @@
 """Streams of deliveries, which come repeated, out of order and in several versions per claim."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
@@ -36,13 +36,16 @@ DAILY_QUALITY = Table(
     passed bigint NOT NULL, failed bigint NOT NULL, pass_rate_pct decimal(5,2) NOT NULL, status string NOT NULL""",
 )
 
+KNOWN_MEMBERS = Table("known_members", "member_id string NOT NULL", lookup_key=("member_id",))
+KNOWN_PROVIDERS = Table("known_providers", "provider_id string NOT NULL", lookup_key=("provider_id",))
+
 # A table of its own, because a batch may take back only what this stream has put in.
 RUNNING_SUMMARY = Table("running_monthly_claims_summary", MONTHLY_SUMMARY.ddl)
 
-# The version of each delivered claim that the running summary currently includes.
+# The version of each claim that the running summary currently includes. One from before the feed has no delivery.
 COUNTED_VERSIONS = Table(
     "counted_versions",
-    "claim_id string NOT NULL, delivery_id bigint NOT NULL, service_date date NOT NULL, total_paid decimal(12,2)",
+    "claim_id string NOT NULL, delivery_id bigint, service_date date NOT NULL, total_paid decimal(12,2)",
     merge_key=("claim_id",),
 )
 
@@ -64,6 +67,11 @@ def _once_per_delivery(
     return transactional_sink(feed, store, name, apply_batch)
 
 
+def _replace_together(store: TableStore, contents: Mapping[Table, DataFrame]) -> None:
+    with store.transaction() as tx:
+        in_parallel(tx.spark, [partial(tx.replace, table, rows) for table, rows in contents.items()])
+
+
 def upsert_claims(feed: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep each claim's last usable version in ``latest_deliveries``. Incomplete ones are set aside."""
     return _once_per_delivery(feed, store, "upsert_claims", _keep_latest, partial(set_aside, required=CLAIMS.required))
@@ -84,12 +92,18 @@ def _keep_latest(tx: Transaction, deliveries: DataFrame) -> None:
 
 
 def monitor_quality(feed: DataFrame, members: DataFrame, providers: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Score each day's deliveries in ``daily_feed_quality``: known member and provider, and no overpayment."""
+    """Score each day's deliveries in ``daily_feed_quality``: known member and provider, and no overpayment.
+
+    The ids in ``members`` and ``providers`` are stored in order when this is called, so that a batch looks up
+    its own instead of scanning them all. Call it again to restart the stream with newer ones.
+    """
+    known = {KNOWN_MEMBERS: members, KNOWN_PROVIDERS: providers}
 
     def add_scores(tx: Transaction, deliveries: DataFrame) -> None:
         resolved = deliveries
-        for column, listed in {"member_id": members, "provider_id": providers}.items():
-            named = restrict_to(deliveries, [column], exactly=False)(listed)
+        for table in known:
+            (column,) = table.lookup_key
+            named = restrict_to(deliveries, [column], exactly=False)(tx.read(table))
             resolved = resolved.join(named.selectExpr(column, f"true AS known_{column}"), column, "left")
         checks = {
             "references_known": resolved.withColumn("passes", F.expr("known_member_id AND known_provider_id")),
@@ -112,21 +126,22 @@ def monitor_quality(feed: DataFrame, members: DataFrame, providers: DataFrame, s
         )
         tx.replace(DAILY_QUALITY, with_verdict(tallies))
 
+    _replace_together(store, known)
     return _once_per_delivery(feed, store, "monitor_quality", add_scores)
 
 
 def maintain_monthly_summary(feed: DataFrame, claims: DataFrame, store: TableStore, as_of: date) -> DataStreamWriter:
     """Keep the monthly trend current as deliveries add claims and replace those in ``claims``.
 
-    The summary is computed from ``claims`` once, when the store has none. After that a batch takes
-    back what each replaced version contributed and adds its successor. Repeated and outdated
-    deliveries replace nothing, so they need no record of their own. ``claims`` and ``as_of`` must
-    stay the same for the life of the store.
+    ``claims`` is read only if the store has no summary yet, to start it and to record what each claim
+    contributes. After that a batch looks up the versions that it replaces, takes them back and adds their
+    successors. Repeated and outdated deliveries replace nothing, so they need no record of their own.
+    ``as_of`` must stay the same for the life of the store.
     """
+    recent = F.col("service_date") >= months_before(as_of, TREND_MONTHS)
 
     def by_month(versions: DataFrame) -> DataFrame:
-        recent = versions.where(F.col("service_date") >= months_before(as_of, TREND_MONTHS))
-        return monthly_totals(recent.withColumn("year_month", year_month("service_date")))
+        return monthly_totals(versions.where(recent).withColumn("year_month", year_month("service_date")))
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
         usable = batch.where(is_complete(CLAIMS.required)).select(*COUNTED_VERSIONS.columns)
@@ -139,9 +154,7 @@ def maintain_monthly_summary(feed: DataFrame, claims: DataFrame, store: TableSto
             .where("last_id IS NULL OR delivery_id > last_id")
         )
         with stage(superseding) as changes:
-            originals = restrict_to(changes.where("last_id IS NULL"), ["claim_id"])(claims)
-            replaced = originals.select("service_date", "total_paid").unionByName(changes.select("last.*"))
-            taken_back = by_month(replaced).selectExpr(
+            taken_back = by_month(changes.select("last.*")).selectExpr(
                 "year_month", "-claim_count AS claim_count", "-paid_amount AS paid_amount"
             )
             months = (
@@ -159,5 +172,6 @@ def maintain_monthly_summary(feed: DataFrame, claims: DataFrame, store: TableSto
             )
 
     if not store.snapshot().holds(RUNNING_SUMMARY):
-        store.replace(RUNNING_SUMMARY, with_moving_averages(by_month(claims)))
+        originals = claims.where(recent).withColumn("delivery_id", F.lit(None))
+        _replace_together(store, {COUNTED_VERSIONS: originals, RUNNING_SUMMARY: with_moving_averages(by_month(claims))})
     return transactional_sink(feed, store, "maintain_monthly_summary", apply_batch)

@@ -155,6 +155,25 @@ def test_a_replaced_version_leaves_no_trace_whatever_the_batch_summary_holds(spa
         assert texts(store.read(feed.RUNNING_SUMMARY), "year_month", "claim_count", "paid_amount") == expected
 
 
+def test_no_batch_goes_back_to_the_source_tables(spark, store, inbox, tmp_path):
+    source, deliveries, tables = source_of(spark, **one_of_each() | {"claims": [claim()]}), inbox(CLAIM_FEED), {}
+    for name in ("claims", "members", "providers"):
+        pq.write_table(getattr(source, name).toArrow(), tmp_path / f"{name}.parquet")
+        tables[name] = spark.read.parquet(str(tmp_path / f"{name}.parquet"))
+    writers = [
+        feed.maintain_monthly_summary(deliveries.stream, tables["claims"], store, AS_OF),
+        feed.monitor_quality(deliveries.stream, tables["members"], tables["providers"], store),
+    ]
+    # The files are corrupted on purpose, so that any further scan of them fails.
+    for name in tables:
+        (tmp_path / f"{name}.parquet").write_bytes(b"")
+    deliveries.deliver(delivery(1, service_date="2026-03-01", total_paid=7))
+    for writer in writers:
+        catch_up(writer)
+    assert texts(store.read(feed.RUNNING_SUMMARY), "year_month", "paid_amount") == [("2026-03", "7.00")]
+    assert ("references_known", 1, 0) in texts(store.read(feed.DAILY_QUALITY), "check_name", "passed", "failed")
+
+
 def test_a_backdated_row_splits_a_version_and_its_correction_merges_it_again(store, inbox):
     rows = inbox(PROVIDER_NETWORK_HISTORY)
     writer = network.maintain_versions(rows.stream, store)
