@@ -17,6 +17,7 @@ FEATURES = (
     "next_link_density",
     "next_words",
     "heading",
+    "sentence",
 )
 
 # Tags by their part in a page: without content, running on within a line, never shown as text, around
@@ -29,7 +30,7 @@ _INLINE = frozenset(
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_FURNITURE = frozenset("address aside dialog footer header menu".split())
+_FURNITURE = frozenset("address aside dialog fieldset footer header label menu".split())
 _CONTAINERS = frozenset("article center div form main section td".split())
 _HEADINGS = {f"h{level}": level for level in range(1, 7)}
 # The open elements that a start tag ends, innermost first.
@@ -40,7 +41,9 @@ _IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-_NAMING_ATTRIBUTES = ("class", "id", "role", "aria-label")
+_NAMING_ATTRIBUTES = ("class", "id", "role", "aria-label", "itemprop")
+# A name such as "comments-open" tells the state of the page, and not what the element is.
+_STATE_NAME = re.compile(r"(?<!\S)\S+[-_](?:open|closed|enabled|disabled|allowed)(?!\S)")
 # Words in those attributes that name something other than the article, unless they describe a layout or a topic.
 _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(?<!has.)(?<!with.)(?<!no.)(?<!tag-)(?<!category-)"
@@ -56,6 +59,8 @@ _COMMENTS_HEADING = re.compile(
     r"(?:\d+|reader|user) (?:comments?|repl(?:y|ies)|responses?)|comments(?: \(\d+\))?|leave a (?:comment|reply)",
     re.IGNORECASE,
 )
+_ADVERT_LABEL = re.compile(r"advertisements?|sponsored(?: content| links?)?", re.IGNORECASE)
+_SENTENCE_END = re.compile(r"""[.!?。！？]["'”’»)]?$""")
 _ALPHANUMERIC = re.compile(r"\w")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WORD_BREAK = re.compile(r"(?<=[a-z])(?=[A-Z])")
@@ -67,6 +72,7 @@ _LONG_BLOCK = 12
 class _Element:
     tag: str
     parent: _Element | None
+    names: str = ""
     named_furniture: bool = False
     named_article: bool = False
     declares_main: bool = False
@@ -74,13 +80,27 @@ class _Element:
     linked: bool = False
     # Worked out once the page has been read.
     words: int = 0
+    headed_articles: int = 0
+    holds_heading: bool = False
     holds_headline: bool = False
     holds_main: bool = False
+    holds_margin: bool = False
     furniture: bool = False
     article: _Element | None = None
     in_main: bool = False
     container: _Element | None = None
 
+    @property
+    def is_header(self) -> bool:
+        """Whether this is a header, by its tag or its name, and no other kind of furniture."""
+        other_names = self.names.replace("header", "")
+        return (self.tag == "header" or other_names != self.names) and not _FURNITURE_NAME.search(other_names)
+
+    @property
+    def is_margin(self) -> bool:
+        """Whether this is a column or a menu of the kind that lies beside an article."""
+        return self.tag in ("aside", "nav") or (self.tag in _CONTAINERS and "sidebar" in self.names)
+
 
 @dataclass
 class _Block:
@@ -134,9 +154,10 @@ class _Page(HTMLParser):
             names = " ".join(given[name] for name in _NAMING_ATTRIBUTES if name in given)
             # In a listing, names such as "comment" only colour the code.
             if names and not (self._open_tags["pre"] or self._open_tags["code"]):
-                names = _WORD_BREAK.sub("-", names).lower()
-                element.named_furniture = bool(_FURNITURE_NAME.search(names)) and not _is_anchor(tag, given)
-                element.named_article = bool(_ARTICLE_NAME.search(names))
+                element.names = _STATE_NAME.sub("", _WORD_BREAK.sub("-", names).lower())
+                element.named_furniture = bool(_FURNITURE_NAME.search(element.names)) and not _is_anchor(tag, given)
+                element.named_article = bool(_ARTICLE_NAME.search(element.names))
+            element.named_furniture |= given.get("aria-hidden") == "true"
         element.named_furniture |= parent.named_furniture and parent.tag in _INLINE
         self.elements.append(element)
         self._open.append(element)
@@ -174,8 +195,9 @@ class _Page(HTMLParser):
             linked = self._linked_words
             # The bars and dots between the links of a menu are no words.
             link_density = linked / max(sum(map(bool, map(_ALPHANUMERIC.search, words))), linked) if linked else 0.0
-            all_furniture = self._furniture_words >= len(words)
-            self.blocks.append(_Block(" ".join(words), len(words), link_density, self._boxes[-1], all_furniture))
+            text = " ".join(words)
+            all_furniture = self._furniture_words >= len(words) or bool(_ADVERT_LABEL.fullmatch(text))
+            self.blocks.append(_Block(text, len(words), link_density, self._boxes[-1], all_furniture))
         self._pieces, self._linked_words, self._furniture_words = [], 0, 0
 
 
@@ -189,7 +211,8 @@ def describe_blocks(html: str) -> tuple[list[str], list[tuple[float, ...]]]:
 
     ``region`` is 1 in the element with the page's prose, and -1 outside it and in furniture: what the markup calls
     a menu, a comment or the like. On a page without such an element it is 1 from the headline to the last long
-    block, and 0 around them. ``heading`` is a heading's level. Furniture is no block's neighbour.
+    block, and 0 around them. ``heading`` is a heading's level, and ``sentence`` is 1 if a block ends like one and
+    has words outside its links. Furniture is no block's neighbour.
     """
     page = _Page(html)
     _mark_furniture(page)
@@ -199,7 +222,8 @@ def describe_blocks(html: str) -> tuple[list[str], list[tuple[float, ...]]]:
         previous = counts[passed]
         passed += not block.furniture
         own = (-1 if block.furniture else region, block.link_density, block.words)
-        features.append((*own, *previous, *counts[passed + 1], _HEADINGS.get(block.element.tag, 0)))
+        sentence = block.link_density < 1 and _SENTENCE_END.search(block.text[-2:]) is not None
+        features.append((*own, *previous, *counts[passed + 1], _HEADINGS.get(block.element.tag, 0), int(sentence)))
     return [block.text for block in page.blocks], features
 
 
@@ -226,26 +250,68 @@ def _regions(page: _Page) -> list[int]:
 
 
 def _mark_furniture(page: _Page) -> None:
+    _name_comments(page)
+    _sum_up(page)
+    _hand_down(page)
+    if not any(block.words * (1 - block.link_density) >= _LONG_BLOCK and not block.furniture for block in page.blocks):
+        # No prose is left, so a form or a "sidebar-left" with a margin of its own is the frame of the page.
+        for element in page.elements:
+            element.holds_main |= element.holds_margin and (element.tag == "form" or "sidebar" in element.names)
+        _hand_down(page)
+
+
+def _name_comments(page: _Page) -> None:
+    """Mark the element that begins with a heading of comments, or else that heading and its later siblings."""
     first_children = {element for before, element in pairwise(page.elements) if element.parent is before}
+    last_of_tag = {(element.parent, element.tag): element for element in page.elements}
+    openers, begun = set(), set()
+    for block in page.blocks:
+        heading = block.element
+        if heading.tag in _HEADINGS and _COMMENTS_HEADING.fullmatch(block.text):
+            if heading in first_children:
+                heading.parent.named_furniture = True
+            # Before other sections of its rank, the bare word is a topic of the article.
+            elif block.words > 1 or last_of_tag[heading.parent, heading.tag] is heading:
+                openers.add(heading)
+    for element in page.elements:
+        if element in openers and element.tag != "h1":
+            begun.add(element.parent)
+        element.named_furniture |= element.parent in begun
+
+
+def _sum_up(page: _Page) -> None:
+    """Work out what each element holds."""
     for block in page.blocks:
         element = block.element
         element.words += block.words
+        element.holds_heading |= element.tag in _HEADINGS and block.link_density < 1
         element.holds_headline |= element.tag == "h1" and block.link_density < 1
-        if element in first_children and element.tag in _HEADINGS and _COMMENTS_HEADING.fullmatch(block.text):
-            element.parent.named_furniture = True
-    body = page.elements[0]
+    body, one_headline = page.elements[0], sum(element.holds_headline for element in page.elements) == 1
     for element in reversed(page.elements[1:]):
         parent = element.parent
+        element.headed_articles = element.headed_articles or int(element.declares_main and element.holds_headline)
+        # Teasers and comments are articles too, but none of them has the page's only headline.
+        element.holds_main |= element.tag == "main" or (element.headed_articles > 0 and one_headline)
+        element.holds_main |= element.declares_main and not {"main", "article-body"}.isdisjoint(element.names.split())
         parent.words += element.words
-        parent.holds_main |= element.holds_main or element.tag == "main"
+        parent.headed_articles += element.headed_articles
+        parent.holds_main |= element.holds_main
+        parent.holds_margin |= element.holds_margin or element.is_margin
+        parent.holds_heading |= element.holds_heading
         # The heading in the page's own header names the site.
         parent.holds_headline |= element.holds_headline and not (parent is body and element.tag == "header")
 
+
+def _hand_down(page: _Page) -> None:
+    """Work out what each element lies in."""
+    body = page.elements[0]
     body.container = body
     for element in page.elements[1:]:
         parent = element.parent
-        wraps_page = element.holds_main or (element.holds_headline and 2 * element.words > body.words)
-        heads_article = element.holds_headline and (parent.in_main or parent.named_article or element.named_article)
+        dominates = 2 * element.words > body.words and element.headed_articles == body.headed_articles
+        wraps_page = element.holds_main or (element.holds_headline and dominates)
+        heads = element.holds_headline or (element.holds_heading and element.is_header)
+        heads_article = heads and (parent.in_main or parent.named_article or element.named_article)
         replies = element.tag == "article" and parent.article is not None and parent.article.holds_headline
         # A form may enclose the whole page, and so may a menu whose end tag is missing.
         by_tag = element.tag in _FURNITURE or replies

@@ -1,8 +1,8 @@
 """Extracting the article from web pages.
 
 A page becomes a flat list of text blocks, and a decision tree keeps or drops each by its word count and
-link density, those of its neighbours, and where the markup puts it. This follows Kohlschütter,
-Fankhauser and Nejdl, "Boilerplate Detection using Shallow Text Features" (2010).
+link density, those of its neighbours, its last mark and where the markup puts it. This follows
+Kohlschütter, Fankhauser and Nejdl, "Boilerplate Detection using Shallow Text Features" (2010).
 """
 
 from pathlib import Path

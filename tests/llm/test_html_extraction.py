@@ -17,6 +17,7 @@ from tests.support import tuples
 LONG = "The keeper climbed the stairs every evening to wind the clockwork that turned the great lens until morning."
 BODY = f"<p>{LONG}</p><p>It never failed.</p><p>{LONG} See <a href='/l'>the log</a>.</p>"
 ARTICLE = f"<h1>The light</h1>{BODY}"
+POST = f"<h2>The light</h2>{BODY}"
 TEXT = f"The light {LONG} It never failed. {LONG} See the log."
 MENU = "<ul><li><a href='/'>Home</a></li><li><a href='/x'>Other things</a></li></ul>"
 CHATTER = "<p>What a fine piece, and it reminds me of a holiday that we once had by the sea in the rain.</p>"
@@ -46,6 +47,21 @@ LAYOUTS = {
     "menu with bars": f"<div><p><a href=/a>Home</a> | <a href=/b>News</a> | <a href=/c>About</a></p>{ARTICLE}</div>",
     "open cells": f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td>{LONG}</table>",
     "open menu": f"<nav>{MENU}<article>{ARTICLE}</article>",
+    "frame named after its sidebar": f"<div class=sidebar-left>{MENU}<div>{POST}</div><div class=sidebar>{CHATTER}",
+    "frame between header and footer": f"""<header>{MENU}</header><div class='layout right-sidebar'>
+        <article>{POST}</article><aside>{CHATTER}</aside></div><footer>{CHATTER}""",
+    "frame outweighed by comments": f"""<div class=content-sidebar-wrap><article>{ARTICLE}</article></div>
+        <div id=comments>{CHATTER * 9}</div>""",
+    "form as frame": f"<form><nav>{MENU}</nav><div>{POST}</div><div id=footer>{CHATTER}</div></form>",
+    "widget as frame": f"<div class=widget><div itemprop=articleBody>{POST}</div></div><div class=widget>{CHATTER}",
+    "state classes": f"<article class='post comments-open'>{POST}</article><div id=comments>{CHATTER * 4}</div>",
+    "comments without a box": f"<div>{ARTICLE}<h3>3 Comments</h3>{CHATTER * 3}</div>",
+    "comments by property": f"<article>{ARTICLE}<div itemprop=comment>{CHATTER}</div></article>",
+    "header of lower rank": f"{MENU}<article><header><h2>The light</h2></header>{BODY}<footer>Tags</footer></article>",
+    "teasers with headlines": f"""<article>{ARTICLE}</article>
+        <div class=related><article><h1>Other things</h1>{CHATTER * 5}</article></div>""",
+    "fields without a form": f"<article>{ARTICLE}<fieldset>{CHATTER}</fieldset><label>Mail <input></label></article>",
+    "labelled advert": f"<article>{ARTICLE}<div>Advertisement</div><div aria-hidden=true>{CHATTER}</div></article>",
 }
 
 
@@ -79,6 +95,27 @@ def test_names_that_only_look_like_furniture_drop_nothing(extract):
     ]
 
 
+def test_section_headings_and_sentences_full_of_links_stay(extract):
+    parts = {
+        f"<section><header><h2>Part</h2></header><p>{LONG}</section>": f"Part {LONG}",
+        f"<h2 class=section-header>Part</h2><p>{LONG}": f"Part {LONG}",
+        f"<h2>Comments</h2><p>{LONG}<h2>Loops</h2><p>{LONG}": f"Comments {LONG} Loops {LONG}",
+        "<p>See <a href=/a>the report of the board</a> and <a href=/b>its annex</a>.": (
+            "See the report of the board and its annex."
+        ),
+    }
+    pages = [f"<article>{ARTICLE}{part}</article>" for part in parts]
+    assert extract(enumerate(pages)) == [f"{TEXT} {text}" for text in parts.values()]
+
+
+def test_a_page_of_nothing_but_furniture_has_no_text(extract):
+    pages = [
+        f"<header>{MENU}</header><div id=sidebar><h3>About</h3>{CHATTER * 3}</div><footer>{CHATTER}</footer>",
+        f"{MENU}<div class=comments><article>{CHATTER}<footer>A reader</footer></article></div>",
+    ]
+    assert extract(enumerate(pages)) == ["", ""]
+
+
 def test_a_few_odd_labels_make_no_rule():
     rows = np.arange(40.0).reshape(-1, 1)
     labels = (rows[:, 0] >= 20) ^ np.isin(rows[:, 0], [7, 8, 31])
