@@ -19,17 +19,22 @@ from claimstar.llm.frames import Corpus, spill
 from claimstar.llm.tokens import token_count, token_ids
 
 
-def pack_documents(docs: DataFrame, capacity: int = 2048, vocabulary: str | None = None) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, capacity: int = 2048, vocabulary: str | None = None, cluster: str | None = None
+) -> DataFrame:
     """Pack documents by their tokens, counting one more for the mark that ends each.
 
-    Texts that differ only in case are one cluster. A null text counts as empty, so it takes one token.
-    See :func:`pack_best_fit` for the result.
+    ``cluster`` may name a column that tells duplicates, such as the ``component_id`` of near copies; a null
+    there conflicts with nothing. Without it, texts that differ only in case are one cluster. A null text
+    counts as empty, so it takes one token. See :func:`pack_best_fit` for the result.
     """
     length = token_count(F.col("text"), vocabulary) + 1
-    return pack_best_fit(docs.select("doc_id", "source", _cluster_id(), length.alias("n_tokens")), capacity)
+    return pack_best_fit(docs.select("doc_id", "source", _cluster_id(cluster), length.alias("n_tokens")), capacity)
 
 
-def token_sequences(docs: DataFrame, capacity: int = 2048, vocabulary: str | None = None) -> DataFrame:
+def token_sequences(
+    docs: DataFrame, capacity: int = 2048, vocabulary: str | None = None, cluster: str | None = None
+) -> DataFrame:
     """Pack like :func:`pack_documents`, and return the sequences themselves, ready for a data loader.
 
     Each has its ``bin_id``, its unpadded ``tokens``, and the ``doc_ids`` and ``offsets`` of its pieces, by which
@@ -38,7 +43,7 @@ def token_sequences(docs: DataFrame, capacity: int = 2048, vocabulary: str | Non
     """
     corpus = Corpus.of(docs, ties=["text", "source"])
     tokens = token_ids(F.col("text"), vocabulary).alias("tokens")
-    encoded = corpus.rows.select(F.col(corpus.key).alias("doc"), "doc_id", "source", _cluster_id(), tokens)
+    encoded = corpus.rows.select(F.col(corpus.key).alias("doc"), "doc_id", "source", _cluster_id(cluster), tokens)
     encoded = spill(encoded.withColumn("n_tokens", F.size("tokens")), "tokens")
 
     places = pack_best_fit(encoded.withColumn("doc_id", F.col("doc")), capacity)
@@ -52,7 +57,9 @@ def token_sequences(docs: DataFrame, capacity: int = 2048, vocabulary: str | Non
     )
 
 
-def _cluster_id() -> Column:
+def _cluster_id(cluster: str | None) -> Column:
+    if cluster:
+        return F.when(F.isnotnull(cluster), F.xxhash64(cluster)).alias("cluster_id")
     return F.xxhash64(F.lower(F.coalesce("text", F.lit("")))).alias("cluster_id")
 
 

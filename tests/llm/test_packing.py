@@ -57,6 +57,15 @@ def test_odd_rows_and_a_very_long_text(spark):
     assert pack_documents(documents(spark, [])).collect() == []
 
 
+def test_a_given_cluster_keeps_different_texts_apart(spark):
+    docs = documents(spark, enumerate(["the cat", "the cat sat", "a cat sat", "dog", "dog"]))
+    docs = docs.selectExpr("*", "if(doc_id < 3, 'cats', NULL) AS family")
+    bins, _ = valid_bins(pack_documents(docs, cluster="family"), 2048)
+    packed = sorted(sorted(piece.doc_id for piece in pieces) for pieces in bins.values())
+    assert packed == [[0], [1, 3, 4], [2]]
+    assert sorted(sorted(ids) for (ids,) in tuples(token_sequences(docs, cluster="family"), "doc_ids")) == packed
+
+
 def test_the_job_packs_the_tokens_of_the_sample_tightly(spark, sample_dir):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = tuples(read_table(spark, sample_dir, "documents"), "doc_id", "text")
