@@ -137,11 +137,9 @@ def _resolve(records: DataFrame, table_bytes: int, depth: int) -> DataFrame:
     else:
         fitting = splittable_join(leaders, oversized, ["bucket"], "left_anti")
         salt = F.expr(f"pmod(xxhash64(doc, {depth}), ceil(records / {_MERGE_FAN_IN}))")
-        rest = splittable_join(leaders, oversized, ["bucket"]).repartition("bucket", salt).sortWithinPartitions(
-            "digest"
-        )
+        rest = splittable_join(leaders, oversized, ["bucket"]).repartition("bucket", salt)
         resolved = fitting.groupBy("bucket").applyInArrow(resolve_bucket, _RESOLVED_DDL)
-        resolved = resolved.unionByName(_resolve(rest, table_bytes, depth + 1))
+        resolved = resolved.unionByName(_resolve(rest.sortWithinPartitions("digest"), table_bytes, depth + 1))
     resolved = resolved.withColumnRenamed("doc", "leader")
     return splittable_join(spilled.select("doc", "leader"), resolved, ["leader"]).drop("leader")
 

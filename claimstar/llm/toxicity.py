@@ -128,12 +128,10 @@ def _fit_links(table: pa.Table, offered: np.ndarray, penalty: float) -> np.ndarr
 def _draw_examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], most: int, folds: int) -> DataFrame:
     marks = F.array(*(F.max(F.col(f"`{category}`").cast("double")) for category in categories))
     labelled = labels.groupBy("doc_id").agg(marks.alias("labels")).where("exists(labels, label -> label IS NOT NULL)")
-    drawn = labelled.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(
-        F.xxhash64("doc_id"), "doc_id"
-    ).limit(most)
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "labels").agg(
-        F.max("text").alias("text")
-    )
+    present = labelled.join(docs.select("doc_id"), "doc_id", "left_semi")
+    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    texts = texts.groupBy("doc_id", "labels").agg(F.max("text").alias("text"))
     return texts.select("text", "labels", F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold"))
 
 
@@ -154,10 +152,8 @@ def _pick_terms(examples: DataFrame, categories: int, most: int, folds: int) ->
 
     counts = flagged.select(*flags, F.explode(_all_terms(F.col("text"))).alias("term")).groupBy("term").agg(*sums)
     by_link = F.array(*(F.array(*(deviations(link, each) for each in range(folds + 1))) for link in range(categories)))
-    scored = counts.select(
-        "term", F.posexplode(by_link).alias("link", "scores")
-    ).withColumn("best", F.array_max("scores"))
-    scored = spill(scored.where(F.col("best") >= LEAST_DEVIATIONS), "terms")
+    scored = counts.select("term", F.posexplode(by_link).alias("link", "scores"))
+    scored = spill(scored.withColumn("best", F.array_max("scores")).where(F.col("best") >= LEAST_DEVIATIONS), "terms")
     picks = [
         scored.where(F.col("link") == link).orderBy(F.desc("best"), "term").take(most) for link in range(categories)
     ]
