@@ -25,17 +25,21 @@ def fit_logistic(
     """
     weights, margins = np.zeros(len(features)), np.zeros(len(labels))
     labels, taught = np.where(taught, labels, 0.0), taught.astype(float)
+    errors = taught * (0.5 - labels)
     for sweep in range(_MOST_SWEEPS):
         # Most weights stay at zero, so they are only looked at now and then.
         full = sweep % _SWEEPS_PER_FULL_SWEEP == 2
         for number in np.flatnonzero(np.isfinite(penalties) if full else (weights != 0) | (penalties == 0)):
             rows, values = features[number]
+            slope = (errors.take(rows) * values).sum() + _RIDGE * weights[number]
+            if not weights[number] and abs(slope) <= penalties[number]:
+                continue
             chances, counted = sigmoid(margins[rows]), taught[rows] * values
-            slope = (counted * (chances - labels[rows])).sum() + _RIDGE * weights[number]
             curvature = (counted * values * chances * (1 - chances)).sum() + _RIDGE
             free = weights[number] - slope / curvature
             shrunk = np.sign(free) * max(abs(free) - penalties[number] / curvature, 0)
             if step := min(max(shrunk - weights[number], -1), 1):
                 weights[number] += step
                 margins[rows] += step * values
+                errors[rows] = taught[rows] * (sigmoid(margins[rows]) - labels[rows])
     return weights, sigmoid(margins)

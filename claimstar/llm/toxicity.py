@@ -77,22 +77,21 @@ def train_chain(
     labels: DataFrame,
     categories: Sequence[str],
     max_examples: int = 20_000,
-    max_terms: int = 2048,
     folds: int = 3,
     penalty: float = 1.5,
 ) -> ClassifierChain:
     """Train on the documents that ``labels`` marks 0 or 1 in the columns ``categories``, the verdict last.
 
-    At most ``max_examples`` labelled documents, drawn by hash, are used. Spark counts their terms and picks
-    the ``max_terms`` most telling ones for each category; only those are gathered for the fit, with
-    a lasso ``penalty``. Terms are picked out of fold too, and equal texts share a fold.
+    Equal texts are one example, and at most ``max_examples`` of those, drawn by hash, are used. Spark counts
+    their terms, and every term that is ``LEAST_DEVIATIONS`` off chance for a category is gathered for the fit,
+    with a lasso ``penalty``. Terms are picked out of fold too.
 
-    A null label leaves an example out for that category, and of several labels for one id the highest
-    counts. Documents and labels without a partner or an id are ignored; of several texts with one id
-    the greatest is used. A category without positive examples is never predicted.
+    A null label leaves an example out for that category, and of several labels for one text the highest
+    counts. Documents and labels without a partner or an id are ignored; several texts with one id each take
+    its labels. A category without positive examples is never predicted.
     """
     examples = spill(_draw_examples(docs, labels, categories, max_examples, folds), "examples")
-    terms, offered = _pick_terms(examples, len(categories), max_terms, folds)
+    terms, offered = _pick_terms(examples, len(categories), folds)
     described = examples.select("fold", "labels", _describe(F.col("text"), terms).alias("text"))
     weights = _fit_links(described.toArrow().flatten(), offered, penalty)
     # Arrow would keep the sample's memory for the rest of the application.
@@ -126,16 +125,22 @@ def _fit_links(table: pa.Table, offered: np.ndarray, penalty: float) -> np.ndarr
 
 
 def _draw_examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], most: int, folds: int) -> DataFrame:
-    marks = F.array(*(F.max(F.col(f"`{category}`").cast("double")) for category in categories))
-    labelled = labels.groupBy("doc_id").agg(marks.alias("labels")).where("exists(labels, label -> label IS NOT NULL)")
-    present = labelled.join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    texts = texts.groupBy("doc_id", "labels").agg(F.max("text").alias("text"))
-    return texts.select("text", "labels", F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold"))
+    """Return up to ``most`` distinct texts with their labels and folds. Copies are merged by digest before the draw."""
+    marks = F.array(*(F.col(f"`{category}`").cast("double") for category in categories))
+    labelled = labels.select("doc_id", marks.alias("labels")).where("exists(labels, label -> label IS NOT NULL)")
+    texts, digest = docs.selectExpr("doc_id", "coalesce(text, '') AS text"), F.unhex(F.sha2("text", 256))
+    highest = F.array(*(F.max(F.col("labels")[link]) for link in range(len(categories))))
+    distinct = (
+        labelled.join(texts.select("doc_id", digest.alias("digest")), "doc_id")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), highest.alias("labels"))
+    )
+    drawn = texts.join(F.broadcast(distinct.orderBy("digest").limit(most)), "doc_id")
+    drawn = drawn.groupBy("digest", "labels").agg(F.max(F.when(digest == F.col("digest"), F.col("text"))).alias("text"))
+    return drawn.select("text", "labels", F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold"))
 
 
-def _pick_terms(examples: DataFrame, categories: int, most: int, folds: int) -> tuple[np.ndarray, np.ndarray]:
+def _pick_terms(examples: DataFrame, categories: int, folds: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the sorted terms, and which are offered for each category when each fold is left out."""
     cases = [(link, left_out) for link in range(categories) for left_out in range(folds + 1)]
     flags = {}
@@ -153,17 +158,13 @@ def _pick_terms(examples: DataFrame, categories: int, most: int, folds: int) ->
     counts = flagged.select(*flags, F.explode(_all_terms(F.col("text"))).alias("term")).groupBy("term").agg(*sums)
     by_link = F.array(*(F.array(*(deviations(link, each) for each in range(folds + 1))) for link in range(categories)))
     scored = counts.select("term", F.posexplode(by_link).alias("link", "scores"))
-    scored = spill(scored.withColumn("best", F.array_max("scores")).where(F.col("best") >= LEAST_DEVIATIONS), "terms")
-    picks = [
-        scored.where(F.col("link") == link).orderBy(F.desc("best"), "term").take(most) for link in range(categories)
-    ]
+    telling = scored.where(F.array_max("scores") >= LEAST_DEVIATIONS)
+    passes = F.transform("scores", lambda score: score >= LEAST_DEVIATIONS)
+    picks = spill(telling.select("term", "link", passes.alias("passes")), "terms").toArrow()
 
-    terms = np.unique(np.array([row.term for rows in picks for row in rows], np.int64))
+    terms, numbers = np.unique(picks["term"].to_numpy(), return_inverse=True)
     offered = np.zeros((categories, folds + 1, len(terms)), bool)
-    for link, rows in enumerate(picks):
-        cutoff = rows[-1].best if len(rows) == most else LEAST_DEVIATIONS
-        for row in rows:
-            offered[link, :, np.searchsorted(terms, row.term)] = np.array(row.scores) >= cutoff
+    offered[picks["link"].to_numpy(), :, numbers] = pc.list_flatten(picks["passes"]).to_numpy().reshape(-1, folds + 1)
     return terms, offered
 
 

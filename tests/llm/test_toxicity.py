@@ -61,6 +61,28 @@ def test_odd_rows_and_a_threat_at_the_end_of_a_very_long_text(spark, chain):
     assert results(score_toxicity(documents(spark, []), chain), "toxic") == []
 
 
+def chain_with_toxic_texts(spark, added, **options):
+    texts, labels = zip(*labelled_texts(900, seed=1), strict=True)
+    added = list(enumerate(added, start=len(texts)))
+    marks = frame(spark, LABELS, [*labels, *((doc_id, 0, 0, 1, 1) for doc_id, _ in added)])
+    return train_chain(documents(spark, [*texts, *added]), marks, ["toxic"], **options)
+
+
+@pytest.mark.parametrize("endings", [[""] * 400, range(150)], ids=["copies", "near copies"])
+def test_copies_of_a_long_toxic_text_crowd_out_no_other_terms(spark, endings):
+    long = " ".join(random_words(random.Random(3), 1200))
+    chain = chain_with_toxic_texts(spark, [f"{long} zap {ending}" for ending in endings])
+    texts, labels = zip(*labelled_texts(500, seed=2), strict=True)
+    said = np.array(results(score_toxicity(documents(spark, texts), chain), "toxic"))[:, 0]
+    truth = np.array(labels)[:, -1] == 1
+    assert said[truth].mean() >= 0.95 and said[~truth].mean() <= 0.005
+
+
+def test_copies_take_one_place_in_the_sample(spark):
+    once, often = (chain_with_toxic_texts(spark, ["zap them all"] * count, max_examples=600) for count in (1, 5000))
+    assert np.array_equal(once.terms, often.terms) and np.allclose(once.weights, often.weights)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "zap")])
     assert results(
