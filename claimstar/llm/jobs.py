@@ -60,7 +60,10 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Return each document without the lines that are within two edits of an earlier line."""
+    """Return each document without the lines that are within two edits of an earlier line.
+
+    One edit is allowed if both lines are under 24 characters, and none if both are under 12.
+    """
     cleaned = dedup_lines(read_table(spark, source_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_lines", "n_exact", "n_near")
 

@@ -6,6 +6,7 @@ same position. Lines are indexed by their length and segments, and probe the ind
 slightly shorter lengths. Text is fetched only for the lines that meet another.
 """
 
+import math
 import string
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -54,8 +55,10 @@ def dedup_lines(docs: DataFrame, edits: int = 2, shortest: int = 24) -> DataFram
     """Remove from ``text`` each line that has an earlier line within ``edits`` edits of characters.
 
     Earlier means in a document with a smaller ``doc_id`` or further up in the same one, and is judged on
-    the input. Lines end at line feeds. Lines under ``shortest`` characters only match when equal, since a
-    few edits make them other lines, and lines of nothing but ASCII white space are blank and always stay.
+    the input. Lines end at line feeds, and those of nothing but ASCII white space are blank and always stay.
+
+    A few edits make a short line another line. So if both lines are under ``shortest`` characters, the edits
+    allowed shrink in proportion to the longer one, rounded down: by default one from 12 characters, none below.
 
     Adds ``n_lines`` (those not blank), ``n_exact`` (removed as equal to an earlier line) and ``n_near`` (the
     other removed ones). A null text stays null and has no lines. Of repeated rows one is the earlier, rows
@@ -83,11 +86,13 @@ def dedup_lines(docs: DataFrame, edits: int = 2, shortest: int = 24) -> DataFram
     )
     distinct = spill(distinct, "lines")
 
-    long_lines = distinct.where(F.col("length") >= shortest)
+    # The shortest line that is allowed some number of edits may match one that is as many characters shorter.
+    least = min((math.ceil(shortest * allowed / edits) - allowed for allowed in range(1, edits + 1)), default=shortest)
+    long_lines = distinct.where(F.col("length") >= least)
     segments = [key for probe, key in zip(probes, keys, strict=True) if probe.gap == probe.shift == 0]
     hits = spill(_probe_index(long_lines, segments, keys), "hits")
     entries = spill(_with_text(hits.join(long_lines, "id"), corpus.texts(), edits), "candidates")
-    near = _near_copies(entries, edits)
+    near = _near_copies(entries, edits, shortest)
 
     verdicts = distinct.selectExpr("place", "false AS near").unionByName(near.selectExpr("place", "true AS near"))
     by_document = verdicts.groupBy("place.doc").agg(
@@ -136,8 +141,14 @@ def _with_text(hits: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     return entries.where("array_contains(buckets, bucket)").drop("buckets")
 
 
-def _near_copies(entries: DataFrame, edits: int) -> DataFrame:
-    """Return the ``place`` of each line that is within ``edits`` of an earlier line in one of its buckets.
+def _is_near(line: Column, other: Column, edits: int, shortest: int) -> Column:
+    longer = F.greatest(F.length(line), F.length(other))
+    in_proportion = F.levenshtein(line, other) * shortest <= longer * edits
+    return F.when(longer < shortest, in_proportion).otherwise(within_edits(line, other, edits))
+
+
+def _near_copies(entries: DataFrame, edits: int, shortest: int) -> DataFrame:
+    """Return the ``place`` of each line that is a near copy of an earlier line in one of its buckets.
 
     Comparing with the bucket's earliest line settles a family of near copies in one step. Each other line
     is compared with those that share a cell with it, until one matches.
@@ -149,7 +160,7 @@ def _near_copies(entries: DataFrame, edits: int) -> DataFrame:
         common_prefix_length(F.min(line), F.max(line)).alias("head"),
         common_prefix_length(F.min(F.reverse(line)), F.max(F.reverse(line))).alias("tail"),
     )
-    settled = (F.col("earliest.place") < F.col("place")) & within_edits(line, F.col("earliest.line"), edits)
+    settled = (F.col("earliest.place") < F.col("place")) & _is_near(line, F.col("earliest.line"), edits, shortest)
     cells = F.when(F.col("size") > CROWD, _finer_keys(edits)).otherwise(F.array("bucket"))
     judged = splittable_join(entries, summary, ["bucket", "indexed"]).where("place <> earliest.place")
     judged = judged.select("place", "line", settled.alias("settled"), cells.alias("cells"))
@@ -161,7 +172,7 @@ def _near_copies(entries: DataFrame, edits: int) -> DataFrame:
     stored = tiled.selectExpr(
         "cell AS other_cell", "pmod(xxhash64(place), tiles) AS other_tile", "place AS other_place", "line AS other"
     )
-    earlier = F.when(F.expr("other_place < place"), within_edits(line, F.col("other"), edits)).otherwise(False)
+    earlier = F.when(F.expr("other_place < place"), _is_near(line, F.col("other"), edits, shortest)).otherwise(False)
     matched = asking.join(stored, F.expr("cell = other_cell AND tile = other_tile") & earlier, "left_semi")
     return members.where("settled").select("place").unionByName(matched.select("place"))
 

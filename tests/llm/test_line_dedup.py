@@ -20,13 +20,19 @@ def close(left, right, edits):
 
 
 def brute_force(texts, edits, shortest):
+    def allowed(line, other):
+        return min(edits, edits * max(len(line), len(other)) // shortest)
+
     seen, outcome = set(), []
     for text in texts:
         kept, exact, near = [], 0, 0
         for line in text.split("\n"):
-            if line.strip(" ") and line in seen:
+            if not line.strip(" "):
+                kept.append(line)
+                continue
+            if line in seen:
                 exact += 1
-            elif len(line) >= shortest and any(len(other) >= shortest and close(line, other, edits) for other in seen):
+            elif any(close(line, other, allowed(line, other)) for other in seen):
                 near += 1
             else:
                 kept.append(line)
@@ -63,6 +69,20 @@ def test_removal_matches_brute_force_also_in_crowded_buckets(spark, monkeypatch,
     assert results(cleaned, "text", "n_exact", "n_near") == brute_force(texts, edits, shortest)
 
 
+def test_short_lines_are_allowed_edits_in_proportion_to_the_longer_one(spark):
+    # These lines and their misspellings are made up for the test.
+    pairs = [
+        ("Heti, eror anesti.", "Heti eror anesti.", 1),
+        ("abcdefghijklmnopqrstuv", "abcdefg-hijklmno-pqrstuv", 1),
+        ("ABCDEFG-HIJKLMNO-PQRSTUV", "ABCDEFGHIJKLMNOPQRSTUV", 1),
+        ("Kolo menata", "Kolo menata!", 1),
+        ("Sura dinel opa.", "Sure dinel opo.", 0),
+        ("Chapter 101", "Chapter 102", 0),
+    ]
+    docs = documents(spark, enumerate(f"{first}\n{second}" for first, second, _ in pairs))
+    assert results(dedup_lines(docs), "n_near") == [(near,) for _, _, near in pairs]
+
+
 def test_odd_rows_and_very_long_texts(spark):
     rng = random.Random(5)
     line, many = " ".join(random_words(rng, 20_000)), "\n".join(map(str, range(30_000)))
