@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,12 @@ from pyspark.sql import functions as F
 from claimstar.llm.frames import Corpus, spill
 from claimstar.llm.tokens import token_count, token_ids
 
+_PIECE = ("doc", "doc_id", "source", "cluster_id", "start", "n_tokens")
+_PLACED = (
+    "doc long, doc_id long, source string, cluster_id long, start long, n_tokens long, "
+    "bin_id long, offset long, room long"
+)
+
 
 def pack_documents(
     docs: DataFrame, capacity: int = 2048, vocabulary: str | None = None, cluster: str | None = None
@@ -70,7 +76,9 @@ def pack_best_fit(items: DataFrame, capacity: int, pool_size: int = 4096) -> Dat
     document), ``n_tokens``, ``bin_id`` and ``offset`` (its first token in the bin).
 
     Pieces are dealt by hash into pools of about ``pool_size``, each a fair mix of the corpus however large
-    a source or cluster is, and every pool is packed by itself, longest piece first and then by id.
+    a source or cluster is, and every pool is packed by itself, longest piece first and then by id. The
+    under-filled bins of all pools are then dealt into new pools and repacked together, which never adds a
+    bin. That is repeated until they have met in one pool, or the number of pools no longer halves.
 
     A null source or cluster conflicts with nothing. Repeated rows and rows without an id are each packed.
     An item without tokens, or with a null count, has no pieces, and an empty table gives no rows.
@@ -90,24 +98,46 @@ def pack_best_fit(items: DataFrame, capacity: int, pool_size: int = 4096) -> Dat
     pools = max(math.ceil(pieces.count() / pool_size), 1)
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("n_tokens", "descending"), ("doc", "ascending"), ("start", "ascending")])
-        bitmaps = (_bitmaps(pool[name].to_pylist()) for name in ("source", "cluster_id"))
-        bins, offsets = zip(*best_fit(zip(pool["n_tokens"].to_pylist(), *bitmaps, strict=True), capacity), strict=True)
-        number = pool["pool"][0].as_py()
-        packed = pool.select(["doc_id", "source", "cluster_id", "start", "n_tokens"])
-        packed = packed.append_column("bin_id", pa.array([each * pools + number for each in bins], pa.int64()))
-        return packed.append_column("offset", pa.array(offsets, pa.int64()))
-
-    return (
-        pieces.selectExpr(
-            "*", f"least(length - start, {capacity}) AS n_tokens", f"pmod(xxhash64(doc, start), {pools}) AS pool"
-        )
-        .groupBy("pool")
-        .applyInArrow(
-            pack_pool,
-            "doc_id long, source string, cluster_id long, start long, n_tokens long, bin_id long, offset long",
-        )
+        return _place(pool, capacity, range(pool["pool"][0].as_py(), pool.num_rows * pools, pools))
+
+    dealt = pieces.selectExpr(
+        "*", f"least(length - start, {capacity}) AS n_tokens", f"pmod(xxhash64(doc, start), {pools}) AS pool"
     )
+    placed = dealt.groupBy("pool").applyInArrow(pack_pool, _PLACED)
+    return _repack(placed, capacity, pools, pool_size).drop("doc", "room")
+
+
+def _repack(placed: DataFrame, capacity: int, pools: int, pool_size: int) -> DataFrame:
+    """Pack the under-filled bins of different pools together. The new bins take the ids of the old ones."""
+    if pools == 1:
+        return placed
+
+    def repack_pool(pool: pa.Table) -> pa.Table:
+        repacked = _place(pool, capacity, sorted(set(pool["bin_id"].to_pylist())))
+        return pool.drop_columns("pool") if repacked is None else repacked
+
+    placed, under_filled = spill(placed, "bins"), F.col("room") > 0
+    loose = placed.where(under_filled)
+    fewer = max(math.ceil(loose.count() / pool_size), 1)
+    dealt = loose.selectExpr("*", f"pmod(xxhash64(bin_id), {fewer}) AS pool")
+    tighter = dealt.groupBy("pool").applyInArrow(repack_pool, _PLACED)
+    if 2 * fewer <= pools:
+        tighter = _repack(tighter, capacity, fewer, pool_size)
+    return placed.where(~under_filled).unionByName(tighter)
+
+
+def _place(pool: pa.Table, capacity: int, ids: Sequence[int]) -> pa.Table | None:
+    """Give each piece one of the bin ``ids``, its offset and the ``room`` left there. None if the ids are too few."""
+    pool = pool.sort_by([("n_tokens", "descending"), ("doc", "ascending"), ("start", "ascending")])
+    sizes = pool["n_tokens"].to_pylist()
+    bitmaps = (_bitmaps(pool[name].to_pylist()) for name in ("source", "cluster_id"))
+    bins, offsets = zip(*best_fit(zip(sizes, *bitmaps, strict=True), capacity), strict=True)
+    rooms = {number: capacity - offset - size for number, offset, size in zip(bins, offsets, sizes, strict=True)}
+    if len(rooms) > len(ids):
+        return None
+    places = {"bin_id": [ids[each] for each in bins], "offset": offsets, "room": [rooms[each] for each in bins]}
+    columns = {name: pa.array(values, pa.int64()) for name, values in places.items()}
+    return pa.table({name: pool[name] for name in _PIECE} | columns)
 
 
 def best_fit(pieces: Iterable[tuple[int, int, int]], capacity: int) -> Iterator[tuple[int, int]]:

@@ -50,6 +50,14 @@ def test_pools_keep_every_token_with_a_hot_source_a_hot_cluster_and_nulls(spark)
     assert tokens.total() > 0.96 * 100 * len(bins)
 
 
+def test_half_filled_bins_of_different_pools_are_merged(spark):
+    items = [(doc_id, None, doc_id, 50) for doc_id in range(400)]
+    table = frame(spark, "doc_id long, source string, cluster_id long, n_tokens long", items)
+    bins, tokens = valid_bins(pack_best_fit(table, 100, pool_size=8), 100)
+    assert tokens == dict.fromkeys(range(400), 50)
+    assert len(bins) == 200
+
+
 def test_odd_rows_and_a_very_long_text(spark):
     rows = [(1, None), (2, ""), (3, "the cat"), (3, "the cat"), (4, " " * 1_200_000), (None, " cat" * 300_000)]
     _, tokens = valid_bins(pack_documents(documents(spark, rows)), 2048)
