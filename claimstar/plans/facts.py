@@ -116,7 +116,8 @@ def stage_lines(warehouse: Snapshot, lines: DataFrame, claims: DataFrame) -> Dat
         lines, headers, stored = taken(lines), taken(headers), taken(stored)
 
     # The taken lines are always shuffled, so that the files written follow their volume and not the source's layout.
-    keyed_claims = splittable_join(claims.select("claim_id"), headers, ["claim_id"], "left").hint("merge")
+    # Hashing the claims' keys lets the wide lines stream past them, where a merge would sort the lines.
+    keyed_claims = splittable_join(claims.select("claim_id"), headers, ["claim_id"], "left").hint("shuffle_hash")
     staged = lines.drop("claim_line_id").withColumnRenamed("line_number", "claim_line_number")
     staged = skip_loaded(splittable_join(staged, keyed_claims, ["claim_id"]), stored, LINES.natural_key)
     staged = lookup_key(staged, warehouse.read(DIM_PROCEDURE), "procedure_code", "procedure_key")

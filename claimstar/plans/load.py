@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from claimstar.plans import dimensions, facts
 from claimstar.plans.run import CALENDAR, LoadMetrics, LoadRun
-from claimstar.runtime.execution import in_parallel
+from claimstar.runtime.execution import bounded_tasks, in_parallel
 from claimstar.runtime.scratch import scratch_root
 from claimstar.schemas import source as src
 from claimstar.schemas import star
@@ -79,11 +79,13 @@ def load_warehouse(
         [step for step in steps if step.table in wanted and _is_due(published, step.table, load_time)]
         for steps in STAGES
     ]
-    run.source.verify({table for steps in stages for step in steps for table in step.reads})
+    read = {table for steps in stages for step in steps for table in step.reads}
+    run.source.verify(read)
 
     metrics = []
-    for steps in stages:
-        metrics += in_parallel(spark, [partial(_run_step, store, step, run, on_published) for step in steps])
+    with bounded_tasks(spark, map(run.source.read, read)):
+        for steps in stages:
+            metrics += in_parallel(spark, [partial(_run_step, store, step, run, on_published) for step in steps])
     return metrics
 
 

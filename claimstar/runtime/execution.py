@@ -1,15 +1,32 @@
-"""Ways to run Spark actions: side by side, and over an input computed once."""
+"""Ways to run Spark actions: side by side, in tasks of bounded size, and over an input computed once."""
 
+import math
+import re
 import threading
-from collections.abc import Callable, Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+from claimstar.operators.combine import union_all
+
+# A task sorts or hashes this many rows without spilling.
+TASK_ROWS = 400_000
+# The most compressed bytes that a task takes from a shuffle or from files. Keys grow tenfold and more in memory.
+_TASK_BYTES = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 12 << 20,
+    "spark.sql.files.maxPartitionBytes": 32 << 20,
+}
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_STAGING = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 _changing_conf = threading.Lock()
+_sized_blocks: Counter[SparkSession] = Counter()
+_before_sizing: dict[SparkSession, dict[str, str | None]] = {}
 
 
 def in_parallel[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -25,6 +42,55 @@ def in_parallel[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> l
     return [future.result() for future in futures]
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Return how many tasks keep every core busy and give none more than ``TASK_ROWS`` of the ``rows``."""
+    return max(math.ceil(rows / TASK_ROWS), spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession, inputs: Iterable[DataFrame]) -> Iterator[None]:
+    """Run the block's actions in more tasks, rather than larger ones, as ``inputs`` grow.
+
+    Spark sizes tasks by compressed bytes and never makes more than the session's shuffle partitions, so the
+    sorts and hash tables of a large load outgrow memory and spill. Unlike ``repartition``, settings leave
+    Spark free to merge small partitions and to split hot keys. Finer settings of the session's own stay,
+    and the others come back when its last open block ends.
+    """
+    counted = [rows.select() for rows in inputs]
+    partitions = math.ceil(union_all(counted).count() / TASK_ROWS) if counted else 0
+    conf = spark.conf
+    with _changing_conf:
+        finer = {key: str(most) for key, most in _TASK_BYTES.items() if _bytes(conf.get(key)) > most}
+        if partitions > int(conf.get(_INITIAL_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions")):
+            finer[_INITIAL_PARTITIONS] = str(partitions)
+        _before_sizing[spark] = _swap_settings(spark, finer) | _before_sizing.get(spark, {})
+        _sized_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _changing_conf:
+            _sized_blocks[spark] -= 1
+            if not _sized_blocks[spark]:
+                del _sized_blocks[spark]
+                _swap_settings(spark, _before_sizing.pop(spark))
+
+
+def _bytes(size: str) -> int:
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit or "b")
+
+
+def _swap_settings(spark: SparkSession, values: Mapping[str, str | None]) -> dict[str, str | None]:
+    """Change session settings and return what they were. None stands for one that is not set."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+    return before
+
+
 @contextmanager
 def stage(df: DataFrame) -> Iterator[DataFrame]:
     """Compute ``df`` now, once, for the actions in the block. Lost partitions are recomputed.
@@ -32,14 +98,12 @@ def stage(df: DataFrame) -> Iterator[DataFrame]:
     By default a cached result keeps every shuffle partition, however small, and each of them would
     become a file when it is written. Spark is allowed to merge them for this result only.
     """
-    conf = df.sparkSession.conf
     with _changing_conf:
-        before = conf.get(_MERGE_CACHED_PARTITIONS)
-        conf.set(_MERGE_CACHED_PARTITIONS, "true")
+        before = _swap_settings(df.sparkSession, _STAGING)
         try:
             df.persist()
         finally:
-            conf.set(_MERGE_CACHED_PARTITIONS, before)
+            _swap_settings(df.sparkSession, before)
     try:
         df.count()
         yield df
