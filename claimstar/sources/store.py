@@ -29,6 +29,8 @@ from claimstar.schemas.table import Table
 MAX_BATCHES = 32
 # A lookup reads one page for each of its keys, so tables that are searched by key get short pages.
 LOOKUP_PAGE_ROWS = 1024
+# At its fastest level, Zstandard still gives far smaller files than Snappy, above all for JSON.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 
 
 class ConcurrentWrite(RuntimeError):
@@ -157,7 +159,7 @@ class Transaction(Snapshot):
         folder = self._folder(table.name, batch)
         rules, keys = row_rules(table), key_columns(table)
         counts = ", ".join(["count(*)", *(f"count_if({condition})" for condition in rules.values())])
-        rows, options = table.conform(rows), {}
+        rows, options = table.conform(rows), dict(_COMPRESSION)
         if order := table.merge_key or table.lookup_key:
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
             options["parquet.page.row.count.limit"] = LOOKUP_PAGE_ROWS
