@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimstar.operators.combine import splittable_join
+from claimstar.operators.combine import broadcast_if_few, splittable_join
+from claimstar.runtime.scratch import materialize
 
 
 def _band(value: str) -> Column:
@@ -76,6 +77,9 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
         .where(holds_middle)
         .drop("count")
     )
+    # Once the middle bands are known to be few, the rows of the other bands are dropped without a shuffle.
+    middle_bands = materialize(middle_bands, "middle-bands")
+    middle_bands = broadcast_if_few(middle_bands, middle_bands.count())
     up_to_here = Window.partitionBy(*group, "_band").orderBy(value)
     return (
         splittable_join(banded, middle_bands, [*group, "_band"])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimstar.functions.money import total
 from claimstar.operators.ranking import exact_median
+from claimstar.runtime.execution import tasks_for
 from claimstar.schemas.star import (
     DIM_DATE,
     DIM_DIAGNOSIS,
@@ -30,30 +31,32 @@ DRILL_THROUGH = Table(
 def procedure_utilization(warehouse: Snapshot) -> DataFrame:
     """Use and cost of each procedure per year, with exact distinct counts and an exact median price.
 
-    A claim has one member, so both distinct counts come from rolling up by claim and then by member.
+    A claim has one member, so both distinct counts come from rolling up by claim and then by member. Those
+    steps merge few rows, so they carry only keys and are spread over as many tasks as the lines call for.
     """
     group = ["service_year", "procedure_key"]
     lines = warehouse.read(FACT_CLAIM_LINE)
+    tasks = tasks_for(lines.sparkSession, lines.count())
     members = warehouse.read(FACT_CLAIM).join(warehouse.read(DIM_MEMBER), "member_key")
-    sums = [F.expr(f"sum({column}) AS {column}") for column in ("line_count", "units", "paid_amount")]
-    usage = (
-        lines.withColumn("line_count", F.lit(1))
-        .join(members.select("claim_key", "member_id"), "claim_key")
-        .groupBy(*group, "member_id", "claim_key")
-        .agg(*sums)
+    members = members.select("claim_key", "member_id").repartition(tasks, "claim_key")
+    reach = (
+        lines.select(*group, "claim_key")
+        .repartition(tasks, "claim_key")
+        .distinct()
+        .join(members.hint("shuffle_hash"), "claim_key")
+        .select(*group, "member_id")
+        .repartition(tasks, *group, "member_id")
         .groupBy(*group, "member_id")
-        .agg(*sums, F.expr("count(*) AS claim_count"))
+        .count()
         .groupBy(*group)
-        .agg(
-            F.expr("sum(line_count) AS line_count"),
-            F.expr("sum(claim_count) AS claim_count"),
-            F.expr("count(*) AS member_count"),
-            total("units").alias("total_units"),
-            total("paid_amount").alias("total_paid"),
-        )
+        .agg(F.expr("sum(count) AS claim_count"), F.expr("count(*) AS member_count"))
+    )
+    usage = lines.groupBy(*group).agg(
+        F.expr("count(*) AS line_count"), total("units").alias("total_units"), total("paid_amount").alias("total_paid")
     )
     return (
-        usage.join(exact_median(lines, group, "allowed_amount"), group)
+        usage.join(reach, group)
+        .join(exact_median(lines, group, "allowed_amount"), group)
         .join(warehouse.read(DIM_PROCEDURE), "procedure_key")
         .selectExpr(
             "service_year AS year_number",

@@ -1,7 +1,8 @@
 """Building small tables and comparing results."""
 
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -127,3 +128,25 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, open_columns: Sequenc
 def physical_plan(df: DataFrame) -> str:
     """Return the plan as text. Once ``df`` has been collected, it is the plan that really ran."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def filled(table: Table, rows: DataFrame) -> DataFrame:
+    """Give ``rows`` the columns of ``table`` that they lack: a fixed day for dates and times, otherwise 1."""
+    lacking = [column for column in table.schema if column.name not in rows.columns]
+    dated = [column.name for column in lacking if column.dataType.typeName().startswith(("date", "time"))]
+    values = (f"'{'2026-01-01' if column.name in dated else 1}' AS {column.name}" for column in lacking)
+    return table.conform(rows.selectExpr("*", *values))
+
+
+def shuffled_records(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run ``action`` and return how many records its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), spark._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
