@@ -33,7 +33,8 @@ def splittable_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: s
     hot key ends up in one task. One more join column, a hash of the key, restores both.
 
     The hash comes first because Spark sorts by the first eight bytes of the first key. Ids tend to
-    share those, which makes a sort-merge join on the ids alone several times slower.
+    share those, which makes a sort-merge join on the ids alone several times slower. It has
+    32 bits, since a shuffle cannot compress it.
     """
-    hashed = f"xxhash64({', '.join(on)}) AS _hash"
+    hashed = f"hash({', '.join(on)}) AS _hash"
     return left.selectExpr("*", hashed).join(right.selectExpr("*", hashed), ["_hash", *on], how).drop("_hash")

@@ -12,6 +12,9 @@ from claimstar.operators.combine import broadcast_if_few, few_enough_to_broadcas
 NO_MARK = date(1970, 1, 1)
 # A batch hands this many of its keys one by one to the scan of a stored table, and the others as a range.
 POINT_LOOKUPS = 512
+# A Bloom filter has a 64-bit word for this many keys, up to 16 MB. Beyond that it lets more other rows pass.
+_KEYS_PER_WORD = 8
+_MOST_WORDS = 1 << 21
 
 
 def past_mark(column: str, mark: date) -> Column:
@@ -19,14 +22,16 @@ def past_mark(column: str, mark: date) -> Column:
     return F.expr(f"{column} > DATE '{mark}'")
 
 
-def restrict_to(batch: DataFrame, key: Sequence[str], exactly: bool = True) -> Callable[[DataFrame], DataFrame]:
+def restrict_to(
+    batch: DataFrame, key: Sequence[str], exactly: bool = True, bloom: bool = False
+) -> Callable[[DataFrame], DataFrame]:
     """Return a function that cuts a large table down to the rows whose ``key`` occurs in ``batch``.
 
     A table that is sorted by the key is read only in the pages that may hold one of the batch's least keys,
     and in the range of its other keys. Keys tend to grow with time, so late rows do not stretch that range.
     Unless the batch is large, what is read is filtered on the spot. A large batch takes a shuffle; without
     ``exactly`` that is left out and other rows within the range remain, which suits a table that is about to be
-    joined anyway.
+    joined anyway. With ``bloom``, a Bloom filter drops most of them first, for one more pass over the batch.
     """
     column = F.col(key[0])
     high, count = batch.select(F.max(column), F.count("*")).first()
@@ -35,6 +40,8 @@ def restrict_to(batch: DataFrame, key: Sequence[str], exactly: bool = True) -> C
     pushed_down = column.isin(least[:POINT_LOOKUPS])
     if len(least) > POINT_LOOKUPS:
         pushed_down |= column.between(least[-1], high)
+    if bloom and not few_enough_to_broadcast(count):
+        pushed_down &= may_occur_in(batch, key, count)
 
     def restrict(rows: DataFrame) -> DataFrame:
         nearby = rows.where(pushed_down)
@@ -43,6 +50,20 @@ def restrict_to(batch: DataFrame, key: Sequence[str], exactly: bool = True) -> C
     return restrict
 
 
+def may_occur_in(batch: DataFrame, key: Sequence[str], count: int) -> Column:
+    """A Bloom filter: true for every ``key`` of the ``count`` rows of ``batch``, and for a few others in 100."""
+    size = min(count // _KEYS_PER_WORD + 1, _MOST_WORDS)
+    # Equal numbers of different widths would hash differently.
+    hashed = f"xxhash64({', '.join(f'try_cast({name} AS {kind})' for name, kind in batch.select(*key).dtypes)})"
+    word = F.expr(f"int(pmod(shiftright({hashed}, 18), {size}))")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12)))
+    blank = batch.sparkSession.range(size).selectExpr("int(id) AS word", "0L AS bits")
+    marked = batch.select(word.alias("word"), bits.alias("bits")).unionByName(blank)
+    words = marked.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    in_order = words.selectExpr("sort_array(collect_list(struct(word, bits))).bits").scalar()
+    return F.get(in_order, word).bitwiseAND(bits) == bits
+
+
 def skip_loaded(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop the rows whose ``key`` is already stored. Only the stored keys are read."""
     return splittable_join(rows, stored, key, "left_anti")

@@ -112,7 +112,7 @@ def stage_lines(warehouse: Snapshot, lines: DataFrame, claims: DataFrame) -> Dat
     stored = warehouse.read(FACT_CLAIM_LINE)
     if warehouse.holds(FACT_CLAIM_LINE):
         # A later run takes few claims, so the three large tables are cut down before any join.
-        taken = restrict_to(claims, ["claim_id"], exactly=False)
+        taken = restrict_to(claims, ["claim_id"], exactly=False, bloom=True)
         lines, headers, stored = taken(lines), taken(headers), taken(stored)
 
     # The taken lines are always shuffled, so that the files written follow their volume and not the source's layout.

@@ -17,7 +17,7 @@ from claimstar.operators.keys import surrogate_keys
 from claimstar.operators.scd import scd2_earlier_versions
 from claimstar.operators.temporal import versions_from_history, versions_from_states
 from claimstar.plans.dimensions import with_plan_attributes
-from claimstar.runtime.execution import in_parallel, stage
+from claimstar.runtime.execution import bounded_tasks, in_parallel, stage
 from claimstar.schemas.star import DIM_MEMBER, DIM_PROVIDER, FACT_CLAIM
 from claimstar.schemas.table import Table
 from claimstar.sources.source import Source
@@ -77,10 +77,9 @@ def extend_dimensions(tx: Transaction, source: Source) -> None:
         with stage(scd2_earlier_versions(tx.read(dim), history, dim.versions_of, dim.key, tx.last_key(dim))) as earlier:
             tx.upsert(dim, tx.matching(dim, earlier, [dim.versions_of]).unionByName(dim.conform(earlier)))
 
-    in_parallel(
-        tx.spark,
-        [partial(extend, DIM_MEMBER, member_history(source)), partial(extend, DIM_PROVIDER, provider_history(source))],
-    )
+    histories = {DIM_MEMBER: member_history(source), DIM_PROVIDER: provider_history(source)}
+    with bounded_tasks(tx.spark, [source.members, source.member_plan_history, source.provider_network_history]):
+        in_parallel(tx.spark, [partial(extend, dim, history) for dim, history in histories.items()])
 
 
 def month_end_provider_versions(source: Source, first_month: date, last_month: date) -> DataFrame:
