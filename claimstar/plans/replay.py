@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from claimstar.functions.money import AMOUNT
 from claimstar.operators.combine import splittable_join
-from claimstar.operators.incremental import skip_loaded
+from claimstar.operators.incremental import restrict_to, skip_loaded
 from claimstar.plans.facts import HEADER_REJECTED, HEADERS, LINES, Grain, append_accepted, stage_claims, stage_lines
-from claimstar.runtime.execution import in_parallel
+from claimstar.runtime.execution import bounded_tasks, in_parallel
 from claimstar.runtime.scratch import materialize
 from claimstar.schemas.star import DEAD_LETTERS, FACT_CLAIM, REPLAY_OUTCOMES
 from claimstar.sources.source import Source
@@ -29,56 +29,78 @@ def letter_line_number() -> Column:
 
 
 def described_letters(letters: DataFrame) -> DataFrame:
-    """Add each letter's ``record_type`` and ``first_error``, and the ``service_date`` and ``paid`` of its row."""
-    row = F.from_json("source_payload", f"service_date date, total_paid {AMOUNT}, paid_amount {AMOUNT}")
-    return letters.withColumns(
+    """Add each letter's ``record_type`` and ``first_error``, and what its payload says about its row.
+
+    That is ``claim_line_number``, ``service_date`` and ``paid``.
+    """
+    fields = f"claim_line_number smallint, service_date date, total_paid {AMOUNT}, paid_amount {AMOUNT}"
+    # Picking the fields one by one would parse the payload again for each.
+    parsed = letters.select("*", F.inline(F.array(F.from_json("source_payload", fields))))
+    return parsed.withColumns(
         {
             "record_type": F.when(is_header_letter(), "header").otherwise("line"),
             "first_error": F.col("error_type"),
-            "service_date": row["service_date"],
-            "paid": F.coalesce(row["total_paid"], row["paid_amount"]),
+            "paid": F.coalesce("total_paid", "paid_amount"),
         }
-    )
+    ).drop("total_paid", "paid_amount")
 
 
 def replay_headers(tx: Transaction, source: Source) -> DataFrame:
     """Retry the dead-lettered headers. Returns them as staged; ``error_type`` is null if now loaded."""
-    waiting = _waiting(tx.read(DEAD_LETTERS).where(is_header_letter()), HEADERS)
-    claims = splittable_join(source.claims, skip_loaded(waiting, tx.read(FACT_CLAIM), ["claim_id"]), ["claim_id"])
-    return _settle(tx, HEADERS, stage_claims(tx, claims), is_header_letter())
+    with bounded_tasks(tx.spark, [source.claims, tx.read(DEAD_LETTERS)]):
+        letters = _without_payloads(tx, is_header_letter())
+        rejected = restrict_to(letters, ["claim_id"], exactly=False, bloom=True)
+        claims, stored = rejected(source.claims), rejected(tx.read(FACT_CLAIM))
+        waiting = _waiting(letters, HEADERS).join(stored, "claim_id", "left_anti")
+        staged = stage_claims(tx, claims.join(waiting, "claim_id"))
+        return _settle(tx, HEADERS, staged, letters, is_header_letter())
 
 
 def replay_lines(tx: Transaction, source: Source) -> DataFrame:
     """Retry the dead-lettered lines. Returns them as staged; ``error_type`` is null if now loaded."""
-    letters = tx.read(DEAD_LETTERS).where(~is_header_letter()).withColumn("claim_line_number", letter_line_number())
-    waiting = _waiting(letters, LINES).withColumnRenamed("claim_line_number", "line_number")
-    lines = splittable_join(source.claim_lines, waiting, ["claim_id", "line_number"])
-    return _settle(tx, LINES, stage_lines(tx, lines, letters.select("claim_id").distinct()), ~is_header_letter())
+    with bounded_tasks(tx.spark, [source.claim_lines, tx.read(DEAD_LETTERS)]):
+        letters = _without_payloads(tx, ~is_header_letter())
+        waiting = _waiting(letters, LINES).withColumnRenamed("claim_line_number", "line_number")
+        lines = source.claim_lines.join(waiting, ["claim_id", "line_number"])
+        claims = materialize(letters.select("claim_id").distinct(), "waiting-claims")
+        return _settle(tx, LINES, stage_lines(tx, lines, claims), letters, ~is_header_letter())
+
+
+def _without_payloads(tx: Transaction, of_this_grain: Column) -> DataFrame:
+    """Read what a replay needs from the letters once, so that their long payloads enter no join."""
+    described = described_letters(tx.read(DEAD_LETTERS).where(of_this_grain))
+    return materialize(described.drop("source_payload", "error_type", "error_detail"), "letters")
 
 
 def _waiting(letters: DataFrame, grain: Grain) -> DataFrame:
     return letters.groupBy(*grain.natural_key).agg(F.expr("min(created_at) AS created_at"))
 
 
-def _settle(tx: Transaction, grain: Grain, staged: DataFrame, of_this_grain: Column) -> DataFrame:
+def _settle(tx: Transaction, grain: Grain, staged: DataFrame, letters: DataFrame, of_this_grain: Column) -> DataFrame:
     """Record each letter's outcome, append the rows that now resolve and take their letters out."""
     retried = materialize(staged, "retried")
-    key = [*grain.natural_key, "_this_grain"]
-    outcomes = retried.selectExpr(
-        *grain.natural_key, "true AS _this_grain", "coalesce(error_type, 'LOADED') AS latest_outcome"
-    )
-    letters = tx.read(DEAD_LETTERS).withColumns(
-        {"claim_line_number": letter_line_number(), "_this_grain": of_this_grain}
-    )
-    news = skip_loaded(
-        splittable_join(described_letters(letters), outcomes, key),
-        tx.read(REPLAY_OUTCOMES),
-        ["dlq_id", "latest_outcome"],
-    )
-    writes = [lambda: tx.upsert(REPLAY_OUTCOMES, news)]
+    key = grain.natural_key
+    outcomes = retried.selectExpr(*key, "coalesce(error_type, 'LOADED') AS latest_outcome")
     recovered = outcomes.where("latest_outcome = 'LOADED'")
+
+    def take_out_recovered() -> None:
+        stuck = materialize(skip_loaded(letters, recovered, key).select("dlq_id"), "stuck")
+        tx.thin_out(DEAD_LETTERS, of_this_grain, restrict_to(stuck, ["dlq_id"], bloom=True))
+
+    writes = [lambda: _record(tx, letters, splittable_join(letters, outcomes, key))]
     if not recovered.isEmpty():
-        writes.append(lambda: append_accepted(tx, grain, retried, F.col("created_at")))
-        writes.append(lambda: tx.replace(DEAD_LETTERS, skip_loaded(letters, recovered, key)))
+        writes += [lambda: append_accepted(tx, grain, retried, F.col("created_at")), take_out_recovered]
     in_parallel(tx.spark, writes)
     return retried
+
+
+def _record(tx: Transaction, letters: DataFrame, outcomes: DataFrame) -> None:
+    """Store those ``outcomes`` of ``letters`` that are new or have changed."""
+    count, first, last = letters.selectExpr("count(*)", "min(dlq_id)", "max(dlq_id)").fillna(0).first()
+    stored, nearby = tx.read(REPLAY_OUTCOMES), F.col("dlq_id").between(first, last)
+    earlier = materialize(stored.where(nearby), "earlier-outcomes")
+    if earlier.isEmpty() and 0 < stored.count() < count:
+        # Rewriting the smaller table with them spares every reader the shuffles that merge two batches.
+        tx.replace(REPLAY_OUTCOMES, stored.unionByName(REPLAY_OUTCOMES.conform(outcomes)))
+    else:
+        tx.upsert(REPLAY_OUTCOMES, skip_loaded(outcomes, earlier, ["dlq_id", "latest_outcome"]))

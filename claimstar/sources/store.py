@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.operators.constraints import ConstraintViolation, enforce_keys, key_columns, row_rules
@@ -136,6 +136,20 @@ class Transaction(Snapshot):
         self.compact(table)
         return count
 
+    def thin_out(self, table: Table, among: Column, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Of the rows for which ``among`` holds, leave those that ``keep`` returns. Other batches stay as they are."""
+        if table.merge_key:
+            raise ValueError(f"{table.name} takes upserts, so its batches cannot be rewritten singly")
+        if not self.holds(table):
+            return
+        holding = self._scan(table, self.folders(table)).where(among).select("_batch").distinct()
+        if touched := sorted(batch for (batch,) in holding.collect()):
+            rows = self._live_rows(table, [self._folder(table.name, batch) for batch in touched])
+            left = rows.where(~among.eqNullSafe(True)).unionByName(keep(rows.where(among)))
+            spared = [batch for batch in self.batches[table.name] if batch not in touched]
+            thinned, _ = self._write(table, left, position=len(spared))
+            self.batches[table.name] = [*spared, thinned]
+
     def compact(self, table: Table) -> None:
         """Merge a table's batches once there are many. The first is spared while it outweighs the rest."""
         folders = self.folders(table)
