@@ -6,12 +6,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimstar.operators.combine import splittable_join, union_all
-from claimstar.operators.incremental import skip_loaded
+from claimstar.operators.combine import broadcast_if_few, splittable_join, union_all
+from claimstar.operators.incremental import may_occur_in, skip_loaded
 from claimstar.operators.temporal import point_in_time_lookup
 from claimstar.plans.copies import SOURCE_COPIES
 from claimstar.plans.facts import LINES
-from claimstar.runtime.execution import in_parallel
+from claimstar.runtime.execution import bounded_tasks, in_parallel, stage
 from claimstar.runtime.scratch import materialize
 from claimstar.schemas.source import CLAIM_LINES, CLAIMS
 from claimstar.schemas.star import DIM_MEMBER, DIM_PROVIDER, FACT_CLAIM, FACT_CLAIM_LINE
@@ -62,17 +62,27 @@ def archive_old_claims(copy: Transaction, warehouse: Snapshot, as_of: date, mont
     A claim stays until the warehouse holds its header and every one of its lines, since a later replay needs
     them. Lines without a header stay too. Returns how many claims moved; if none do, nothing is written.
     """
-    old = copy.read(SOURCE_COPIES[CLAIMS]).where(~is_recent(as_of, months)).select("claim_id")
+    with bounded_tasks(copy.spark, [copy.read(SOURCE_COPIES[table]) for table in ARCHIVES]):
+        due = _held_in_full(copy, warehouse, ~is_recent(as_of, months))
+        if moved := due.count():
+            in_parallel(copy.spark, [partial(_move, copy, table, due, moved) for table in ARCHIVES])
+    return moved
+
+
+def _held_in_full(copy: Snapshot, warehouse: Snapshot, among: Column) -> DataFrame:
+    """Return the ``claim_id`` of each claim for which ``among`` holds and whose header and lines are all loaded."""
+    old = copy.read(SOURCE_COPIES[CLAIMS]).where(among).select("claim_id")
+    loaded = materialize(old.join(warehouse.read(FACT_CLAIM), "claim_id", "left_semi"), "old-claims")
+    of_these = may_occur_in(loaded, ["claim_id"], loaded.count())
     lines = copy.read(SOURCE_COPIES[CLAIM_LINES]).selectExpr("claim_id", "line_number AS claim_line_number")
-    unloaded = skip_loaded(lines, warehouse.read(FACT_CLAIM_LINE), LINES.natural_key).select("claim_id").distinct()
-    loaded = old.join(warehouse.read(FACT_CLAIM), "claim_id", "left_semi")
-    due = materialize(loaded.join(unloaded, "claim_id", "left_anti"), "due")
+    unloaded = skip_loaded(lines.where(of_these), warehouse.read(FACT_CLAIM_LINE).where(of_these), LINES.natural_key)
+    return materialize(loaded.join(unloaded.select("claim_id").distinct(), "claim_id", "left_anti"), "due")
 
-    def move(table: Table) -> None:
-        rows = copy.read(SOURCE_COPIES[table])
-        copy.append(ARCHIVES[table], splittable_join(rows, due, ["claim_id"], "left_semi"))
-        copy.replace(SOURCE_COPIES[table], skip_loaded(rows, due, ["claim_id"]))
 
-    if moved := due.count():
-        in_parallel(copy.spark, [partial(move, table) for table in ARCHIVES])
-    return moved
+def _move(copy: Transaction, table: Table, due: DataFrame, count: int) -> None:
+    """Move the rows of the ``count`` claims that are ``due``. Only rows that may be theirs are joined, and once."""
+    rows, may_be_due = copy.read(SOURCE_COPIES[table]), may_occur_in(due, ["claim_id"], count)
+    marks = broadcast_if_few(due.distinct().withColumn("_due", F.lit(True)), count)
+    with stage(splittable_join(rows.where(may_be_due), marks, ["claim_id"], "left")) as marked:
+        copy.append(ARCHIVES[table], marked.where("_due"))
+        copy.replace(SOURCE_COPIES[table], union_all([rows.where(~may_be_due), marked.where("_due IS NULL")]))
