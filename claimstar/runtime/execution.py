@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from claimstar.operators.combine import union_all
@@ -23,6 +23,8 @@ _TASK_BYTES = {
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _STAGING = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Serialized blocks are compressed as a whole, which is cheaper than trying encodings on every column.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 _changing_conf = threading.Lock()
 _sized_blocks: Counter[SparkSession] = Counter()
@@ -101,7 +103,7 @@ def stage(df: DataFrame) -> Iterator[DataFrame]:
     with _changing_conf:
         before = _swap_settings(df.sparkSession, _STAGING)
         try:
-            df.persist()
+            df.persist(StorageLevel.MEMORY_AND_DISK)
         finally:
             _swap_settings(df.sparkSession, before)
     try:
