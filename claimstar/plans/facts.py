@@ -14,6 +14,7 @@ from claimstar.operators.keys import child_key, surrogate_keys
 from claimstar.operators.temporal import point_in_time_lookup
 from claimstar.plans.run import LoadMetrics, LoadRun
 from claimstar.runtime.execution import in_parallel, stage
+from claimstar.runtime.scratch import materialize
 from claimstar.schemas.star import (
     DEAD_LETTERS,
     DIM_DATE,
@@ -113,7 +114,10 @@ def stage_lines(warehouse: Snapshot, lines: DataFrame, claims: DataFrame) -> Dat
     if warehouse.holds(FACT_CLAIM_LINE):
         # A later run takes few claims, so the three large tables are cut down before any join.
         taken = restrict_to(claims, ["claim_id"], exactly=False, bloom=True)
-        lines, headers, stored = taken(lines), taken(headers), taken(stored)
+        lines, headers = taken(lines), taken(headers)
+        # Few taken lines are stored already. Once Spark knows how few, skipping them takes no second shuffle.
+        stored = taken(stored.select(*LINES.natural_key)).join(claims.select("claim_id"), "claim_id", "left_semi")
+        stored = materialize(stored, "stored-lines")
 
     # The taken lines are always shuffled, so that the files written follow their volume and not the source's layout.
     # Hashing the claims' keys lets the wide lines stream past them, where a merge would sort the lines.
