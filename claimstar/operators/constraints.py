@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from claimstar.operators.combine import broadcast_if_few, few_enough_to_broadcast, splittable_join, union_all
 from claimstar.schemas.table import Table
@@ -47,21 +48,22 @@ def dangling_references(rows: DataFrame, parents: Mapping[str, DataFrame]) -> Da
 
     Returns the ``column_name``, the ``value`` as text and the ``count`` of each value that its parent lacks.
     """
-    # Every reference becomes a row of its own in which the other columns are null, as they are for a parent's rows.
-    references = ", ".join(
-        ", ".join([f"'{column}'", *(other if other == column else "NULL" for other in parents)]) for column in parents
-    )
-    held = rows.selectExpr(f"stack({len(parents)}, {references}) AS (column_name, {', '.join(parents)})")
+    # Every reference becomes a row of its column's number and its value, which Spark counts fastest as two numbers.
+    kinds = [side.schema[column].dataType for column, parent in parents.items() for side in (rows, parent)]
+    kind = "bigint" if all(isinstance(each, IntegralType) for each in kinds) else "string"
+    references = ", ".join(f"{kind}({column})" for column in parents)
+    held = rows.selectExpr(f"posexplode(array({references})) AS (number, value)", "false AS listed")
     listed = (
-        parent.selectExpr(f"'{column}' AS column_name", column, "true AS listed") for column, parent in parents.items()
+        parent.selectExpr(f"{number} AS number", f"{kind}({column}) AS value", "true AS listed")
+        for number, (column, parent) in enumerate(parents.items())
     )
-    value = F.coalesce(*(F.col(column).cast("string") for column in parents))
     return (
         union_all([held, *listed])
-        .groupBy("column_name", *parents)
+        .where("value IS NOT NULL")
+        .groupBy("number", "value")
         .agg(F.expr("count(*) AS count"), F.expr("any(listed) AS listed"))
-        .where(F.isnull("listed") & value.isNotNull())
-        .select("column_name", value.alias("value"), "count")
+        .where("NOT listed")
+        .select(F.lit(list(parents))[F.col("number")].alias("column_name"), F.col("value").cast("string"), "count")
     )
 
 
