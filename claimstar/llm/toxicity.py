@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from claimstar.llm.frames import spill
 from claimstar.llm.logistic import Feature, fit_logistic, sigmoid
-from claimstar.llm.words import Words, sorted_distinct
+from claimstar.llm.words import Words, count_up, sorted_distinct
 
 # Leading bytes of a word that count as stems, so that inflections share their evidence.
 STEM_BYTES = (4, 5, 6)
 # A term is offered to a model if its count among the positive examples is this many deviations off chance.
 LEAST_DEVIATIONS = 3.0
 _SHAPES = 4
+_EXAMPLES_AT_ONCE = 256
 _DESCRIPTION = pa.struct(
     {"shape": pa.list_(pa.float64()), "terms": pa.list_(pa.int32()), "strengths": pa.list_(pa.float32())}
 )
@@ -227,8 +228,23 @@ def _describe(text: Column, terms: np.ndarray) -> Column:
 
 
 def _by_term(terms_by_row: pa.ChunkedArray, strengths_by_row: pa.ChunkedArray, count: int) -> list[Feature]:
-    terms = pc.list_flatten(terms_by_row).to_numpy()
-    order, cuts = np.argsort(terms, kind="stable"), np.cumsum(np.bincount(terms, minlength=count))
-    rows = np.repeat(np.arange(len(terms_by_row), dtype=np.int32), pc.list_value_length(terms_by_row).to_numpy())
-    strengths = pc.list_flatten(strengths_by_row).to_numpy()
-    return list(zip(np.split(rows[order], cuts), np.split(strengths[order], cuts), strict=True))[:count]
+    """Regroup the examples' terms by term, a few examples at a time, so that nothing is copied or sorted whole."""
+    firsts, sizes = range(0, len(terms_by_row), _EXAMPLES_AT_ONCE), np.zeros(count, np.int64)
+
+    def piece(lists: pa.ChunkedArray, first: int) -> np.ndarray:
+        return pc.list_flatten(lists.slice(first, _EXAMPLES_AT_ONCE)).to_numpy()
+
+    for first in firsts:
+        sizes += np.bincount(piece(terms_by_row, first), minlength=count)
+    cuts = np.cumsum(sizes)
+    free = cuts - sizes
+    rows, strengths = (np.empty(sizes.sum(), kind) for kind in (np.min_scalar_type(len(terms_by_row)), np.float32))
+    for first in firsts:
+        terms = piece(terms_by_row, first)
+        lengths = pc.list_value_length(terms_by_row.slice(first, _EXAMPLES_AT_ONCE)).to_numpy()
+        order, added = np.argsort(terms, kind="stable"), np.bincount(terms, minlength=count)
+        places = np.repeat(free, added) + count_up(added)
+        rows[places] = np.repeat(first + np.arange(len(lengths)), lengths)[order]
+        strengths[places] = piece(strengths_by_row, first)[order]
+        free += added
+    return list(zip(np.split(rows, cuts), np.split(strengths, cuts), strict=True))[:count]

@@ -1,12 +1,14 @@
 """The texts here, with their stand-ins for insults and threats, are made up for the test."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from claimstar.llm.jobs import read_table, toxicity_chain
-from claimstar.llm.toxicity import score_toxicity, train_chain
+from claimstar.llm.toxicity import _by_term, score_toxicity, train_chain
 from tests.llm.corpora import documents, random_words, results
 from tests.support import frame, tuples
 
@@ -96,3 +98,17 @@ def test_held_out_documents_of_the_sample_are_told_apart(spark, sample_dir):
     held_out = scored.join(labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic = 1 AS truth"), "doc_id")
     said, truth = np.array(tuples(held_out, "toxic", "truth")).T
     assert said[truth].mean() >= 0.9 and said[~truth].mean() <= 0.005
+
+
+def test_regrouping_the_sample_takes_little_more_memory_than_its_result():
+    table = np.random.default_rng(0).integers(0, 3, (10_000, 300)).astype(np.float32)
+    terms = pa.array([np.flatnonzero(row).astype(np.int32) for row in table])
+    strengths = pa.array([row[row > 0] for row in table])
+    tracemalloc.start()
+    features = _by_term(pa.chunked_array([terms[:700], terms[700:]]), pa.chunked_array([strengths]), 300)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 10 * np.count_nonzero(table)
+    for column, (rows, values) in zip(table.T, features, strict=True):
+        assert np.array_equal(rows, np.flatnonzero(column))
+        assert np.array_equal(values, column[rows])
