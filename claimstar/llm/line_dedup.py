@@ -164,6 +164,10 @@ def _near_copies(entries: DataFrame, edits: int, shortest: int) -> DataFrame:
     cells = F.when(F.col("size") > CROWD, _finer_keys(edits)).otherwise(F.array("bucket"))
     judged = splittable_join(entries, summary, ["bucket", "indexed"]).where("place <> earliest.place")
     judged = judged.select("place", "line", settled.alias("settled"), cells.alias("cells"))
+    # A line's buckets mostly give it the same cells, and one that is settled anywhere needs no more comparing.
+    judged = judged.groupBy("place", "line").agg(
+        F.expr("any(settled) AS settled"), F.expr("array_distinct(flatten(collect_list(cells))) AS cells")
+    )
     members = spill(judged.select("place", "line", "settled", F.explode("cells").alias("cell")), "cells")
 
     sizes = members.groupBy("cell").count().where("count > 1").selectExpr("cell", f"ceil(count / {TILE}) AS tiles")
@@ -183,26 +187,32 @@ def _finer_keys(edits: int) -> Column:
     They are taken from a line's core, without the ends that the whole bucket shares. An edit touches two
     characters, so if the alphabet is dealt into more than twice as many classes as there are edits, two
     near cores read the same in some class. Where that class has few characters, the key also holds a
-    segment of the core, of which they again have one in common.
+    segment of the core, of which they again have one in common. Otherwise it is that class of the whole line,
+    which is the same key in all of the line's buckets.
     """
     alike = F.least(F.col("head") + F.col("tail"), F.col("indexed"))
     gap = F.length("line") - F.col("indexed")
     classes = 2 * edits + 1
 
-    def by_class(codes: Column) -> Column:
-        numbers = F.sequence(F.lit(0), F.lit(classes - 1))
-        return F.transform(numbers, lambda number: F.filter(codes, lambda code: code % classes == number))
+    def by_class(text: Column) -> Column:
+        def dealt(codes: Column) -> Column:
+            numbers = F.sequence(F.lit(0), F.lit(classes - 1))
+            return F.transform(numbers, lambda number: F.filter(codes, lambda code: code % classes == number))
+
+        return let(F.transform(F.split(text, ""), F.ascii), dealt)
 
-    def keys_of(core: Column) -> Column:
+    def keys_of(core: Column, whole: Column) -> Column:
         segments = F.array(*(F.when(gap == each.gap, each.key(core, F.length(core), edits)) for each in _probes(edits)))
 
         def keys_of_class(codes: Column, number: Column) -> Column:
-            helps = F.when(F.size(codes) < _TELLING_CHARACTERS, F.array_compact(segments)).otherwise(F.array(F.lit(0)))
-            return F.transform(helps, lambda segment: F.xxhash64("bucket", number, codes, segment))
+            helped = F.transform(F.array_compact(segments), lambda each: F.xxhash64("bucket", number, codes, each))
+            alone = F.array(F.xxhash64(number, whole[number]))
+            return F.when(F.size(codes) < _TELLING_CHARACTERS, helped).otherwise(alone)
 
-        return F.flatten(F.transform(let(F.transform(F.split(core, ""), F.ascii), by_class), keys_of_class))
+        return F.flatten(F.transform(by_class(core), keys_of_class))
 
-    return F.array_distinct(let(F.substring("line", F.col("head") + 1, F.length("line") - alike), keys_of))
+    middle = F.substring("line", F.col("head") + 1, F.length("line") - alike)
+    return let(by_class(F.col("line")), lambda whole: let(middle, lambda core: keys_of(core, whole)))
 
 
 def _rebuild(found: Column) -> Column:

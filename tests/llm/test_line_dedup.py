@@ -105,3 +105,15 @@ def test_lines_of_any_white_space_stay(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert results(dedup_lines(documents(spark, [])), "text") == []
+
+
+def test_a_line_in_several_crowded_buckets_enters_each_cell_once(spark, monkeypatch):
+    written, spill = {}, line_dedup.spill
+    monkeypatch.setattr(line_dedup, "spill", lambda rows, label: written.setdefault(label, spill(rows, label)))
+    # This line and its corruptions are made up for the test.
+    rng = random.Random(7)
+    base = " ".join(random_words(rng, 60))
+    texts = [base[:at] + "".join(rng.choices("vwxyz", k=3)) + base[at:] for at in rng.choices(range(len(base)), k=300)]
+    cleaned = dedup_lines(documents(spark, enumerate(texts)))
+    assert results(cleaned, "text", "n_exact", "n_near") == brute_force(texts, 2, 24)
+    assert written["cells"].count() < 6 * len(texts)
