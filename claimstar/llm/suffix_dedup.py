@@ -206,7 +206,7 @@ class _MergeSort:
 
         def read_off(bucket: pa.Table) -> pa.Table:
             run, repeats = self._merge(bucket)
-            repeats = np.concatenate([repeats, self.windows.partial_repeats(run)])
+            repeats = _joined(np.concatenate([repeats, self.windows.partial_repeats(run)]))
             return pa.table(list(repeats.T), ["doc", "start", "end"])
 
         return runs.groupBy("bucket").applyInArrow(read_off, "doc long, start long, end long")
@@ -261,7 +261,7 @@ class _MergeSort:
         order = np.argsort(targets, kind="stable")
         parts = np.split(order, np.flatnonzero(np.diff(targets[order])) + 1)
         rows = [{"bucket": targets[part[0]], **run.take(part).front_coded()} for part in parts if len(part)]
-        return pa.RecordBatch.from_pylist([*rows, {"bucket": origin, "repeats": repeats.tobytes()}], _RUNS)
+        return pa.RecordBatch.from_pylist([*rows, {"bucket": origin, "repeats": _joined(repeats).tobytes()}], _RUNS)
 
     def _merge(self, bucket: pa.Table) -> tuple[Run, np.ndarray]:
         rows = bucket.to_pylist()
@@ -304,6 +304,17 @@ def _intervals(places: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.
     return np.column_stack([places["doc"], places["position"] - before, places["position"] + after])
 
 
+def _joined(intervals: np.ndarray) -> np.ndarray:
+    """Join each document's intervals that overlap or touch, so that a copied passage is one row, not one a window."""
+    if not len(intervals):
+        return intervals
+    docs, numbers = np.unique(intervals[:, 0], return_inverse=True)
+    starts, ends = (np.sort(numbers << 32 | intervals[:, edge]) for edge in (1, 2))
+    gaps = starts[1:] > ends[:-1]
+    starts, ends = starts[np.append(True, gaps)], ends[np.append(gaps, True)]
+    return np.column_stack([docs[starts >> 32], starts & 0xFFFFFFFF, ends & 0xFFFFFFFF])
+
+
 def _maximal_runs(intervals: DataFrame) -> DataFrame:
     """Merge each document's intervals. With starts and ends sorted apart, a gap is a start past the end before."""
     edges = intervals.groupBy("doc").agg(

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from claimstar.llm import suffix_dedup
 from claimstar.llm.jobs import read_table, repeated_passages
 from claimstar.llm.suffix_dedup import remove_repeated_passages
 from claimstar.llm.suffix_runs import PLACE, Run
@@ -87,3 +88,12 @@ def test_the_job_matches_brute_force(spark, sample_dir):
         for doc_id, text, (runs, kept) in zip(ids, texts, brute_force(texts, 100), strict=True)
     ]
     assert sorted(tuples(repeated_passages(spark, sample_dir))) == expected
+
+
+def test_a_much_copied_passage_is_not_reported_window_by_window(spark, monkeypatch):
+    counts, merge = [], suffix_dedup._maximal_runs
+    monkeypatch.setattr(suffix_dedup, "_maximal_runs", lambda found: counts.append(found.count()) or merge(found))
+    texts = [" ".join(random_words(random.Random(4), 40))[:200]] * 1500
+    cleaned = remove_repeated_passages(documents(spark, enumerate(texts)))
+    assert results(cleaned, "removed", "kept_bytes") == brute_force(texts, 100)
+    assert counts[0] < 3 * len(texts)
